@@ -1,0 +1,89 @@
+"""Checked access to CSV and Parquet files: columns are found by name, renamed and typed."""
+
+from collections.abc import Collection, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from linesift.errors import InvalidInputError, MissingInputError
+from linesift.storage.paths import SharedPath
+
+# Maps a column's name in a file to its name and type in a DataFrame.
+ColumnMap = Mapping[str, tuple[str, str]]
+
+# Doubled quotes as in RFC 4180. White space is data: a tab is a delimiter's value in the switch
+# attributes, and client ids are compared exactly.
+_CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty frame with the given DDL schema, which Spark drops from any plan that uses it."""
+    return spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS row) LIMIT 0")
+
+
+def require_path(path: SharedPath, description: str = "required file") -> str:
+    """The path as text, if it exists."""
+    if not path.exists():
+        raise MissingInputError(f"{description} not found: {path}")
+    return str(path)
+
+
+def typed(value: Column, data_type: str) -> Column:
+    """Text as a value of the given type, or null.
+
+    Whole numbers may end in `.0`, which is how many tools export an id column that has gaps.
+    """
+    if data_type == "bigint":
+        value = F.regexp_replace(value, r"\.0*\z", "")
+    return value.try_cast(data_type)
+
+
+def conform(
+    frame: DataFrame, columns: ColumnMap, source: SharedPath, optional: Collection[str] = ()
+) -> DataFrame:
+    """Selects, renames and types the given columns, failing if a required one is absent."""
+    found = dict(frame.dtypes)
+    missing = [name for name in columns if name not in found and name not in optional]
+    if missing:
+        raise InvalidInputError(f"{source} lacks the columns {missing}; it has {list(found)}")
+
+    present = {name: target for name, target in columns.items() if name in found}
+    for name, (_, data_type) in present.items():
+        if found[name] == "string" and data_type != "string":
+            frame = frame.withColumn(name, typed(F.col(name), data_type))
+    return frame.selectExpr(
+        *[f"try_cast({name} AS {data_type}) AS {new}" for name, (new, data_type) in present.items()]
+    )
+
+
+def read_parquet(path: SharedPath, columns: ColumnMap, optional: Collection[str] = ()) -> DataFrame:
+    """The given columns of a Parquet file or folder."""
+    return conform(path.spark.read.parquet(require_path(path)), columns, path, optional)
+
+
+def read_csv(
+    path: SharedPath,
+    columns: ColumnMap,
+    optional: Collection[str] = (),
+    header: Sequence[str] = (),
+) -> DataFrame:
+    """The given columns of a comma-separated file or folder.
+
+    An empty field is null, whereas `""` is empty text. Passing the `header` of a file written by
+    `write_csv` saves looking it up, and lets quoted values span lines; other files are read line
+    by line so that a large one is split among tasks.
+    """
+    reader = path.spark.read.options(**_CSV_OPTIONS, nullValue="\0", multiLine=bool(header))
+    if header:
+        reader = reader.schema(", ".join(f"`{name}` string" for name in header))
+    return conform(reader.csv(require_path(path)), columns, path, optional)
+
+
+def write_csv(frame: DataFrame, path: SharedPath, mode: str = "error") -> None:
+    """Writes a folder of CSV parts from which `read_csv` gets the same values back."""
+    frame.write.options(**_CSV_OPTIONS).mode(mode).csv(str(path))

@@ -1,0 +1,40 @@
+"""Switch attributes: which switch a file came from, and the dialect in which it is written."""
+
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from linesift.functions.clock import start_pattern, start_template
+from linesift.functions.text import SESSION_FILE_PREFIX, escape_for_regex
+
+
+@cache
+def _reading_aids() -> dict[str, Column]:
+    return {
+        "file_prefix": F.concat(F.lit(SESSION_FILE_PREFIX), "psx_code"),
+        "separator": escape_for_regex(F.col("delim")),
+        "start_pattern": start_pattern(F.col("date_format")),
+        "start_template": start_template(F.col("date_format")),
+    }
+
+
+def known_switches(attributes: DataFrame) -> DataFrame:
+    """One row per switch code that can be trusted: listed exactly once, and without a null.
+
+    Takes psx_code, id_psx, delim and date_format, and adds the regular expressions for reading
+    the dialect. They are derived here, once per switch, rather than once per record.
+    """
+    details = ["id_psx", "delim", "date_format"]
+    summary = ["count(*) AS listings", *[f"max({name}) AS {name}" for name in details]]
+    codes = attributes.where("psx_code != ''").groupBy("psx_code").agg(*map(F.expr, summary))
+    return codes.where("listings = 1").drop("listings").dropna().withColumns(_reading_aids())
+
+
+def tag_with_switch(rows: DataFrame, switches: DataFrame, keep_unknown: bool = False) -> DataFrame:
+    """Adds the columns of `known_switches` to rows that have a file_name.
+
+    Spark broadcasts the switches after checking their size, so the rows stay where they are.
+    """
+    prefixed = rows.withColumn("file_prefix", F.expr("substring_index(file_name, '_', 2)"))
+    return prefixed.join(switches, "file_prefix", "left" if keep_unknown else "inner")
