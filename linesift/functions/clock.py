@@ -4,58 +4,60 @@ Jobs carry a clock hour as `hour_no`, the number of hours since 1970-01-01. An i
 to group, sort and subtract, and it is turned back into a timestamp only for output.
 """
 
+import re
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linesift.functions.text import escape_for_regex
+from linesift.errors import InvalidInputError
 
 HOURS_PER_DAY = 24
 HOURS_PER_WEEK = 7 * HOURS_PER_DAY
 
-# Supported strptime directives in ISO order: the letter, the value to use when a format lacks
-# it, and the separator that follows it. A start without a year is never readable.
-_ISO_PARTS = (
-    ("Y", "", "-"),
-    ("m", "1", "-"),
-    ("d", "1", " "),
-    ("H", "0", ":"),
-    ("M", "0", ":"),
-    ("S", "0", ""),
-)
+# The supported strptime directives, each with the value to use when a format lacks it. A start
+# without a year is never readable.
+_DIRECTIVES = {"%Y": "", "%m": "1", "%d": "1", "%H": "0", "%M": "0", "%S": "0"}
 
 
-def start_pattern(date_format: Column) -> Column:
-    """A regular expression that captures the fields of a strptime format.
+class StartFormat(NamedTuple):
+    """A strptime format as a regular expression and the replacement that gives ISO order.
 
-    Fields may lack their leading zero unless they touch another field. Any other text matches
-    too, with empty groups. An unsupported directive fails the job, because it would otherwise
-    silently discard all traffic of a switch.
+    Spark's own datetime patterns would have to be the same for all rows to be fast, and would
+    read times in the session's zone.
     """
-    pattern = F.replace(escape_for_regex(date_format, keep="%"), F.lit("%%"), F.lit(r"\x25"))
-    touching = "(?<=%[YmdHMS])%[mdHMS]|%[mdHMS](?=%[YmdHMS])"
-    pattern = F.regexp_replace(pattern, touching, r"(\\d\\d)")
-    pattern = F.regexp_replace(pattern, "%[mdHMS]", r"(\\d\\d?)")
-    pattern = F.regexp_replace(pattern, "%Y", r"(?!0000)(\\d\\d\\d\\d)")
-    complaint = F.concat(F.lit("unsupported directive in date format "), date_format)
-    return F.when(pattern.contains("%"), F.raise_error(complaint)).otherwise(
-        F.concat(F.lit("(?s)^(?:"), pattern, F.lit(r"\z|.*)"))
-    )
-
-
-def start_template(date_format: Column) -> Column:
-    """The replacement that puts the groups of `start_pattern` into ISO order."""
-    letters = F.regexp_replace(date_format, "(?s)%([YmdHMS])|%%|.", "$1")
-    pieces = []
-    for letter, default, separator in _ISO_PARTS:
-        group = F.instr(letters, letter)
-        piece = F.when(group > 0, F.format_string(f"$%d{separator}", group))
-        pieces.append(piece.otherwise(default + separator))
-    return F.concat(*pieces)
-
-
-def parse_start(text: Column, pattern: Column, template: Column) -> Column:
+
+    pattern: str
+    template: str
+
+    @classmethod
+    def of(cls, date_format: str) -> "StartFormat":
+        """Translates a format, in which fields may lack a leading zero unless they touch another.
+
+        An unsupported directive is an error, as it would silently discard a switch's traffic.
+        """
+        tokens = re.findall("%?.", date_format, re.DOTALL)
+        fields = [token for token in tokens if token in _DIRECTIVES]
+        pieces = []
+        for before, token, after in zip(["", *tokens], tokens, [*tokens[1:], ""]):
+            if token == "%Y":
+                pieces.append(r"(?!0000)(\d\d\d\d)")
+            elif token in fields:
+                pieces.append(r"(\d\d)" if before in fields or after in fields else r"(\d\d?)")
+            elif token == "%%" or not token.startswith("%"):
+                pieces.append(re.escape(token[0]))
+            else:
+                raise InvalidInputError(f"unsupported directive {token} in date format {date_format}")
+        parts = [
+            f"${fields.index(directive) + 1}" if directive in fields else default
+            for directive, default in _DIRECTIVES.items()
+        ]
+        # Any other text matches too, with empty groups, and so is not left to be read as ISO.
+        return cls(rf"(?s)^(?:{''.join(pieces)}\z|.*)", "{}-{}-{} {}:{}:{}".format(*parts))
+
+
+def parse_start(text: Column, pattern: Column | str, template: Column | str) -> Column:
     """The text as a zoneless timestamp, or null unless all of it is a real date and time."""
     return F.regexp_replace(text, pattern, template).try_cast("timestamp_ntz")
 

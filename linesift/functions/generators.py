@@ -22,4 +22,4 @@ def computed_once(value: Column) -> Column:
     Spark pushes a filter through a projection by copying the projected expression into it, which
     would parse every record several times. It does not push one through a generator.
     """
-    return F.explode(F.array(value))
+    return F.stack(F.lit(1), value)

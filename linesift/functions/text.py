@@ -14,11 +14,6 @@ def switch_code(file_name: Column) -> Column:
     return F.nullif(F.regexp_extract(file_name, f"^{SESSION_FILE_PREFIX}([^_]*)", 1), F.lit(""))
 
 
-def escape_for_regex(text: Column, keep: str = "") -> Column:
-    """A regular expression that matches the text literally; characters in `keep` stay as is."""
-    return F.regexp_replace(text, rf"([^\p{{Alnum}}{keep}])", r"\\$1")
-
-
 def _delimited_field(separator: Column) -> Column:
     """A regular expression for a delimiter and, as group 1, the complete field after it."""
     opening = rf'((?:"{_QUOTED_TEXT}"|(?!"))(?:(?!'

@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linesift.operators.hour_ranges import HourRanges
+from linesift.operators.hour_ranges import TOUCHED_DAYS, HourRanges
 from linesift.operators.joins import skew_join
 from linesift.operators.rollup import (
     ROLLUP_SCHEMA,
@@ -20,10 +20,16 @@ from linesift.operators.series import only_listed
 from linesift.operators.streaks import score
 from linesift.rules import DEFAULT_RULE, Rule
 from linesift.sources.session_files import Delivery
+from linesift.sources.switches import Switches
 from linesift.sources.tables import Tables
 from linesift.storage.commits import AppendTable, CommitLog, KeyedTable
 from linesift.storage.paths import SharedPath
-from linesift.storage.workspace import materialize, output_folder, scratch_scope
+from linesift.storage.workspace import (
+    materialize,
+    materialize_and_measure,
+    output_folder,
+    scratch_scope,
+)
 
 
 class IncrementalStore(ABC):
@@ -43,15 +49,14 @@ class IncrementalStore(ABC):
             with self._log.commit() as commit:
                 self._store_history(commit, session_hours)
 
-    def absorb(self, lines: DataFrame, switches: DataFrame) -> int:
+    def absorb(self, lines: DataFrame, switches: Switches) -> int:
         """Applies the loadable files whose names are new, and returns how many there were."""
         with scratch_scope():
             new_lines = skew_join(lines, self.merged_files.read(), "file_name", "left_anti")
             delivery = Delivery(new_lines, switches)
             if delivery.loaded_count:
-                additions = materialize(roll_up(delivery.clean_records()), "additions")
                 with self._log.commit() as commit:
-                    self._store_additions(commit, additions)
+                    self._store_additions(commit, roll_up(delivery.clean_records()))
                     self.merged_files.append(commit, delivery.loaded())
             return delivery.loaded_count
 
@@ -77,7 +82,8 @@ class RollupStore(IncrementalStore):
         self.session_hours.upsert(commit, session_hours.withColumn("outcome", F.lit("unchanged")))
 
     def _store_additions(self, commit: str, additions: DataFrame) -> None:
-        stored = self.session_hours.read().where(HourRanges.covering(additions).contain())
+        additions, seen = materialize_and_measure(additions, "additions", days=TOUCHED_DAYS)
+        stored = self.session_hours.read().where(HourRanges(seen["days"]).contain())
         merged = combine(
             stored.unionByName(additions, allowMissingColumns=True),
             F.expr("bool_or(outcome IS NULL) AS has_additions"),
@@ -108,6 +114,7 @@ class ScoreStore(IncrementalStore):
 
     def _store_additions(self, commit: str, additions: DataFrame) -> None:
         compared = ["records", "hour_diff", "streak"]
+        additions = materialize(additions, "additions")
         stored = only_listed(self.scores.read(), additions)
         merged = combine(
             stored.unionByName(additions, allowMissingColumns=True),

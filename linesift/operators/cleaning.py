@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from linesift.functions.clock import parse_start
 from linesift.functions.counts import byte_count
 from linesift.functions.generators import computed_once
-from linesift.sources.switches import tag_with_switch
+from linesift.sources.switches import Switches
 
 # Two clean records that agree in these columns are copies of each other.
 RECORD_IDENTITY = ["id_session", "id_subscriber", "id_psx", "turn_on", "up_tx", "down_tx"]
@@ -46,9 +46,9 @@ def clean_tagged(tagged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return counted.selectExpr(*RECORD_IDENTITY, "up_tx + down_tx AS traffic", *keep)
 
 
-def clean_records(records: DataFrame, switches: DataFrame) -> DataFrame:
+def clean_records(records: DataFrame, switches: Switches) -> DataFrame:
     """The usable records of a table or stream, each with its file_name and received_at."""
-    return clean_tagged(tag_with_switch(records, switches), keep=["file_name", "received_at"])
+    return clean_tagged(switches.tag(records), keep=["file_name", "received_at"])
 
 
 def _drop_reason() -> Column:
@@ -60,7 +60,7 @@ def _drop_reason() -> Column:
     )
 
 
-def assess_records(records: DataFrame, switches: DataFrame) -> DataFrame:
+def assess_records(records: DataFrame, switches: Switches) -> DataFrame:
     """Every raw record with its switch, its start and the reason, if any, why cleaning drops it."""
-    tagged = tag_with_switch(records, switches, keep_unknown=True)
+    tagged = switches.tag(records, keep_unknown=True)
     return with_start(tagged).withColumn("reason", _drop_reason())

@@ -1,48 +1,44 @@
-"""The hours that a batch touches, as a filter that reaches the files of a stored table."""
+"""The time that a batch touches, as a filter that reaches the files of a stored table."""
 
-from dataclasses import dataclass
-from functools import reduce
-from operator import or_
+from collections.abc import Iterable
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linesift.functions.clock import session_day
+from linesift.functions.clock import HOURS_PER_DAY
+
+# The aggregate that gives `HourRanges` its input: one number per calendar day that has a row.
+TOUCHED_DAYS = f"collect_set(floor(hour_no / {HOURS_PER_DAY}))"
 
 MAX_RANGES = 32
 
 
-@dataclass(frozen=True)
 class HourRanges:
-    """A few closed ranges of hour numbers.
+    """A few closed ranges of hours that cover some days, only the widest gaps being left open.
 
-    One range from the earliest hour to the latest would not do: a single record from a switch
-    that lost its clock would stretch it over all of history.
+    One range from the earliest day to the latest would not do: a single record from a switch that
+    lost its clock would stretch it over all of history.
     """
 
-    ranges: tuple[tuple[int, int], ...]
-
-    @classmethod
-    def covering(cls, rows: DataFrame, margin: int = 0) -> "HourRanges":
-        """Ranges that hold every hour within `margin` of an hour_no of the rows, and perhaps more.
-
-        They are made from one summary per calendar day, by keeping only the widest gaps open.
-        """
-        days = rows.groupBy(session_day()).agg(F.min("hour_no"), F.max("hour_no")).collect()
-        spans = sorted((first - margin, last + margin) for _, first, last in days)
-        if not spans:
-            return cls(())
-        gaps = [(end, start) for (_, end), (start, _) in zip(spans, spans[1:]) if start > end + 1]
+    def __init__(self, day_numbers: Iterable[int]):
+        days = sorted(day_numbers)
+        gaps = [(end, start) for end, start in pairwise(days) if start > end + 1]
         open_gaps = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_RANGES - 1])
-        starts = [spans[0][0], *[start for _, start in open_gaps]]
-        ends = [*[end for end, _ in open_gaps], spans[-1][1]]
-        return cls(tuple(zip(starts, ends)))
-
-    def overlap(self, first: str, last: str) -> Column:
-        """Whether the hours from column `first` to column `last` reach into any range."""
-        tests = [F.expr(f"{last} >= {start} AND {first} <= {end}") for start, end in self.ranges]
-        return reduce(or_, tests, F.lit(False))
-
-    def contain(self, hour: str = "hour_no") -> Column:
-        """Whether the hour in a column lies in any range."""
-        return self.overlap(hour, hour)
+        starts = days[:1] + [start for _, start in open_gaps]
+        ends = [end for end, _ in open_gaps] + days[-1:]
+        self.ranges = [
+            (start * HOURS_PER_DAY, (end + 1) * HOURS_PER_DAY - 1) for start, end in zip(starts, ends)
+        ]
+
+    def overlap(self, first: str, last: str, margin: int = 0) -> Column:
+        """Whether the hours from column `first` to column `last` come within `margin` of a range."""
+        tests = [
+            f"({last} >= {start - margin} AND {first} <= {end + margin})"
+            for start, end in self.ranges
+        ]
+        return F.expr(" OR ".join(tests) or "false")
+
+    def contain(self, margin: int = 0) -> Column:
+        """Whether hour_no lies within `margin` hours of a range."""
+        return self.overlap("hour_no", "hour_no", margin)

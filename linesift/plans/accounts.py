@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linesift.functions.aggregates import sum_if, sums
 from linesift.functions.clock import hour_of_day, week_day
-from linesift.operators.attribution import UNLISTED_TYPE, directory
+from linesift.operators.attribution import UNLISTED_TYPE, attribute, directory
 from linesift.operators.joins import skew_join
 from linesift.operators.rollup import select_session_hours
 from linesift.operators.streaks import anomalies
@@ -100,6 +100,15 @@ def hour_of_week_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_profile(tables.session_hours(), tables["subscribers"], tables.client_types())
 
 
+def attributed_anomalies(spark: SparkSession, data_dir: str, rule: Rule = DEFAULT_RULE) -> DataFrame:
+    """The rows of the report with the hour, session and switch that the report leaves out, so
+    that each can be traced back to the logs."""
+    tables = Tables(spark, data_dir)
+    findings = attribute(anomalies(tables.session_hours(), rule), tables.accounts().owners())
+    findings = findings.withColumnsRenamed({"id": "id_subscriber", "turn_on": "plan_enabled"})
+    return select_session_hours(findings, "uid", "type", "id_plan", "plan_enabled", "traffic")
+
+
 def unattributed(reported: DataFrame, subscribers: DataFrame, clients: DataFrame) -> DataFrame:
     """The anomalies without a client and plan, each with the first link that is missing."""
     accounts = clients.groupBy("uid").agg((F.count("id_plan") > 0).alias("has_plan"))

@@ -1,10 +1,12 @@
 """The files waiting in the drop folder: what loads, what does not, and what came twice."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linesift.functions.clock import parse_start, start_pattern, start_template
-from linesift.functions.text import escape_for_regex, switch_code
+from linesift.functions.clock import StartFormat, parse_start
+from linesift.functions.text import switch_code
 from linesift.operators.joins import skew_join
 from linesift.sources.session_files import (
     INVENTORY_COLUMNS,
@@ -14,7 +16,7 @@ from linesift.sources.session_files import (
     is_session_file,
     split_records,
 )
-from linesift.sources.switches import known_switches, tag_with_switch
+from linesift.sources.switches import Switches
 from linesift.sources.tables import Tables
 from linesift.storage.workspace import materialize, output_folder, publish
 
@@ -93,32 +95,32 @@ def resent_file_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return resent_files(Tables(spark, data_dir)["session_file_lines"])
 
 
-def propose_dialects(lines: DataFrame, attributes: DataFrame) -> DataFrame:
+def propose_dialects(lines: DataFrame, switches: Switches) -> DataFrame:
     """Per unknown switch code, the delimiter and date format under which most starts are readable.
 
     The candidates are the few distinct delimiters and formats in the switch attributes. Formats
     are tried only where a delimiter gives a well-formed file with a StartSession column.
     """
-    delimiters, formats = attributes.agg(F.collect_set("delim"), F.collect_set("date_format")).first()
     code = switch_code(F.col("file_name")).alias("psx_code")
     unknown = (
-        tag_with_switch(lines, known_switches(attributes), keep_unknown=True)
+        switches.tag(lines, keep_unknown=True)
         .where(is_session_file(F.col("file_name")))
         .where("id_psx IS NULL AND text != ''")
         .select(lines.columns)
     )
-    trials = unknown.withColumn("delim", F.explode_outer(F.lit(delimiters).cast("array<string>")))
-    trials = trials.withColumn("separator", escape_for_regex(F.col("delim")))
+    spellings = [F.lit(text) for delim in switches.delimiters for text in (delim, re.escape(delim))]
+    candidates = F.explode_outer(F.create_map(*spellings).cast("map<string, string>"))
+    trials = unknown.select("*", candidates.alias("delim", "separator"))
     layouts = describe_files(trials).select("*", code).where("psx_code IS NOT NULL")
     layouts = materialize(layouts, "trial-layouts")
 
     def trial(date_format: str) -> Column:
-        candidate = F.lit(date_format)
-        start = parse_start(F.col("start_session"), start_pattern(candidate), start_template(candidate))
-        return F.struct(candidate, F.count(start))
+        start = parse_start(F.col("start_session"), *StartFormat.of(date_format))
+        return F.struct(F.lit(date_format), F.count(start))
 
     usable = layouts.where("NOT malformed AND start_session_at >= 0")
-    outcomes = F.array(*map(trial, formats)).cast("array<struct<date_format:string,score:bigint>>")
+    outcomes = F.array(*map(trial, switches.date_formats))
+    outcomes = outcomes.cast("array<struct<date_format: string, score: bigint>>")
     scores = split_records(skew_join(unknown, usable, "file_name")).groupBy("psx_code", "delim")
     scores = scores.agg(outcomes.alias("outcomes")).select("*", F.inline("outcomes"))
     best = F.min(F.struct(-F.col("score"), "delim", "date_format", "score")).alias("best")
@@ -139,4 +141,4 @@ def propose_dialects(lines: DataFrame, attributes: DataFrame) -> DataFrame:
 def infer_unknown_dialects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proposes a delimiter and a date format for switches whose files are skipped as unknown."""
     tables = Tables(spark, data_dir)
-    return propose_dialects(tables.file_lines(), tables["psx_attrs"])
+    return propose_dialects(tables.file_lines(), tables.switches)

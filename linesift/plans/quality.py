@@ -12,6 +12,7 @@ from linesift.functions.text import switch_code
 from linesift.operators.cleaning import RECORD_IDENTITY, assess_records
 from linesift.operators.rollup import SESSION_HOUR, select_session_hours, with_hour
 from linesift.rules import DEFAULT_RULE, Rule
+from linesift.sources.switches import Switches
 from linesift.sources.tables import Tables
 from linesift.storage.workspace import output_folder, publish
 
@@ -36,7 +37,7 @@ _CROSS_CHECKS = (
 )
 
 
-def dropped_records(records: DataFrame, switches: DataFrame) -> DataFrame:
+def dropped_records(records: DataFrame, switches: Switches) -> DataFrame:
     """The raw records that cleaning drops, unchanged, each with the first reason that applies."""
     dropped = assess_records(records, switches).where("reason IS NOT NULL")
     return dropped.select(*records.columns, "reason")
@@ -51,7 +52,7 @@ def quarantine_session_records(
     return publish(dropped, output_folder(spark, output_dir, "quarantine"), "quarantine")
 
 
-def record_defects(records: DataFrame, switches: DataFrame) -> DataFrame:
+def record_defects(records: DataFrame, switches: Switches) -> DataFrame:
     """Per switch code, known or not, its records counted by defect. One can have several."""
     assessed = assess_records(records, switches).withColumns(
         {"up": parse_count(F.col("up_tx")), "down": parse_count(F.col("down_tx"))}

@@ -7,7 +7,7 @@ from linesift.functions.aggregates import sum_if, sums
 from linesift.functions.clock import hour_number, hour_start, seconds_between
 from linesift.operators.quantiles import percentile_rank, values_at_ranks
 from linesift.rules import DEFAULT_RULE, Rule
-from linesift.sources.switches import tag_with_switch
+from linesift.sources.switches import Switches
 from linesift.sources.tables import Tables
 
 LATE_AFTER_SECONDS = 6 * 3600
@@ -37,7 +37,7 @@ def switch_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_load(Tables(spark, data_dir).session_hours())
 
 
-def silences(records: DataFrame, switches: DataFrame, longer_than_hours: int = 3) -> DataFrame:
+def silences(records: DataFrame, switches: Switches, longer_than_hours: int = 3) -> DataFrame:
     """The spells between two deliveries of a switch that last more than some whole hours.
 
     Such a spell never lies within one clock hour, so only the first and last delivery of each
@@ -45,7 +45,7 @@ def silences(records: DataFrame, switches: DataFrame, longer_than_hours: int = 3
     """
     if longer_than_hours < 1:
         raise ValueError("longer_than_hours must be at least 1")
-    deliveries = tag_with_switch(records, switches).groupBy("id_psx", "received_at").count()
+    deliveries = switches.tag(records).groupBy("id_psx", "received_at").count()
     hours = deliveries.groupBy("id_psx", hour_number(F.col("received_at")).alias("hour_no")).agg(
         F.min("received_at").alias("silent_until"),
         F.min_by("count", "received_at").alias("records_on_return"),

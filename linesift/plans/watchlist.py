@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from linesift.operators.cleaning import assess_records
 from linesift.operators.series import by_metric, hourly_grid, listed_ids, only_listed, series_points
 from linesift.rules import DEFAULT_RULE, Rule
+from linesift.sources.switches import Switches
 from linesift.sources.tables import Tables
 
 
-def ids_without_traffic(watchlist: DataFrame, records: DataFrame, switches: DataFrame) -> DataFrame:
+def ids_without_traffic(watchlist: DataFrame, records: DataFrame, switches: Switches) -> DataFrame:
     """The listed subscribers that have no clean record, with their number of raw_records."""
     assessed = assess_records(only_listed(records, watchlist), switches)
     seen = assessed.groupBy("id_subscriber").agg(
@@ -26,11 +27,16 @@ def watchlist_missing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return ids_without_traffic(tables["watchlist"], tables["session_records"], tables.switches)
 
 
+def watchlist_series(spark: SparkSession, data_dir: str, rule: Rule = DEFAULT_RULE) -> DataFrame:
+    """Every session-hour of the watchlisted subscribers, with the reported ones marked."""
+    return series_points(Tables(spark, data_dir).watched_session_hours(), rule)
+
+
 def watchlist_metric_series(
     spark: SparkSession, data_dir: str, rule: Rule = DEFAULT_RULE
 ) -> DataFrame:
     """The points of the total, upload and download panel of every watchlisted subscriber."""
-    return by_metric(series_points(Tables(spark, data_dir).watched_session_hours(), rule))
+    return by_metric(watchlist_series(spark, data_dir, rule))
 
 
 def watchlist_hourly_grid(spark: SparkSession, data_dir: str) -> DataFrame:

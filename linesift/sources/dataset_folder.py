@@ -12,7 +12,7 @@ from linesift.sources.client_types import read_client_types
 from linesift.sources.formats import read_csv, read_parquet, require_path
 from linesift.sources.plan_catalog import read_plan_catalog
 from linesift.sources.session_files import SUBSCRIBERS_FILE, SWITCHES_FILE, Delivery
-from linesift.sources.switches import known_switches
+from linesift.sources.switches import Switches
 from linesift.storage.paths import SharedPath
 from linesift.storage.workspace import materialize
 
@@ -47,9 +47,9 @@ class DatasetFolder:
         require_path(self.path, "dataset folder")
 
     @cached_property
-    def switches(self) -> DataFrame:
+    def switches(self) -> Switches:
         """The known switches."""
-        return known_switches(read_csv(self.path / SWITCHES_FILE, _SWITCH_COLUMNS))
+        return Switches(read_csv(self.path / SWITCHES_FILE, _SWITCH_COLUMNS))
 
     @cached_property
     def delivery(self) -> Delivery:

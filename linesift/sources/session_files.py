@@ -7,6 +7,7 @@ grow with the number of files, headers or dialects.
 """
 
 import logging
+from functools import cache
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame
@@ -16,9 +17,9 @@ from linesift.functions.generators import computed_once
 from linesift.functions.text import field_value, leaves_quote_open, split_fields, switch_code
 from linesift.operators.cleaning import clean_tagged
 from linesift.operators.joins import lookup_join
-from linesift.sources.switches import tag_with_switch
+from linesift.sources.switches import Switches
 from linesift.storage.paths import SharedPath
-from linesift.storage.workspace import materialize
+from linesift.storage.workspace import materialize_and_measure
 
 logger = logging.getLogger(__name__)
 
@@ -36,14 +37,11 @@ HEADINGS = {
 
 LOADED = "loaded"
 MALFORMED = "malformed"
-UNKNOWN_SWITCH = "unknown_switch"
 
 INVENTORY_COLUMNS = ["file_name", "psx_code", "id_psx", "file_status", "records"]
 RECORD_COLUMNS = ["file_name", "psx_code", "id_psx", "date_format", *HEADINGS]
 SKIPPED_SCHEMA = "file_name string, reason string"
 
-_LOGGED_FILE_NAMES = 20
-
 
 def numbered_lines(table: DataFrame) -> DataFrame:
     """Lines from a table of file_name, line_no and line_text, less a leading byte-order mark."""
@@ -85,90 +83,101 @@ def _fields(text: Column) -> Column:
     return split_fields(text, F.col("delim"), F.col("separator"))
 
 
+@cache
+def _file_summary() -> list[Column]:
+    text = F.col("text")
+    return [
+        F.count_if(text != "").alias("filled_lines"),
+        F.min(F.when(text != "", F.struct("position", "text"))).alias("header"),
+        F.max(F.array_size(_fields(text))).alias("most_fields"),
+        F.bool_or(leaves_quote_open(text, F.col("delim"), F.col("separator"))).alias("open_quote"),
+    ]
+
+
+@cache
+def _headings() -> Column:
+    return F.transform(_fields(F.col("header.text")), field_value)
+
+
+@cache
+def _record_values() -> dict[str, Column]:
+    values = {name: field_value(F.col(name)) for name in HEADINGS}
+    return values | {name: values[name].try_cast("bigint") for name in ("id_session", "id_subscriber")}
+
+
 def describe_files(lines: DataFrame, *file_columns: str) -> DataFrame:
     """One row per file and delimiter, from lines that also have delim and separator.
 
     Gives the number of filled_lines, the header line, whether the file is malformed, and under
     each name of HEADINGS plus `_at` the column's place in the header, from 0, or -1.
     """
-    text = F.col("text")
-    files = lines.groupBy("file_name", "delim", "separator", *file_columns).agg(
-        F.count_if(text != "").alias("filled_lines"),
-        F.min(F.when(text != "", F.struct("position", "text"))).alias("header"),
-        F.max(F.array_size(_fields(text))).alias("most_fields"),
-        F.bool_or(leaves_quote_open(text, F.col("delim"), F.col("separator"))).alias("open_quote"),
+    key = ["file_name", "delim", "separator", *file_columns]
+    files = lines.groupBy(key).agg(*_file_summary()).withColumn("headings", _headings())
+    return files.selectExpr(
+        *key,
+        "filled_lines",
+        "header",
+        "open_quote OR most_fields > array_size(headings) AS malformed",
+        *[f"int(array_position(headings, '{HEADINGS[name]}')) - 1 AS {name}_at" for name in HEADINGS],
     )
-    files = files.withColumn("headings", F.transform(_fields(F.col("header.text")), field_value))
-    places = {
-        f"{name}_at": (F.array_position("headings", heading) - 1).cast("int")
-        for name, heading in HEADINGS.items()
-    }
-    malformed = F.col("open_quote") | (F.col("most_fields") > F.array_size("headings"))
-    files = files.withColumns({"malformed": malformed, **places})
-    return files.drop("headings", "most_fields", "open_quote")
 
 
 def split_records(lines: DataFrame) -> DataFrame:
     """Adds the columns of HEADINGS to the data lines among lines joined to `describe_files`."""
-    is_data = (F.col("text") != "") & (F.struct("position", "text") != F.col("header"))
-    values = {name: field_value(F.get("fields", F.col(f"{name}_at"))) for name in HEADINGS}
-    for name in ("id_session", "id_subscriber"):
-        values[name] = values[name].try_cast("bigint")
-    split = lines.where(is_data).withColumn("fields", computed_once(_fields(F.col("text"))))
-    return split.withColumns(values)
+    return (
+        lines.where("text != '' AND (position != header.position OR text != header.text)")
+        .withColumn("fields", computed_once(_fields(F.col("text"))))
+        .selectExpr("*", *[f"get(fields, {name}_at) AS {name}" for name in HEADINGS])
+        .withColumns(_record_values())
+    )
 
 
-def inspect_files(lines: DataFrame, switches: DataFrame) -> DataFrame:
+def inspect_files(lines: DataFrame, switches: Switches) -> DataFrame:
     """One row per file with its switch, its layout, its file_status and its number of records."""
-    described = describe_files(tag_with_switch(lines, switches, keep_unknown=True), "id_psx")
-    files = described.withColumn("psx_code", switch_code(F.col("file_name")))
+    files = describe_files(switches.tag(lines, keep_unknown=True), "id_psx")
     status = (
         F.when(~is_session_file(F.col("file_name")), "ignored")
         .when(F.col("filled_lines") == 0, "empty")
-        .when(F.col("id_psx").isNull(), UNKNOWN_SWITCH)
+        .when(F.col("id_psx").isNull(), "unknown_switch")
         .when(F.col("malformed"), MALFORMED)
         .when(F.col("filled_lines") == 1, "header_only")
         .otherwise(LOADED)
     )
-    records = F.when(F.col("file_status") == LOADED, F.col("filled_lines") - 1).otherwise(0)
-    return files.withColumn("file_status", status).withColumn("records", records)
-
-
-def skipped_files(files: DataFrame) -> DataFrame:
-    """The file_name and reason of each inspected file that gives no records."""
-    skipped = files.where(F.col("file_status") != LOADED)
-    return skipped.select("file_name", F.col("file_status").alias("reason"))
+    files = files.withColumns({"psx_code": switch_code(F.col("file_name")), "file_status": status})
+    return files.withColumn("records", F.expr(f"if(file_status = '{LOADED}', filled_lines - 1, 0)"))
 
 
 class Delivery:
     """A set of switch files, inspected once on construction. Malformed files are logged."""
 
-    def __init__(self, lines: DataFrame, switches: DataFrame):
+    def __init__(self, lines: DataFrame, switches: Switches):
         self._lines = lines
         self._switches = switches
-        self.files = materialize(inspect_files(lines, switches), "files")
-        counts = dict(self.files.groupBy("file_status").count().collect())
-        self.loaded_count = counts.get(LOADED, 0)
-        logger.info("session files by status: %s", counts)
-        if MALFORMED in counts:
-            examples = self._with_status(MALFORMED).select("file_name").take(_LOGGED_FILE_NAMES)
-            names = ", ".join(sorted(row.file_name for row in examples))
-            logger.warning("skipping %d malformed files, such as %s", counts[MALFORMED], names)
+        self.files, seen = materialize_and_measure(
+            inspect_files(lines, switches),
+            "files",
+            loaded=f"count_if(file_status = '{LOADED}')",
+            malformed=f"count_if(file_status = '{MALFORMED}')",
+            example=f"min(if(file_status = '{MALFORMED}', file_name, NULL))",
+        )
+        self.loaded_count = seen["loaded"]
+        if seen["malformed"]:
+            logger.warning("skipping %(malformed)d malformed files, such as %(example)s", seen)
 
     def loaded(self) -> DataFrame:
-        """The file_name of each file that gives records."""
-        return self._with_status(LOADED).select("file_name")
+        """The rows of `files` for the files that give records."""
+        return self.files.where(F.col("file_status") == LOADED)
 
     def skipped(self) -> DataFrame:
         """The file_name and reason of each file that gives none."""
-        return skipped_files(self.files)
+        skipped = self.files.where(F.col("file_status") != LOADED)
+        return skipped.selectExpr("file_name", "file_status AS reason")
 
     def records(self) -> DataFrame:
         """One uncleaned record, tagged with its switch, per data line of the loaded files."""
-        places = [f"{name}_at" for name in HEADINGS]
-        layouts = self._with_status(LOADED).select("file_name", "psx_code", "header", *places)
+        layouts = self.loaded().select("file_name", "header", *[f"{name}_at" for name in HEADINGS])
         lines = lookup_join(self._lines, layouts, "file_name", self.loaded_count)
-        records = split_records(lines.join(self._switches, "psx_code"))
+        records = split_records(self._switches.tag(lines))
         return records.select(*RECORD_COLUMNS, "start_pattern", "start_template")
 
     def clean_records(self) -> DataFrame:
@@ -178,6 +187,3 @@ class Delivery:
         taken for a record has no ids, so it is dropped.
         """
         return clean_tagged(self.records(), keep=["file_name"])
-
-    def _with_status(self, status: str) -> DataFrame:
-        return self.files.where(F.col("file_status") == status)

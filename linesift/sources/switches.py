@@ -1,40 +1,71 @@
 """Switch attributes: which switch a file came from, and the dialect in which it is written."""
 
-from functools import cache
+import json
+import re
+from collections import Counter
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linesift.functions.clock import start_pattern, start_template
-from linesift.functions.text import SESSION_FILE_PREFIX, escape_for_regex
+from linesift.errors import InvalidInputError
+from linesift.functions.clock import StartFormat
+from linesift.functions.text import SESSION_FILE_PREFIX
 
+# The attributes are the network's configuration and do not grow with its traffic.
+MAX_SWITCHES = 100_000
 
-@cache
-def _reading_aids() -> dict[str, Column]:
-    return {
-        "file_prefix": F.concat(F.lit(SESSION_FILE_PREFIX), "psx_code"),
-        "separator": escape_for_regex(F.col("delim")),
-        "start_pattern": start_pattern(F.col("date_format")),
-        "start_template": start_template(F.col("date_format")),
-    }
+# Up to this many switches are looked up in a constant, which is faster than a join.
+MAX_INLINED_SWITCHES = 64
 
+_TAG = (
+    "struct<psx_code: string, id_psx: bigint, delim: string, date_format: string, "
+    "separator: string, start_pattern: string, start_template: string>"
+)
 
-def known_switches(attributes: DataFrame) -> DataFrame:
-    """One row per switch code that can be trusted: listed exactly once, and without a null.
 
-    Takes psx_code, id_psx, delim and date_format, and adds the regular expressions for reading
-    the dialect. They are derived here, once per switch, rather than once per record.
+class Switches:
+    """The switches of a table with the columns psx_code, id_psx, delim and date_format.
+
+    A switch is known if its code is listed exactly once, in a row without a null.
     """
-    details = ["id_psx", "delim", "date_format"]
-    summary = ["count(*) AS listings", *[f"max({name}) AS {name}" for name in details]]
-    codes = attributes.where("psx_code != ''").groupBy("psx_code").agg(*map(F.expr, summary))
-    return codes.where("listings = 1").drop("listings").dropna().withColumns(_reading_aids())
 
+    def __init__(self, attributes: DataFrame):
+        rows = [row.asDict() for row in attributes.take(MAX_SWITCHES + 1)]
+        if len(rows) > MAX_SWITCHES:
+            raise InvalidInputError(f"the switch attributes have more than {MAX_SWITCHES} rows")
+        listings = Counter(row["psx_code"] for row in rows if row["psx_code"])
+        self._known = [
+            row for row in rows if listings[row["psx_code"]] == 1 and None not in row.values()
+        ]
+        self.delimiters = sorted({row["delim"] for row in rows} - {None})
+        self.date_formats = sorted({row["date_format"] for row in rows} - {None})
 
-def tag_with_switch(rows: DataFrame, switches: DataFrame, keep_unknown: bool = False) -> DataFrame:
-    """Adds the columns of `known_switches` to rows that have a file_name.
+    def tag(self, rows: DataFrame, keep_unknown: bool = False) -> DataFrame:
+        """Adds the switch's attributes to the rows of a table or stream that has a file_name.
 
-    Spark broadcasts the switches after checking their size, so the rows stay where they are.
-    """
-    prefixed = rows.withColumn("file_prefix", F.expr("substring_index(file_name, '_', 2)"))
-    return prefixed.join(switches, "file_prefix", "left" if keep_unknown else "inner")
+        Also adds file_prefix, the name up to the end of the code, and the regular expressions for
+        reading the dialect: separator, start_pattern and start_template. Rows of unknown switches
+        are dropped, or kept with nulls.
+        """
+        prefixed = rows.withColumn("file_prefix", F.expr("substring_index(file_name, '_', 2)"))
+        if len(self._known) <= MAX_INLINED_SWITCHES:
+            inline = F.inline_outer if keep_unknown else F.inline
+            return prefixed.select("*", inline(F.try_element_at(self._tags, "file_prefix")))
+        listed = rows.sparkSession.range(1).select(F.explode(self._tags).alias("file_prefix", "tag"))
+        table = F.broadcast(listed.select("file_prefix", F.inline("tag")))
+        return prefixed.join(table, "file_prefix", "left" if keep_unknown else "inner")
+
+    @cached_property
+    def _tags(self) -> Column:
+        """A constant map from each known file prefix to a list of its one tag."""
+        tags = {}
+        for switch in self._known:
+            start = StartFormat.of(switch["date_format"])
+            aids = {
+                "separator": re.escape(switch["delim"]),
+                "start_pattern": start.pattern,
+                "start_template": start.template,
+            }
+            tags[SESSION_FILE_PREFIX + switch["psx_code"]] = [switch | aids]
+        return F.from_json(F.lit(json.dumps(tags)), f"map<string, array<{_TAG}>>")

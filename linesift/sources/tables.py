@@ -11,7 +11,7 @@ from linesift.operators.series import only_listed
 from linesift.sources.client_types import COMPANY, PERSON, stack_client_types
 from linesift.sources.formats import read_parquet
 from linesift.sources.session_files import numbered_lines
-from linesift.sources.switches import known_switches
+from linesift.sources.switches import Switches
 from linesift.storage.paths import SharedPath
 
 # The required columns of each table, with the name and type that they have in a DataFrame.
@@ -66,9 +66,9 @@ class Tables:
         return self._frames[name]
 
     @cached_property
-    def switches(self) -> DataFrame:
+    def switches(self) -> Switches:
         """The known switches."""
-        return known_switches(self["psx_attrs"])
+        return Switches(self["psx_attrs"])
 
     def client_types(self) -> DataFrame:
         """The uid and type of every listed person and company."""

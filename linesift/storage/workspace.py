@@ -4,8 +4,10 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from linesift.errors import SetupError
 from linesift.storage.paths import SharedPath, TemporaryFolder
@@ -60,3 +62,18 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     copy is columnar and has a known size, so later steps prune it and plan their joins by it.
     """
     return publish(frame, scratch_folder(frame.sparkSession, purpose), "rows")
+
+
+def measured(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, Observation]:
+    """The frame, and some SQL aggregates of it that are taken in passing when it is written."""
+    observation = Observation()
+    named = [F.expr(aggregate).alias(name) for name, aggregate in aggregates.items()]
+    return frame.observe(observation, *named), observation
+
+
+def materialize_and_measure(
+    frame: DataFrame, purpose: str, **aggregates: str
+) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize`, and the values of some SQL aggregates, taken as the rows are written."""
+    frame, observation = measured(frame, **aggregates)
+    return materialize(frame, purpose), observation.get

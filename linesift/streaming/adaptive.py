@@ -7,18 +7,19 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linesift.functions.clock import HOURS_PER_DAY, session_day
+from linesift.functions.clock import session_day
 from linesift.learning.features import OWN_DAY_TRAITS, day_traits
 from linesift.learning.online import Belief
 from linesift.operators.cases import SUBSCRIBER_DAY, labelled_cases
 from linesift.operators.cleaning import clean_records
-from linesift.operators.hour_ranges import HourRanges
+from linesift.operators.hour_ranges import TOUCHED_DAYS, HourRanges
 from linesift.operators.joins import skew_join
 from linesift.operators.rollup import SESSION_HOUR_SCHEMA, SESSION_HOURS_BY_TIME, roll_up
+from linesift.sources.switches import Switches
 from linesift.sources.tables import Tables
 from linesift.storage.commits import AppendTable, KeyedTable
 from linesift.storage.paths import SharedPath
-from linesift.storage.workspace import materialize, output_folder
+from linesift.storage.workspace import materialize_and_measure, measured, output_folder
 from linesift.streaming.job import StreamJob, replay
 
 _SCORE_SCHEMA = (
@@ -28,6 +29,12 @@ _SCORE_SCHEMA = (
 _MODEL_SCHEMA = "learned_through date, coefficients array<double>, precision array<double>"
 
 
+def _traits_of_changed_days(session_hours: DataFrame, changed: DataFrame) -> DataFrame:
+    day = session_day().alias("session_day")
+    days = changed.select("id_subscriber", day).distinct()
+    return day_traits(skew_join(session_hours.select("*", day), days, SUBSCRIBER_DAY, "left_semi"))
+
+
 class AdaptiveDetector(StreamJob):
     """Keeps a score per subscriber-day. Records are expected in the order of received_at.
 
@@ -41,7 +48,7 @@ class AdaptiveDetector(StreamJob):
     def __init__(
         self,
         folder: SharedPath,
-        switches: DataFrame,
+        switches: Switches,
         read_verdicts: Callable[[], DataFrame],
         half_life_days: float = 7,
     ):
@@ -49,7 +56,7 @@ class AdaptiveDetector(StreamJob):
         self._switches = switches
         self._read_verdicts = read_verdicts
         self._half_life_days = half_life_days
-        sums = f"{SESSION_HOUR_SCHEMA}, up_tx double, down_tx double, received_on date"
+        sums = f"{SESSION_HOUR_SCHEMA}, up_tx double, down_tx double"
         self._session_hours = KeyedTable(self.log, "session_hours", sums, SESSION_HOURS_BY_TIME)
         traits = ", ".join(f"{trait} double" for trait in OWN_DAY_TRAITS)
         self._days = KeyedTable(self.log, "days", f"{_SCORE_SCHEMA}, {traits}", SUBSCRIBER_DAY[::-1])
@@ -60,11 +67,18 @@ class AdaptiveDetector(StreamJob):
         return roll_up(clean_records(stream, self._switches), received_on).drop("turn_on", "records")
 
     def apply(self, batch: DataFrame, commit: str) -> None:
+        batch, seen = measured(batch, days=TOUCHED_DAYS, today="max(received_on)")
         changed = self._session_hours.upsert(commit, batch)
+        same_days = HourRanges(seen.get["days"]).contain()
+        traits = _traits_of_changed_days(self._session_hours.read(commit).where(same_days), changed)
+
         belief, learned_through = self._current_belief()
-        self._rescore(changed, belief, learned_through, commit)
-        (today,) = changed.agg(F.max("received_on")).first()
-        if today is not None:
+        score = {
+            "probability": belief.model().probability(),
+            "learned_through": F.lit(learned_through).cast("date"),
+        }
+        self._days.upsert(commit, traits.withColumns(score))
+        if today := seen.get["today"]:
             self._learn(belief, learned_through, today - timedelta(days=1), commit)
 
     def result(self) -> DataFrame:
@@ -77,28 +91,15 @@ class AdaptiveDetector(StreamJob):
         precision = np.reshape(saved.precision, (len(saved.coefficients), -1))
         return Belief(np.array(saved.coefficients), precision), saved.learned_through
 
-    def _rescore(
-        self, changed: DataFrame, belief: Belief, learned_through: date | None, commit: str
-    ) -> None:
-        same_days = HourRanges.covering(changed, margin=HOURS_PER_DAY - 1).contain()
-        stored = self._session_hours.read(pending=commit).where(same_days)
-        day = session_day().alias("session_day")
-        touched_days = changed.select("id_subscriber", day).distinct()
-        touched = skew_join(stored.select("*", day), touched_days, SUBSCRIBER_DAY, "left_semi")
-        score = {
-            "probability": belief.model().probability(),
-            "learned_through": F.lit(learned_through).cast("date"),
-        }
-        self._days.upsert(commit, day_traits(touched).withColumns(score))
-
     def _learn(self, belief: Belief, learned_through: date | None, last_day: date, commit: str) -> None:
         since = learned_through or date.min
         if last_day <= since:
             return
         unlearned = f"session_day > DATE '{since}' AND session_day <= DATE '{last_day}'"
         cases = labelled_cases(self._read_verdicts()).where(unlearned)
-        examples = materialize(self._days.read(pending=commit).join(cases, SUBSCRIBER_DAY), "cases")
-        if examples.isEmpty():
+        examples = self._days.read(commit).join(cases, SUBSCRIBER_DAY)
+        examples, seen = materialize_and_measure(examples, "cases", cases="count(*)")
+        if not seen["cases"]:
             return
         kept_share = 0.5 ** ((last_day - since).days / self._half_life_days)
         belief = belief.faded(kept_share).updated(examples)

@@ -10,15 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linesift.operators.cleaning import clean_records
-from linesift.operators.hour_ranges import HourRanges
+from linesift.operators.hour_ranges import TOUCHED_DAYS, HourRanges
 from linesift.operators.rollup import SUBSCRIBER_HOUR, roll_up, select_session_hours
 from linesift.operators.series import only_listed
 from linesift.operators.streaks import edge_is_flagged, hour_edges
 from linesift.rules import SUSTAINED_RULE, Rule
+from linesift.sources.switches import Switches
 from linesift.sources.tables import Tables
 from linesift.storage.commits import KeyedTable
 from linesift.storage.paths import SharedPath
-from linesift.storage.workspace import materialize, output_folder
+from linesift.storage.workspace import materialize, materialize_and_measure, output_folder
 from linesift.streaming.job import StreamJob, replay
 
 _HOUR = "id_subscriber bigint, hour_no int"
@@ -84,7 +85,7 @@ class StreakAlerts(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, folder: SharedPath, switches: DataFrame, rule: Rule = SUSTAINED_RULE):
+    def __init__(self, folder: SharedPath, switches: Switches, rule: Rule = SUSTAINED_RULE):
         if rule.min_streak < 2:
             raise ValueError("streak alerts need a minimum streak of at least 2")
         super().__init__(folder)
@@ -98,8 +99,8 @@ class StreakAlerts(StreamJob):
 
     def apply(self, batch: DataFrame, commit: str) -> None:
         changed = hour_edges(batch).toDF(*SUBSCRIBER_HOUR, "new_opening", "new_closing")
-        changed = materialize(changed, "changed-edges")
-        nearby = self._edges.read().where(HourRanges.covering(changed, margin=1).contain())
+        changed, seen = materialize_and_measure(changed, "changed-edges", days=TOUCHED_DAYS)
+        nearby = self._edges.read().where(HourRanges(seen["days"]).contain(margin=1))
         standing = self._alerts.read().toDF(*SUBSCRIBER_HOUR, "old_alert", "old_streak")
         hours = changed
         for stored in (nearby, standing):

@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 
 from linesift.functions.aggregates import sums
 from linesift.operators.cleaning import clean_records
-from linesift.operators.hour_ranges import HourRanges
+from linesift.operators.hour_ranges import TOUCHED_DAYS, HourRanges
 from linesift.operators.rollup import SUBSCRIBER_HOUR, with_hour
 from linesift.operators.series import only_listed
 from linesift.rules import DEFAULT_RULE, Rule
+from linesift.sources.switches import Switches
 from linesift.sources.tables import Tables
 from linesift.storage.commits import KeyedTable
 from linesift.storage.paths import SharedPath
-from linesift.storage.workspace import materialize, output_folder
+from linesift.storage.workspace import materialize_and_measure, output_folder
 from linesift.streaming.job import StreamJob, replay
 
 _KEY = ["last_hour", "first_hour", "id_subscriber"]
@@ -33,7 +34,7 @@ class ActivityBursts(StreamJob):
     """Keeps bursts: records of a subscriber that start at most `gap_minutes` after each other."""
 
     def __init__(
-        self, folder: SharedPath, switches: DataFrame, rule: Rule = DEFAULT_RULE, gap_minutes: int = 90
+        self, folder: SharedPath, switches: Switches, rule: Rule = DEFAULT_RULE, gap_minutes: int = 90
     ):
         if gap_minutes < 60:
             raise ValueError("gap_minutes must be at least 60")
@@ -52,9 +53,10 @@ class ActivityBursts(StreamJob):
             F.count("*").alias("records"),
             *sums("up_tx", "down_tx"),
         )
-        spans = materialize(spans, "spans")
-        within_reach = HourRanges.covering(spans, margin=math.ceil(self._gap_minutes / 60))
-        stored = self._bursts.read().where(within_reach.overlap("first_hour", "last_hour"))
+        spans, seen = materialize_and_measure(spans, "spans", days=TOUCHED_DAYS)
+        gap_hours = math.ceil(self._gap_minutes / 60)
+        within_reach = HourRanges(seen["days"]).overlap("first_hour", "last_hour", gap_hours)
+        stored = self._bursts.read().where(within_reach)
         pieces = spans.selectExpr("*", "hour_no AS first_hour", "hour_no AS last_hour").unionByName(
             only_listed(stored, spans), allowMissingColumns=True
         )

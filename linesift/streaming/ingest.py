@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linesift.operators.cleaning import RECORD_IDENTITY, RECORD_SCHEMA, clean_records
 from linesift.sources.session_files import SKIPPED_SCHEMA, Delivery, scan_folder, scanned_lines
+from linesift.sources.switches import Switches
 from linesift.sources.tables import Tables
 from linesift.storage.commits import AppendTable
 from linesift.storage.paths import SharedPath
@@ -25,7 +26,7 @@ def watch_folder(drop_folder: SharedPath, files_per_batch: int | None = None) ->
 class FileIngest(StreamJob):
     """Appends the clean records of each arriving switch file, and notes the files that give none."""
 
-    def __init__(self, folder: SharedPath, switches: DataFrame):
+    def __init__(self, folder: SharedPath, switches: Switches):
         super().__init__(folder)
         self._switches = switches
         self._records = AppendTable(self.log, "records", f"file_name string, {RECORD_SCHEMA}")
@@ -52,7 +53,7 @@ class DistinctRecords(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, folder: SharedPath, switches: DataFrame):
+    def __init__(self, folder: SharedPath, switches: Switches):
         super().__init__(folder)
         self._switches = switches
         self._records = AppendTable(self.log, "distinct_records", RECORD_SCHEMA)

@@ -15,6 +15,7 @@ from linesift.storage.paths import SharedPath
 from linesift.storage.workspace import scratch_scope
 
 DELIVERIES_PER_REPLAY = 3
+_FEWEST_RECORDS_PER_FILE = 25_000
 
 # Used for a stream unless the session has its own value.
 _STATE_SETTINGS = {
@@ -94,6 +95,18 @@ class StreamJob(ABC):
             self.apply(batch, commit)
 
 
+def _write_deliveries(records: DataFrame, deliveries: int, folder: SharedPath) -> None:
+    """Writes a numbered folder per delivery, in enough files to occupy every core."""
+    extremes = [hour_number(extreme("received_at")) for extreme in (F.min, F.max)]
+    first, last, total = records.agg(*extremes, F.count("*")).fillna(0).first()
+    hour = hour_number(F.col("received_at"))
+    delivery = F.width_bucket(hour, F.lit(first), F.lit(last + 1), deliveries)
+    numbered = records.withColumn("delivery", F.lpad(delivery.cast("string"), 6, "0"))
+    files = deliveries * records.sparkSession.sparkContext.defaultParallelism
+    writer = numbered.write.option("maxRecordsPerFile", max(total // files, _FEWEST_RECORDS_PER_FILE))
+    writer.mode("overwrite").partitionBy("delivery").parquet(str(folder))
+
+
 def replay(job: StreamJob, records: DataFrame, deliveries: int = DELIVERIES_PER_REPLAY) -> None:
     """Feeds stored records to a job in the order of received_at, in equal stretches of time.
 
@@ -102,12 +115,7 @@ def replay(job: StreamJob, records: DataFrame, deliveries: int = DELIVERIES_PER_
     """
     waiting, inbox = job.folder / "replay_waiting", job.folder / "replay_inbox"
     if not inbox.exists():
-        extremes = [hour_number(extreme("received_at")) for extreme in (F.min, F.max)]
-        first, last = records.agg(*extremes).fillna(0).first()
-        hour = hour_number(F.col("received_at"))
-        delivery = F.width_bucket(hour, F.lit(first), F.lit(last + 1), deliveries)
-        numbered = records.withColumn("delivery", F.lpad(delivery.cast("string"), 9, "0"))
-        numbered.write.mode("overwrite").partitionBy("delivery").parquet(str(waiting))
+        _write_deliveries(records, deliveries, waiting)
         inbox.make_folder()
 
     reader = records.sparkSession.readStream.schema(records.schema)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from linesift.functions.aggregates import sums
 from linesift.functions.clock import hour_number, hour_start
 from linesift.operators.cleaning import RECORD_SCHEMA, clean_records
-from linesift.operators.hour_ranges import HourRanges
+from linesift.operators.hour_ranges import TOUCHED_DAYS, HourRanges
 from linesift.operators.rollup import (
     SESSION_HOUR,
     SESSION_HOUR_SCHEMA,
@@ -15,10 +15,11 @@ from linesift.operators.rollup import (
     with_hour,
 )
 from linesift.rules import DEFAULT_RULE, Rule
+from linesift.sources.switches import Switches
 from linesift.sources.tables import Tables
 from linesift.storage.commits import AppendTable, KeyedTable
 from linesift.storage.paths import SharedPath
-from linesift.storage.workspace import materialize, output_folder
+from linesift.storage.workspace import materialize, materialize_and_measure, output_folder
 from linesift.streaming.job import StreamJob, replay
 
 _SUMS = "up_tx double, down_tx double"
@@ -27,7 +28,7 @@ _SUMS = "up_tx double, down_tx double"
 class FlagTransitions(StreamJob):
     """Logs each delivery that raises or clears a session-hour's flag, with the sums at that time."""
 
-    def __init__(self, folder: SharedPath, switches: DataFrame, rule: Rule = DEFAULT_RULE):
+    def __init__(self, folder: SharedPath, switches: Switches, rule: Rule = DEFAULT_RULE):
         super().__init__(folder)
         self._switches, self._rule = switches, rule
         self._totals = KeyedTable(
@@ -42,9 +43,9 @@ class FlagTransitions(StreamJob):
 
     def apply(self, batch: DataFrame, commit: str) -> None:
         deliveries = batch.groupBy(*SESSION_HOUR, "received_at").agg(*sums("up_tx", "down_tx"))
-        deliveries = materialize(deliveries, "deliveries")
+        deliveries, seen = materialize_and_measure(deliveries, "deliveries", days=TOUCHED_DAYS)
         # Totals so far have no received_at, which puts them ahead of the new deliveries.
-        so_far = self._totals.read().where(HourRanges.covering(deliveries).contain())
+        so_far = self._totals.read().where(HourRanges(seen["days"]).contain())
         in_order = Window.partitionBy(SESSION_HOUR).orderBy(F.asc_nulls_first("received_at"))
         steps = (
             deliveries.unionByName(so_far, allowMissingColumns=True)
@@ -86,7 +87,7 @@ class FinalSwitchLoad(StreamJob):
     the records' starts instead, and one start in the future would then close hours too early.
     """
 
-    def __init__(self, folder: SharedPath, switches: DataFrame, wait_hours: int = 6):
+    def __init__(self, folder: SharedPath, switches: Switches, wait_hours: int = 6):
         super().__init__(folder)
         self._switches, self._wait_hours = switches, wait_hours
         totals = f"id_psx bigint, hour_no int, records bigint, {_SUMS}"
@@ -109,9 +110,8 @@ class FinalSwitchLoad(StreamJob):
         arrivals = batch.withColumns({name: F.when(on_time, value) for name, value in counted.items()})
         hours = arrivals.unionByName(self._open.read_latest(), allowMissingColumns=True)
         hours = hours.groupBy("id_psx", "hour_no").agg(*sums(*counted), F.max("due").alias("due"))
-        hours = materialize(hours, "switch-hours")
-        (due,) = hours.agg(F.max("due")).first()
-        is_due = F.lit(False) if due is None else F.col("hour_no") <= due
+        hours, seen = materialize_and_measure(hours, "switch-hours", due="max(due)")
+        is_due = F.coalesce(F.col("hour_no") <= F.lit(seen["due"]), F.lit(False))
         self._closed.append(commit, hours.where("records > 0").where(is_due))
         self._open.append(commit, hours.where("records > 0").where(~is_due))
 

@@ -17,6 +17,7 @@ from linesift.operators.rollup import (
 from linesift.operators.series import listed_ids
 from linesift.operators.streaks import flag
 from linesift.rules import DEFAULT_RULE, Rule
+from linesift.sources.switches import Switches
 from linesift.sources.tables import Tables
 from linesift.storage.commits import KeyedTable
 from linesift.storage.paths import SharedPath
@@ -31,7 +32,7 @@ class SessionHourTotals(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, folder: SharedPath, switches: DataFrame, rule: Rule = DEFAULT_RULE):
+    def __init__(self, folder: SharedPath, switches: Switches, rule: Rule = DEFAULT_RULE):
         super().__init__(folder)
         self._switches, self._rule = switches, rule
         schema = f"{ROLLUP_SCHEMA}, hacked boolean"
@@ -66,7 +67,7 @@ class LiveReport(StreamJob):
     output_mode = "update"
 
     def __init__(
-        self, folder: SharedPath, switches: DataFrame, accounts: Accounts, rule: Rule = DEFAULT_RULE
+        self, folder: SharedPath, switches: Switches, accounts: Accounts, rule: Rule = DEFAULT_RULE
     ):
         if rule.min_streak > 1:
             raise ValueError("the live report cannot require a streak")
@@ -106,7 +107,7 @@ class WatchlistMonitor(StreamJob):
     output_mode = "update"
 
     def __init__(
-        self, folder: SharedPath, switches: DataFrame, watchlist: DataFrame, rule: Rule = DEFAULT_RULE
+        self, folder: SharedPath, switches: Switches, watchlist: DataFrame, rule: Rule = DEFAULT_RULE
     ):
         super().__init__(folder)
         self._switches, self._rule = switches, rule
