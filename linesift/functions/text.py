@@ -38,7 +38,7 @@ def leaves_quote_open(line: Column, delimiter: Column, separator: Column) -> Col
 
 def field_value(field: Column) -> Column:
     """A field of `split_fields` without its quoting; null if nothing is left."""
-    unwrapped = F.regexp_replace(field, f'^"({_QUOTED_TEXT})"', "$1")
-    unquoted = F.replace(unwrapped, F.lit(2 * _QUOTE), F.lit(_QUOTE))
+    # Each match drops one quote: the first of a doubled pair, or the closing one.
+    unquoted = F.regexp_replace(field, r'(?s)(?:^"|\G)([^"]*+)"("|.*)', "$1$2")
     value = F.when(field.startswith(_QUOTE), unquoted).otherwise(field)
     return F.when(~field.isin("", 2 * _QUOTE), value)

@@ -14,6 +14,7 @@ from linesift.sources.plan_catalog import read_plan_catalog
 from linesift.sources.session_files import SUBSCRIBERS_FILE, SWITCHES_FILE, Delivery
 from linesift.sources.switches import Switches
 from linesift.storage.paths import SharedPath
+from linesift.storage.report_file import REPORT_NAME
 from linesift.storage.workspace import materialize
 
 CLIENTS_FILE = "client.parquet"
@@ -83,8 +84,9 @@ class DatasetFolder:
 
     def _lines(self) -> DataFrame:
         scan = session_files.scan_folder(self.path.spark.read, self.path)
-        candidates = scan.where(session_files.is_session_file(F.col("file_name")))
-        return session_files.scanned_lines(candidates)
+        name = F.col("file_name")
+        is_candidate = session_files.is_session_file(name) & ~name.isin(WATCHLIST_FILE, REPORT_NAME)
+        return session_files.scanned_lines(scan.where(is_candidate))
 
     def _inspect(self, lines: DataFrame) -> Delivery:
         delivery = Delivery(lines, self.switches)

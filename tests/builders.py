@@ -139,8 +139,8 @@ def _odd_files(rng: random.Random) -> list[tuple]:
         "psx_a1_1.CSV": plain,
         "psx_a1.csv": plain[:4],
         "psx_new_1.csv": ["Rack,Slot", "1,2"],
-        "psx_a1_marked.csv": ["﻿" + HEADER, "", line, HEADER, "5,2", " "],
-        "psx_a1_blank_start.csv": ["﻿", "", HEADER + ",UpTx", line + ",1"],
+        "psx_a1_marked.csv": ["\ufeff" + HEADER, "", line, HEADER, "5,2", " "],
+        "psx_a1_blank_start.csv": ["\ufeff", "", HEADER + ",UpTx", line + ",1"],
         "psx_a1_cased.csv": [HEADER.replace("DownTx", "downtx"), line, "1.0," + line[2:]],
         "psx_a1_long.csv": [HEADER, line, line + ","],
         "psx_a1_open.csv": [HEADER, line, '5,2,"x""'],

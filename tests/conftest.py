@@ -37,7 +37,7 @@ def configure(spark):
             spark.conf.set(name, value)
 
     yield set_options
-    for name, value in before.items():
+    for name, value in reversed(before.items()):
         spark.conf.unset(name)
         if value is not None:
             spark.conf.set(name, value)
