@@ -8,6 +8,10 @@ SESSION_FILE_PREFIX = "psx_"
 _QUOTE = '"'
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 
+# From an opening quote, or from the last doubled one, to the next quote, which is either the first
+# of a doubled pair or the closing one. The groups hold what is to be kept.
+_QUOTE_TO_DROP = r'(?:(?<=\n)"|\G(?<=""))([^"]*+)"("|[^\n]*+\n?)'
+
 
 def switch_code(file_name: Column) -> Column:
     """The code in `psx_<code>_...`, or null. No extension is stripped from the code."""
@@ -21,12 +25,15 @@ def _delimited_field(separator: Column) -> Column:
 
 
 def split_fields(line: Column, delimiter: Column, separator: Column) -> Column:
-    """The fields of a line, still in their quotes. `separator` is the escaped `delimiter`.
+    """The fields of a line, without their quoting. `separator` is the escaped `delimiter`.
 
     Unlike `from_csv`, this takes the delimiter from a column, so one scan serves all dialects.
+    Only the few lines that have a quote go through regular expressions.
     """
     next_field = F.concat(F.lit(r"(?s)\G"), _delimited_field(separator))
-    quote_aware = F.regexp_extract_all(F.concat(delimiter, line), next_field, 1)
+    one_per_line = F.regexp_replace(F.concat(delimiter, line), next_field, F.lit("\n$1"))
+    unquoted = F.regexp_replace(one_per_line, _QUOTE_TO_DROP, "$1$2")
+    quote_aware = F.split(F.substr(unquoted, F.lit(2)), "\n")
     return F.when(line.contains(_QUOTE), quote_aware).otherwise(F.split(line, separator))
 
 
@@ -34,11 +41,3 @@ def leaves_quote_open(line: Column, delimiter: Column, separator: Column) -> Col
     """Whether the line ends inside a quoted field."""
     only_fields = F.concat(F.lit("(?s)^(?:"), _delimited_field(separator), F.lit(r")*+\z"))
     return line.contains(_QUOTE) & ~F.rlike(F.concat(delimiter, line), only_fields)
-
-
-def field_value(field: Column) -> Column:
-    """A field of `split_fields` without its quoting; null if nothing is left."""
-    # Each match drops one quote: the first of a doubled pair, or the closing one.
-    unquoted = F.regexp_replace(field, r'(?s)(?:^"|\G)([^"]*+)"("|.*)', "$1$2")
-    value = F.when(field.startswith(_QUOTE), unquoted).otherwise(field)
-    return F.when(~field.isin("", 2 * _QUOTE), value)

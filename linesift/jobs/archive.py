@@ -10,7 +10,7 @@ from linesift.sources.session_files import Delivery
 from linesift.sources.tables import Tables
 from linesift.storage.commits import CommitLog, DailyTable
 from linesift.storage.paths import SharedPath
-from linesift.storage.workspace import output_folder
+from linesift.storage.workspace import measured, output_folder
 
 
 class SessionArchive:
@@ -27,10 +27,10 @@ class SessionArchive:
         Rebalancing gives a small day and switch one file, and splits a large one among tasks.
         """
         dated = clean.withColumn("session_day", F.col("turn_on").cast("date"))
-        compacted = dated.hint("rebalance", "session_day", "id_psx")
+        compacted, taken = measured(dated.hint("rebalance", "session_day", "id_psx"), rows="count(*)")
         with self._log.commit() as commit:
             written = self._table.replace_days(commit, compacted, subdivide_by=["id_psx"]).count()
-            if written != (expected := clean.count()):
+            if written != (expected := taken.get["rows"]):
                 raise IncompleteWriteError(f"archived {written} records out of {expected}")
 
     def read(self) -> DataFrame:

@@ -18,9 +18,9 @@ from linesift.operators.rollup import (
 )
 from linesift.operators.series import only_listed
 from linesift.operators.streaks import score
+from linesift.operators.switches import Switches
 from linesift.rules import DEFAULT_RULE, Rule
 from linesift.sources.session_files import Delivery
-from linesift.sources.switches import Switches
 from linesift.sources.tables import Tables
 from linesift.storage.commits import AppendTable, CommitLog, KeyedTable
 from linesift.storage.paths import SharedPath
@@ -51,7 +51,7 @@ class IncrementalStore(ABC):
 
     def absorb(self, lines: DataFrame, switches: Switches) -> int:
         """Applies the loadable files whose names are new, and returns how many there were."""
-        with scratch_scope():
+        with scratch_scope(lines.sparkSession):
             new_lines = skew_join(lines, self.merged_files.read(), "file_name", "left_anti")
             delivery = Delivery(new_lines, switches)
             if delivery.loaded_count:

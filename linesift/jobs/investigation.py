@@ -11,8 +11,8 @@ from linesift.operators.series import as_points, listed_ids, only_listed
 from linesift.operators.streaks import anomalies, score
 from linesift.rules import DEFAULT_RULE, SUSTAINED_RULE, Rule
 from linesift.sources.dataset_folder import read_watchlist
-from linesift.sources.formats import write_csv
 from linesift.sources.tables import Tables
+from linesift.storage.formats import write_csv
 from linesift.storage.paths import SharedPath
 from linesift.storage.report_file import REPORT_NAME, read_report, write_report
 from linesift.storage.workspace import materialize, output_folder, publish

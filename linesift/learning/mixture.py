@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linesift.operators.streaks import flag
-from linesift.sources.formats import no_rows
 from linesift.sources.tables import Tables
+from linesift.storage.formats import no_rows
 
 MIN_SD = 0.05
 

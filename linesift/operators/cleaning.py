@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from linesift.functions.clock import parse_start
 from linesift.functions.counts import byte_count
 from linesift.functions.generators import computed_once
-from linesift.sources.switches import Switches
+from linesift.operators.switches import Switches
 
 # Two clean records that agree in these columns are copies of each other.
 RECORD_IDENTITY = ["id_session", "id_subscriber", "id_psx", "turn_on", "up_tx", "down_tx"]

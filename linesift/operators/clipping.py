@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from linesift.operators.joins import lookup_join
 from linesift.operators.kernels import clip_cells
 from linesift.operators.quantiles import magnitude_bucket
-from linesift.storage.workspace import materialize
+from linesift.storage.workspace import materialize, materialize_and_count
 
 _PIECES_PER_SPLIT = 256
 _BUCKET = ["group", "bucket"]
@@ -55,8 +55,7 @@ def sigma_clip(rows: DataFrame, group: str, value: str, deviations: float = 3.0)
         played = cells.groupBy("group").applyInPandas(
             lambda histogram: clip_cells(histogram, deviations), _PLAYED_SCHEMA
         )
-        played = materialize(played, "cells")
-        coarse_count = played.where("coarse").count()
+        played, coarse_count = materialize_and_count(played, "cells", of="coarse")
         if not coarse_count:
             outcome = played.groupBy(F.col("group").alias(group), "kept", "steps", "centre", "limit")
             return outcome.agg(F.sum("count").alias("size"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linesift.operators.joins import skew_join
 from linesift.operators.kernels import label_components, search_breadth_first
-from linesift.storage.workspace import materialize
+from linesift.storage.workspace import materialize, materialize_and_count
 
 # The largest piece of a graph, in rows, that one task works on in memory.
 ROWS_PER_TASK = 500_000
@@ -36,8 +36,8 @@ def _label_graph(edges: DataFrame, rows_per_task: int) -> DataFrame:
     """
     contractions = []
     for seed in count():
-        edges = materialize(edges.where("src != dst").distinct(), "edges")
-        if edges.count() <= rows_per_task:
+        edges, edge_count = materialize_and_count(edges.where("src != dst").distinct(), "edges")
+        if edge_count <= rows_per_task:
             break
         lowest = F.least(
             *[F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in edges.columns]

@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linesift.functions.generators import each_between
+from linesift.storage.workspace import materialize_and_count
 
 # Rows of up to about 100 bytes, so that a broadcast stays near 100 MB at most.
 MAX_BROADCAST_ROWS = 1_000_000
 
+ROWS_PER_TILE = 500
+
 
 def skew_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -50,3 +53,22 @@ def salted_join(
     dealt = left.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(salts)))
     copied = right.withColumn("salt", each_between(0, salts - 1))
     return dealt.join(copied, [on, "salt"], how).drop("salt")
+
+
+def tiled_join(left: DataFrame, right: DataFrame, on: str, spread_by: str) -> DataFrame:
+    """An inner equi-join for keys that can have many rows on both sides.
+
+    Adaptive execution goes by the size of the input and cannot foresee that such a key multiplies.
+    So a crowded key's right rows, which are read twice, are dealt into tiles by the column
+    `spread_by`, and its left rows are copied to every tile.
+    """
+    sizes = right.groupBy(on).agg(F.ceil(F.count("*") / ROWS_PER_TILE).alias("tiles"))
+    crowded, crowded_keys = materialize_and_count(sizes.where("tiles > 1"), "crowded-keys")
+    keys = [on]
+    if crowded_keys:
+        left, right = (lookup_join(side, crowded, on, crowded_keys, "left") for side in (left, right))
+        tiles = F.coalesce("tiles", F.lit(1))
+        left = left.withColumn("tile", each_between(0, tiles - 1)).drop("tiles")
+        right = right.withColumn("tile", F.pmod(F.xxhash64(spread_by), tiles)).drop("tiles")
+        keys.append("tile")
+    return left.join(right.hint("merge"), keys).drop("tile")

@@ -23,11 +23,7 @@ from pyspark.sql import functions as F
 
 from linesift.functions.clock import HOURS_PER_WEEK
 from linesift.functions.generators import computed_once, each_between
-from linesift.operators.joins import skew_join
-from linesift.storage.workspace import materialize
-
-# Sets that share one signature are compared in tiles of about this many, spread over tasks.
-SETS_PER_TILE = 1000
+from linesift.operators.joins import skew_join, tiled_join
 
 _BITMAP_WORDS = 4
 _BAND_GROWTH = 1.7
@@ -38,8 +34,8 @@ _LARGEST_SET = 10_000 * 366 * 24
 class Similarity:
     """Two sets are similar if they share `min_shared` hours and `min_jaccard` of their union."""
 
-    min_shared: int = 6
-    min_jaccard: Fraction = Fraction(3, 5)
+    min_shared: int
+    min_jaccard: Fraction
 
     def __post_init__(self):
         if self.min_shared < 3 or not 0 < self.min_jaccard <= 1:
@@ -99,7 +95,7 @@ def _signatures(banded: DataFrame, partner_size: Column, similarity: Similarity)
     return triples.select("summary.*", signature.alias("signature"))
 
 
-def _candidates(sets: DataFrame, similarity: Similarity, sets_per_tile: int) -> DataFrame:
+def _candidates(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Distinct pairs set_a, set_b that include all similar ones."""
     words = [f"word_{index}" for index in range(_BITMAP_WORDS)]
     bitmap = [_bitmap_word(index).alias(name) for index, name in enumerate(words)]
@@ -115,35 +111,30 @@ def _candidates(sets: DataFrame, similarity: Similarity, sets_per_tile: int) ->
     smaller = _signatures(banded.where("size <= last_size"), size, similarity)
     larger = _signatures(banded.where(least_size <= F.col("last_size")), least_size, similarity)
 
-    crowded = smaller.groupBy("signature").agg(F.ceil(F.count("*") / sets_per_tile).alias("tiles"))
-    crowded = materialize(crowded.where("tiles > 1"), "crowded-signatures")
-    tiles = F.coalesce("tiles", F.lit(1))
-    smaller = smaller.join(crowded, "signature", "left")
-    smaller = smaller.withColumn("tile", F.pmod(F.xxhash64("set_id"), tiles))
-    larger = larger.join(crowded, "signature", "left").withColumn("tile", each_between(0, tiles - 1))
+    smaller, larger = (
+        rows.toDF(f"set_{side}", *[f"{name}_{side}" for name in ("size", *words)], "signature")
+        for rows, side in ((smaller, "a"), (larger, "b"))
+    )
 
     # Folding can only hide differences, so this many hours at least are in just one of the sets.
-    differing = sum(F.expr(f"bit_count(a.{word} ^ b.{word})") for word in words)
-    size_a, size_b = F.col("a.size"), F.col("b.size")
+    differing = F.expr(" + ".join(f"bit_count({word}_a ^ {word}_b)" for word in words))
+    size_a, size_b = F.col("size_a"), F.col("size_b")
     return (
-        smaller.alias("a")
-        .join(larger.alias("b").hint("merge"), ["signature", "tile"])
-        .where("a.size < b.size OR (a.size = b.size AND a.set_id < b.set_id)")
+        tiled_join(larger, smaller, "signature", spread_by="set_a")
+        .where("size_a < size_b OR (size_a = size_b AND set_a < set_b)")
         .where(size_a >= similarity.smallest_partner(size_b))
         .where(size_a + size_b - differing >= 2 * similarity.required_overlap(size_a, size_b))
-        .selectExpr("a.set_id AS set_a", "b.set_id AS set_b")
+        .select("set_a", "set_b")
         .distinct()
     )
 
 
-def similar_sets(
-    sets: DataFrame, similarity: Similarity = Similarity(), sets_per_tile: int = SETS_PER_TILE
-) -> DataFrame:
+def similar_sets(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Every similar pair of different sets once: set_a, set_b, shared_hours and either_hours.
 
     `sets` has a unique set_id and its `hours` as an ascending array. It is read several times.
     """
-    pairs = _candidates(sets, similarity, sets_per_tile)
+    pairs = _candidates(sets, similarity)
     for side in "ab":
         hours = sets.selectExpr(f"set_id AS set_{side}", f"hours AS hours_{side}")
         pairs = skew_join(pairs, hours, f"set_{side}")

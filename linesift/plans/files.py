@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from linesift.functions.clock import StartFormat, parse_start
 from linesift.functions.text import switch_code
 from linesift.operators.joins import skew_join
+from linesift.operators.switches import Switches
 from linesift.sources.session_files import (
     INVENTORY_COLUMNS,
     RECORD_COLUMNS,
@@ -16,12 +17,10 @@ from linesift.sources.session_files import (
     is_session_file,
     split_records,
 )
-from linesift.sources.switches import Switches
 from linesift.sources.tables import Tables
-from linesift.storage.workspace import materialize, output_folder, publish
+from linesift.storage.workspace import materialize, materialize_and_count, output_folder, publish
 
 _LINES_PER_BLOCK = 100_000
-_HEX_DIGITS_PER_WORD = 15
 
 
 def session_file_inventory(
@@ -55,33 +54,28 @@ def _close_gaps(lines: DataFrame) -> DataFrame:
 
 
 def _fingerprints(lines: DataFrame) -> DataFrame:
-    """The files with two filled lines or more, each with a 120-bit fingerprint of its content.
+    """The files with two filled lines or more, each with a 192-bit fingerprint of its content.
 
-    The fingerprint folds the SHA-256 of every line and its number. Folding does not depend on
+    The fingerprint folds three hashes of every line and its number. Folding does not depend on
     order, so it is combined on the map side, and the numbers make it sensitive to the sequence.
     """
-    digested = lines.withColumn("digest", F.expr("sha2(concat(line_no, ' ', line_text), 256)"))
-    words = [
-        F.conv(F.substring("digest", start, _HEX_DIGITS_PER_WORD), 16, 10).cast("bigint")
-        for start in (1, 1 + _HEX_DIGITS_PER_WORD)
-    ]
-    files = digested.groupBy("file_name").agg(
+    words = [F.xxhash64(F.lit(seed), "line_no", "line_text") for seed in range(3)]
+    files = lines.groupBy("file_name").agg(
         F.struct(*map(F.bit_xor, words)).alias("fingerprint"),
         F.count("*").alias("lines"),
         F.min("received_at").alias("received_at"),
         F.expr("count_if(line_text != '') AS filled_lines"),
         F.expr("min(line_no) != 1 OR max(line_no) != count(*) AS has_gaps"),
     )
-    return materialize(files.where("filled_lines >= 2"), "fingerprints")
+    return files.where("filled_lines >= 2")
 
 
 def resent_files(lines: DataFrame) -> DataFrame:
     """Each file that equals, line for line, one that arrived before it, with the first of them."""
-    files = _fingerprints(lines)
-    with_gaps = files.where("has_gaps")
-    if not with_gaps.isEmpty():
-        renumbered = _close_gaps(skew_join(lines, with_gaps, "file_name", "left_semi"))
-        files = files.where("NOT has_gaps").unionByName(_fingerprints(renumbered))
+    files, with_gaps = materialize_and_count(_fingerprints(lines), "fingerprints", of="has_gaps")
+    if with_gaps:
+        misnumbered = skew_join(lines, files.where("has_gaps"), "file_name", "left_semi")
+        files = files.where("NOT has_gaps").unionByName(_fingerprints(_close_gaps(misnumbered)))
 
     content = ["fingerprint", "lines"]
     first_arrival = F.min(F.struct("received_at", "file_name"))["file_name"]

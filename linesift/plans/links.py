@@ -1,17 +1,21 @@
 """Subscribers that belong together: by ownership, by shared sessions or by acting in step."""
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linesift.functions.clock import hour_start
 from linesift.operators.graph import components, shortest_hops
-from linesift.operators.joins import skew_join
+from linesift.operators.joins import skew_join, tiled_join
 from linesift.operators.series import listed_ids
 from linesift.operators.similarity import Similarity, similar_sets
 from linesift.operators.streaks import anomalies
 from linesift.sources.tables import Tables
 from linesift.storage.workspace import materialize
 
+IN_STEP = Similarity(min_shared=6, min_jaccard=Fraction(3, 5))
+
 
 class FlagPatterns:
     """Subscribers' sets of flagged hours, and which of those sets are similar.
@@ -20,7 +24,7 @@ class FlagPatterns:
     therefore compared once, and can be grouped without forming its pairs.
     """
 
-    def __init__(self, flagged: DataFrame, similarity: Similarity = Similarity()):
+    def __init__(self, flagged: DataFrame, similarity: Similarity = IN_STEP):
         # One entry per clock hour at most, however many sessions the subscriber has.
         hours = F.sort_array(F.collect_set("hour_no")).alias("hours")
         members = flagged.groupBy("id_subscriber").agg(hours)
@@ -42,9 +46,7 @@ class FlagPatterns:
         )
         pairs = self._similar.unionByName(identical)
         pairs = skew_join(pairs, self._members.toDF("one", "set_a"), "set_a")
-        # The next join multiplies rows, which adaptive execution cannot foresee from their size.
-        pairs = pairs.repartition(pairs.sparkSession.sparkContext.defaultParallelism, "one")
-        pairs = skew_join(pairs, self._members.toDF("other", "set_b"), "set_b")
+        pairs = tiled_join(pairs, self._members.toDF("other", "set_b"), "set_b", spread_by="other")
         return pairs.where("set_a != set_b OR one < other").selectExpr(
             "least(one, other) AS id_a",
             "greatest(one, other) AS id_b",

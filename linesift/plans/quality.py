@@ -11,8 +11,8 @@ from linesift.functions.counts import parse_count
 from linesift.functions.text import switch_code
 from linesift.operators.cleaning import RECORD_IDENTITY, assess_records
 from linesift.operators.rollup import SESSION_HOUR, select_session_hours, with_hour
+from linesift.operators.switches import Switches
 from linesift.rules import DEFAULT_RULE, Rule
-from linesift.sources.switches import Switches
 from linesift.sources.tables import Tables
 from linesift.storage.workspace import output_folder, publish
 

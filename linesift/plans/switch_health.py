@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from linesift.functions.aggregates import sum_if, sums
 from linesift.functions.clock import hour_number, hour_start, seconds_between
 from linesift.operators.quantiles import percentile_rank, values_at_ranks
+from linesift.operators.switches import Switches
 from linesift.rules import DEFAULT_RULE, Rule
-from linesift.sources.switches import Switches
 from linesift.sources.tables import Tables
 
 LATE_AFTER_SECONDS = 6 * 3600

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from linesift.operators.cleaning import assess_records
 from linesift.operators.series import by_metric, hourly_grid, listed_ids, only_listed, series_points
+from linesift.operators.switches import Switches
 from linesift.rules import DEFAULT_RULE, Rule
-from linesift.sources.switches import Switches
 from linesift.sources.tables import Tables
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linesift.errors import InvalidInputError
-from linesift.sources.formats import conform, no_rows
+from linesift.storage.formats import conform, no_rows
 from linesift.storage.paths import SharedPath
 
 logger = logging.getLogger(__name__)

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from linesift.errors import InvalidInputError, MissingInputError
 from linesift.operators.attribution import Accounts
+from linesift.operators.switches import Switches
 from linesift.sources import session_files
 from linesift.sources.client_types import read_client_types
-from linesift.sources.formats import read_csv, read_parquet, require_path
 from linesift.sources.plan_catalog import read_plan_catalog
 from linesift.sources.session_files import SUBSCRIBERS_FILE, SWITCHES_FILE, Delivery
-from linesift.sources.switches import Switches
+from linesift.storage.formats import read_csv, read_parquet, require_path
 from linesift.storage.paths import SharedPath
 from linesift.storage.report_file import REPORT_NAME
 from linesift.storage.workspace import materialize

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linesift.errors import InvalidInputError
-from linesift.sources.formats import require_path, typed
+from linesift.storage.formats import require_path, typed
 from linesift.storage.paths import SharedPath
 
 

@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linesift.functions.generators import computed_once
-from linesift.functions.text import field_value, leaves_quote_open, split_fields, switch_code
+from linesift.functions.text import leaves_quote_open, split_fields, switch_code
 from linesift.operators.cleaning import clean_tagged
 from linesift.operators.joins import lookup_join
-from linesift.sources.switches import Switches
+from linesift.operators.switches import Switches
 from linesift.storage.paths import SharedPath
 from linesift.storage.workspace import materialize_and_measure
 
@@ -96,13 +96,12 @@ def _file_summary() -> list[Column]:
 
 @cache
 def _headings() -> Column:
-    return F.transform(_fields(F.col("header.text")), field_value)
+    return _fields(F.col("header.text"))
 
 
 @cache
-def _record_values() -> dict[str, Column]:
-    values = {name: field_value(F.col(name)) for name in HEADINGS}
-    return values | {name: values[name].try_cast("bigint") for name in ("id_session", "id_subscriber")}
+def _line_fields() -> Column:
+    return computed_once(_fields(F.col("text")))
 
 
 def describe_files(lines: DataFrame, *file_columns: str) -> DataFrame:
@@ -124,11 +123,15 @@ def describe_files(lines: DataFrame, *file_columns: str) -> DataFrame:
 
 def split_records(lines: DataFrame) -> DataFrame:
     """Adds the columns of HEADINGS to the data lines among lines joined to `describe_files`."""
+
+    def value(name: str) -> str:
+        data_type = "bigint" if name in ("id_session", "id_subscriber") else "string"
+        return f"try_cast(nullif(get(fields, {name}_at), '') AS {data_type}) AS {name}"
+
     return (
         lines.where("text != '' AND (position != header.position OR text != header.text)")
-        .withColumn("fields", computed_once(_fields(F.col("text"))))
-        .selectExpr("*", *[f"get(fields, {name}_at) AS {name}" for name in HEADINGS])
-        .withColumns(_record_values())
+        .withColumn("fields", _line_fields())
+        .selectExpr("*", *map(value, HEADINGS))
     )
 
 

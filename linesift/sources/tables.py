@@ -8,10 +8,10 @@ from linesift.operators.attribution import Accounts
 from linesift.operators.cleaning import clean_records
 from linesift.operators.rollup import roll_up
 from linesift.operators.series import only_listed
+from linesift.operators.switches import Switches
 from linesift.sources.client_types import COMPANY, PERSON, stack_client_types
-from linesift.sources.formats import read_parquet
 from linesift.sources.session_files import numbered_lines
-from linesift.sources.switches import Switches
+from linesift.storage.formats import read_parquet
 from linesift.storage.paths import SharedPath
 
 # The required columns of each table, with the name and type that they have in a DataFrame.

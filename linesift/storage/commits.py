@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linesift.sources.formats import no_rows
+from linesift.storage.formats import no_rows
 from linesift.storage.paths import SharedPath
 
 _VERSION_DIGITS = 10

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linesift.functions.counts import plain_decimal
-from linesift.sources.formats import read_csv, write_csv
+from linesift.storage.formats import read_csv, write_csv
 from linesift.storage.paths import SharedPath
 
 REPORT_NAME = "result_optimized.csv"

@@ -1,8 +1,9 @@
 """Scratch space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
 import tempfile
+import uuid
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from linesift.errors import SetupError
 from linesift.storage.paths import SharedPath, TemporaryFolder
 
-_open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_scope_folder: ContextVar[SharedPath | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_root(spark: SparkSession) -> SharedPath:
@@ -29,18 +30,24 @@ def shared_root(spark: SparkSession) -> SharedPath:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> SharedPath:
     """A new shared folder that lasts as long as the `scratch_scope`, or else the application."""
-    folder = TemporaryFolder(shared_root(spark), f"linesift-{purpose}")
-    if scope := _open_scope.get():
-        scope.callback(folder.remove)
-    return folder.path
+    if scope := _scope_folder.get():
+        return scope / f"{purpose}-{uuid.uuid4().hex}"
+    return TemporaryFolder(shared_root(spark), f"linesift-{purpose}").path
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Frees the scratch folders made inside the block, so a long-running job does not pile them up."""
-    with ExitStack() as scope:
-        scope.callback(_open_scope.reset, _open_scope.set(scope))
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Frees the scratch folders made inside the block, so that a long job does not pile them up.
+
+    Whatever is materialized inside is read back in this session, whichever session wrote it.
+    """
+    folder = TemporaryFolder(shared_root(spark), "linesift-scope")
+    token = _scope_folder.set(folder.path)
+    try:
         yield
+    finally:
+        _scope_folder.reset(token)
+        folder.remove()
 
 
 def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> SharedPath:
@@ -52,7 +59,7 @@ def publish(frame: DataFrame, folder: SharedPath, name: str) -> DataFrame:
     """Writes a job's named output as Parquet, in place of an earlier run's, and reads it back."""
     path = str(folder / name)
     frame.write.mode("overwrite").parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return folder.spark.read.schema(frame.schema).parquet(path)
 
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
@@ -77,3 +84,9 @@ def materialize_and_measure(
     """`materialize`, and the values of some SQL aggregates, taken as the rows are written."""
     frame, observation = measured(frame, **aggregates)
     return materialize(frame, purpose), observation.get
+
+
+def materialize_and_count(frame: DataFrame, purpose: str, of: str = "true") -> tuple[DataFrame, int]:
+    """`materialize`, and the number of rows for which the SQL condition `of` holds."""
+    copy, seen = materialize_and_measure(frame, purpose, rows=f"count_if({of})")
+    return copy, seen["rows"]

@@ -15,11 +15,11 @@ from linesift.operators.cleaning import clean_records
 from linesift.operators.hour_ranges import TOUCHED_DAYS, HourRanges
 from linesift.operators.joins import skew_join
 from linesift.operators.rollup import SESSION_HOUR_SCHEMA, SESSION_HOURS_BY_TIME, roll_up
-from linesift.sources.switches import Switches
+from linesift.operators.switches import Switches
 from linesift.sources.tables import Tables
 from linesift.storage.commits import AppendTable, KeyedTable
 from linesift.storage.paths import SharedPath
-from linesift.storage.workspace import materialize_and_measure, measured, output_folder
+from linesift.storage.workspace import materialize_and_count, measured, output_folder
 from linesift.streaming.job import StreamJob, replay
 
 _SCORE_SCHEMA = (
@@ -98,8 +98,8 @@ class AdaptiveDetector(StreamJob):
         unlearned = f"session_day > DATE '{since}' AND session_day <= DATE '{last_day}'"
         cases = labelled_cases(self._read_verdicts()).where(unlearned)
         examples = self._days.read(commit).join(cases, SUBSCRIBER_DAY)
-        examples, seen = materialize_and_measure(examples, "cases", cases="count(*)")
-        if not seen["cases"]:
+        examples, example_count = materialize_and_count(examples, "examples")
+        if not example_count:
             return
         kept_share = 0.5 ** ((last_day - since).days / self._half_life_days)
         belief = belief.faded(kept_share).updated(examples)

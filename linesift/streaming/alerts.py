@@ -14,8 +14,8 @@ from linesift.operators.hour_ranges import TOUCHED_DAYS, HourRanges
 from linesift.operators.rollup import SUBSCRIBER_HOUR, roll_up, select_session_hours
 from linesift.operators.series import only_listed
 from linesift.operators.streaks import edge_is_flagged, hour_edges
+from linesift.operators.switches import Switches
 from linesift.rules import SUSTAINED_RULE, Rule
-from linesift.sources.switches import Switches
 from linesift.sources.tables import Tables
 from linesift.storage.commits import KeyedTable
 from linesift.storage.paths import SharedPath

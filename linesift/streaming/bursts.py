@@ -15,8 +15,8 @@ from linesift.operators.cleaning import clean_records
 from linesift.operators.hour_ranges import TOUCHED_DAYS, HourRanges
 from linesift.operators.rollup import SUBSCRIBER_HOUR, with_hour
 from linesift.operators.series import only_listed
+from linesift.operators.switches import Switches
 from linesift.rules import DEFAULT_RULE, Rule
-from linesift.sources.switches import Switches
 from linesift.sources.tables import Tables
 from linesift.storage.commits import KeyedTable
 from linesift.storage.paths import SharedPath

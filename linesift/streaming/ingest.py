@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linesift.operators.cleaning import RECORD_IDENTITY, RECORD_SCHEMA, clean_records
+from linesift.operators.switches import Switches
 from linesift.sources.session_files import SKIPPED_SCHEMA, Delivery, scan_folder, scanned_lines
-from linesift.sources.switches import Switches
 from linesift.sources.tables import Tables
 from linesift.storage.commits import AppendTable
 from linesift.storage.paths import SharedPath

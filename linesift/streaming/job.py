@@ -91,7 +91,9 @@ class StreamJob(ABC):
             # Spark's own state advances only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        with scratch_scope(), self.log.commit(label) as commit:
+        # A stateful stream's own session has adaptive execution switched off. Materializing a batch
+        # brings it into the job's session, where joins can split hot keys.
+        with scratch_scope(self.folder.spark), self.log.commit(label) as commit:
             self.apply(batch, commit)
 
 

@@ -14,8 +14,8 @@ from linesift.operators.rollup import (
     select_session_hours,
     with_hour,
 )
+from linesift.operators.switches import Switches
 from linesift.rules import DEFAULT_RULE, Rule
-from linesift.sources.switches import Switches
 from linesift.sources.tables import Tables
 from linesift.storage.commits import AppendTable, KeyedTable
 from linesift.storage.paths import SharedPath

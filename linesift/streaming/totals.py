@@ -16,12 +16,12 @@ from linesift.operators.rollup import (
 )
 from linesift.operators.series import listed_ids
 from linesift.operators.streaks import flag
+from linesift.operators.switches import Switches
 from linesift.rules import DEFAULT_RULE, Rule
-from linesift.sources.switches import Switches
 from linesift.sources.tables import Tables
 from linesift.storage.commits import KeyedTable
 from linesift.storage.paths import SharedPath
-from linesift.storage.workspace import materialize, output_folder
+from linesift.storage.workspace import materialize, materialize_and_count, output_folder
 from linesift.streaming.job import StreamJob, is_new_key, replay, with_batch_time
 
 _WATCHLIST_SALTS = 64
@@ -111,7 +111,7 @@ class WatchlistMonitor(StreamJob):
     ):
         super().__init__(folder)
         self._switches, self._rule = switches, rule
-        self._listed = materialize(listed_ids(watchlist), "watchlist")
+        self._listed, self._listed_count = materialize_and_count(listed_ids(watchlist), "watchlist")
         schema = (
             "id_subscriber bigint, window_start timestamp_ntz, records bigint, up_tx double, "
             "down_tx double, anomaly boolean"
@@ -119,7 +119,7 @@ class WatchlistMonitor(StreamJob):
         self._windows = KeyedTable(self.log, "windows", schema, ["id_subscriber", "window_start"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        if self._listed.count() <= joins.MAX_BROADCAST_ROWS:
+        if self._listed_count <= joins.MAX_BROADCAST_ROWS:
             watched = stream.join(F.broadcast(self._listed), "id_subscriber")
         else:
             spread = F.struct("id_session", "up_tx", "file_name")

@@ -15,7 +15,7 @@ from linesift import DEFAULT_RULE
 from linesift.errors import InvalidInputError
 from linesift.functions import clock
 from linesift.functions.counts import byte_count, parse_count, plain_decimal
-from linesift.functions.text import field_value, leaves_quote_open, split_fields, switch_code
+from linesift.functions.text import leaves_quote_open, split_fields, switch_code
 from linesift.operators.hour_ranges import MAX_RANGES, HourRanges
 from tests.builders import frame
 
@@ -133,8 +133,7 @@ def read_lines(spark, delimiter: str, lines) -> list:
 
     def read(line):
         dialect = F.lit(delimiter), F.lit(re.escape(delimiter))
-        fields = F.transform(split_fields(line, *dialect), field_value)
-        return F.when(~leaves_quote_open(line, *dialect), fields)
+        return F.when(~leaves_quote_open(line, *dialect), split_fields(line, *dialect))
 
     return evaluate(spark, read, lines)
 
@@ -143,7 +142,7 @@ def read_lines(spark, delimiter: str, lines) -> list:
 def test_all_short_lines_split_like_the_csv_module(spark, delimiter):
     def expected(line: str):
         rows = list(csv.reader([line, "next line"], delimiter=delimiter))
-        return [field or None for field in rows[0]] if len(rows) == 2 else None
+        return rows[0] if len(rows) == 2 else None
 
     alphabet = ["a", '"', delimiter]
     lines = ["".join(chars) for size in range(1, 8) for chars in itertools.product(alphabet, repeat=size)]

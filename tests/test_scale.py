@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from linesift.catalog import named_queries
 from linesift.definitions import sql_for
-from linesift.operators import joins
+from linesift.operators import joins, switches
 from linesift.operators.hour_ranges import HourRanges
-from linesift.sources import switches
 from linesift.storage.commits import CommitLog, KeyedTable
 from tests.comparison import assert_matches_sql
 

@@ -6,8 +6,9 @@ from fractions import Fraction
 
 import pytest
 
-from linesift.operators.similarity import SETS_PER_TILE, Similarity, similar_sets
-from linesift.plans.links import FlagPatterns
+from linesift.operators import joins
+from linesift.operators.similarity import Similarity, similar_sets
+from linesift.plans.links import IN_STEP, FlagPatterns
 from tests.builders import frame
 from tests.comparison import assert_rows
 
@@ -31,13 +32,14 @@ def families_of_sets() -> list[set[int]]:
 @pytest.mark.parametrize(
     ("similarity", "sets_per_tile"),
     [
-        (Similarity(), SETS_PER_TILE),
-        (Similarity(), 2),
-        (Similarity(3, Fraction(2, 5)), SETS_PER_TILE),
-        (Similarity(4, Fraction(1)), SETS_PER_TILE),
+        (IN_STEP, joins.ROWS_PER_TILE),
+        (IN_STEP, 2),
+        (Similarity(3, Fraction(2, 5)), joins.ROWS_PER_TILE),
+        (Similarity(4, Fraction(1)), joins.ROWS_PER_TILE),
     ],
 )
-def test_exactly_the_similar_pairs_are_found(spark, similarity, sets_per_tile):
+def test_exactly_the_similar_pairs_are_found(spark, monkeypatch, similarity, sets_per_tile):
+    monkeypatch.setattr(joins, "ROWS_PER_TILE", sets_per_tile)
     sets = list(enumerate(families_of_sets()))
     expected = [
         (one, other, len(a & b), len(a | b))
@@ -45,11 +47,18 @@ def test_exactly_the_similar_pairs_are_found(spark, similarity, sets_per_tile):
         if len(a & b) >= max(similarity.min_shared, similarity.min_jaccard * len(a | b))
     ]
     table = frame(spark, [(key, sorted(hours)) for key, hours in sets], "set_id bigint, hours array<int>")
-    found = similar_sets(table, similarity, sets_per_tile).collect()
+    found = similar_sets(table, similarity).collect()
     assert expected
     assert_rows([(*sorted(row[:2]), *row[2:]) for row in found], expected)
 
 
+def test_the_pairs_of_crowded_patterns_are_complete(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TILE", 7)
+    hours = "explode(sequence(1, if(id < 30, 6, 7))) AS hour_no"
+    pairs = FlagPatterns(spark.range(50).selectExpr("id AS id_subscriber", hours)).pairs()
+    assert_rows(pairs.select("id_a", "id_b"), itertools.combinations(range(50), 2))
+
+
 def test_a_huge_botnet_in_perfect_step_is_grouped_without_its_pairs(spark):
     members = 50_000
     flagged = spark.range(members).selectExpr("id AS id_subscriber", "explode(sequence(1, 7)) AS hour_no")

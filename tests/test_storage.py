@@ -20,7 +20,7 @@ def test_scratch_lives_in_the_configured_folder_and_a_scope_frees_only_its_own(s
     configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
     configure({"spark.checkpoint.dir": str(tmp_path)})
     lasting = materialize(spark.range(3), "lasting")
-    with scratch_scope():
+    with scratch_scope(spark):
         assert materialize(spark.range(2), "passing").count() == 2
     assert [path.name.split("-")[1] for path in tmp_path.iterdir()] == ["lasting"]
     assert lasting.count() == 3
