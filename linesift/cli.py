@@ -70,7 +70,9 @@ def _parser() -> argparse.ArgumentParser:
             ratio_help = "upload/download ratio above which an hour is flagged (%(default)s)"
             streak_help = "flagged hours in a row from which on to report (%(default)s)"
             command.add_argument("--threshold", type=float, default=rule.threshold, help=ratio_help)
-            command.add_argument("--min-streak", type=int, default=rule.min_streak, help=streak_help)
+            command.add_argument(
+                "--min-streak", type=int, default=rule.min_streak, help=streak_help
+            )
         return command
 
     command = add(report, DEFAULT_RULE)

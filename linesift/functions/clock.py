@@ -48,7 +48,9 @@ class StartFormat(NamedTuple):
             elif token == "%%" or not token.startswith("%"):
                 pieces.append(re.escape(token[0]))
             else:
-                raise InvalidInputError(f"unsupported directive {token} in date format {date_format}")
+                raise InvalidInputError(
+                    f"unsupported directive {token} in date format {date_format}"
+                )
         parts = [
             f"${fields.index(directive) + 1}" if directive in fields else default
             for directive, default in _DIRECTIVES.items()

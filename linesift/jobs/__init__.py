@@ -1,5 +1,5 @@
 """Batch jobs that write their results, and can be rerun or restarted safely.
 
 A job writes into the output folder that it is given. Without one it uses scratch space, which
-lasts as long as the Spark application.
+lasts as long as the Spark application. An output that a rerun replaces is kept in `_replaced`.
 """

@@ -27,7 +27,9 @@ class SessionArchive:
         Rebalancing gives a small day and switch one file, and splits a large one among tasks.
         """
         dated = clean.withColumn("session_day", F.col("turn_on").cast("date"))
-        compacted, taken = measured(dated.hint("rebalance", "session_day", "id_psx"), rows="count(*)")
+        compacted, taken = measured(
+            dated.hint("rebalance", "session_day", "id_psx"), rows="count(*)"
+        )
         with self._log.commit() as commit:
             written = self._table.replace_days(commit, compacted, subdivide_by=["id_psx"]).count()
             if written != (expected := taken.get["rows"]):

@@ -62,7 +62,9 @@ def drilldown_from_folder(
     traffic, and `skipped_files`. Returns the points of all series.
     """
     dataset = DatasetFolder(spark, dataset_dir)
-    watchlist = read_watchlist(SharedPath(spark, watchlist_file or str(dataset.path / WATCHLIST_FILE)))
+    watchlist = read_watchlist(
+        SharedPath(spark, watchlist_file or str(dataset.path / WATCHLIST_FILE))
+    )
     session_hours = roll_up(only_listed(dataset.clean_records(), watchlist))
 
     folder = SharedPath(spark, output_dir)

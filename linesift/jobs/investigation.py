@@ -88,7 +88,9 @@ def refresh_watchlist(
         .when(F.col("report_rows").isNull(), "unconfirmed")
         .otherwise("confirmed")
     )
-    merged = listed.join(reported, "id", "full").select("id", outcome.alias("outcome"), "report_rows")
+    merged = listed.join(reported, "id", "full").select(
+        "id", outcome.alias("outcome"), "report_rows"
+    )
     merged = materialize(merged.fillna(0), "watchlist-outcomes")
     stored = output_folder(spark, output_dir, "watchlist") / WATCHLIST_NAME
     add_to_watchlist(merged.selectExpr("id AS id_subscriber"), stored)

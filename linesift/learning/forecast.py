@@ -52,12 +52,14 @@ def _expected_load(switches: DataFrame, history: DataFrame) -> DataFrame:
     share = (F.col("own") + _PRIOR_SESSIONS * overall_share) / (F.col("network") + _PRIOR_SESSIONS)
     slots = slots.withColumn("expected", F.try_divide("network", "hours_seen") * share)
     any_day = F.avg("expected").over(Window.partitionBy("id_psx", "hour_of_day"))
-    return slots.select("id_psx", *_SLOT, F.coalesce("expected", any_day, F.lit(0.0)).alias("forecast"))
+    return slots.select(
+        "id_psx", *_SLOT, F.coalesce("expected", any_day, F.lit(0.0)).alias("forecast")
+    )
 
 
 def forecast_load(session_hours: DataFrame, first_day: date, days: int = 2) -> DataFrame:
     """The forecast and the actual number of session-hours for each hour of some days, for every
-    switch that had traffic before them. Only the two weeks before `first_day` shape the forecast."""
+    switch that had traffic before them. Only the two weeks before `first_day` are learned."""
     start, hour = first_hour_of(first_day), F.col("hour_no")
     load = session_hours.groupBy("id_psx", "hour_no").agg(F.count("*").alias("actual"))
     load = materialize(load, "switch-load")
@@ -76,5 +78,5 @@ def forecast_load(session_hours: DataFrame, first_day: date, days: int = 2) -> D
 def switch_load_forecast(
     spark: SparkSession, data_dir: str, holdout_from: date = HOLDOUT_FROM
 ) -> DataFrame:
-    """A 48-hour forecast of each switch's sessions from `holdout_from` on, next to what happened."""
+    """A 48-hour forecast of each switch's sessions from `holdout_from` on, and what happened."""
     return forecast_load(Tables(spark, data_dir).session_hours(), holdout_from)

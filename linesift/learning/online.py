@@ -29,7 +29,7 @@ _SETTLED_STEP = 0.25
 
 @dataclass(frozen=True)
 class Belief:
-    """The most likely intercept and weights, and the precision matrix that says how sure they are."""
+    """The most likely intercept and weights, and a precision matrix for how sure they are."""
 
     coefficients: np.ndarray
     precision: np.ndarray

@@ -26,7 +26,9 @@ def fit_outlier_axis(traits: DataFrame) -> LinearModel:
     Its margin is how far a day lies from the average day along the direction in which days differ
     most. A distance in any direction would rank unusually quiet days just as high.
     """
-    covariances = [f"covar_pop({one}, {other})" for one in WARNING_TRAITS for other in WARNING_TRAITS]
+    covariances = [
+        f"covar_pop({one}, {other})" for one in WARNING_TRAITS for other in WARNING_TRAITS
+    ]
     moments = traits.agg(F.array(*map(F.avg, WARNING_TRAITS)), F.array(*map(F.expr, covariances)))
     means, covariance = (np.nan_to_num(np.array(values, dtype=float)) for values in moments.first())
     covariance = covariance.reshape(len(means), len(means))
@@ -41,6 +43,8 @@ def fit_outlier_axis(traits: DataFrame) -> LinearModel:
 def unlabelled_day_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every subscriber-day with an outlier_score learned from the traffic alone; 0 is average."""
     traits = day_traits(Tables(spark, data_dir).session_hours())
-    traits = materialize(traits.select(*SUBSCRIBER_DAY, "session_hours", *WARNING_TRAITS), "day-traits")
+    traits = materialize(
+        traits.select(*SUBSCRIBER_DAY, "session_hours", *WARNING_TRAITS), "day-traits"
+    )
     score = fit_outlier_axis(traits).margin()
     return traits.select(*SUBSCRIBER_DAY, "session_hours", score.alias("outlier_score"))

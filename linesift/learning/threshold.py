@@ -50,7 +50,9 @@ def best_threshold(session_hours: DataFrame, cases: DataFrame, holdout_from: dat
     split = Window.partitionBy("training")
     predicted = split.orderBy(F.desc("candidate"))
     all_cases, positives = F.sum("cases"), F.sum("positives")
-    f1 = F.try_divide(2 * positives.over(predicted), all_cases.over(predicted) + positives.over(split))
+    f1 = F.try_divide(
+        2 * positives.over(predicted), all_cases.over(predicted) + positives.over(split)
+    )
     judged = grid.join(counts, ["training", "candidate"], "left")
     judged = judged.withColumns({"f1": f1, "cases": all_cases.over(split)}).fillna(0)
 

@@ -57,7 +57,9 @@ def sigma_clip(rows: DataFrame, group: str, value: str, deviations: float = 3.0)
         )
         played, coarse_count = materialize_and_count(played, "cells", of="coarse")
         if not coarse_count:
-            outcome = played.groupBy(F.col("group").alias(group), "kept", "steps", "centre", "limit")
+            outcome = played.groupBy(
+                F.col("group").alias(group), "kept", "steps", "centre", "limit"
+            )
             return outcome.agg(F.sum("count").alias("size"))
         finer = _split(values, played.where("coarse"), coarse_count)
         cells = played.where("NOT coarse").select(_CELL_COLUMNS).unionByName(finer)

@@ -40,7 +40,7 @@ def _label_graph(edges: DataFrame, rows_per_task: int) -> DataFrame:
         if edge_count <= rows_per_task:
             break
         lowest = F.least(
-            *[F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in edges.columns]
+            *[F.expr(f"struct(xxhash64({seed}, {end}), {end} AS id)") for end in ("src", "dst")]
         )
         ends = edges.select(F.explode(F.array("src", "dst")).alias("node"), lowest.alias("lowest"))
         labels = ends.groupBy("node").agg(F.min("lowest")["id"].alias("label"))
@@ -113,7 +113,9 @@ def shortest_hops(
         is_small = F.col("size") <= rows_per_task
         small_rows, large_rows = reachable.agg(F.count_if(is_small), F.count_if(~is_small)).first()
         parallelism = memberships.sparkSession.sparkContext.defaultParallelism
-        batch = F.pmod(F.xxhash64("component"), F.lit(max(parallelism, small_rows // rows_per_task)))
+        batch = F.pmod(
+            F.xxhash64("component"), F.lit(max(parallelism, small_rows // rows_per_task))
+        )
         batches = reachable.where(is_small).withColumn("batch", batch).groupBy("batch")
         found.append(
             batches.applyInPandas(search_breadth_first, "member bigint, hops int, origin bigint")

@@ -28,11 +28,12 @@ class HourRanges:
         starts = days[:1] + [start for _, start in open_gaps]
         ends = [end for end, _ in open_gaps] + days[-1:]
         self.ranges = [
-            (start * HOURS_PER_DAY, (end + 1) * HOURS_PER_DAY - 1) for start, end in zip(starts, ends)
+            (start * HOURS_PER_DAY, (end + 1) * HOURS_PER_DAY - 1)
+            for start, end in zip(starts, ends)
         ]
 
     def overlap(self, first: str, last: str, margin: int = 0) -> Column:
-        """Whether the hours from column `first` to column `last` come within `margin` of a range."""
+        """Whether the hours between two columns come within `margin` hours of a range."""
         tests = [
             f"({last} >= {start - margin} AND {first} <= {end + margin})"
             for start, end in self.ranges

@@ -66,7 +66,9 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str, spread_by: str) -> Da
     crowded, crowded_keys = materialize_and_count(sizes.where("tiles > 1"), "crowded-keys")
     keys = [on]
     if crowded_keys:
-        left, right = (lookup_join(side, crowded, on, crowded_keys, "left") for side in (left, right))
+        left, right = (
+            lookup_join(side, crowded, on, crowded_keys, "left") for side in (left, right)
+        )
         tiles = F.coalesce("tiles", F.lit(1))
         left = left.withColumn("tile", each_between(0, tiles - 1)).drop("tiles")
         right = right.withColumn("tile", F.pmod(F.xxhash64(spread_by), tiles)).drop("tiles")

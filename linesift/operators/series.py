@@ -59,6 +59,7 @@ def hourly_grid(session_hours: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFram
         F.count_if(rule.flags()).alias("anomalies"),
         *sums("up_tx", "down_tx", "traffic"),
     )
+    # A map of 24 entries at most.
     busy_hours = F.map_from_entries(F.collect_list(F.struct("hour_no", F.struct(*measures))))
     midnight = (F.col("hour_no") - hour_of_day()).alias("midnight")
     days = hours.groupBy("id_subscriber", midnight).agg(busy_hours.alias("busy_hours"))

@@ -82,7 +82,9 @@ def anomalies(session_hours: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
     return reported.select(*SESSION_HOUR, "traffic")
 
 
-def score(session_hours: DataFrame, rule: Rule = DEFAULT_RULE, keep: Sequence[str] = ()) -> DataFrame:
+def score(
+    session_hours: DataFrame, rule: Rule = DEFAULT_RULE, keep: Sequence[str] = ()
+) -> DataFrame:
     """Every session-hour with its sums, ratio, hacked, hour_diff, streak and hacked_long.
 
     The columns in `keep` are passed on. They also travel with the edges, so that both sides of

@@ -52,7 +52,9 @@ class Switches:
         if len(self._known) <= MAX_INLINED_SWITCHES:
             inline = F.inline_outer if keep_unknown else F.inline
             return prefixed.select("*", inline(F.try_element_at(self._tags, "file_prefix")))
-        listed = rows.sparkSession.range(1).select(F.explode(self._tags).alias("file_prefix", "tag"))
+        listed = rows.sparkSession.range(1).select(
+            F.explode(self._tags).alias("file_prefix", "tag")
+        )
         table = F.broadcast(listed.select("file_prefix", F.inline("tag")))
         return prefixed.join(table, "file_prefix", "left" if keep_unknown else "inner")
 

@@ -19,7 +19,9 @@ def subscriber_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return directory(tables["subscribers"], tables["client_accounts"])
 
 
-def exposure(session_hours: DataFrame, subscribers: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
+def exposure(
+    session_hours: DataFrame, subscribers: DataFrame, rule: Rule = DEFAULT_RULE
+) -> DataFrame:
     """Per client, its lines and their traffic. A line with two owners counts fully for both."""
     flagged = rule.flags()
     lines = session_hours.groupBy("id_subscriber").agg(
@@ -100,7 +102,9 @@ def hour_of_week_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_profile(tables.session_hours(), tables["subscribers"], tables.client_types())
 
 
-def attributed_anomalies(spark: SparkSession, data_dir: str, rule: Rule = DEFAULT_RULE) -> DataFrame:
+def attributed_anomalies(
+    spark: SparkSession, data_dir: str, rule: Rule = DEFAULT_RULE
+) -> DataFrame:
     """The rows of the report with the hour, session and switch that the report leaves out, so
     that each can be traced back to the logs."""
     tables = Tables(spark, data_dir)

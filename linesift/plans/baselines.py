@@ -4,7 +4,7 @@ All but the peer comparison take `rollup.subscriber_hours`, where a subscriber h
 row per clock hour. Their windows are therefore bounded by the calendar and not by the traffic.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from linesift.functions.aggregates import sums
@@ -23,8 +23,11 @@ EXCESS_LIMIT_BYTES = 5_000_000
 # Splits whose gains differ by less than this share are tied, up to floating-point error.
 _TIE_TOLERANCE = 1e-13
 
+_ALARM = "struct<hour_no: int, excess: double, since: int>"
+_LEDGER = f"struct<balance: double, since: int, alarms: array<{_ALARM}>>"
 
-def _timeline():
+
+def _timeline() -> WindowSpec:
     return Window.partitionBy("id_subscriber").orderBy("hour_no")
 
 
@@ -79,13 +82,14 @@ def change_points(hours: DataFrame, min_segment: int = 3) -> DataFrame:
     earlier = _timeline().rowsBetween(Window.unboundedPreceding, -1)
     whole = _timeline().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     points, upload, shifted = F.count("*"), F.sum("up_tx"), F.sum("shifted")
-    imbalance = points.over(whole) * shifted.over(earlier) - points.over(earlier) * shifted.over(whole)
+    all_points, points_before = points.over(whole), points.over(earlier)
+    imbalance = all_points * shifted.over(earlier) - points_before * shifted.over(whole)
     splits = (
         hours.withColumn("shifted", F.col("up_tx") - F.first("up_tx").over(whole))
         .withColumns(
             {
-                "hours_before": points.over(earlier),
-                "hours_after": points.over(whole) - points.over(earlier),
+                "hours_before": points_before,
+                "hours_after": all_points - points_before,
                 "up_before": upload.over(earlier),
                 "up_after": upload.over(whole) - upload.over(earlier),
                 "imbalance": imbalance,
@@ -122,18 +126,16 @@ def excess_alarms(hours: DataFrame, limit: float = EXCESS_LIMIT_BYTES) -> DataFr
     def advance(state: Column, hour: Column) -> Column:
         balance = F.greatest(state["balance"] + hour["up_tx"] - hour["down_tx"], F.lit(0.0))
         since = F.when(state["balance"] == 0, hour["hour_no"]).otherwise(state["since"])
-        alarm = F.struct(hour["hour_no"], balance, since)
-        raised = F.struct(F.lit(0.0), since, F.array_append(state["alarms"], alarm.cast(alarm_type)))
-        quiet = F.struct(balance, since, state["alarms"])
-        return F.when(balance > limit, raised.cast(state_type)).otherwise(quiet.cast(state_type))
+        alarm = F.struct(hour["hour_no"], balance, since).cast(_ALARM)
+        raised = F.struct(F.lit(0.0), since, F.array_append(state["alarms"], alarm)).cast(_LEDGER)
+        quiet = F.struct(balance, since, state["alarms"]).cast(_LEDGER)
+        return F.when(balance > limit, raised).otherwise(quiet)
 
-    alarm_type = "struct<hour_no: int, excess: double, since: int>"
-    state_type = f"struct<balance: double, since: int, alarms: array<{alarm_type}>>"
     histories = hours.groupBy("id_subscriber").agg(
         F.sort_array(F.collect_list(F.struct("hour_no", "up_tx", "down_tx"))).alias("history"),
         F.sum(F.greatest(F.col("up_tx") - F.col("down_tx"), F.lit(0.0))).alias("all_excess"),
     )
-    start = F.expr("struct(0, 0, array())").cast(state_type)
+    start = F.expr("struct(0, 0, array())").cast(_LEDGER)
     alarms = F.aggregate("history", start, advance, lambda state: state["alarms"])
     return (
         histories.where(F.col("all_excess") >= limit)

@@ -92,7 +92,9 @@ def subscriber_hour_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return account_runs(subscriber_hours(Tables(spark, data_dir).clean_records()))
 
 
-def onset_profile(session_hours: DataFrame, rule: Rule = DEFAULT_RULE, reach: int = 24) -> DataFrame:
+def onset_profile(
+    session_hours: DataFrame, rule: Rule = DEFAULT_RULE, reach: int = 24
+) -> DataFrame:
     """Totals for each hour within `reach` of the start of subscribers' first run of two hours."""
     measures = ["session_hours", "flagged_session_hours", "up_tx", "down_tx"]
     hours = hour_edges(
@@ -125,8 +127,9 @@ def flag_turnover(session_hours: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFr
     days = session_hours.groupBy("id_subscriber", session_day().alias("session_day")).agg(
         F.bool_or(rule.flags()).alias("hacked")
     )
-    past = Window.partitionBy("id_subscriber").orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
-    days = days.withColumn("days_since_flag", F.datediff(day, F.max(F.when(hacked, day)).over(past)))
+    timeline = Window.partitionBy("id_subscriber").orderBy(day)
+    last_flag = F.max(F.when(hacked, day)).over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+    days = days.withColumn("days_since_flag", F.datediff(day, last_flag))
 
     # A flagged day is also counted on the next one, where it either continues or has cleared.
     echoed = days.withColumn("days_ago", each_between(0, hacked.cast("int")))
@@ -149,7 +152,9 @@ def daily_flag_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_turnover(Tables(spark, data_dir).session_hours())
 
 
-def worst_uploaders(session_hours: DataFrame, rule: Rule = DEFAULT_RULE, top: int = 10) -> DataFrame:
+def worst_uploaders(
+    session_hours: DataFrame, rule: Rule = DEFAULT_RULE, top: int = 10
+) -> DataFrame:
     """Per switch and day, the `top` subscribers by flagged upload.
 
     Spark applies the limit within each task before it shuffles, so a large switch is no hot spot.

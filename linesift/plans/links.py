@@ -33,7 +33,9 @@ class FlagPatterns:
             F.min("id_subscriber").alias("set_id"), F.count("*").alias("members")
         )
         self._patterns = materialize(patterns, "flag-patterns")
-        self._members = skew_join(members, self._patterns, "hours").select("id_subscriber", "set_id")
+        self._members = skew_join(members, self._patterns, "hours").select(
+            "id_subscriber", "set_id"
+        )
         self._similar = materialize(similar_sets(self._patterns, similarity), "similar-patterns")
 
     def pairs(self) -> DataFrame:
@@ -57,7 +59,7 @@ class FlagPatterns:
 
     def groups(self) -> DataFrame:
         """Each subscriber of a pair, with its number of links and the group that pairs connect."""
-        both_ways = "inline(array((set_a AS set_id, set_b AS hub), (set_b AS set_id, set_a AS hub)))"
+        both_ways = "stack(2, set_a, set_b, set_b, set_a) AS (set_id, hub)"
         neighbours = self._similar.selectExpr(both_ways).unionByName(
             self._patterns.selectExpr("set_id", "set_id AS hub")
         )
@@ -106,7 +108,7 @@ def ownership_groups(subscribers: DataFrame, flagged: DataFrame) -> DataFrame:
         .toDF("member")
         .join(components(ownerships), "member", "left")
         .join(clients.agg(F.count("*").alias("clients")), "member", "left")
-        .join(listed_ids(flagged).selectExpr("id_subscriber AS member", "1 AS flagged"), "member", "left")
+        .join(listed_ids(flagged).toDF("member").withColumn("flagged", F.lit(1)), "member", "left")
         .withColumn("component", F.coalesce("component", "member"))
         .fillna(0)
     )

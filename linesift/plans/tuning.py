@@ -72,7 +72,9 @@ def threshold_streak_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return sweep_rules(Tables(spark, data_dir).session_hours(), SWEPT_THRESHOLDS, SWEPT_STREAKS)
 
 
-def rule_accuracy(session_hours: DataFrame, cases: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
+def rule_accuracy(
+    session_hours: DataFrame, cases: DataFrame, rules: Mapping[str, Rule]
+) -> DataFrame:
     """Each rule's confusion matrix, a case being predicted positive if the rule fires that day."""
     hours = _flagged_hours(session_hours, sorted({rule.threshold for rule in rules.values()}))
     longest = F.greatest("streak", F.lit(1))

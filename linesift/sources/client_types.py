@@ -27,7 +27,7 @@ TYPE_FILES = {
 def stack_client_types(spark: SparkSession, clients_by_type: dict[str, DataFrame]) -> DataFrame:
     """One row of uid and type for every row of the given lists, which may be none at all."""
     lists = [uids.withColumn("type", F.lit(kind)) for kind, uids in clients_by_type.items()]
-    return reduce(DataFrame.unionByName, lists) if lists else no_rows(spark, "uid string, type string")
+    return reduce(DataFrame.unionByName, lists, no_rows(spark, "uid string, type string"))
 
 
 def _read_uids(path: SharedPath) -> DataFrame:

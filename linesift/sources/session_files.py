@@ -10,8 +10,9 @@ import logging
 from functools import cache
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from linesift.functions.generators import computed_once
 from linesift.functions.text import leaves_quote_open, split_fields, switch_code
@@ -42,6 +43,12 @@ INVENTORY_COLUMNS = ["file_name", "psx_code", "id_psx", "file_status", "records"
 RECORD_COLUMNS = ["file_name", "psx_code", "id_psx", "date_format", *HEADINGS]
 SKIPPED_SCHEMA = "file_name string, reason string"
 
+# Hadoop's usual access to local files fails on a colon in a name, as in a time of day.
+_LOCAL_FILE_OPTIONS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def numbered_lines(table: DataFrame) -> DataFrame:
     """Lines from a table of file_name, line_no and line_text, less a leading byte-order mark."""
@@ -50,8 +57,8 @@ def numbered_lines(table: DataFrame) -> DataFrame:
     return table.select("file_name", F.col("line_no").alias("position"), text.alias("text"))
 
 
-def scan_folder(reader, folder: SharedPath) -> DataFrame:
-    """The file_name, block_start and text of each line under a folder, by a batch or stream reader.
+def scan_folder(reader: DataFrameReader | DataStreamReader, folder: SharedPath) -> DataFrame:
+    """The file_name, block_start and text of each line under a folder.
 
     Names are relative to the folder, and filters on them keep files from being opened at all.
     Spark drops a leading byte-order mark, and does not show files of zero bytes.
@@ -60,7 +67,8 @@ def scan_folder(reader, folder: SharedPath) -> DataFrame:
     path = F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B")))
     root = unquote(urlsplit(folder.uri()).path).rstrip("/") + "/"
     name = F.substr(path, F.lit(len(root) + 1))
-    return reader.text(str(folder), recursiveFileLookup=True).select(
+    lines = reader.options(**_LOCAL_FILE_OPTIONS).text(str(folder), recursiveFileLookup=True)
+    return lines.select(
         name.alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("value").alias("text"),
@@ -76,7 +84,8 @@ def scanned_lines(scan: DataFrame) -> DataFrame:
 def is_session_file(file_name: Column) -> Column:
     """Whether a file of this name may hold sessions."""
     has_extension = file_name.endswith(".csv") | file_name.endswith(".txt")
-    return has_extension & ~file_name.contains("/") & ~file_name.isin(SWITCHES_FILE, SUBSCRIBERS_FILE)
+    is_dimension = file_name.isin(SWITCHES_FILE, SUBSCRIBERS_FILE)
+    return has_extension & ~file_name.contains("/") & ~is_dimension
 
 
 def _fields(text: Column) -> Column:
@@ -117,7 +126,10 @@ def describe_files(lines: DataFrame, *file_columns: str) -> DataFrame:
         "filled_lines",
         "header",
         "open_quote OR most_fields > array_size(headings) AS malformed",
-        *[f"int(array_position(headings, '{HEADINGS[name]}')) - 1 AS {name}_at" for name in HEADINGS],
+        *[
+            f"int(array_position(headings, '{heading}')) - 1 AS {name}_at"
+            for name, heading in HEADINGS.items()
+        ],
     )
 
 

@@ -136,7 +136,9 @@ class KeyedTable(_Table):
     def _merge(self, folders: Sequence[SharedPath]) -> DataFrame:
         rows = self._scan(folders)
         if len(folders) > 1:
-            rows = rows.withColumn("commit", F.substring("commit", 1, _VERSION_DIGITS).cast("bigint"))
+            rows = rows.withColumn(
+                "commit", F.substring("commit", 1, _VERSION_DIGITS).cast("bigint")
+            )
             newest = F.max("commit").over(Window.partitionBy(self._key))
             rows = rows.withColumn("newest", newest).where("commit = newest")
         return rows.where("NOT removed").drop("commit", "newest")

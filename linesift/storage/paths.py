@@ -61,7 +61,7 @@ class SharedPath:
             raise OSError(f"cannot move {self} to {target}")
 
     def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(str(self))
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(str(self))
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from linesift.functions.counts import plain_decimal
 from linesift.storage.formats import read_csv, write_csv
 from linesift.storage.paths import SharedPath
+from linesift.storage.workspace import vacate
 
 REPORT_NAME = "result_optimized.csv"
 
@@ -31,7 +32,7 @@ def write_report(findings: DataFrame, folder: SharedPath) -> None:
     ordered = findings.orderBy("id", "hour_no", "id_session", "id_psx")
     printable = ordered.withColumn("traffic", plain_decimal(F.col("traffic")))
     headed = [F.col(name).alias(heading) for heading, (name, _) in _COLUMNS.items()]
-    write_csv(printable.select(*headed), folder / REPORT_NAME, mode="overwrite")
+    write_csv(printable.select(*headed), vacate(folder, REPORT_NAME))
 
 
 def read_report(folder: SharedPath) -> DataFrame:

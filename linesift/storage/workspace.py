@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from datetime import datetime, timezone
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -55,11 +56,24 @@ def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> Shar
     return SharedPath(spark, chosen) if chosen else scratch_folder(spark, purpose)
 
 
+def vacate(folder: SharedPath, name: str) -> SharedPath:
+    """The path for a job's named output. What an earlier run left there is kept in `_replaced`."""
+    path = folder / name
+    if path.exists():
+        kept = folder / "_replaced" / f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}"
+        kept.make_folder()
+        path.move_to(kept / name)
+    return path
+
+
+def _write_and_read(frame: DataFrame, path: SharedPath) -> DataFrame:
+    frame.write.parquet(str(path))
+    return path.spark.read.schema(frame.schema).parquet(str(path))
+
+
 def publish(frame: DataFrame, folder: SharedPath, name: str) -> DataFrame:
     """Writes a job's named output as Parquet, in place of an earlier run's, and reads it back."""
-    path = str(folder / name)
-    frame.write.mode("overwrite").parquet(path)
-    return folder.spark.read.schema(frame.schema).parquet(path)
+    return _write_and_read(frame, vacate(folder, name))
 
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
@@ -68,7 +82,7 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors. Unlike a checkpoint, the
     copy is columnar and has a known size, so later steps prune it and plan their joins by it.
     """
-    return publish(frame, scratch_folder(frame.sparkSession, purpose), "rows")
+    return _write_and_read(frame, scratch_folder(frame.sparkSession, purpose) / "rows")
 
 
 def measured(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, Observation]:
@@ -86,7 +100,9 @@ def materialize_and_measure(
     return materialize(frame, purpose), observation.get
 
 
-def materialize_and_count(frame: DataFrame, purpose: str, of: str = "true") -> tuple[DataFrame, int]:
+def materialize_and_count(
+    frame: DataFrame, purpose: str, of: str = "true"
+) -> tuple[DataFrame, int]:
     """`materialize`, and the number of rows for which the SQL condition `of` holds."""
     copy, seen = materialize_and_measure(frame, purpose, rows=f"count_if({of})")
     return copy, seen["rows"]

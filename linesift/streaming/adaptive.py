@@ -39,8 +39,8 @@ class AdaptiveDetector(StreamJob):
     """Keeps a score per subscriber-day. Records are expected in the order of received_at.
 
     A batch first rescores the days that it touches, with the model as it stands. The model then
-    learns the verdicts of the days that have ended since it last learned. `read_verdicts` is
-    called anew each time, and a verdict loses half its weight every `half_life_days`.
+    learns the verdicts of the days that have become `verdict_delay_days` old since it last learned.
+    `read_verdicts` is called anew each time. A verdict's weight halves every `half_life_days`.
     """
 
     output_mode = "update"
@@ -50,21 +50,26 @@ class AdaptiveDetector(StreamJob):
         folder: SharedPath,
         switches: Switches,
         read_verdicts: Callable[[], DataFrame],
+        verdict_delay_days: int = 1,
         half_life_days: float = 7,
     ):
         super().__init__(folder)
         self._switches = switches
         self._read_verdicts = read_verdicts
+        self._verdict_delay = timedelta(days=verdict_delay_days)
         self._half_life_days = half_life_days
         sums = f"{SESSION_HOUR_SCHEMA}, up_tx double, down_tx double"
         self._session_hours = KeyedTable(self.log, "session_hours", sums, SESSION_HOURS_BY_TIME)
         traits = ", ".join(f"{trait} double" for trait in OWN_DAY_TRAITS)
-        self._days = KeyedTable(self.log, "days", f"{_SCORE_SCHEMA}, {traits}", SUBSCRIBER_DAY[::-1])
+        self._days = KeyedTable(
+            self.log, "days", f"{_SCORE_SCHEMA}, {traits}", SUBSCRIBER_DAY[::-1]
+        )
         self.models = AppendTable(self.log, "models", _MODEL_SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         received_on = F.max("received_at").cast("date").alias("received_on")
-        return roll_up(clean_records(stream, self._switches), received_on).drop("turn_on", "records")
+        session_hours = roll_up(clean_records(stream, self._switches), received_on)
+        return session_hours.drop("turn_on", "records")
 
     def apply(self, batch: DataFrame, commit: str) -> None:
         batch, seen = measured(batch, days=TOUCHED_DAYS, today="max(received_on)")
@@ -79,7 +84,7 @@ class AdaptiveDetector(StreamJob):
         }
         self._days.upsert(commit, traits.withColumns(score))
         if today := seen.get["today"]:
-            self._learn(belief, learned_through, today - timedelta(days=1), commit)
+            self._learn(belief, learned_through, today - self._verdict_delay, commit)
 
     def result(self) -> DataFrame:
         return self._days.read().drop(*OWN_DAY_TRAITS)
@@ -91,7 +96,9 @@ class AdaptiveDetector(StreamJob):
         precision = np.reshape(saved.precision, (len(saved.coefficients), -1))
         return Belief(np.array(saved.coefficients), precision), saved.learned_through
 
-    def _learn(self, belief: Belief, learned_through: date | None, last_day: date, commit: str) -> None:
+    def _learn(
+        self, belief: Belief, learned_through: date | None, last_day: date, commit: str
+    ) -> None:
         since = learned_through or date.min
         if last_day <= since:
             return

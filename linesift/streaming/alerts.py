@@ -6,7 +6,7 @@ that hour and the next, and the streaks of all others follow from the chain of s
 A batch reads the hours around those it touches and its subscribers' alerts, not their history.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from linesift.operators.cleaning import clean_records
@@ -29,7 +29,7 @@ _EDGE = "struct<id_session: bigint, id_psx: bigint, up_tx: double, down_tx: doub
 _ALERT = f"struct<row: {_EDGE}, follows_single_row: boolean>"
 
 
-def _timeline():
+def _timeline() -> WindowSpec:
     return Window.partitionBy("id_subscriber").orderBy("hour_no")
 
 
@@ -40,7 +40,7 @@ def _an_hour_ago(value: Column | str) -> Column:
 
 
 def _update_edges(hours: DataFrame) -> DataFrame:
-    """Session-hours never vanish, so a changed row takes an edge by being the same row or beyond."""
+    """Session-hours never vanish, so a changed row takes an edge if it lies at or beyond it."""
 
     def place(edge: str) -> Column:
         return F.struct(f"{edge}.id_session", f"{edge}.id_psx")
@@ -109,7 +109,13 @@ class StreakAlerts(StreamJob):
         differs = F.expr("alert IS DISTINCT FROM old_alert OR streak IS DISTINCT FROM old_streak")
         hours = _update_alerts(_update_edges(hours), self._rule.threshold)
         hours = hours.where(F.col("touched") | differs).select(
-            *SUBSCRIBER_HOUR, "touched", "opening", "closing", "alert", "streak", differs.alias("differs")
+            *SUBSCRIBER_HOUR,
+            "touched",
+            "opening",
+            "closing",
+            "alert",
+            "streak",
+            differs.alias("differs"),
         )
         hours = materialize(hours, "changed-hours")
         self._edges.upsert(commit, hours.where("touched"))

@@ -34,7 +34,11 @@ class ActivityBursts(StreamJob):
     """Keeps bursts: records of a subscriber that start at most `gap_minutes` after each other."""
 
     def __init__(
-        self, folder: SharedPath, switches: Switches, rule: Rule = DEFAULT_RULE, gap_minutes: int = 90
+        self,
+        folder: SharedPath,
+        switches: Switches,
+        rule: Rule = DEFAULT_RULE,
+        gap_minutes: int = 90,
     ):
         if gap_minutes < 60:
             raise ValueError("gap_minutes must be at least 60")
@@ -61,7 +65,9 @@ class ActivityBursts(StreamJob):
             only_listed(stored, spans), allowMissingColumns=True
         )
 
-        changing = self._in_changing_bursts(pieces.withColumn("is_new", F.col("hour_no").isNotNull()))
+        changing = self._in_changing_bursts(
+            pieces.withColumn("is_new", F.col("hour_no").isNotNull())
+        )
         merged = changing.groupBy("id_subscriber", "burst_no").agg(
             *[F.min(name).alias(name) for name in ("first_start", "first_hour")],
             *[F.max(name).alias(name) for name in ("last_start", "last_hour")],
@@ -77,11 +83,12 @@ class ActivityBursts(StreamJob):
         """Numbers the bursts that the pieces form, and keeps those that have a new piece."""
         timeline = Window.partitionBy("id_subscriber").orderBy("first_start", "is_new")
         reach = F.max("last_start").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-        opens_burst = F.col("first_start") - reach > F.make_dt_interval(mins=F.lit(self._gap_minutes))
+        gap = F.make_dt_interval(mins=F.lit(self._gap_minutes))
+        burst = Window.partitionBy("id_subscriber", "burst_no")
         return (
-            pieces.withColumn("opens_burst", opens_burst)
+            pieces.withColumn("opens_burst", F.col("first_start") - reach > gap)
             .withColumn("burst_no", F.count_if("opens_burst").over(timeline))
-            .withColumn("changes", F.max("is_new").over(Window.partitionBy("id_subscriber", "burst_no")))
+            .withColumn("changes", F.max("is_new").over(burst))
             .where("changes")
         )
 

@@ -24,7 +24,7 @@ def watch_folder(drop_folder: SharedPath, files_per_batch: int | None = None) ->
 
 
 class FileIngest(StreamJob):
-    """Appends the clean records of each arriving switch file, and notes the files that give none."""
+    """Appends the clean records of each arriving switch file, and notes the files it skips."""
 
     def __init__(self, folder: SharedPath, switches: Switches):
         super().__init__(folder)

@@ -12,7 +12,7 @@ from linesift.errors import SetupError
 from linesift.functions.clock import hour_number
 from linesift.storage.commits import CommitLog
 from linesift.storage.paths import SharedPath
-from linesift.storage.workspace import scratch_scope
+from linesift.storage.workspace import scratch_scope, vacate
 
 DELIVERIES_PER_REPLAY = 3
 _FEWEST_RECORDS_PER_FILE = 25_000
@@ -105,8 +105,9 @@ def _write_deliveries(records: DataFrame, deliveries: int, folder: SharedPath) -
     delivery = F.width_bucket(hour, F.lit(first), F.lit(last + 1), deliveries)
     numbered = records.withColumn("delivery", F.lpad(delivery.cast("string"), 6, "0"))
     files = deliveries * records.sparkSession.sparkContext.defaultParallelism
-    writer = numbered.write.option("maxRecordsPerFile", max(total // files, _FEWEST_RECORDS_PER_FILE))
-    writer.mode("overwrite").partitionBy("delivery").parquet(str(folder))
+    per_file = max(total // files, _FEWEST_RECORDS_PER_FILE)
+    writer = numbered.write.option("maxRecordsPerFile", per_file)
+    writer.parquet(str(folder), partitionBy="delivery")
 
 
 def replay(job: StreamJob, records: DataFrame, deliveries: int = DELIVERIES_PER_REPLAY) -> None:
@@ -117,7 +118,7 @@ def replay(job: StreamJob, records: DataFrame, deliveries: int = DELIVERIES_PER_
     """
     waiting, inbox = job.folder / "replay_waiting", job.folder / "replay_inbox"
     if not inbox.exists():
-        _write_deliveries(records, deliveries, waiting)
+        _write_deliveries(records, deliveries, vacate(job.folder, "replay_waiting"))
         inbox.make_folder()
 
     reader = records.sparkSession.readStream.schema(records.schema)

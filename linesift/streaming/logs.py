@@ -26,7 +26,7 @@ _SUMS = "up_tx double, down_tx double"
 
 
 class FlagTransitions(StreamJob):
-    """Logs each delivery that raises or clears a session-hour's flag, with the sums at that time."""
+    """Logs each delivery that raises or clears a session-hour's flag, with the sums until then."""
 
     def __init__(self, folder: SharedPath, switches: Switches, rule: Rule = DEFAULT_RULE):
         super().__init__(folder)
@@ -107,7 +107,9 @@ class FinalSwitchLoad(StreamJob):
         self.late_records.append(commit, batch.where(~on_time))
 
         counted = {"records": F.lit(1), "up_tx": F.col("up_tx"), "down_tx": F.col("down_tx")}
-        arrivals = batch.withColumns({name: F.when(on_time, value) for name, value in counted.items()})
+        arrivals = batch.withColumns(
+            {name: F.when(on_time, value) for name, value in counted.items()}
+        )
         hours = arrivals.unionByName(self._open.read_latest(), allowMissingColumns=True)
         hours = hours.groupBy("id_psx", "hour_no").agg(*sums(*counted), F.max("due").alias("due"))
         hours, seen = materialize_and_measure(hours, "switch-hours", due="max(due)")

@@ -107,7 +107,11 @@ class WatchlistMonitor(StreamJob):
     output_mode = "update"
 
     def __init__(
-        self, folder: SharedPath, switches: Switches, watchlist: DataFrame, rule: Rule = DEFAULT_RULE
+        self,
+        folder: SharedPath,
+        switches: Switches,
+        watchlist: DataFrame,
+        rule: Rule = DEFAULT_RULE,
     ):
         super().__init__(folder)
         self._switches, self._rule = switches, rule
@@ -123,12 +127,16 @@ class WatchlistMonitor(StreamJob):
             watched = stream.join(F.broadcast(self._listed), "id_subscriber")
         else:
             spread = F.struct("id_session", "up_tx", "file_name")
-            watched = joins.salted_join(stream, self._listed, "id_subscriber", spread, _WATCHLIST_SALTS)
+            watched = joins.salted_join(
+                stream, self._listed, "id_subscriber", spread, _WATCHLIST_SALTS
+            )
         windows = clean_records(watched, self._switches).groupBy(
             "id_subscriber", F.window("turn_on", "3 hours", "1 hour")
         )
         totals = windows.agg(F.count("*").alias("records"), *sums("up_tx", "down_tx"))
-        return totals.withColumns({"window_start": F.col("window.start"), "anomaly": self._rule.flags()})
+        return totals.withColumns(
+            {"window_start": F.col("window.start"), "anomaly": self._rule.flags()}
+        )
 
     def apply(self, batch: DataFrame, commit: str) -> None:
         self._windows.upsert(commit, batch)

@@ -1,4 +1,4 @@
-"""Small tables for tests. Every subscriber, client and record here is made up, and so is the dirt."""
+"""Small tables for tests. Every subscriber, client, record and defect here is made up."""
 
 import random
 from datetime import date, datetime, timedelta
@@ -39,7 +39,7 @@ def frame(spark: SparkSession, rows, schema: str) -> DataFrame:
 
 
 def session_hours(spark: SparkSession, rows) -> DataFrame:
-    """Session-hours from tuples of subscriber, hour number, session, switch, upload and download."""
+    """Session-hours from tuples of subscriber, hour, session, switch, upload and download."""
     schema = (
         "id_subscriber bigint, hour_no int, id_session bigint, id_psx bigint, "
         "up_tx double, down_tx double"
@@ -53,7 +53,9 @@ def write_tables(folder: Path, **rows_by_table) -> str:
     rows_by_table.setdefault("psx_attrs", SWITCHES)
     for table, columns in TABLE_COLUMNS.items():
         schema = ", ".join(f"{name} {kind}" for name, (_, kind) in columns.items())
-        pq.write_table(arrow_table(rows_by_table.get(table, []), schema), folder / f"{table}.parquet")
+        pq.write_table(
+            arrow_table(rows_by_table.get(table, []), schema), folder / f"{table}.parquet"
+        )
     return str(folder)
 
 
@@ -92,7 +94,9 @@ _ODD_SWITCHES = [
     (7, "new", None, None),
     (8, None, ",", "%d-%m-%Y %H:%M:%S"),
 ]
-_ODD_COUNTS = [None, "", "0", "-0", "-512", ".5", " 64 ", "1e3", "1000", "NaN", "1e999", "15d", "１２"]
+_ODD_COUNTS = [
+    None, "", "0", "-0", "-512", ".5", " 64 ", "1e3", "1000", "NaN", "1e999", "15d", "１２"
+]
 _ODD_STARTS = [None, "", "soon", "31-02-2024 10:00:00", "2024-03-04 10:00:00", "3-3-2024 1:2:3"]
 _ODD_SUBSCRIBERS = [*range(2, 22), -5, 0, 2**63 - 1]
 
@@ -125,14 +129,16 @@ def _odd_files(rng: random.Random) -> list[tuple]:
         order = rng.sample(range(6), 6)
         note = f'"a{switch[2]} ""b"""'
         table = [[*HEADER.split(","), "Note"]]
-        table += [[*row[:5], rng.choice([note, None])] for row in _odd_records(rng, sessions, switch)]
+        table += [
+            [*row[:5], rng.choice([note, None])] for row in _odd_records(rng, sessions, switch)
+        ]
         fields = [["" if row[at] is None else str(row[at]) for at in order] for row in table]
         return [switch[2].join(row) for row in fields]
 
     plain, line = content(SWITCHES[0], 60), "5,2,03-03-2024 20:00:00,9,1"
     files = {f"psx_{switch[1]}_main.txt": content(switch) for switch in _ODD_SWITCHES[:9]} | {
         "psx_a1_first.csv": plain,
-        "psx_a1_copy [1] (a+b) 100%.csv": plain,
+        "psx_a1_copy [1] (a+b) 100% 10:00.csv": plain,
         "psx_a1_cut.csv": plain[:-1],
         "psx_a1_swapped.csv": [plain[0], *plain[:0:-1]],
         "old/psx_a1_1.csv": plain,
@@ -169,7 +175,9 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "psx_attrs": list(_ODD_SWITCHES),
         "subscribers": [(rng.choice(clients), rng.choice(lines)) for _ in range(36)]
         + [("u1", GATEWAY)] * 2,
-        "client_accounts": [(rng.choice(clients), rng.choice([1, 2, 3, 9, None])) for _ in range(18)]
+        "client_accounts": [
+            (rng.choice(clients), rng.choice([1, 2, 3, 9, None])) for _ in range(18)
+        ]
         + [("u1", 1), ("", 2), ('a,"b"', 1)],
         "tariff_plans": [(1, True), (2, True), (2, False), (3, None), (3, None), (None, True)],
         "physical_clients": [(rng.choice(clients),) for _ in range(10)],

@@ -12,7 +12,7 @@ from tests.builders import odd_tables, write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in a zone whose clocks change during the test data, which must make no difference."""
+    """A session in a zone whose clocks change during the test data, which must not matter."""
     settings = {
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",

@@ -53,7 +53,10 @@ DATASET = {
 7|70|10|40|2024/01/01 00:00:00|no subscriber row
 """,
     "psx_zz_001.csv": f"{HEADER}\n80,1,01-01-2024 09:00:00,900,1\n",
-    "psx_a1_002.csv": f"{HEADER}\n90,1,01-01-2024 10:00:00,9,1\n91,1,01-01-2024 11:00:00,9,1,surplus\n",
+    "psx_a1_002.csv": f"""{HEADER}
+90,1,01-01-2024 10:00:00,900,1
+91,1,01-01-2024 11:00:00,900,1,surplus
+""",
     "psx_a1_003.csv": f"{HEADER}\n",
     "psx_a1_004.csv": "",
     "subscribers.csv": "IdClient,IdOnPSX\nu1,1\nu2,2\nu3,3\nu4,4\nu5,5\nu6,6\n",
@@ -64,7 +67,7 @@ DATASET = {
     "result_optimized_cleaned2.csv": "Id\n2\n3\n2\n42\n",
 }
 REPORT = [
-    *[(1, "u1", "P", 100, True, True, float(traffic)) for traffic in (200, 300, 400, 500, 600, 600)],
+    *[(1, "u1", "P", 100, True, True, float(total)) for total in (200, 300, 400, 500, 600, 600)],
     (2, "u2", "C", 200, False, True, 1925.0),
     (3, "u3", "1", 100, True, True, 5.0),
     (3, "u3", "1", 100, True, True, 7.0),
@@ -132,7 +135,9 @@ def test_stricter_rules(spark, dataset, rule, expected):
 
 
 def test_without_type_rows_everyone_has_type_zero(spark, dataset, caplog):
-    folder = dataset({"physical.parquet": None, "company.parquet": {"UID": pa.array([], pa.string())}})
+    folder = dataset(
+        {"physical.parquet": None, "company.parquet": {"UID": pa.array([], pa.string())}}
+    )
     expected = [(*row[:2], "0", *row[3:]) for row in REPORT if row[:3] != (4, "u4", "C")]
     assert_rows(report_from_folder(spark, folder), expected)
     assert "no physical.parquet or phisical.parquet" in caplog.text
@@ -141,7 +146,9 @@ def test_without_type_rows_everyone_has_type_zero(spark, dataset, caplog):
 def test_plan_ids_may_be_kept_with_the_subscribers(spark, dataset):
     subscribers = "IdPlan,IdOnPSX,IdClient\n200.0,2,u2\n100,6.0,u6\n100,7,\n"
     folder = dataset({"subscribers.csv": subscribers, "client.parquet": {"Id": ["u2"]}})
-    assert_rows(report_from_folder(spark, folder), [REPORT[6], (6, "u6", "1", 100, True, True, 40.0)])
+    assert_rows(
+        report_from_folder(spark, folder), [REPORT[6], (6, "u6", "1", 100, True, True, 40.0)]
+    )
 
 
 @pytest.mark.parametrize(
@@ -184,11 +191,15 @@ def test_the_command_line_explains_missing_input(spark, dataset, output):
 def test_drilldown_and_its_replacement(spark, dataset, output):
     folder = dataset({"other.csv": "Note,Id\nx,1\ny,\n"})
     assert drilldown_from_folder(spark, folder, str(output)).count() == 6
-    points = read_export(spark, str(output), "anomalies_3").select("id_session", "traffic", "anomaly")
+    points = read_export(spark, str(output), "anomalies_3").select(
+        "id_session", "traffic", "anomaly"
+    )
     assert points.collect() == [(30, 5, True), (31, 0, False), (32, 7, True), (33, 10, False)]
     assert_rows(spark.read.parquet(str(output / "missing_ids")), [(42,)])
 
-    series = drilldown_from_folder(spark, folder, str(output), f"{folder}/other.csv", Rule(min_streak=2))
+    series = drilldown_from_folder(
+        spark, folder, str(output), f"{folder}/other.csv", Rule(min_streak=2)
+    )
     assert_rows(series.select("id_session", "anomaly"), [(n, n in (11, 12)) for n in range(10, 17)])
     assert read_export(spark, str(output), "anomalies_3").isEmpty()
 
@@ -217,11 +228,11 @@ def test_the_ingest_stream_takes_each_arriving_file_once(spark, dataset, output)
     assert job.result().count() == 13
 
     arrival = DATASET["psx_b2_001.txt"]
-    write_files(Path(folder), {"psx_b2_[1] (a).txt": arrival, "old/psx_b2_2.txt": arrival})
+    write_files(Path(folder), {"psx_b2_[1] 0:0.txt": arrival, "old/psx_b2_2.txt": arrival})
     for _ in range(2):
         main(["ingest", folder, str(output)])
     per_file = job.result().groupBy("file_name").count()
-    assert_rows(per_file, [("psx_a1_001.csv", 13), ("psx_b2_[1] (a).txt", 5)])
+    assert_rows(per_file, [("psx_a1_001.csv", 13), ("psx_b2_[1] 0:0.txt", 5)])
     skipped = job.skipped_files.read().collect()
     assert skipped.count(("psx_a1_002.csv", "malformed")) == 1
     assert ("old/psx_b2_2.txt", "ignored") in skipped
@@ -230,7 +241,7 @@ def test_the_ingest_stream_takes_each_arriving_file_once(spark, dataset, output)
 @pytest.mark.parametrize(
     "document",
     [
-        '\ufeff [{"Id": 1, "Enabled": true, "Attrs": {"a": [1]}},\n {"Id": 2.0}, {"Enabled": false}]',
+        '\ufeff [{"Id": 1, "Enabled": true, "X": {"a": [1]}},\n {"Id": 2.0}, {"Enabled": false}]',
         '{"Id": [1, 2, null],\n "Enabled": [true, null, false], "Name": ["a", "b", "c"]}',
         '{"Id": {"0": 1, "7": 2},\n "Enabled": {"x": false, "7": null, "0": true}}',
     ],
@@ -242,7 +253,15 @@ def test_every_plan_layout_gives_the_same_rows(spark, tmp_path, document):
 
 @pytest.mark.parametrize(
     "document",
-    ["", "plans", "[1, 2]", '[{"Name": "a"}]', '{"Id": 1, "Enabled": true}', '{"Id": [1], "Enabled": []}'],
+    [
+        "",
+        "plans",
+        "[1, 2]",
+        '[{"Name": "a"}]',
+        '{"Id": 1, "Enabled": true}',
+        '{"Id": [1], "Enabled": []}',
+        '[{"Id": 1, "Enabled": true}, {"Id": 2',
+    ],
 )
 def test_an_unknown_plan_layout_is_an_error(spark, tmp_path, document):
     path = SharedPath(spark, write_files(tmp_path, {"plan.json": document})) / "plan.json"

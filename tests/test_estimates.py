@@ -41,7 +41,8 @@ def test_distinct_subscribers_of_days_weeks_and_any_range(spark, folder, output)
         assert is_close(active_7d, subscribers(between(switch, day, 7)))
 
     sketches = spark.read.parquet(str(output / "daily_sketches"))
-    for row in estimates.subscribers_between(sketches, date(2024, 3, 3), date(2024, 3, 6)).collect():
+    four_days = estimates.subscribers_between(sketches, date(2024, 3, 3), date(2024, 3, 6))
+    for row in four_days.collect():
         assert is_close(row.active, subscribers(between(row.id_psx, date(2024, 3, 6), 4)))
 
 

@@ -31,14 +31,18 @@ def read_starts(spark, date_format: str, texts) -> list:
 
 
 def test_counts_are_finite_decimal_numbers(spark):
-    numbers = {"12": 12, "007": 7, " +7 ": 7, "-4": -4, ".5": 0.5, "5.": 5, "2.5E4": 25e3, "9" * 30: 1e30}
-    junk = [None, "", " ", "-", ".", "NaN", "Infinity", "1e999", "15d", "0x1p3", "12,5", "１２", "\t5", "5\n"]
-    assert evaluate(spark, parse_count, [*numbers, *junk]) == [*numbers.values(), *[None] * len(junk)]
+    numbers = {
+        "12": 12, "007": 7, " +7 ": 7, "-4": -4, ".5": 0.5, "5.": 5, "2.5E4": 25e3, "9" * 30: 1e30
+    }
+    junk = [None, "", " ", "\t5", "5\n", *"- . NaN Infinity 1e999 15d 0x1p3 12,5 １２".split()]
+    assert evaluate(spark, parse_count, numbers) == list(numbers.values())
+    assert evaluate(spark, parse_count, junk) == [None] * len(junk)
     assert evaluate(spark, byte_count, junk) == [0] * len(junk)
 
 
 def test_negative_zero_is_the_same_count_as_zero(spark):
-    assert [math.copysign(1, zero) for zero in evaluate(spark, byte_count, ["-0", "-0.0"])] == [1, 1]
+    zeros = evaluate(spark, byte_count, ["-0", "-0.0"])
+    assert [math.copysign(1, zero) for zero in zeros] == [1, 1]
 
 
 def test_flag_is_strict_and_counts_no_download_as_one_byte(spark):
@@ -109,11 +113,18 @@ def test_unsupported_directives_are_rejected(date_format):
 
 
 def test_hours_ignore_the_session_zone_and_the_epoch(spark):
-    moments = [datetime(2024, 3, 10, 2, 30), datetime(1969, 12, 31, 23, 59), datetime(9999, 12, 31, 23)]
+    moments = [
+        datetime(2024, 3, 10, 2, 30), datetime(1969, 12, 31, 23, 59), datetime(9999, 12, 31, 23)
+    ]
     rows = frame(spark, [(moment,) for moment in moments], "moment timestamp_ntz")
     rows = rows.withColumn("hour_no", clock.hour_number(F.col("moment")))
-    parts = rows.select(clock.hour_start(), clock.session_day(), clock.hour_of_day(), clock.week_day())
-    assert parts.collect() == [(m.replace(minute=0), m.date(), m.hour, m.isoweekday()) for m in moments]
+    parts = rows.select(
+        clock.hour_start(), clock.session_day(), clock.hour_of_day(), clock.week_day()
+    )
+    assert parts.collect() == [
+        (moment.replace(minute=0), moment.date(), moment.hour, moment.isoweekday())
+        for moment in moments
+    ]
     assert rows.first().hour_no == clock.first_hour_of(date(2024, 3, 10)) + 2
 
 
@@ -124,7 +135,9 @@ def test_fractions_of_seconds_go_downward(spark):
 
 
 def test_switch_codes(spark):
-    names = ["psx_a1_x_y.csv", "psx_a1.csv", "psx__x.csv", "PSX_a1_x.csv", "old/psx_a1_x.csv", "psx"]
+    names = [
+        "psx_a1_x_y.csv", "psx_a1.csv", "psx__x.csv", "PSX_a1_x.csv", "old/psx_a1_x.csv", "psx"
+    ]
     assert evaluate(spark, switch_code, names) == ["a1", "a1.csv", None, None, None, None]
 
 
@@ -145,7 +158,9 @@ def test_all_short_lines_split_like_the_csv_module(spark, delimiter):
         return rows[0] if len(rows) == 2 else None
 
     alphabet = ["a", '"', delimiter]
-    lines = ["".join(chars) for size in range(1, 8) for chars in itertools.product(alphabet, repeat=size)]
+    lines = [
+        "".join(chars) for size in range(1, 8) for chars in itertools.product(alphabet, repeat=size)
+    ]
     assert read_lines(spark, delimiter, lines) == [expected(line) for line in lines]
 
 

@@ -14,10 +14,12 @@ SCHEMA = "member bigint, hub string"
 
 
 def tangled_memberships() -> list[tuple[int, str]]:
-    """A chain in id order that hangs off a large hub, a second chain, and scattered small groups."""
+    """A chain in id order that hangs off a large hub, a second chain, and small groups."""
     rng = random.Random(1)
     chain = [(member + step, f"link {member}") for member in range(24) for step in (0, 1)]
-    other_chain = [(-member - step, f"other {member}") for member in range(1, 90) for step in (0, 1)]
+    other_chain = [
+        (-member - step, f"other {member}") for member in range(1, 90) for step in (0, 1)
+    ]
     reseller = [(member, "reseller") for member in [0, 2**63 - 1, *range(100, 160)]]
     scattered = [(rng.randrange(150, 300), f"hub {rng.randrange(90)}") for _ in range(130)]
     return chain + other_chain + reseller + scattered + scattered[:9]

@@ -59,7 +59,9 @@ def test_a_gateways_series_is_whole_and_in_order_across_files(spark, odd_dir, ou
     assert sum(any(point["id_subscriber"] == GATEWAY for point in part) for part in parts) > 1
 
 
-def test_the_combined_run_resumes_without_redoing_finished_outputs(spark, odd_dir, output, monkeypatch):
+def test_the_combined_run_resumes_without_redoing_finished_outputs(
+    spark, odd_dir, output, monkeypatch
+):
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match=STOPPED):
         patch.setattr(investigation, "export_series", stop)
         investigation.report_and_drilldown_run(spark, odd_dir, output_dir=str(output))
@@ -87,7 +89,9 @@ def test_backfill_carries_streaks_across_runs_and_empties_days(spark, tmp_path,
     assert_rows(totals.select("session_day", "report_rows"), [(days[1], 2), (days[2], 1)])
 
     corrected = write_tables(tmp_path / "after", **ONE_OWNER)
-    rebuild = ["backfill", corrected, str(output), f"--first-day={days[1]}", f"--last-day={days[1]}"]
+    rebuild = [
+        "backfill", corrected, str(output), f"--first-day={days[1]}", f"--last-day={days[1]}"
+    ]
     with stopped_at_commit():
         main(rebuild)
     assert DailyReport(output).read().count() == 3
@@ -95,7 +99,9 @@ def test_backfill_carries_streaks_across_runs_and_empties_days(spark, tmp_path,
     assert_rows(DailyReport(output).read().select("session_day"), [(days[2],)])
 
 
-def test_the_archive_survives_a_rerun_and_refuses_a_short_write(spark, odd_dir, output, monkeypatch):
+def test_the_archive_survives_a_rerun_and_refuses_a_short_write(
+    spark, odd_dir, output, monkeypatch
+):
     archive_session_history(spark, odd_dir, str(output))
     again = archive_session_history(spark, odd_dir, str(output))
     assert_matches_sql(again, sql_for("archive_session_history"), odd_dir)
@@ -133,7 +139,9 @@ def test_each_file_is_merged_once_across_stops_and_deliveries(spark, tmp_path, o
 
 def test_a_late_file_renumbers_stored_scores_once(spark, tmp_path, output):
     history = [record(1, hours, 9, 1) for hours in (0, 2, 3, 9)] + [record(2, 0, 9, 1)]
-    late = switch_file("psx_a1_1.csv", [record(1, 1, 9, 1), record(1, 3, 0, 99), record(1, 7, 0, 9)])
+    late = switch_file(
+        "psx_a1_1.csv", [record(1, 1, 9, 1), record(1, 3, 0, 99), record(1, 7, 0, 9)]
+    )
     folder = write_tables(tmp_path, session_records=history, session_file_lines=late)
     for _ in range(2):
         changes = rescore_after_new_files(spark, folder, output_dir=str(output))

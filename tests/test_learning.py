@@ -22,7 +22,7 @@ DAYS = "SELECT id_subscriber, hour_start::DATE, count(*) FROM session_hour_rollu
 
 
 def area_under_curve(scored_days, folder) -> float:
-    """How often a positive case outscores a negative one, for rows of subscriber, day, size, score."""
+    """How often a positive case outscores a negative one, the score being the fourth column."""
     labels = {row[:2]: row[2] for row in fetch(folder, "SELECT * FROM labelled_cases")}
     positive, negative = (
         np.array([row[3] for row in scored_days if labels.get(row[:2]) is label])
@@ -47,7 +47,9 @@ def test_classifier_on_held_out_cases_and_from_its_saved_model(spark, sample_dir
 
 def test_later_verdicts_do_not_reach_the_classifier(spark, odd_dir, tmp_path):
     tables = odd_tables()
-    tables["case_verdicts"] = [row for row in tables["case_verdicts"] if row[1] and row[1] < HOLDOUT_FROM]
+    tables["case_verdicts"] = [
+        row for row in tables["case_verdicts"] if row[1] and row[1] < HOLDOUT_FROM
+    ]
     without_later = classifier.compromise_day_classifier(spark, write_tables(tmp_path, **tables))
     scored = classifier.compromise_day_classifier(spark, odd_dir).collect()
     assert all(0 < row.probability < 1 for row in scored)
@@ -82,7 +84,9 @@ def test_every_odd_day_gets_a_finite_score(spark, odd_dir, query):
 def test_adaptive_detector_on_days_whose_verdicts_it_had_not_seen(spark, sample_dir):
     scored = stream_adaptive_detector(spark, sample_dir).collect()
     assert_rows([row[:3] for row in scored], fetch(sample_dir, DAYS))
-    unseen = [row for row in scored if row.learned_through and row.learned_through < row.session_day]
+    unseen = [
+        row for row in scored if row.learned_through and row.learned_through < row.session_day
+    ]
     assert len({row.learned_through for row in unseen}) == 2
     assert area_under_curve(unseen, sample_dir) >= 0.88
 
@@ -142,7 +146,8 @@ def test_episodes_of_one_shape_share_a_family_whatever_their_volume(spark):
     ]
     episodes = clustering.shape_families(session_hours(spark, rows), families=len(shapes)).collect()
     assert len(episodes) == 60
-    assert all(sum(row[name] for name in clustering.QUARTER_SHARES) == pytest.approx(1) for row in episodes)
+    totals = [sum(row[name] for name in clustering.QUARTER_SHARES) for row in episodes]
+    assert totals == pytest.approx([1] * 60)
     pairings = {(row.id_subscriber % len(shapes), row.family) for row in episodes}
     assert len(pairings) == len({family for _, family in pairings}) == len(shapes)
 
@@ -155,14 +160,16 @@ def test_every_episode_has_a_family(spark, odd_dir):
 
 
 def log_likelihood(values: np.ndarray, components) -> float:
-    terms = [np.log(weight / sd) - ((values - mean) / sd) ** 2 / 2 for weight, mean, sd in components]
+    terms = [
+        np.log(weight / sd) - ((values - mean) / sd) ** 2 / 2 for weight, mean, sd in components
+    ]
     return np.logaddexp(*terms).mean()
 
 
 def fit_mixture(spark, values) -> list:
     rows = [(number, 0, 1, 1, float(np.exp(value)), 1.0) for number, value in enumerate(values)]
     one_way = [(-1, 0, 1, 1, 5.0, 0.0), (-2, 0, 1, 1, -5.0, -5.0)]
-    return mixture.ratio_mixture(session_hours(spark, rows + one_way)).orderBy("component").collect()
+    return sorted(mixture.ratio_mixture(session_hours(spark, rows + one_way)).collect())
 
 
 @pytest.mark.parametrize(
@@ -175,7 +182,9 @@ def fit_mixture(spark, values) -> list:
 )
 def test_the_mixture_is_as_likely_as_the_truth(spark, truth):
     rng = np.random.default_rng(6)
-    values = np.concatenate([rng.normal(mean, sd, int(5000 * weight)) for weight, mean, sd in truth])
+    values = np.concatenate(
+        [rng.normal(mean, sd, int(5000 * weight)) for weight, mean, sd in truth]
+    )
     low, high = fit_mixture(spark, values)
     assert low.observations == high.observations == len(values)
     assert low.log_mean <= high.log_mean and low.weight + high.weight == pytest.approx(1)
@@ -193,7 +202,9 @@ def test_the_forecast_beats_last_weeks_average(spark, sample_dir):
     actual = {row[:2]: row[2] for row in load}
     start = datetime.combine(HOLDOUT_FROM, datetime.min.time())
     averages = {
-        switch: np.mean([actual.get((switch, start - timedelta(hours=n + 1)), 0) for n in range(168)])
+        switch: np.mean(
+            [actual.get((switch, start - timedelta(hours=n + 1)), 0) for n in range(168)]
+        )
         for switch, hour, _ in load
         if hour < start
     }

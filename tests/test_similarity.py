@@ -46,7 +46,9 @@ def test_exactly_the_similar_pairs_are_found(spark, monkeypatch, similarity, set
         for (one, a), (other, b) in itertools.combinations(sets, 2)
         if len(a & b) >= max(similarity.min_shared, similarity.min_jaccard * len(a | b))
     ]
-    table = frame(spark, [(key, sorted(hours)) for key, hours in sets], "set_id bigint, hours array<int>")
+    table = frame(
+        spark, [(key, sorted(hours)) for key, hours in sets], "set_id bigint, hours array<int>"
+    )
     found = similar_sets(table, similarity).collect()
     assert expected
     assert_rows([(*sorted(row[:2]), *row[2:]) for row in found], expected)
@@ -61,6 +63,8 @@ def test_the_pairs_of_crowded_patterns_are_complete(spark, monkeypatch):
 
 def test_a_huge_botnet_in_perfect_step_is_grouped_without_its_pairs(spark):
     members = 50_000
-    flagged = spark.range(members).selectExpr("id AS id_subscriber", "explode(sequence(1, 7)) AS hour_no")
+    flagged = spark.range(members).selectExpr(
+        "id AS id_subscriber", "explode(sequence(1, 7)) AS hour_no"
+    )
     groups = FlagPatterns(flagged).groups().groupBy("group_id", "group_size", "links").count()
     assert_rows(groups, [(0, members, members - 1, members)])

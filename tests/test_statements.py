@@ -21,7 +21,9 @@ def outcomes(request, spark, sample_dir, odd_dir):
         folder = folders[tables]
         return assert_matches_sql(QUERIES[name](spark, folder), sql_for(name), folder)
 
-    items = [item for item in request.session.items if item.function is test_query_matches_statement]
+    items = [
+        item for item in request.session.items if item.function is test_query_matches_statement
+    ]
     pool = ThreadPoolExecutor(4)
     yield {item.nodeid: pool.submit(compare, **item.callspec.params) for item in items}
     pool.shutdown(cancel_futures=True)

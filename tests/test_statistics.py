@@ -44,7 +44,9 @@ def clip(values) -> tuple:
 
 
 def test_medians(values):
-    expected = [(key, len(group), statistics.median(group)) for key, group in awkward_groups().items()]
+    expected = [
+        (key, len(group), statistics.median(group)) for key, group in awkward_groups().items()
+    ]
     assert_rows(medians(values, "key", "value"), expected)
 
 

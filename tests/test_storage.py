@@ -8,7 +8,7 @@ import pytest
 
 from linesift.errors import SetupError
 from linesift.storage.commits import AppendTable, CommitLog, DailyTable, KeyedTable
-from linesift.storage.workspace import materialize, scratch_scope, shared_root
+from linesift.storage.workspace import materialize, publish, scratch_scope, shared_root
 from tests.builders import frame
 from tests.comparison import assert_rows
 from tests.failures import stopped_at_commit
@@ -16,7 +16,9 @@ from tests.failures import stopped_at_commit
 SCHEMA = "key bigint, value string"
 
 
-def test_scratch_lives_in_the_configured_folder_and_a_scope_frees_only_its_own(spark, tmp_path, configure):
+def test_scratch_lives_in_the_configured_folder_and_a_scope_frees_only_its_own(
+    spark, tmp_path, configure
+):
     configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
     configure({"spark.checkpoint.dir": str(tmp_path)})
     lasting = materialize(spark.range(3), "lasting")
@@ -33,6 +35,12 @@ def test_a_cluster_must_name_its_shared_folder(master):
         shared_root(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_replaced_output_is_kept(spark, output):
+    for size in (3, 2):
+        assert publish(spark.range(size), output, "numbers").count() == size
+    assert spark.read.parquet(f"{output}/_replaced/*/numbers").count() == 3
+
+
 def test_an_unfinished_commit_is_never_seen(spark, output):
     log = CommitLog(output)
     table = AppendTable(log, "rows", SCHEMA)

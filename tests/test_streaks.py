@@ -10,7 +10,10 @@ from tests.builders import session_hours
 from tests.comparison import assert_rows
 
 KEYS = st.tuples(
-    st.integers(0, 3), st.integers(-6, 6), st.sampled_from([-(2**63), 0, 2**63 - 1]), st.integers(1, 2)
+    st.integers(0, 3),
+    st.integers(-6, 6),
+    st.sampled_from([-(2**63), 0, 2**63 - 1]),
+    st.integers(1, 2),
 )
 SUMS = st.sampled_from([(9.0, 1.0), (9.0, 1.0), (1.0, 0.0), (-3.0, -1.0), (924.0, 1000.0)])
 

@@ -30,9 +30,11 @@ IN_ORDER = ["stream_flag_transitions", "stream_switch_load_with_cutoff"]
 
 @pytest.fixture(scope="module")
 def shuffled_dir(tmp_path_factory) -> str:
-    """The odd tables, with every record arriving at a time that has nothing to do with its start."""
+    """The odd tables, with every record arriving at a time unrelated to its start."""
     tables, rng = odd_tables(), random.Random(7)
-    tables["session_records"] = [(*row[:-1], at(rng.randrange(90))) for row in tables["session_records"]]
+    tables["session_records"] = [
+        (*row[:-1], at(rng.randrange(90))) for row in tables["session_records"]
+    ]
     return write_tables(tmp_path_factory.mktemp("shuffled"), **tables)
 
 
