@@ -4,10 +4,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# The joins count on adaptive execution to size broadcasts and to split hot keys.
 SETTINGS = {
+    # The joins count on adaptive execution to size broadcasts and to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording the Python call site of every column expression slows each stream batch down.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

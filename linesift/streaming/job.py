@@ -1,5 +1,6 @@
 """What all streaming jobs share: exactly-once commits, on-disk state and replay of history."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -16,6 +17,10 @@ from linesift.storage.workspace import scratch_scope, vacate
 
 DELIVERIES_PER_REPLAY = 3
 _FEWEST_RECORDS_PER_FILE = 25_000
+_FEWEST_RECORDS_PER_STATE_PARTITION = 1_000_000
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = threading.Lock()
 
 # Used for a stream unless the session has its own value.
 _STATE_SETTINGS = {
@@ -28,16 +33,22 @@ _STATE_SETTINGS = {
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Applies the state settings while a stream starts, which is when it copies the session's."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+def _stream_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Applies a stream's settings while it starts, which is when it copies the session's."""
+    before = {name: spark.conf.get(name, None) for name in (*_STATE_SETTINGS, _PARTITIONS)}
+    settings = {name: value for name, value in _STATE_SETTINGS.items() if before[name] is None}
+    if partitions:
+        settings[_PARTITIONS] = str(partitions)
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name in settings:
+            if before[name] is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before[name])
 
 
 def with_batch_time(stream: DataFrame) -> DataFrame:
@@ -75,14 +86,19 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's output as of the last finished batch."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Runs at an interval such as "5 minutes", or else until what has arrived is processed."""
+    def start(
+        self, stream: DataFrame, every: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Runs at an interval such as "5 minutes", or else until what has arrived is processed.
+
+        The first start fixes the number of state partitions, by default that of a shuffle.
+        """
         checkpoint = self.folder / "checkpoint"
         if self.log.commits() and not checkpoint.exists():
             raise SetupError(f"{self.folder} has tables but has lost the checkpoint that fed them")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        with _state_on_disk(stream.sparkSession):
+        with _STARTING, _stream_settings(stream.sparkSession, state_partitions):
             return writer.foreachBatch(self._on_batch).start(checkpointLocation=str(checkpoint))
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -121,11 +137,19 @@ def replay(job: StreamJob, records: DataFrame, deliveries: int = DELIVERIES_PER_
         _write_deliveries(records, deliveries, vacate(job.folder, "replay_waiting"))
         inbox.make_folder()
 
-    reader = records.sparkSession.readStream.schema(records.schema)
-    stream = reader.parquet(str(inbox), recursiveFileLookup=True)
+    # Adaptive execution cannot merge state partitions, so a short history asks for fewer.
+    spark = records.sparkSession
+    worthwhile = records.count() // _FEWEST_RECORDS_PER_STATE_PARTITION
+    cores = spark.sparkContext.defaultParallelism
+    partitions = min(int(spark.conf.get(_PARTITIONS)), max(cores, worthwhile))
+    stream = spark.readStream.schema(records.schema).parquet(str(inbox), recursiveFileLookup=True)
+
+    def catch_up() -> None:
+        job.start(stream, state_partitions=partitions).awaitTermination()
+
     if inbox.child_names():
-        job.start(stream).awaitTermination()
+        catch_up()
     for name in waiting.child_names():
         if name.startswith("delivery="):
             (waiting / name).move_to(inbox / name)
-            job.start(stream).awaitTermination()
+            catch_up()
