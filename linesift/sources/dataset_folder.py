@@ -2,8 +2,7 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from linesift.errors import InvalidInputError, MissingInputError
 from linesift.operators.attribution import Accounts
@@ -83,10 +82,11 @@ class DatasetFolder:
         return delivery.records().select(session_files.RECORD_COLUMNS)
 
     def _lines(self) -> DataFrame:
-        scan = session_files.scan_folder(self.path.spark.read, self.path)
-        name = F.col("file_name")
-        is_candidate = session_files.is_session_file(name) & ~name.isin(WATCHLIST_FILE, REPORT_NAME)
-        return session_files.scanned_lines(scan.where(is_candidate))
+        def wanted(name: Column) -> Column:
+            return session_files.is_session_file(name) & ~name.isin(WATCHLIST_FILE, REPORT_NAME)
+
+        scan = session_files.scan_folder(self.path.spark.read, self.path, wanted)
+        return session_files.scanned_lines(scan)
 
     def _inspect(self, lines: DataFrame) -> Delivery:
         delivery = Delivery(lines, self.switches)

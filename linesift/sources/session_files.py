@@ -7,8 +7,8 @@ grow with the number of files, headers or dialects.
 """
 
 import logging
+from collections.abc import Callable
 from functools import cache
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
@@ -57,17 +57,22 @@ def numbered_lines(table: DataFrame) -> DataFrame:
     return table.select("file_name", F.col("line_no").alias("position"), text.alias("text"))
 
 
-def scan_folder(reader: DataFrameReader | DataStreamReader, folder: SharedPath) -> DataFrame:
-    """The file_name, block_start and text of each line under a folder.
+def scan_folder(
+    reader: DataFrameReader | DataStreamReader,
+    folder: SharedPath,
+    wanted: Callable[[Column], Column] | None = None,
+) -> DataFrame:
+    """The file_name, relative to a folder, the block_start and the text of each line under it.
 
-    Names are relative to the folder, and filters on them keep files from being opened at all.
-    Spark drops a leading byte-order mark, and does not show files of zero bytes.
+    Files whose name, still percent-encoded, is not `wanted` are never opened. Spark drops a leading
+    byte-order mark, and does not show files of zero bytes.
     """
-    encoded_path = F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?", "")
-    path = F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B")))
-    root = unquote(urlsplit(folder.uri()).path).rstrip("/") + "/"
-    name = F.substr(path, F.lit(len(root) + 1))
+    encoded = F.substr("_metadata.file_path", F.lit(len(folder.uri().rstrip("/")) + 2))
+    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    name = F.when(F.col("_metadata.file_path").contains("%"), decoded).otherwise(encoded)
     lines = reader.options(**_LOCAL_FILE_OPTIONS).text(str(folder), recursiveFileLookup=True)
+    if wanted:
+        lines = lines.where(wanted(encoded))
     return lines.select(
         name.alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
@@ -116,15 +121,15 @@ def _line_fields() -> Column:
 def describe_files(lines: DataFrame, *file_columns: str) -> DataFrame:
     """One row per file and delimiter, from lines that also have delim and separator.
 
-    Gives the number of filled_lines, the header line, whether the file is malformed, and under
-    each name of HEADINGS plus `_at` the column's place in the header, from 0, or -1.
+    Gives the number of filled_lines, the position and hash of the header, whether the file is
+    malformed, and under each name of HEADINGS plus `_at` the column's place, from 0, or -1.
     """
     key = ["file_name", "delim", "separator", *file_columns]
     files = lines.groupBy(key).agg(*_file_summary()).withColumn("headings", _headings())
     return files.selectExpr(
         *key,
         "filled_lines",
-        "header",
+        "struct(header.position AS position, xxhash64(header.text) AS hash) AS header",
         "open_quote OR most_fields > array_size(headings) AS malformed",
         *[
             f"int(array_position(headings, '{heading}')) - 1 AS {name}_at"
@@ -141,7 +146,7 @@ def split_records(lines: DataFrame) -> DataFrame:
         return f"try_cast(nullif(get(fields, {name}_at), '') AS {data_type}) AS {name}"
 
     return (
-        lines.where("text != '' AND (position != header.position OR text != header.text)")
+        lines.where("text != '' AND (position != header.position OR xxhash64(text) != header.hash)")
         .withColumn("fields", _line_fields())
         .selectExpr("*", *map(value, HEADINGS))
     )

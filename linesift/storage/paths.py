@@ -29,9 +29,10 @@ class SharedPath:
         return (self / "_SUCCESS").exists()
 
     def uri(self) -> str:
-        """The absolute path with its scheme, percent-encoded."""
+        """The absolute path with its scheme, spelled and percent-encoded as Spark shows it."""
         file_system, path = self._resolve()
-        return file_system.makeQualified(path).toUri().toASCIIString()
+        _, canonical = SharedPath(self.spark, file_system.makeQualified(path).toString())._resolve()
+        return canonical.toUri().toString()
 
     def child_names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
