@@ -19,6 +19,7 @@ RECORD_SCHEMA = (
 )
 
 
+# Every job and stream batch needs these expressions, and each is many calls into the JVM to build.
 @cache
 def _start() -> Column:
     start = parse_start(F.col("start_session"), F.col("start_pattern"), F.col("start_template"))

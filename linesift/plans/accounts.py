@@ -130,7 +130,11 @@ def unattributed(reported: DataFrame, subscribers: DataFrame, clients: DataFrame
 def unattributed_anomalies(
     spark: SparkSession, data_dir: str, rule: Rule = DEFAULT_RULE
 ) -> DataFrame:
-    """The flagged traffic that the report silently drops for want of a client or a plan."""
+    """The flagged traffic that the report silently drops for want of a client or a plan.
+
+    The reason is 'no_subscriber' if the line is not listed, 'no_client' if none of its owners has
+    an account, and 'no_plan' if none of those accounts has a plan id.
+    """
     tables = Tables(spark, data_dir)
     reported = anomalies(tables.session_hours(), rule)
     return unattributed(reported, tables["subscribers"], tables["client_accounts"])

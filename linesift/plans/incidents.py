@@ -148,7 +148,11 @@ def flag_turnover(session_hours: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFr
 
 
 def daily_flag_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many subscribers become suspicious, stay so, relapse or clear on each day."""
+    """How many subscribers become suspicious, stay so, relapse or clear on each day.
+
+    The flagged ones are first_time, continuing from the day before, or relapsed after a break.
+    cleared counts those flagged the day before but not on this one, whether active or not.
+    """
     return flag_turnover(Tables(spark, data_dir).session_hours())
 
 

@@ -53,7 +53,11 @@ def quarantine_session_records(
 
 
 def record_defects(records: DataFrame, switches: Switches) -> DataFrame:
-    """Per switch code, known or not, its records counted by defect. One can have several."""
+    """Per switch code, known or not, its records counted by defect; one can have several.
+
+    Names that give no code are counted under the empty code. Without a known switch there is no
+    format by which to judge a start, so bad_starts is then null.
+    """
     assessed = assess_records(records, switches).withColumns(
         {"up": parse_count(F.col("up_tx")), "down": parse_count(F.col("down_tx"))}
     )
@@ -107,7 +111,11 @@ def key_issues(dimensions: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def dimension_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The null, repeated and dangling keys that multiply or lose report rows."""
+    """The null, repeated and dangling keys that multiply or lose report rows.
+
+    The issue is 'null_key', 'repeated_key', 'unknown_client', 'unknown_plan', or 'both_types' for a
+    client that is listed as a person and as a company.
+    """
     tables = Tables(spark, data_dir)
     return key_issues({name: tables[name] for name in DIMENSION_KEYS})
 
@@ -135,5 +143,6 @@ def effect_of_repeats(clean: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
 
 
 def repeated_record_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where repeated records inflate traffic or change a flag."""
+    """Where repeated records inflate traffic or change a flag. Records are copies if their ids,
+    switch, start and byte counts agree, in whatever file they came."""
     return effect_of_repeats(Tables(spark, data_dir).clean_records())

@@ -47,7 +47,8 @@ def roaming_hours(session_hours: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFr
 
 
 def multi_switch_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hours in which one subscriber starts sessions on several switches."""
+    """Hours in which one subscriber starts sessions on several switches, a sign of stolen
+    credentials. One session that is handed from switch to switch does not count."""
     return roaming_hours(Tables(spark, data_dir).session_hours())
 
 

@@ -125,7 +125,7 @@ def bin_ratios(session_hours: DataFrame) -> DataFrame:
 
 
 def ratio_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distribution of upload ratios on each switch."""
+    """The distribution of upload ratios on each switch, as evidence for choosing a threshold."""
     return bin_ratios(Tables(spark, data_dir).session_hours())
 
 

@@ -153,7 +153,12 @@ def split_records(lines: DataFrame) -> DataFrame:
 
 
 def inspect_files(lines: DataFrame, switches: Switches) -> DataFrame:
-    """One row per file with its switch, its layout, its file_status and its number of records."""
+    """One row per file with its switch, its layout, its file_status and its number of records.
+
+    A file is 'ignored' by its name, 'empty', of an 'unknown_switch', 'malformed', 'header_only' or
+    'loaded', whichever applies first. It is malformed if a line has more fields than the header or
+    leaves a quote open; short lines, missing columns and bad values only give nulls.
+    """
     files = describe_files(switches.tag(lines, keep_unknown=True), "id_psx")
     status = (
         F.when(~is_session_file(F.col("file_name")), "ignored")

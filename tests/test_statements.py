@@ -36,5 +36,10 @@ def test_query_matches_statement(request, outcomes, name, tables):
     assert rows > 0, f"the {tables} tables do not exercise {name}"
 
 
+@pytest.mark.parametrize("name", sorted(set(QUERIES) - set(STATED)))
+def test_query_without_a_statement_gives_no_rows_for_no_input(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).collect() == []
+
+
 def test_every_query_says_what_it_is_for():
     assert [name for name, query in QUERIES.items() if not query.__doc__] == []
