@@ -115,7 +115,7 @@ class ScoreStore(IncrementalStore):
     def _store_additions(self, commit: str, additions: DataFrame) -> None:
         compared = ["records", "hour_diff", "streak"]
         additions = materialize(additions, "additions")
-        stored = only_listed(self.scores.read(), additions)
+        stored = self.scores.read(narrow=lambda rows: only_listed(rows, additions))
         merged = combine(
             stored.unionByName(additions, allowMissingColumns=True),
             *[F.max(name).alias(f"old_{name}") for name in compared],

@@ -6,7 +6,7 @@ rewritten in place. One job at a time may write to a folder.
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 
@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 from linesift.storage.formats import no_rows
 from linesift.storage.paths import SharedPath
 
+KeyFilter = Callable[[DataFrame], DataFrame]
+
 _VERSION_DIGITS = 10
 _SNAPSHOT_SUFFIX = ".snapshot"
 
@@ -119,13 +121,14 @@ class KeyedTable(_Table):
             self._write(commit + _SNAPSHOT_SUFFIX, snapshot)
         return written.where("NOT removed").drop("removed")
 
-    def read(self, pending: str | None = None) -> DataFrame:
+    def read(self, pending: str | None = None, narrow: KeyFilter | None = None) -> DataFrame:
         """The current rows, with the changes of a `pending` commit if one is named.
 
-        Filters on key columns reach the files before versions are merged.
+        Filters on key columns reach the files before versions are merged. A join does not get
+        there by itself, so one that picks keys is passed as `narrow`.
         """
         folders = self._live_folders() + ([self._folder / pending] if pending else [])
-        return self._merge(folders).drop("removed")
+        return self._merge(folders, narrow).drop("removed")
 
     def _live_folders(self) -> list[SharedPath]:
         live = []
@@ -133,12 +136,11 @@ class KeyedTable(_Table):
             live = [folder] if str(folder).endswith(_SNAPSHOT_SUFFIX) else [*live, folder]
         return live
 
-    def _merge(self, folders: Sequence[SharedPath]) -> DataFrame:
-        rows = self._scan(folders)
+    def _merge(self, folders: Sequence[SharedPath], narrow: KeyFilter | None = None) -> DataFrame:
+        rows = narrow(self._scan(folders)) if narrow else self._scan(folders)
         if len(folders) > 1:
-            rows = rows.withColumn(
-                "commit", F.substring("commit", 1, _VERSION_DIGITS).cast("bigint")
-            )
+            version = F.substring("commit", 1, _VERSION_DIGITS).cast("bigint")
+            rows = rows.withColumn("commit", version)
             newest = F.max("commit").over(Window.partitionBy(self._key))
             rows = rows.withColumn("newest", newest).where("commit = newest")
         return rows.where("NOT removed").drop("commit", "newest")

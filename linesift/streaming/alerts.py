@@ -6,6 +6,8 @@ that hour and the next, and the streaks of all others follow from the chain of s
 A batch reads the hours around those it touches and its subscribers' alerts, not their history.
 """
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -39,6 +41,13 @@ def _an_hour_ago(value: Column | str) -> Column:
     return F.when(is_adjacent, F.lag(value).over(_timeline()))
 
 
+def _line_up(*tables: DataFrame) -> DataFrame:
+    """A full outer join on subscriber and hour, in the one shuffle that the windows need anyway."""
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+    values = [F.max(name).alias(name) for name in stacked.columns if name not in SUBSCRIBER_HOUR]
+    return stacked.repartition("id_subscriber").groupBy(SUBSCRIBER_HOUR).agg(*values)
+
+
 def _update_edges(hours: DataFrame) -> DataFrame:
     """Session-hours never vanish, so a changed row takes an edge if it lies at or beyond it."""
 
@@ -100,11 +109,10 @@ class StreakAlerts(StreamJob):
     def apply(self, batch: DataFrame, commit: str) -> None:
         changed = hour_edges(batch).toDF(*SUBSCRIBER_HOUR, "new_opening", "new_closing")
         changed, seen = materialize_and_measure(changed, "changed-edges", days=TOUCHED_DAYS)
-        nearby = self._edges.read().where(HourRanges(seen["days"]).contain(margin=1))
-        standing = self._alerts.read().toDF(*SUBSCRIBER_HOUR, "old_alert", "old_streak")
-        hours = changed
-        for stored in (nearby, standing):
-            hours = hours.join(only_listed(stored, changed), SUBSCRIBER_HOUR, "full")
+        nearby = HourRanges(seen["days"]).contain(margin=1)
+        edges = self._edges.read(narrow=lambda rows: only_listed(rows.where(nearby), changed))
+        alerts = self._alerts.read(narrow=lambda rows: only_listed(rows, changed))
+        hours = _line_up(changed, edges, alerts.toDF(*SUBSCRIBER_HOUR, "old_alert", "old_streak"))
 
         differs = F.expr("alert IS DISTINCT FROM old_alert OR streak IS DISTINCT FROM old_streak")
         hours = _update_alerts(_update_edges(hours), self._rule.threshold)

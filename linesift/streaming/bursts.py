@@ -60,14 +60,13 @@ class ActivityBursts(StreamJob):
         spans, seen = materialize_and_measure(spans, "spans", days=TOUCHED_DAYS)
         gap_hours = math.ceil(self._gap_minutes / 60)
         within_reach = HourRanges(seen["days"]).overlap("first_hour", "last_hour", gap_hours)
-        stored = self._bursts.read().where(within_reach)
-        pieces = spans.selectExpr("*", "hour_no AS first_hour", "hour_no AS last_hour").unionByName(
-            only_listed(stored, spans), allowMissingColumns=True
+        stored = self._bursts.read(narrow=lambda rows: only_listed(rows.where(within_reach), spans))
+        new = spans.selectExpr("*", "hour_no AS first_hour", "hour_no AS last_hour").drop("hour_no")
+        pieces = new.withColumn("is_new", F.lit(True)).unionByName(
+            stored.drop("hacked").withColumn("is_new", F.lit(False))
         )
 
-        changing = self._in_changing_bursts(
-            pieces.withColumn("is_new", F.col("hour_no").isNotNull())
-        )
+        changing = self._in_changing_bursts(pieces)
         merged = changing.groupBy("id_subscriber", "burst_no").agg(
             *[F.min(name).alias(name) for name in ("first_start", "first_hour")],
             *[F.max(name).alias(name) for name in ("last_start", "last_hour")],

@@ -91,7 +91,7 @@ def test_many_switches_and_files_take_the_joins_with_the_same_result(
     assert_matches_sql(QUERIES[name](spark, odd_dir), sql_for(name), odd_dir)
 
 
-def test_touched_hours_reach_the_files_of_a_keyed_table(spark, output, configure):
+def test_a_keyed_table_is_narrowed_before_its_versions_are_merged(spark, output, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     log = CommitLog(output)
     table = KeyedTable(log, "hours", "hour_no int", ["hour_no"])
@@ -100,3 +100,7 @@ def test_touched_hours_reach_the_files_of_a_keyed_table(spark, output, configure
             table.upsert(commit, spark.range(100).toDF("hour_no"))
     plan = final_plan(table.read().where(HourRanges([2]).contain()))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(hour_no,48\)", plan)
+
+    wanted = spark.range(3).toDF("hour_no")
+    narrowed = table.read(narrow=lambda rows: rows.join(wanted, "hour_no", "left_semi"))
+    assert re.search("(?s)Window.*Join", final_plan(narrowed)) and narrowed.count() == 3
