@@ -51,6 +51,21 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Has Spark free each query's shuffle files when it ends, not at some later garbage collection.
+
+    This suits a chain of materialized steps, whose disk use is then that of the largest step.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> SharedPath:
     """The folder that the caller chose for a job's output, or else a scratch folder."""
     return SharedPath(spark, chosen) if chosen else scratch_folder(spark, purpose)
