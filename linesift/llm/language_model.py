@@ -74,8 +74,8 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch], languages: int) -> Iterat
 def fit_text_model(labelled: DataFrame, texts_per_language: int = 2000) -> TextModel:
     """Learns from the columns text and lang. Rows without a language are passed over.
 
-    About `texts_per_language` texts of each language are used, chosen by their hash. Without any
-    labelled row the model knows no language, and finds every text unfamiliar.
+    About `texts_per_language` distinct texts of each language are used, chosen by their hash.
+    Without any labelled row the model knows no language, and finds every text unfamiliar.
     """
     labelled = labelled.select(valid_text(), F.col("lang").cast("string")).where("lang != ''")
     sizes = sorted(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
@@ -88,7 +88,7 @@ def fit_text_model(labelled: DataFrame, texts_per_language: int = 2000) -> TextM
         label = F.array_position(F.lit(list(languages)), F.col("lang")) - 1
         available = F.lit([size for _, size in sizes])[label]
         sample = labelled.where(F.pmod(F.xxhash64("text"), available) < texts_per_language)
-        cells = sample.select("text", label.alias("label")).mapInArrow(
+        cells = sample.select("text", label.alias("label")).distinct().mapInArrow(
             lambda batches: _count_trigrams(batches, len(languages)), "cell bigint, count bigint"
         )
         cells = cells.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
