@@ -81,7 +81,8 @@ def fit_trees(
             best = np.argmax((left + right).round(6))
             if left[best] + right[best] - kept[0] > _MIN_GAIN:
                 sides = (rows[goes_low[rows, best] == side] for side in (1, 0))
-                return Split(*splits[best], *(grow(side, derivatives, levels - 1) for side in sides))
+                branches = (grow(side, derivatives, levels - 1) for side in sides)
+                return Split(*splits[best], *branches)
         return round(float(-learning_rate * total[0, 0] / (total[1, 0] + _RIDGE)), 6)
 
     trees, margins = [], np.zeros(len(features))

@@ -51,7 +51,9 @@ class Chunker:
         return [xxh3_64_intdigest(chunk) >> 64 - self.fingerprint_bits for chunk in chunks]
 
 
-def _chunked(documents: DataFrame, chunker: Chunker, ignore_case: bool, contents: bool) -> DataFrame:
+def _chunked(
+    documents: DataFrame, chunker: Chunker, ignore_case: bool, contents: bool
+) -> DataFrame:
     """Each row's key, text_sha256 and recipe, and its `chunks` if the contents are asked for."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -72,8 +72,8 @@ def _vote(
 
 def _votes(rows: DataFrame, model: TextModel, markup: bool) -> DataFrame:
     """Each row without its text: the vote, the levels of its address and a known declaration."""
-    schema = StructType(rows.select("key", "host", "declared").schema.fields)
-    schema.add("readable", "boolean").add(StructType.fromDDL("votes array<double>")[0])
+    added = StructType.fromDDL("readable boolean, votes array<double>")
+    schema = StructType([*rows.drop("text").schema, *added])
     voted = rows.mapInArrow(lambda batches: _vote(batches, model, markup), schema)
     primary_tag = F.regexp_extract(F.lower("declared"), "[a-z]+", 0)
     return voted.withColumns(
@@ -119,8 +119,8 @@ def _host_priors(voted: DataFrame, languages: Sequence[str], overall: np.ndarray
     prior = _numbers(overall)
     for language, certain in zip(languages, np.eye(len(languages))):
         if suffixes := _COUNTRY_SUFFIXES.get(language):
-            leaning = _SUFFIX_TRUST * certain + (1 - _SUFFIX_TRUST) * overall
-            prior = F.when(F.col("suffix").isin(suffixes.split()), _numbers(leaning)).otherwise(prior)
+            leaning = _numbers(_SUFFIX_TRUST * certain + (1 - _SUFFIX_TRUST) * overall)
+            prior = F.when(F.col("suffix").isin(suffixes.split()), leaning).otherwise(prior)
     rows = _refine_prior(rows.withColumn("prior", prior), "suffix_votes", "domain_votes")
     return _refine_prior(rows, "domain_votes", "host_votes").select("host", "host_votes", "prior")
 

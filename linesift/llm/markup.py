@@ -32,7 +32,7 @@ class Page(NamedTuple):
 
 def _attributes(source: str) -> dict[str, str]:
     found = reversed(_ATTRIBUTE.findall(source))
-    return {name.lower(): unescape(double or single or bare) for name, double, single, bare in found}
+    return {name.lower(): unescape("".join(spellings)) for name, *spellings in found}
 
 
 def _plain(source: str) -> str:

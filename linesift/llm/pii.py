@@ -61,9 +61,10 @@ def fit_span_model(
     most `max_candidates` are used, chosen by the hash of their text. A quarter of the texts is held
     out to calibrate the probabilities and to set each kind's threshold for the wanted precision.
     """
-    texts = _with_hints(labelled.select(valid_text(), F.coalesce("spans", F.array()).alias("truth")))
+    texts = labelled.select(valid_text(), F.coalesce("spans", F.array()).alias("truth"))
     same = f"t.kind = {_KIND_NAMES}[kind] AND t.start = start AND t.end = `end`"
-    rows = texts.selectExpr("xxhash64(text) AS draw", "truth", f"inline({candidates()})").selectExpr(
+    rows = _with_hints(texts).selectExpr("xxhash64(text) draw", "truth", f"inline({candidates()})")
+    rows = rows.selectExpr(
         "draw",
         "features",
         f"exists(truth, t -> {same}) AS correct",

@@ -6,8 +6,8 @@ with one minimiser form a super-k-mer, which travels to the minimiser's bucket a
 rather than window by window. There the windows are sorted by their actual words and counted.
 
 Hashes only route; they never decide that two windows are equal. A minimiser that a single document
-has cannot belong to a shared window, so its text never travels. Equal super-k-mers are summed before
-they do, and a minimiser with too many different ones is counted by a distributed aggregate.
+has cannot belong to a shared window, so its text never travels. Equal super-k-mers are summed
+before they do, and a minimiser with too many different ones is counted by a distributed aggregate.
 """
 
 import re
@@ -54,7 +54,7 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _super_kmers(texts: pa.Array, window: int) -> _SuperKmers:
-    """Divides all windows of the texts into runs with one minimiser and at most `window` members."""
+    """Divides the texts' windows into runs with one minimiser and at most `window` members."""
     words = hash_words(texts)
     gram = max(window // 4, 1)
     minima = _sliding_minimum(gram_hashes(words.hashes, gram).view(np.int64), window - gram + 1)
@@ -138,8 +138,8 @@ def _count_bucket(bucket: pa.Table, window: int) -> pa.Table:
 def _count_crowded(super_kmers: DataFrame, window: int) -> DataFrame:
     """What `_count_bucket` gives, one window at a time, for buckets too large for a task."""
     windows = super_kmers.withColumn("skip", each_between(0, F.col("windows") - 1))
-    words = F.array_join(F.slice(F.split("packed", " "), F.col("skip").cast("int") + 1, window), " ")
-    windows = windows.withColumn("words", words)
+    words = F.slice(F.split("packed", " "), F.col("skip").cast("int") + 1, window)
+    windows = windows.withColumn("words", F.array_join(words, " "))
     facts = windows.groupBy("words").agg(
         F.min("first_id").alias("first_id"),
         F.max("last_id").alias("last_id"),

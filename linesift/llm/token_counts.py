@@ -9,6 +9,7 @@ import hashlib
 import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from importlib.metadata import version
 from pathlib import Path
 
@@ -66,7 +67,8 @@ class _TokenizerFile:
         tokenizer = Tokenizer.from_buffer(self.content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return lambda texts: [len(tokenizer.encode(text, add_special_tokens=False)) for text in texts]
+        encode = partial(tokenizer.encode, add_special_tokens=False)
+        return lambda texts: [len(encode(text)) for text in texts]
 
 
 def _words(texts: pa.Array) -> pa.LargeListArray:
@@ -136,7 +138,7 @@ def count_tokens(
             texts = lookup_join(texts, misses, "digest", miss_count, "left_semi").distinct()
         else:
             # Little would be filtered out, so let one shuffle serve both the join and the distinct.
-            texts = texts.groupBy("digest").agg(F.first("text").alias("text")).join(misses, "digest")
+            texts = texts.dropDuplicates(["digest"]).join(misses, "digest")
         word_by_word = file.counts_word_by_word()
         counted = texts.mapInArrow(
             lambda batches: _encode(batches, file, word_by_word),

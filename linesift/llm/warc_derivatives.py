@@ -1,8 +1,8 @@
 """Builds the two usual derivatives of a web archive: metadata (WAT) and plain text (WET) records.
 
 Each response is converted where it lies, without a shuffle. A derivative names its response in
-WARC-Refers-To, and the metadata keeps the response's own headers and digests, so the derivatives can
-be traced and checked after the archive itself has gone to cold storage.
+WARC-Refers-To, and the metadata keeps the response's own headers and digests, so the derivatives
+can be traced and checked after the archive itself has gone to cold storage.
 """
 
 import hashlib
@@ -42,7 +42,7 @@ def _digest_matches(label: str | None, content: bytes) -> bool | None:
     if algorithm not in _ALGORITHMS:
         return None
     digest = hashlib.new(algorithm, content).digest()
-    return value == digest.hex() or value.rstrip("=") == b32encode(digest).decode().lower().rstrip("=")
+    return value.rstrip("=") in (digest.hex(), b32encode(digest).decode().lower().rstrip("="))
 
 
 def _unchunk(body: bytes) -> bytes:
@@ -103,13 +103,13 @@ def _derive(header: str, block: bytes | None) -> Iterator[tuple]:
         page, problem = None, str(error)
 
     # Crawlers differ on whether the payload's digest is taken before or after undoing chunks.
-    payload_digest = source.get("warc-payload-digest")
+    stated = source.get("warc-payload-digest")
     checks = {
         "block": _digest_matches(source.get("warc-block-digest"), block),
-        "payload": _digest_matches(payload_digest, payload) or _digest_matches(payload_digest, body),
+        "payload": _digest_matches(stated, payload) or _digest_matches(stated, body),
     }
     verified = None if set(checks.values()) == {None} else False not in checks.values()
-    payload_digest = payload_digest or labelled_digest(payload)
+    payload_digest = stated or labelled_digest(payload)
     description = {
         "warc_headers": fields,
         "http_status": int(status[1]) if status else None,
@@ -159,5 +159,6 @@ def build_derivatives(records: DataFrame) -> DataFrame:
         responses,
         _derive,
         "record_id string, warc_type string, refers_to string, target_uri string, "
-        "source_digest string, source_verified boolean, problem string, header string, block binary",
+        "source_digest string, source_verified boolean, problem string, "
+        "header string, block binary",
     )
