@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from linesift.functions.generators import each_between
 from linesift.storage.workspace import materialize_and_count
@@ -14,6 +15,16 @@ MAX_BROADCAST_ROWS = 1_000_000
 ROWS_PER_TILE = 500
 
 
+def _hashable(key: str, left: DataFrame, right: DataFrame) -> Column:
+    """The key in a form that hashes alike on both sides whenever its values compare equal."""
+    types = [side.schema[key].dataType for side in (left, right)]
+    if types[0].simpleString() == types[1].simpleString():
+        return F.col(key)
+    if all(isinstance(data_type, NumericType) for data_type in types):
+        return F.col(key).cast(left.select(key).union(right.select(key)).schema[key].dataType)
+    return F.lit(0)
+
+
 def skew_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -26,7 +37,7 @@ def skew_join(
     unless the join is inner.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.hash(*keys)
+    key_hash = F.hash(*[_hashable(key, left, right) for key in keys])
     hashed_left, hashed_right = (side.withColumn("key_hash", key_hash) for side in (left, right))
     return hashed_left.join(hashed_right, [*keys, "key_hash"], how).drop("key_hash")
 
