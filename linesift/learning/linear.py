@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from linesift.storage.paths import SharedPath
-from linesift.storage.workspace import publish
+from linesift.storage.workspace import publish, published
 
 MODEL_NAME = "model"
 
@@ -39,5 +39,5 @@ class LinearModel:
     @classmethod
     def load(cls, folder: SharedPath) -> "LinearModel":
         """Reads the model that `save` wrote."""
-        row = folder.spark.read.parquet(str(folder / MODEL_NAME)).first()
+        row = published(folder, MODEL_NAME).first()
         return cls(row.intercept, dict(zip(row.traits, row.weights)))

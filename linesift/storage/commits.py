@@ -8,7 +8,9 @@ rewritten in place. One job at a time may write to a folder.
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import date
+from itertools import islice
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +24,36 @@ KeyFilter = Callable[[DataFrame], DataFrame]
 _VERSION_DIGITS = 10
 _SNAPSHOT_SUFFIX = ".snapshot"
 
+Listings = dict[str, list[str]]
+
+_listings: ContextVar[Listings | None] = ContextVar("listings", default=None)
+
+
+@contextmanager
+def sole_writer(listings: Listings) -> Iterator[None]:
+    """Lists each folder once and from then on keeps track of what is written to it.
+
+    A job that passes the same `listings` for all its commits does not slow down as they pile up.
+    """
+    token = _listings.set(listings)
+    try:
+        yield
+    finally:
+        _listings.reset(token)
+
+
+def _names_in(folder: SharedPath) -> list[str]:
+    if (listings := _listings.get()) is None:
+        return folder.child_names()
+    if str(folder) not in listings:
+        listings[str(folder)] = folder.child_names()
+    return listings[str(folder)]
+
+
+def _note_new(folder: SharedPath, name: str) -> None:
+    if str(folder) in (listings := _listings.get() or {}):
+        listings[str(folder)].append(name)
+
 
 class CommitLog:
     """The numbered commits of the tables in one folder."""
@@ -32,7 +64,7 @@ class CommitLog:
 
     def commits(self) -> list[str]:
         """The names of the finished commits, oldest first."""
-        return self._markers.child_names()
+        return _names_in(self._markers)
 
     def has_commit(self, label: str) -> bool:
         """Whether a commit with this label has finished."""
@@ -44,6 +76,7 @@ class CommitLog:
         name = f"commit={len(self.commits()):0{_VERSION_DIGITS}d}_{label}_{uuid.uuid4().hex[:12]}"
         yield name
         (self._markers / name).write_text("")
+        _note_new(self._markers, name)
 
 
 class _Table:
@@ -53,14 +86,18 @@ class _Table:
         self._folder = log.folder / name
         self._schema = schema
 
-    def _committed_folders(self) -> list[SharedPath]:
+    def _newest_first(self) -> Iterator[SharedPath]:
         finished = set(self._log.commits())
-        names = self._folder.child_names()
-        return [self._folder / name for name in names if name.partition(".")[0] in finished]
+        names = reversed(_names_in(self._folder))
+        return (self._folder / name for name in names if name.partition(".")[0] in finished)
+
+    def _committed_folders(self) -> list[SharedPath]:
+        return list(self._newest_first())[::-1]
 
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         conformed = rows.to(StructType.fromDDL(self._schema))
         conformed.write.parquet(str(self._folder / name), partitionBy=list(partition_by))
+        _note_new(self._folder, name)
         return self._scan([self._folder / name]).drop("commit")
 
     def _scan(self, folders: Sequence[SharedPath]) -> DataFrame:
@@ -68,7 +105,7 @@ class _Table:
         if not folders:
             return no_rows(self._spark, schema)
         reader = self._spark.read.schema(schema).option("basePath", str(self._folder))
-        return reader.parquet(*map(str, folders))
+        return reader.parquet(*[folder.as_pattern() for folder in folders])
 
 
 class AppendTable(_Table):
@@ -84,7 +121,7 @@ class AppendTable(_Table):
 
     def read_latest(self) -> DataFrame:
         """The rows of the newest commit that wrote to this table."""
-        return self._scan(self._committed_folders()[-1:]).drop("commit")
+        return self._scan(list(islice(self._newest_first(), 1))).drop("commit")
 
 
 class KeyedTable(_Table):
@@ -132,8 +169,10 @@ class KeyedTable(_Table):
 
     def _live_folders(self) -> list[SharedPath]:
         live = []
-        for folder in self._committed_folders():
-            live = [folder] if str(folder).endswith(_SNAPSHOT_SUFFIX) else [*live, folder]
+        for folder in self._newest_first():
+            live.append(folder)
+            if str(folder).endswith(_SNAPSHOT_SUFFIX):
+                break
         return live
 
     def _merge(self, folders: Sequence[SharedPath], narrow: KeyFilter | None = None) -> DataFrame:

@@ -27,10 +27,10 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def require_path(path: SharedPath, description: str = "required file") -> str:
-    """The path as text, if it exists."""
+    """The path as text for a reader, if it exists."""
     if not path.exists():
         raise MissingInputError(f"{description} not found: {path}")
-    return str(path)
+    return path.as_pattern()
 
 
 def typed(value: Column, data_type: str) -> Column:

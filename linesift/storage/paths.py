@@ -1,10 +1,14 @@
 """Paths on any file system that Spark can read: local, HDFS or an object store."""
 
+import re
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+# How Hadoop describes an entry of a folder. Only files have a length.
+_ENTRY = re.compile(r"path=.*/(.*?); isDirectory=(?:true|false; length=(\d+))", re.DOTALL)
+
 
 @dataclass(frozen=True)
 class SharedPath:
@@ -24,22 +28,32 @@ class SharedPath:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
-    def is_finished_output(self) -> bool:
-        """Whether a Spark write to this folder ran to its end."""
-        return (self / "_SUCCESS").exists()
-
     def uri(self) -> str:
         """The absolute path with its scheme, spelled and percent-encoded as Spark shows it."""
         file_system, path = self._resolve()
         _, canonical = SharedPath(self.spark, file_system.makeQualified(path).toString())._resolve()
         return canonical.toUri().toString()
 
-    def child_names(self) -> list[str]:
-        """The sorted names in this folder; none if it does not exist."""
+    def as_pattern(self) -> str:
+        """The pattern that matches this path alone. Readers see a pattern in `logs [2024]`."""
+        return re.sub(r"[][{}*?\\]", r"\\\g<0>", str(self))
+
+    def children(self) -> dict[str, int | None]:
+        """The sorted names in this folder, each with its size, or with None if it is a folder.
+
+        The listing is fetched from the JVM as one text, which is far faster than entry by entry.
+        """
         file_system, path = self._resolve()
         if not file_system.exists(path):
-            return []
-        return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+            return {}
+        as_sequence = getattr(self.spark._jvm, "scala.Predef").genericWrapArray
+        listing = as_sequence(file_system.listStatus(path)).mkString("\0")
+        entries = [_ENTRY.search(entry).groups() for entry in listing.split("\0") if entry]
+        return {name: size and int(size) for name, size in sorted(entries)}
+
+    def child_names(self) -> list[str]:
+        """The sorted names in this folder; none if it does not exist."""
+        return list(self.children())
 
     def make_folder(self) -> None:
         """Creates the folder and its parents."""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from linesift.functions.counts import plain_decimal
 from linesift.storage.formats import read_csv, write_csv
 from linesift.storage.paths import SharedPath
-from linesift.storage.workspace import vacate
+from linesift.storage.workspace import materialize_and_count, replacing
 
 REPORT_NAME = "result_optimized.csv"
 
@@ -22,19 +22,23 @@ _COLUMNS = {
 }
 
 
-def write_report(findings: DataFrame, folder: SharedPath) -> None:
-    """Replaces the report in a folder with the rows of `attribution.attribute`.
+def write_report(findings: DataFrame, folder: SharedPath) -> int:
+    """Replaces the report in a folder with the rows of `attribution.attribute`, and counts them.
 
     The report is a folder of CSV parts, each with the header. Taken in name order, the parts are
     ordered by subscriber and hour. Sorting on the whole session-hour key lets the rows of one
     busy subscriber spread over many parts.
     """
+    # A sort first samples its input, which would otherwise be computed twice.
+    findings, count = materialize_and_count(findings, "findings")
     ordered = findings.orderBy("id", "hour_no", "id_session", "id_psx")
     printable = ordered.withColumn("traffic", plain_decimal(F.col("traffic")))
     headed = [F.col(name).alias(heading) for heading, (name, _) in _COLUMNS.items()]
-    write_csv(printable.select(*headed), vacate(folder, REPORT_NAME))
+    with replacing(folder, REPORT_NAME) as path:
+        write_csv(printable.select(*headed), path)
+    return count
 
 
-def read_report(folder: SharedPath) -> DataFrame:
+def read_report(folder: SharedPath, id_type: str = "bigint") -> DataFrame:
     """The rows of the report in a folder."""
-    return read_csv(folder / REPORT_NAME, _COLUMNS, header=list(_COLUMNS))
+    return read_csv(folder / REPORT_NAME, _COLUMNS | {"Id": ("id", id_type)}, header=list(_COLUMNS))

@@ -1,12 +1,14 @@
 """Scratch space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
+import hashlib
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from datetime import datetime, timezone
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -52,18 +54,24 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Changes one of Spark's SQL settings for the length of the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        # Of blocks that overlap in several threads, only the first has something to put back.
+        if before != value:
+            spark.conf.set(name, before)
+
+
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Has Spark free each query's shuffle files when it ends, not at some later garbage collection.
 
     This suits a chain of materialized steps, whose disk use is then that of the largest step.
     """
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+    return session_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
 def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> SharedPath:
@@ -81,14 +89,56 @@ def vacate(folder: SharedPath, name: str) -> SharedPath:
     return path
 
 
-def _write_and_read(frame: DataFrame, path: SharedPath) -> DataFrame:
-    frame.write.parquet(str(path))
-    return path.spark.read.schema(frame.schema).parquet(str(path))
+@contextmanager
+def replacing(folder: SharedPath, name: str) -> Iterator[SharedPath]:
+    """Yields a path to write to, which becomes the named output only if the block succeeds.
+
+    Until then readers see the earlier output, and a failed run leaves it as it was.
+    """
+    incoming = TemporaryFolder(folder, "_incoming")
+    try:
+        yield incoming.path / name
+        (incoming.path / name).move_to(vacate(folder, name))
+    finally:
+        incoming.remove()
+
+
+def stamp(*facts: object) -> str:
+    """A short name for the settings and inputs of a run."""
+    return hashlib.sha256(repr(facts).encode()).hexdigest()[:16]
+
+
+def input_stamp(*tables: DataFrame) -> str:
+    """Changes when a file behind the tables is added, removed or rewritten. No file is opened."""
+    spark = tables[0].sparkSession
+    paths = [SharedPath(spark, unquote(uri)) for table in tables for uri in table.inputFiles()]
+    files = spark.read.format("binaryFile").load([path.as_pattern() for path in paths])
+    return stamp(*files.agg(F.expr("bit_xor(xxhash64(path, length, modificationTime))")).first())
+
+
+def require_same(folder: SharedPath, subject: str, *facts: object) -> None:
+    """Notes some facts on a folder's first run, and refuses to go on from it with other ones."""
+    pins = folder / f"_{subject}"
+    if not (pinned := pins.child_names()):
+        (pins / stamp(*facts)).write_text("")
+    elif pinned != [stamp(*facts)]:
+        raise SetupError(f"{folder} holds a run with other {subject}; choose a new folder")
+
+
+def _read_back(frame: DataFrame, path: SharedPath) -> DataFrame:
+    return path.spark.read.schema(frame.schema).parquet(path.as_pattern())
 
 
 def publish(frame: DataFrame, folder: SharedPath, name: str) -> DataFrame:
     """Writes a job's named output as Parquet, in place of an earlier run's, and reads it back."""
-    return _write_and_read(frame, vacate(folder, name))
+    with replacing(folder, name) as path:
+        frame.write.parquet(str(path))
+    return _read_back(frame, folder / name)
+
+
+def published(folder: SharedPath, name: str) -> DataFrame:
+    """The named output that an earlier `publish` wrote."""
+    return folder.spark.read.parquet((folder / name).as_pattern())
 
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
@@ -97,7 +147,9 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors. Unlike a checkpoint, the
     copy is columnar and has a known size, so later steps prune it and plan their joins by it.
     """
-    return _write_and_read(frame, scratch_folder(frame.sparkSession, purpose) / "rows")
+    path = scratch_folder(frame.sparkSession, purpose) / "rows"
+    frame.write.parquet(str(path))
+    return _read_back(frame, path)
 
 
 def measured(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, Observation]:

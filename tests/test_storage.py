@@ -7,8 +7,9 @@ from types import SimpleNamespace
 import pytest
 
 from linesift.errors import SetupError
-from linesift.storage.commits import AppendTable, CommitLog, DailyTable, KeyedTable
-from linesift.storage.workspace import materialize, publish, scratch_scope, shared_root
+from linesift.storage.commits import AppendTable, CommitLog, DailyTable, KeyedTable, sole_writer
+from linesift.storage.paths import SharedPath
+from linesift.storage.workspace import materialize, publish, published, scratch_scope, shared_root
 from tests.builders import frame
 from tests.comparison import assert_rows
 from tests.failures import stopped_at_commit
@@ -41,6 +42,27 @@ def test_a_replaced_output_is_kept(spark, output):
     assert spark.read.parquet(f"{output}/_replaced/*/numbers").count() == 3
 
 
+def test_a_failed_rerun_leaves_the_earlier_output_in_place(spark, output):
+    publish(spark.range(3), output, "numbers")
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        publish(spark.range(3).selectExpr("1 / id AS id"), output, "numbers")
+    assert published(output, "numbers").count() == 3
+
+
+def test_a_sole_writer_lists_its_folders_only_once(spark, output, monkeypatch):
+    log, listings, listed = CommitLog(output), {}, []
+    table = KeyedTable(log, "rows", SCHEMA, ["key"], snapshot_every=2)
+    children = SharedPath.children
+    monkeypatch.setattr(SharedPath, "children", lambda path: listed.append(path) or children(path))
+    for value in "abcd":
+        with sole_writer(listings), log.commit() as commit:
+            table.upsert(commit, frame(spark, [(1, value), (ord(value), value)], SCHEMA))
+    with sole_writer(listings):
+        remembered = table.read().collect()
+    assert len(listed) == 2 and len(remembered) == 5
+    assert_rows(table.read(), remembered)
+
+
 def test_an_unfinished_commit_is_never_seen(spark, output):
     log = CommitLog(output)
     table = AppendTable(log, "rows", SCHEMA)
@@ -84,3 +106,12 @@ def test_only_the_days_of_a_range_are_replaced(spark, output):
     with log.commit() as commit:
         table.replace_days(commit, frame(spark, [("new", days[1])], schema), days[1], days[2])
     assert_rows(table.read(), [("old", days[0]), ("new", days[1]), ("old", days[3])])
+
+
+def test_folder_names_are_not_taken_for_patterns(output):
+    log = CommitLog(output / "logs [2024] {a,b} *?")
+    table = AppendTable(log, "rows", SCHEMA)
+    for value in "ab":
+        with log.commit() as commit:
+            table.append(commit, frame(output.spark, [(1, value)], SCHEMA))
+    assert_rows(table.read(), [(1, "a"), (1, "b")])
