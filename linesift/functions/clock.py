@@ -16,52 +16,106 @@ from linesift.errors import InvalidInputError
 HOURS_PER_DAY = 24
 HOURS_PER_WEEK = 7 * HOURS_PER_DAY
 
-# The supported strptime directives, each with the value to use when a format lacks it. A start
-# without a year is never readable.
-_DIRECTIVES = {"%Y": "", "%m": "1", "%d": "1", "%H": "0", "%M": "0", "%S": "0"}
+MONTHS = (
+    "January February March April May June July August September October November December"
+).split()
+_WEEKDAYS = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
+
+# The supported strptime directives. Numbers whose leading zeros may be absent have their width.
+_PADDED_WIDTHS = {"%m": 2, "%d": 2, "%j": 3, "%H": 2, "%I": 2, "%M": 2, "%S": 2}
+_PATTERNS = {
+    "%Y": r"(?!0000)\d\d\d\d",
+    "%y": r"\d\d",
+    "%b": f"(?i){'|'.join(month[:3] for month in MONTHS)}",
+    "%B": f"(?i){'|'.join(MONTHS)}",
+    "%a": f"(?i){'|'.join(day[:3] for day in _WEEKDAYS)}",
+    "%A": f"(?i){'|'.join(_WEEKDAYS)}",
+    "%p": "(?i)AM|PM",
+    "%f": r"\d{1,6}",
+    "%z": r"Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d){1,2}",
+}
+
+# Directives whose text cannot simply be moved to its place in an ISO timestamp.
+_INDIRECT = ["%y", "%b", "%B", "%j", "%I", "%p"]
 
 
 class StartFormat(NamedTuple):
-    """A strptime format as a regular expression and the replacement that gives ISO order.
+    """A strptime format as a regular expression and the replacement that puts its fields in order.
 
+    That gives ISO text, unless the format `is_indirect`: then it gives a list for `assemble_start`.
     Spark's own datetime patterns would have to be the same for all rows to be fast, and would
     read times in the session's zone.
     """
 
     pattern: str
     template: str
+    is_indirect: bool
 
     @classmethod
     def of(cls, date_format: str) -> "StartFormat":
         """Translates a format, in which fields may lack a leading zero unless they touch another.
 
-        An unsupported directive is an error, as it would silently discard a switch's traffic.
+        Names are English, in any case. Weekdays and offsets must be well-formed but change nothing,
+        and a start without a year is never readable. An unsupported directive is an error.
         """
         tokens = re.findall("%?.", date_format, re.DOTALL)
-        fields = [token for token in tokens if token in _DIRECTIVES]
+        fields = [token for token in tokens if token in _PATTERNS or token in _PADDED_WIDTHS]
         pieces = []
         for before, token, after in zip(["", *tokens], tokens, [*tokens[1:], ""]):
-            if token == "%Y":
-                pieces.append(r"(?!0000)(\d\d\d\d)")
-            elif token in fields:
-                pieces.append(r"(\d\d)" if before in fields or after in fields else r"(\d\d?)")
+            if token in _PATTERNS:
+                pieces.append(f"({_PATTERNS[token]})")
+            elif token in _PADDED_WIDTHS:
+                further = r"\d" if before in fields or after in fields else r"\d?"
+                pieces.append(rf"(\d{further * (_PADDED_WIDTHS[token] - 1)})")
             elif token == "%%" or not token.startswith("%"):
                 pieces.append(re.escape(token[0]))
             else:
                 raise InvalidInputError(
                     f"unsupported directive {token} in date format {date_format}"
                 )
-        parts = [
-            f"${fields.index(directive) + 1}" if directive in fields else default
-            for directive, default in _DIRECTIVES.items()
-        ]
-        # Any other text matches too, with empty groups, and so is not left to be read as ISO.
-        return cls(rf"(?s)^(?:{''.join(pieces)}\z|.*)", "{}-{}-{} {}:{}:{}".format(*parts))
 
+        def part(directive: str, default: str = "") -> str:
+            return f"${fields.index(directive) + 1}" if directive in fields else default
 
-def parse_start(text: Column, pattern: Column | str, template: Column | str) -> Column:
+        fraction = f".{part('%f')}" if "%f" in fields else ""
+        parts = [part("%Y"), part("%m", "1"), part("%d", "1"), part("%H", "0")]
+        parts.append(f"{part('%M', '0')}:{part('%S', '0')}{fraction}")
+        # Any other text matches too, with empty groups, and so is not left to be read as ISO.
+        pattern = rf"(?s)^(?:{''.join(pieces)}\z|.*)"
+        if set(fields).isdisjoint(_INDIRECT):
+            return cls(pattern, "{}-{}-{} {}:{}".format(*parts), False)
+        return cls(pattern, ",".join([*parts, *map(part, _INDIRECT)]), True)
+
+
+def assemble_start(fields: Column) -> Column:
+    """The timestamp, or null, for the array of fields that an indirect format's template lists."""
+    year, month, day, hour, minutes, short_year, short_name, name, day_number, clock_hour, half = (
+        F.nullif(F.get(fields, index), F.lit("")) for index in range(5 + len(_INDIRECT))
+    )
+    day_number, clock_hour = day_number.try_cast("int"), clock_hour.try_cast("int")
+    year = F.coalesce(year.try_cast("int"), (short_year.try_cast("int") + 31) % 100 + 1969)
+    abbreviation = F.lower(F.substring(F.coalesce(short_name, name), 1, 3))
+    named_month = F.array_position(F.lit([month[:3].lower() for month in MONTHS]), abbreviation)
+    month = F.coalesce(named_month.cast("string"), month)
+    day = F.format_string("%04d-%s-%s", year, month, day).try_cast("date")
+
+    counted_day = F.date_add(F.trunc(day, "year"), day_number - 1)
+    day = F.when(day_number.isNull(), day).when(F.year(counted_day) == year, counted_day)
+    afternoon = F.when(F.upper(half) == "PM", 12).otherwise(0)
+    hour = F.when(clock_hour.isNull(), hour.try_cast("int"))
+    hour = hour.when(clock_hour.between(1, 12), clock_hour % 12 + afternoon)
+    text = F.concat(day.cast("string"), F.lit(" "), hour.cast("string"), F.lit(":"), minutes)
+    return text.try_cast("timestamp_ntz")
+
+
+def parse_start(
+    text: Column, pattern: Column | str, template: Column | str, is_indirect: bool = False
+) -> Column:
     """The text as a zoneless timestamp, or null unless all of it is a real date and time."""
-    return F.regexp_replace(text, pattern, template).try_cast("timestamp_ntz")
+    ordered = F.regexp_replace(text, pattern, template)
+    if is_indirect:
+        return assemble_start(F.split(ordered, ","))
+    return ordered.try_cast("timestamp_ntz")
 
 
 def hour_number(moment: Column) -> Column:

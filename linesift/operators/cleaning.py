@@ -6,7 +6,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linesift.functions.clock import parse_start
+from linesift.functions.clock import assemble_start, parse_start
 from linesift.functions.counts import byte_count
 from linesift.functions.generators import computed_once
 from linesift.operators.switches import Switches
@@ -33,7 +33,20 @@ def _byte_counts() -> dict[str, Column]:
 
 def with_start(tagged: DataFrame) -> DataFrame:
     """Adds turn_on: start_session read in the format of the record's switch, or null."""
-    return tagged.withColumn("turn_on", _start())
+    if "start_is_indirect" not in tagged.columns:
+        return tagged.withColumn("turn_on", _start())
+    ordered = F.regexp_replace("start_session", F.col("start_pattern"), F.col("start_template"))
+    error, fields = F.col("start_error"), F.col("start_fields")
+    ordered = F.when(error.isNull(), ordered).otherwise(F.raise_error(error))
+    start = F.when(F.col("start_is_indirect"), assemble_start(fields))
+    start = start.otherwise(fields[0].try_cast("timestamp_ntz"))
+    listed = tagged.withColumn("start_fields", computed_once(F.split(ordered, ",")))
+    return listed.withColumn("turn_on", computed_once(start)).drop("start_fields")
+
+
+def with_byte_counts(records: DataFrame) -> DataFrame:
+    """Turns up_tx and down_tx into numbers, 0 where they are unreadable."""
+    return records.withColumns(_byte_counts())
 
 
 def clean_tagged(tagged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -43,7 +56,7 @@ def clean_tagged(tagged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """
     identified = tagged.where("id_session IS NOT NULL AND id_subscriber IS NOT NULL")
     usable = with_start(identified).where("turn_on IS NOT NULL")
-    counted = usable.withColumns(_byte_counts())
+    counted = with_byte_counts(usable)
     return counted.selectExpr(*RECORD_IDENTITY, "up_tx + down_tx AS traffic", *keep)
 
 

@@ -18,12 +18,21 @@ MAX_SWITCHES = 100_000
 # Up to this many switches are looked up in a constant, which is faster than a join.
 MAX_INLINED_SWITCHES = 64
 
-_TAG = (
-    "struct<psx_code: string, id_psx: bigint, delim: string, date_format: string, "
-    "separator: string, start_pattern: string, start_template: string>"
+_TAG_FIELDS = (
+    "psx_code string, id_psx bigint, delim string, date_format string, separator string, "
+    "start_pattern string, start_template string"
 )
 
 
+def _start_aids(date_format: str) -> dict:
+    """How to read a format. An unsupported one is an error only once a record needs it."""
+    try:
+        start = StartFormat.of(date_format)
+    except InvalidInputError as error:
+        return {"start_is_indirect": True, "start_error": str(error)}
+    return dict(zip(("start_pattern", "start_template", "start_is_indirect"), start))
+
+
 class Switches:
     """The switches of a table with the columns psx_code, id_psx, delim and date_format.
 
@@ -39,14 +48,22 @@ class Switches:
             row for row in rows if listings[row["psx_code"]] == 1 and None not in row.values()
         ]
         self.delimiters = sorted({row["delim"] for row in rows} - {None})
-        self.date_formats = sorted({row["date_format"] for row in rows} - {None})
+        self._prefixes = {SESSION_FILE_PREFIX + row["psx_code"] for row in self._known}
+        formats = {row["date_format"] for row in rows} - {None}
+        self._start_aids = {date_format: _start_aids(date_format) for date_format in formats}
+        self.date_formats = sorted(f for f in formats if "start_error" not in self._start_aids[f])
+
+    def knows(self, file_name: str) -> bool:
+        """Whether a file of this name comes from a known switch."""
+        return "_".join(file_name.split("_")[:2]) in self._prefixes
 
     def tag(self, rows: DataFrame, keep_unknown: bool = False) -> DataFrame:
         """Adds the switch's attributes to the rows of a table or stream that has a file_name.
 
         Also adds file_prefix, the name up to the end of the code, and the regular expressions for
-        reading the dialect: separator, start_pattern and start_template. Rows of unknown switches
-        are dropped, or kept with nulls.
+        reading the dialect: separator, start_pattern and start_template, and if any switch needs
+        them start_is_indirect and start_error. Rows of unknown switches are dropped, or kept with
+        nulls.
         """
         prefixed = rows.withColumn("file_prefix", F.expr("substring_index(file_name, '_', 2)"))
         if len(self._known) <= MAX_INLINED_SWITCHES:
@@ -63,11 +80,10 @@ class Switches:
         """A constant map from each known file prefix to a list of its one tag."""
         tags = {}
         for switch in self._known:
-            start = StartFormat.of(switch["date_format"])
-            aids = {
-                "separator": re.escape(switch["delim"]),
-                "start_pattern": start.pattern,
-                "start_template": start.template,
-            }
+            aids = {"separator": re.escape(switch["delim"])}
+            aids |= self._start_aids[switch["date_format"]]
             tags[SESSION_FILE_PREFIX + switch["psx_code"]] = [switch | aids]
-        return F.from_json(F.lit(json.dumps(tags)), f"map<string, array<{_TAG}>>")
+        fields = _TAG_FIELDS
+        if any(tag["start_is_indirect"] for [tag] in tags.values()):
+            fields += ", start_is_indirect boolean, start_error string"
+        return F.from_json(F.lit(json.dumps(tags)), f"map<string, array<struct<{fields}>>>")

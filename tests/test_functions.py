@@ -73,7 +73,18 @@ def test_printed_counts_read_back_exactly(spark, numbers):
 
 @pytest.mark.parametrize(
     "date_format",
-    ["%d-%m-%Y %H:%M:%S", "%Y%m%dT%H%M%S", "%Hh%M'%S [%m.%d.%Y] \\$ 100%%", "%d/%m/%Y г. %H:%M"],
+    [
+        "%d-%m-%Y %H:%M:%S",
+        "%Y%m%dT%H%M%S",
+        "%Hh%M'%S [%m.%d.%Y] \\$ 100%%",
+        "%d/%m/%Y г. %H:%M",
+        "%d/%m/%y %H:%M",
+        "%a %d-%b-%Y %I:%M:%S %p",
+        "%p%I%M %A, %B %d, %y",
+        "%Y.%j %H:%M:%S,%f",
+        "%j%y",
+        "%Y-%m-%dT%H:%M:%S.%f",
+    ],
 )
 @settings(max_examples=4, deadline=None, database=None, derandomize=True)
 @given(moments=st.lists(st.datetimes(min_value=datetime(1000, 1, 1)), min_size=20))
@@ -101,12 +112,46 @@ def test_the_whole_start_must_be_a_real_time(spark):
     assert read_starts(spark, "%d-%m-%Y %H:%M:%S", texts) == [None] * len(texts)
 
 
+@pytest.mark.parametrize(
+    ("date_format", "expected"),
+    [
+        (
+            "%d %b %y %I %p",
+            {
+                "1 FEB 69 12 am": datetime(1969, 2, 1),
+                "29 feb 68 12 PM": datetime(2068, 2, 29, 12),
+                **dict.fromkeys(["29 Feb 23 1 AM", "1 Feb 24 0 AM", "1 Feb 24 13 PM"]),
+                **dict.fromkeys([None, "", "1 Fbr 24 1 AM", "1 February 24 1 AM", "1 Feb 2024 1 AM"]),
+            },
+        ),
+        (
+            "%Y.%j %H",
+            {
+                "2024.366 1": datetime(2024, 12, 31, 1),
+                "0001.5 0": datetime(1, 1, 5),
+                **dict.fromkeys(["2023.366 0", "2024.000 0", "2024.1 24", "9999.999 0"]),
+            },
+        ),
+        (
+            "%Y-%m-%d %S.%f%z",
+            {
+                "2024-03-10 01.25+0300": datetime(2024, 3, 10, 0, 0, 1, 250_000),
+                "2024-03-10 01.000001-05:30": datetime(2024, 3, 10, 0, 0, 1, 1),
+                **dict.fromkeys(["2024-03-10 01.25", "2024-03-10 01.25+2500", "2024-03-10 60.1Z"]),
+            },
+        ),
+    ],
+)
+def test_edge_cases_of_the_rarer_directives(spark, date_format, expected):
+    assert read_starts(spark, date_format, expected) == list(expected.values())
+
+
 def test_only_fields_that_touch_need_their_leading_zero(spark):
     starts = read_starts(spark, "%Y%m%d %H:%M:%S", ["20240301 1:2:3", "2024031 01:02:03"])
     assert starts == [datetime(2024, 3, 1, 1, 2, 3), None]
 
 
-@pytest.mark.parametrize("date_format", ["%d %b %Y", "%Y-%m-%d %"])
+@pytest.mark.parametrize("date_format", ["%G-W%V", "%Y-%m-%d %"])
 def test_unsupported_directives_are_rejected(date_format):
     with pytest.raises(InvalidInputError, match="unsupported directive"):
         clock.StartFormat.of(date_format)
