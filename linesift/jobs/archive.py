@@ -17,6 +17,7 @@ class SessionArchive:
     """Clean records in folders of session_day, the date of their start, and id_psx."""
 
     def __init__(self, folder: SharedPath):
+        self.folder = folder
         self._log = CommitLog(folder)
         schema = f"{RECORD_SCHEMA}, file_name string, session_day date"
         self._table = DailyTable(self._log, "session_history", schema)
@@ -35,6 +36,10 @@ class SessionArchive:
             if written != (expected := taken.get["rows"]):
                 raise IncompleteWriteError(f"archived {written} records out of {expected}")
 
+    def exists(self) -> bool:
+        """Whether anything has been archived here."""
+        return bool(self._log.commits())
+
     def read(self) -> DataFrame:
         """The archived records."""
         return self._table.read()

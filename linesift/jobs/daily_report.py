@@ -1,14 +1,17 @@
 """The report as a table by day, in which any range of days can be rebuilt."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linesift.errors import MissingInputError
 from linesift.functions.aggregates import sums
 from linesift.functions.clock import HOURS_PER_DAY, first_hour_of, session_day
+from linesift.jobs.archive import SessionArchive
 from linesift.operators.attribution import FINDING_SCHEMA, attribute
+from linesift.operators.rollup import roll_up
 from linesift.operators.streaks import anomalies
 from linesift.rules import SUSTAINED_RULE, Rule
 from linesift.sources.tables import Tables
@@ -18,13 +21,6 @@ from linesift.storage.workspace import materialize, output_folder
 
 DayRange = tuple[date, date]
 
-# The default backfill: history up to a cut-over day, the rest, and then the cut-over day again.
-DEFAULT_RUNS = (
-    (date.min, date(2024, 3, 3)),
-    (date(2024, 3, 4), date.max),
-    (date(2024, 3, 4), date(2024, 3, 4)),
-)
-
 
 class DailyReport:
     """The findings of one rule, stored by session_day."""
@@ -40,37 +36,68 @@ class DailyReport:
         Whether a row reaches a streak of k depends on the k - 1 hours before it and no more. Only
         those are read from before the range, and every split into runs gives the same rows.
         """
-        first_day, last_day = days
-        start, end = first_hour_of(first_day), first_hour_of(last_day) + HOURS_PER_DAY - 1
-        lead_in = max(self._rule.min_streak - 1, 0)
-        needed = session_hours.where(F.col("hour_no").between(start - lead_in, end))
-        reported = anomalies(needed, self._rule).where(F.col("hour_no") >= start)
+        needed = session_hours.where(F.col("hour_no").between(*self._needed_hours(days)))
+        reported = anomalies(needed, self._rule).where(F.col("hour_no") >= first_hour_of(days[0]))
         findings = attribute(reported, owners).withColumn("session_day", session_day())
         with self._log.commit() as commit:
             self._table.replace_days(commit, findings.hint("rebalance", "session_day"), *days)
 
+    def build_from_archive(
+        self, archive: SessionArchive, owners: DataFrame, days: DayRange
+    ) -> None:
+        """`build`, opening only the archive's folders for those days and the hours before them."""
+        if not archive.exists():
+            raise MissingInputError(f"no archive in {archive.folder}")
+        first, last = (hour // HOURS_PER_DAY for hour in self._needed_hours(days))
+        records = archive.read().where(F.unix_date("session_day").between(first, last))
+        self.build(roll_up(records), owners, days)
+
     def read(self) -> DataFrame:
         """The stored findings."""
         return self._table.read()
 
+    def _needed_hours(self, days: DayRange) -> tuple[int, int]:
+        lead_in = max(self._rule.min_streak - 1, 0)
+        return first_hour_of(days[0]) - lead_in, first_hour_of(days[1]) + HOURS_PER_DAY - 1
+
+
+def _halves_and_seam(records: DataFrame) -> list[DayRange]:
+    """The days before the middle of the deliveries, those from it on, and that day once more."""
+    received_on = F.col("received_at").cast("date")
+    first, last = records.agg(F.min(received_on), F.max(received_on)).first()
+    if first is None:
+        return [(date.min, date.max)]
+    middle = first + (last - first) / 2
+    return [(date.min, middle - timedelta(days=1)), (middle, date.max), (middle, middle)]
+
 
 def daily_report_backfill(
     spark: SparkSession,
     data_dir: str,
     rule: Rule = SUSTAINED_RULE,
     output_dir: str | None = None,
-    runs: Sequence[DayRange] = DEFAULT_RUNS,
+    runs: Sequence[DayRange] | None = None,
+    archive_dir: str | None = None,
 ) -> DataFrame:
-    """Builds each range of days of the stored sustained report in turn, and returns the totals of
-    every day that the table then holds."""
+    """Builds each range of days of the stored sustained report in turn, by default all of history
+    in two halves, and returns the totals of every day that the table then holds.
+
+    Given the `archive_dir` of `archive_session_history`, a run costs as much as its own days. The
+    loaded records have to be parsed in full instead, since their starts are still text.
+    """
     tables = Tables(spark, data_dir)
-    session_hours, owners = tables.session_hours(), tables.accounts().owners()
-    if len(runs) > 1:
-        session_hours = materialize(session_hours.sortWithinPartitions("hour_no"), "session-hours")
-        owners = materialize(owners, "owners")
+    runs = runs or _halves_and_seam(tables["session_records"])
+    owners = materialize(tables.accounts().owners(), "owners")
     report = DailyReport(output_folder(spark, output_dir, "daily-report"), rule)
-    for days in runs:
-        report.build(session_hours, owners, days)
+    if archive_dir:
+        for days in runs:
+            report.build_from_archive(SessionArchive(SharedPath(spark, archive_dir)), owners, days)
+    else:
+        session_hours = tables.session_hours()
+        if len(runs) > 1:
+            session_hours = materialize(session_hours.sortWithinPartitions("hour_no"), "hours")
+        for days in runs:
+            report.build(session_hours, owners, days)
     stored_days = report.read().groupBy("session_day")
     return stored_days.agg(
         F.count("*").alias("report_rows"),

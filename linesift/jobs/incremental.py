@@ -5,12 +5,15 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linesift.operators.hour_ranges import TOUCHED_DAYS, HourRanges
-from linesift.operators.joins import skew_join
+from linesift.functions.generators import each_between
+from linesift.operators.hour_ranges import TOUCHED_DAYS, HourRanges, materialize_with_filter
+from linesift.operators.joins import lookup_join, skew_join
 from linesift.operators.rollup import (
     ROLLUP_SCHEMA,
+    SESSION_HOUR,
     SESSION_HOUR_SCHEMA,
     SESSION_HOURS_BY_TIME,
+    SUBSCRIBER_HOUR,
     TOTALS,
     combine,
     roll_up,
@@ -26,11 +29,16 @@ from linesift.storage.commits import AppendTable, CommitLog, KeyedTable
 from linesift.storage.paths import SharedPath
 from linesift.storage.workspace import (
     materialize,
+    materialize_and_count,
     materialize_and_measure,
     output_folder,
+    require_same,
     scratch_scope,
 )
 
+# Up to this many new files are named in a filter, with which a scan skips the others' row groups.
+_MAX_NAMED_FILES = 200
+
 
 class IncrementalStore(ABC):
     """State that starts from a history of session-hours and then absorbs files.
@@ -52,8 +60,14 @@ class IncrementalStore(ABC):
     def absorb(self, lines: DataFrame, switches: Switches) -> int:
         """Applies the loadable files whose names are new, and returns how many there were."""
         with scratch_scope(lines.sparkSession):
-            new_lines = skew_join(lines, self.merged_files.read(), "file_name", "left_anti")
-            delivery = Delivery(new_lines, switches)
+            names = lines.select("file_name").distinct()
+            names = names.join(self.merged_files.read(), "file_name", "left_anti")
+            names, count = materialize_and_count(names, "new-files")
+            if count <= _MAX_NAMED_FILES:
+                lines = lines.where(F.col("file_name").isin([name for (name,) in names.collect()]))
+            else:
+                lines = lookup_join(lines, names, "file_name", count, "left_semi")
+            delivery = Delivery(lines, switches)
             if delivery.loaded_count:
                 with self._log.commit() as commit:
                     self._store_additions(commit, roll_up(delivery.clean_records()))
@@ -71,7 +85,7 @@ class IncrementalStore(ABC):
 
 class RollupStore(IncrementalStore):
     """Session-hours, each with its outcome: 'unchanged' from the history, 'inserted' by files, or
-    'updated' if it has records of both. Only the hours that new files touch are read."""
+    'updated' if it has records of both. Only the rows that new files touch are read."""
 
     def __init__(self, folder: SharedPath):
         super().__init__(folder)
@@ -82,53 +96,92 @@ class RollupStore(IncrementalStore):
         self.session_hours.upsert(commit, session_hours.withColumn("outcome", F.lit("unchanged")))
 
     def _store_additions(self, commit: str, additions: DataFrame) -> None:
-        additions, seen = materialize_and_measure(additions, "additions", days=TOUCHED_DAYS)
-        stored = self.session_hours.read().where(HourRanges(seen["days"]).contain())
+        additions, touched = materialize_with_filter(additions, SESSION_HOUR)
+        stored = self.session_hours.read(narrow=touched)
         merged = combine(
             stored.unionByName(additions, allowMissingColumns=True),
-            F.expr("bool_or(outcome IS NULL) AS has_additions"),
             F.expr("if(bool_or(outcome != 'inserted'), 'updated', 'inserted') AS outcome"),
         )
-        self.session_hours.upsert(commit, merged.where("has_additions"))
+        self.session_hours.upsert(commit, merged)
+
+
+def _with_first_hour(scored: DataFrame, streak: str = "streak") -> DataFrame:
+    """Adds the hour in which a row's run began; its own hour unless it continues one."""
+    return scored.withColumn("first_hour", F.expr(f"int(hour_no - greatest({streak} - 1, 0))"))
 
 
 class ScoreStore(IncrementalStore):
-    """Scored session-hours, and a log of the streaks that files have changed.
+    """Scored session-hours, and a log of the streaks that each delivery has changed.
 
-    A late record can renumber any later row of its subscriber, so the subscribers that new files
-    mention are scored again in full. Only rows that come out differently are written.
+    A late record can change the streaks of its own hour, of the next, and of the run that goes on
+    from there. Only those hours and the run leading up to them are scored again. A row's key
+    includes the first hour of its run, so that such runs are found from file statistics.
     """
 
     def __init__(self, folder: SharedPath, rule: Rule = DEFAULT_RULE):
         super().__init__(folder)
+        require_same(folder, "settings", rule)
         self._rule = rule
-        scores = "hacked boolean, hour_diff bigint, streak bigint, hacked_long boolean"
-        changes = "old_streak bigint, new_streak bigint, outcome string"
-        self.scores = KeyedTable(
-            self._log, "scores", f"{ROLLUP_SCHEMA}, {scores}", SESSION_HOURS_BY_TIME
-        )
+        scores = "hacked boolean, streak bigint, hacked_long boolean, first_hour int"
+        changes = "old_streak bigint, streak bigint, delivery string"
+        key = [*SESSION_HOURS_BY_TIME, "first_hour"]
+        self.scores = KeyedTable(self._log, "scores", f"{ROLLUP_SCHEMA}, {scores}", key)
         self.changes = AppendTable(self._log, "streak_changes", f"{SESSION_HOUR_SCHEMA}, {changes}")
 
+    def read_with_gaps(self) -> DataFrame:
+        """The stored scores with hour_diff. A gap can span all of history, so it is not stored."""
+        stored = self.scores.read()
+        return stored.join(score(stored).select(*SESSION_HOUR, "hour_diff"), SESSION_HOUR)
+
+    def net_changes(self) -> DataFrame:
+        """Each session-hour whose streak is not what the history had, an absent one having 0."""
+        net = self.changes.read().groupBy(SESSION_HOUR)
+        net = net.agg(
+            F.min_by("old_streak", "delivery").alias("old_streak"),
+            F.max_by("streak", "delivery").alias("new_streak"),
+        )
+        old, new = F.coalesce("old_streak", F.lit(0)), F.col("new_streak")
+        outcome = F.when(old == 0, "raised").when(new == 0, "withdrawn").otherwise("renumbered")
+        return net.where(old != new).withColumn("outcome", outcome)
+
     def _store_history(self, commit: str, session_hours: DataFrame) -> None:
-        self.scores.upsert(commit, score(session_hours, self._rule, keep=["turn_on", "records"]))
+        scored = score(session_hours, self._rule, keep=["turn_on", "records"])
+        self.scores.upsert(commit, _with_first_hour(scored))
+
+    def _hours_in_reach(self, additions: DataFrame, days: HourRanges) -> DataFrame:
+        """The hours around additions and of the runs through them. Some are only a `lead_in`."""
+        touched = additions.select(SUBSCRIBER_HOUR).distinct()
+        hour = F.col("hour_no")
+        around = touched.withColumn("hour_no", each_between(hour - 1, hour + 2))
+        is_near = days.overlap("first_hour", "hour_no", margin=1) & F.expr("first_hour < hour_no")
+        rows = self.scores.read(narrow=lambda rows: only_listed(rows.where(is_near), touched))
+        rows = rows.join(around.withColumn("is_reached", F.lit(True)), SUBSCRIBER_HOUR, "left")
+        runs = rows.groupBy("id_subscriber", "first_hour").agg(
+            F.max("hour_no").alias("last_hour"), F.max("is_reached").alias("is_reached")
+        )
+        spans = runs.where("is_reached").drop("is_reached")
+        spans = spans.union(touched.selectExpr("id_subscriber", "hour_no - 1", "hour_no + 1"))
+        each_hour = each_between(F.col("first_hour"), F.col("last_hour"))
+        hours = spans.distinct().withColumn("hour_no", each_hour).groupBy(SUBSCRIBER_HOUR)
+        return hours.agg(F.expr("bool_and(hour_no = first_hour) AS lead_in"))
 
     def _store_additions(self, commit: str, additions: DataFrame) -> None:
-        compared = ["records", "hour_diff", "streak"]
-        additions = materialize(additions, "additions")
-        stored = self.scores.read(narrow=lambda rows: only_listed(rows, additions))
+        additions, seen = materialize_and_measure(additions, "additions", days=TOUCHED_DAYS)
+        hours = self._hours_in_reach(additions, HourRanges(seen["days"]))
+        hours, in_reach = materialize_with_filter(hours, SUBSCRIBER_HOUR)
         merged = combine(
-            stored.unionByName(additions, allowMissingColumns=True),
-            *[F.max(name).alias(f"old_{name}") for name in compared],
+            self.scores.read(narrow=in_reach).unionByName(additions, allowMissingColumns=True),
+            *[F.max(name).alias(f"old_{name}") for name in ("records", "streak")],
         )
-        carried = ["turn_on", "records", *[f"old_{name}" for name in compared]]
-        differs = " OR ".join(f"{name} IS DISTINCT FROM old_{name}" for name in compared)
-        rescored = materialize(score(merged, self._rule, keep=carried).where(differs), "rescored")
-        self.scores.upsert(commit, rescored)
+        scored = score(merged, self._rule, keep=["turn_on", "records", "old_records", "old_streak"])
+        differing = scored.where("records != old_records OR streak IS DISTINCT FROM old_streak")
+        rescored = skew_join(differing, hours.where("NOT lead_in"), SUBSCRIBER_HOUR, "left_semi")
+        rescored = materialize(rescored, "rescored")
 
-        old, new = F.coalesce("old_streak", F.lit(0)), F.col("streak")
-        outcome = F.when(old == 0, "raised").when(new == 0, "withdrawn").otherwise("renumbered")
-        changes = rescored.where(old != new).withColumns({"new_streak": new, "outcome": outcome})
-        self.changes.append(commit, changes)
+        old_keys = _with_first_hour(rescored.where("old_streak != streak"), "old_streak")
+        self.scores.upsert(commit, _with_first_hour(rescored), old_keys)
+        changes = rescored.where("streak IS DISTINCT FROM old_streak")
+        self.changes.append(commit, changes.withColumn("delivery", F.lit(commit)))
 
 
 def merge_new_files_into_rollup(
@@ -148,9 +201,9 @@ def rescore_after_new_files(
     spark: SparkSession, data_dir: str, rule: Rule = DEFAULT_RULE, output_dir: str | None = None
 ) -> DataFrame:
     """Updates the stored scores with the files of the drop folder, and returns every session-hour
-    whose streak files have 'raised', 'withdrawn' or 'renumbered'."""
+    whose streak all files so far have, on balance, 'raised', 'withdrawn' or 'renumbered'."""
     tables = Tables(spark, data_dir)
     store = ScoreStore(output_folder(spark, output_dir, "scores"), rule)
     store.initialize(tables.session_hours())
     store.absorb(tables.file_lines(), tables.switches)
-    return select_session_hours(store.changes.read(), "old_streak", "new_streak", "outcome")
+    return select_session_hours(store.net_changes(), "old_streak", "new_streak", "outcome")

@@ -1,6 +1,7 @@
 """Hands the report over to the drill-down: in one run, or through a stored watchlist."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,19 +16,24 @@ from linesift.sources.tables import Tables
 from linesift.storage.formats import write_csv
 from linesift.storage.paths import SharedPath
 from linesift.storage.report_file import REPORT_NAME, read_report, write_report
-from linesift.storage.workspace import materialize, output_folder, publish
+from linesift.storage.workspace import (
+    input_stamp,
+    materialize,
+    output_folder,
+    publish,
+    published,
+    stamp,
+)
 
 logger = logging.getLogger(__name__)
 
 SCORES_NAME = "scored_session_hours"
 WATCHLIST_NAME = "watchlist.csv"
 
-
-def _is_due(output: SharedPath) -> bool:
-    finished = output.is_finished_output()
-    if finished:
-        logger.info("keeping the finished output %s", output)
-    return not finished
+_RUN_TABLES = (
+    "session_records psx_attrs subscribers client_accounts tariff_plans physical_clients "
+    "company_clients"
+).split()
 
 
 def report_and_drilldown_run(
@@ -35,23 +41,33 @@ def report_and_drilldown_run(
 ) -> DataFrame:
     """Writes the scores, the report and the series of every reported subscriber, as one job.
 
-    An output folder stands for one run: called again with the same folder, the job keeps the
-    outputs that were finished and makes the rest. Returns one row per reported subscriber that
-    describes its part of both outputs.
+    Every finished output is marked with the rule and the input files that it came from. Called
+    again with the same folder, the job keeps the outputs whose mark still holds and makes the rest.
+    Returns one row per reported subscriber that describes its part of both outputs.
     """
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, output_dir, "investigation")
-    if _is_due(folder / SCORES_NAME):
+    mark = f"_run_{stamp(rule, input_stamp(*[tables[name] for name in _RUN_TABLES]))}"
+
+    def make(name: str, write: Callable[[], object]) -> None:
+        if (folder / name / mark).exists():
+            logger.info("keeping the finished output %s", folder / name)
+        else:
+            write()
+            (folder / name / mark).write_text("")
+
+    def write_scores() -> None:
         publish(score(tables.session_hours(), rule, keep=["turn_on"]), folder, SCORES_NAME)
-    scores = spark.read.parquet(str(folder / SCORES_NAME))
 
-    if _is_due(folder / REPORT_NAME):
+    def write_findings() -> None:
         write_report(attribute(scores.where("hacked_long"), tables.accounts().owners()), folder)
-    report = read_report(folder).withColumnRenamed("id", "id_subscriber")
 
-    if _is_due(folder / SERIES_NAME):
-        export_series(as_points(only_listed(scores, report)), folder)
-    series = spark.read.parquet(str(folder / SERIES_NAME))
+    make(SCORES_NAME, write_scores)
+    scores = published(folder, SCORES_NAME)
+    make(REPORT_NAME, write_findings)
+    report = read_report(folder).withColumnRenamed("id", "id_subscriber")
+    make(SERIES_NAME, lambda: export_series(as_points(only_listed(scores, report)), folder))
+    series = published(folder, SERIES_NAME)
 
     reported = report.groupBy("id_subscriber").agg(
         F.count("*").alias("report_rows"), F.count_distinct("uid").alias("clients")

@@ -1,12 +1,14 @@
 """The time that a batch touches, as a filter that reaches the files of a stored table."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linesift.functions.clock import HOURS_PER_DAY
+from linesift.operators.joins import lookup_join
+from linesift.storage.workspace import materialize_and_measure
 
 # The aggregate that gives `HourRanges` its input: one number per calendar day that has a row.
 TOUCHED_DAYS = f"collect_set(floor(hour_no / {HOURS_PER_DAY}))"
@@ -43,3 +45,20 @@ class HourRanges:
     def contain(self, margin: int = 0) -> Column:
         """Whether hour_no lies within `margin` hours of a range."""
         return self.overlap("hour_no", "hour_no", margin)
+
+
+def materialize_with_filter(
+    changes: DataFrame, key: Sequence[str]
+) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """The changes materialized, and a filter for the stored rows that share a key with one of them.
+
+    The filter skips the files of other days and, unless the changes are too many to broadcast,
+    drops the other keys before any shuffle.
+    """
+    changes, seen = materialize_and_measure(changes, "changes", days=TOUCHED_DAYS, rows="count(*)")
+
+    def touched(stored: DataFrame) -> DataFrame:
+        same_days = stored.where(HourRanges(seen["days"]).contain())
+        return lookup_join(same_days, changes.select(*key), list(key), seen["rows"], "left_semi")
+
+    return changes, touched

@@ -1,5 +1,7 @@
 """Batch jobs that are stopped, resumed and repeated."""
 
+import random
+import re
 from datetime import date
 from pathlib import Path
 
@@ -10,8 +12,8 @@ import pytest
 from linesift import Rule
 from linesift.cli import main
 from linesift.definitions import sql_for
-from linesift.errors import IncompleteWriteError, InvalidInputError
-from linesift.jobs import investigation
+from linesift.errors import IncompleteWriteError, InvalidInputError, SetupError
+from linesift.jobs import incremental, investigation
 from linesift.jobs.archive import SessionArchive, archive_session_history
 from linesift.jobs.daily_report import DailyReport, daily_report_backfill
 from linesift.jobs.drilldown import watchlist_series_export
@@ -23,8 +25,10 @@ from linesift.jobs.incremental import (
 )
 from linesift.jobs.report import compromise_report
 from linesift.operators.rollup import SESSION_HOUR
+from linesift.operators.streaks import score
 from linesift.plans.files import resent_file_detection
 from linesift.sources.dataset_folder import read_watchlist
+from linesift.sources.tables import Tables
 from linesift.storage.commits import DailyTable
 from tests.builders import GATEWAY, at, record, switch_file, write_tables
 from tests.comparison import assert_matches_sql, assert_rows, fetch
@@ -73,6 +77,18 @@ def test_the_combined_run_resumes_without_redoing_finished_outputs(
     assert_matches_sql(resumed, sql_for("report_and_drilldown_run"), odd_dir)
 
 
+def test_the_combined_run_takes_in_another_rule_and_changed_input(spark, tmp_path, output):
+    def report_rows(rule: Rule) -> int:
+        run = investigation.report_and_drilldown_run(spark, folder, rule, str(output))
+        return run.first().report_rows
+
+    records = [record(1, 0, 2, 1), record(1, 5, 9, 1)]
+    folder = write_tables(tmp_path / "a b%20", session_records=records, **ONE_OWNER)
+    assert (report_rows(Rule()), report_rows(Rule(threshold=5.0))) == (2, 1)
+    write_tables(Path(folder), session_records=[*records, record(1, 9, 9, 1)], **ONE_OWNER)
+    assert report_rows(Rule(threshold=5.0)) == 2
+
+
 def test_refreshing_the_watchlist_again_adds_nothing(spark, odd_dir, output):
     for _ in range(2):
         outcomes = investigation.refresh_watchlist(spark, odd_dir, output_dir=str(output))
@@ -99,6 +115,19 @@ def test_backfill_carries_streaks_across_runs_and_empties_days(spark, tmp_path,
     assert_rows(DailyReport(output).read().select("session_day"), [(days[2],)])
 
 
+def test_a_backfill_from_the_archive_opens_only_its_day_and_the_one_before(spark, tmp_path, output):
+    run = [record(1, hours, 9, 1) for hours in range(120)]
+    folder = write_tables(tmp_path / "tables", session_records=run, **ONE_OWNER)
+    archive_session_history(spark, folder, str(tmp_path / "archive"))
+    # Made-up damage, which any read of the records or of another day would trip over.
+    for path in [Path(folder, "session_records.parquet"), *tmp_path.glob("archive/**/part-*")]:
+        if not re.search("session_day=2024-03-0[45]", str(path)):
+            path.write_text("damaged")
+    runs = [(date(2024, 3, 5), date(2024, 3, 5))]
+    totals = daily_report_backfill(spark, folder, runs=runs, archive_dir=str(tmp_path / "archive"))
+    assert_rows(totals.select("session_day", "report_rows"), [(date(2024, 3, 5), 24)])
+
+
 def test_the_archive_survives_a_rerun_and_refuses_a_short_write(
     spark, odd_dir, output, monkeypatch
 ):
@@ -149,10 +178,53 @@ def test_a_late_file_renumbers_stored_scores_once(spark, tmp_path, output):
             changes.select("hour_start", "old_streak", "new_streak", "outcome"),
             [(at(1), None, 2, "raised"), (at(2), 1, 3, "renumbered"), (at(3), 2, 0, "withdrawn")],
         )
-    stored = ScoreStore(output).scores.read().orderBy(SESSION_HOUR).select("hour_diff", "streak")
+    stored = ScoreStore(output).read_with_gaps().orderBy(SESSION_HOUR)
+    stored = stored.select("hour_diff", "streak")
     assert stored.collect() == [(1, 1), (1, 2), (1, 3), (1, 0), (4, 0), (2, 1), (1, 1)]
 
 
+def test_changes_over_several_deliveries_are_net_and_equal_a_full_rescore(spark, tmp_path, output):
+    rng = random.Random(3)
+
+    def some_records(count: int) -> list[tuple]:
+        sums, sessions = [(9, 1)] * 6 + [(0, 30), (90, 0)], [1] * 20 + [0, 2]
+        places = [(rng.randrange(4), rng.randrange(70)) for _ in range(count)]
+        return [record(*place, *rng.choice(sums), rng.choice(sessions)) for place in places]
+
+    history, lines = some_records(500), []
+    for delivery in range(3):
+        lines += switch_file(f"psx_a1_{delivery}.csv", some_records(40))
+        folder = write_tables(
+            tmp_path / str(delivery), session_records=history, session_file_lines=lines
+        )
+        changes = rescore_after_new_files(spark, folder, output_dir=str(output))
+        assert_matches_sql(changes, sql_for("rescore_after_new_files"), folder)
+    stored = ScoreStore(output).scores.read()
+    columns = [*SESSION_HOUR, "streak"]
+    assert_rows(stored.select(columns), score(stored).select(columns).distinct().collect())
+    with pytest.raises(SetupError, match="other settings"):
+        rescore_after_new_files(spark, folder, Rule(threshold=5.0), str(output))
+
+
+@pytest.mark.parametrize(("kind", "needed"), [(RollupStore, 1), (ScoreStore, 5)])
+def test_one_late_record_reads_only_the_rows_it_bears_on(
+    spark, tmp_path, output, monkeypatch, kind, needed
+):
+    history = [record(line, hours, hours % 6, 1) for line in (1, 2) for hours in range(240)]
+    late = switch_file("psx_a1_1.csv", [record(1, 99, 0, 50)])
+    tables = Tables(spark, write_tables(tmp_path, session_records=history, session_file_lines=late))
+    store, combine, sizes = kind(output), incremental.combine, []
+    store.initialize(tables.session_hours())
+
+    def counting(rows, *extra):
+        sizes.append(rows.count())
+        return combine(rows, *extra)
+
+    monkeypatch.setattr(incremental, "combine", counting)
+    store.absorb(tables.file_lines(), tables.switches)
+    assert sizes == [needed + 1]
+
+
 def test_resent_files_are_equal_by_sequence_and_not_by_line_numbers(spark, tmp_path):
     def numbered(name, numbers, texts):
         return [(name, number, text, at(0)) for number, text in zip(numbers, texts)]
