@@ -18,7 +18,7 @@ from linesift.session import build_session
 from linesift.sources.dataset_folder import DatasetFolder
 from linesift.storage.paths import SharedPath
 from linesift.storage.workspace import publish
-from linesift.streaming.ingest import FileIngest, watch_folder
+from linesift.streaming.ingest import FileIngest
 
 
 def _rule(options: argparse.Namespace) -> Rule:
@@ -27,25 +27,34 @@ def _rule(options: argparse.Namespace) -> Rule:
 
 def report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Turn a dataset folder into the CSV report."""
-    report_from_folder(spark, options.dataset, _rule(options), options.output)
+    report_from_folder(spark, options.dataset, _rule(options), options.output, options.text_ids)
 
 
 def drilldown(spark: SparkSession, options: argparse.Namespace) -> None:
     """Turn a dataset folder and a watchlist into traffic series."""
-    drilldown_from_folder(spark, options.dataset, options.output, options.watchlist, _rule(options))
+    drilldown_from_folder(
+        spark, options.dataset, options.output, options.watchlist, _rule(options), options.text_ids
+    )
+
+
+def diagnose(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the files of a dataset folder that do not load, and their faulty lines."""
+    DatasetFolder(spark, options.dataset).report_skipped(SharedPath(spark, options.output))
 
 
 def backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild a range of days of the stored daily report."""
     days = (options.first_day, options.last_day)
-    daily_report_backfill(spark, options.tables, _rule(options), options.output, [days])
+    daily_report_backfill(
+        spark, options.tables, _rule(options), options.output, [days], options.archive
+    )
 
 
 def ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append the clean records of the files that arrive in a dataset folder."""
     dataset = DatasetFolder(spark, options.dataset)
-    job = FileIngest(SharedPath(spark, options.output), dataset.switches)
-    job.start(watch_folder(dataset.path), options.every).awaitTermination()
+    job = FileIngest(SharedPath(spark, options.output), dataset.switches, dataset.path)
+    job.watch(options.every).awaitTermination()
 
 
 def query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -75,20 +84,28 @@ def _parser() -> argparse.ArgumentParser:
             )
         return command
 
+    text_ids_help = "take session and subscriber ids as text, not as integers"
     command = add(report, DEFAULT_RULE)
     command.add_argument("dataset", help="dataset folder")
     command.add_argument("--output", help="output folder, if not the dataset folder")
+    command.add_argument("--text-ids", action="store_true", help=text_ids_help)
 
     command = add(drilldown, DEFAULT_RULE)
     command.add_argument("dataset", help="dataset folder")
     command.add_argument("output", help="output folder")
     command.add_argument("--watchlist", help="CSV with an Id column, if not the dataset's own")
+    command.add_argument("--text-ids", action="store_true", help=text_ids_help)
+
+    command = add(diagnose)
+    command.add_argument("dataset", help="dataset folder")
+    command.add_argument("output", help="output folder")
 
     command = add(backfill, SUSTAINED_RULE)
     command.add_argument("tables", help="folder of loaded tables")
     command.add_argument("output", help="folder of the stored report")
     command.add_argument("--first-day", type=date.fromisoformat, default=date.min)
     command.add_argument("--last-day", type=date.fromisoformat, default=date.max)
+    command.add_argument("--archive", help="session archive from which to read just those days")
 
     command = add(ingest)
     command.add_argument("dataset", help="dataset folder to watch")

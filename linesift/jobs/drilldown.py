@@ -12,7 +12,7 @@ from linesift.rules import DEFAULT_RULE, Rule
 from linesift.sources.dataset_folder import WATCHLIST_FILE, DatasetFolder, read_watchlist
 from linesift.sources.tables import Tables
 from linesift.storage.paths import SharedPath
-from linesift.storage.workspace import output_folder, publish
+from linesift.storage.workspace import materialize, output_folder, publish, published
 
 logger = logging.getLogger(__name__)
 
@@ -28,13 +28,16 @@ def export_series(points: DataFrame, folder: SharedPath) -> DataFrame:
     subscriber would mean millions of tiny files, and one task for all of a gateway's points.
     """
     name = F.concat(F.lit(EXPORT_PREFIX), F.col("id_subscriber").cast("string"))
-    return publish(points.orderBy(POINT_KEY).withColumn("export_name", name), folder, SERIES_NAME)
+    # A sort first samples its input, which would otherwise be computed twice.
+    ordered = materialize(points, "points").orderBy(POINT_KEY)
+    return publish(ordered.withColumn("export_name", name), folder, SERIES_NAME)
 
 
 def read_export(spark: SparkSession, output_dir: str, export_name: str) -> DataFrame:
     """The ordered points of one export, such as `anomalies_42`."""
-    series = spark.read.parquet(str(SharedPath(spark, output_dir) / SERIES_NAME))
-    subscriber = int(export_name.removeprefix(EXPORT_PREFIX))
+    series = published(SharedPath(spark, output_dir), SERIES_NAME)
+    id_type = series.schema["id_subscriber"].dataType
+    subscriber = F.lit(export_name.removeprefix(EXPORT_PREFIX)).cast(id_type)
     return series.where(F.col("id_subscriber") == subscriber).orderBy(POINT_KEY)
 
 
@@ -55,21 +58,20 @@ def drilldown_from_folder(
     output_dir: str,
     watchlist_file: str | None = None,
     rule: Rule = DEFAULT_RULE,
+    text_ids: bool = False,
 ) -> DataFrame:
     """Turns a dataset folder and a watchlist, by default the folder's own, into traffic series.
 
     Next to `series`, the output folder gets `missing_ids`, the listed subscribers that have no
-    traffic, and `skipped_files`. Returns the points of all series.
+    traffic, `skipped_files` and `faulty_lines`. Returns the points of all series.
     """
-    dataset = DatasetFolder(spark, dataset_dir)
+    dataset, folder = DatasetFolder(spark, dataset_dir, text_ids), SharedPath(spark, output_dir)
     watchlist = read_watchlist(
-        SharedPath(spark, watchlist_file or str(dataset.path / WATCHLIST_FILE))
+        SharedPath(spark, watchlist_file or str(dataset.path / WATCHLIST_FILE)), dataset.id_type
     )
+    dataset.report_skipped(folder)
     session_hours = roll_up(only_listed(dataset.clean_records(), watchlist))
-
-    folder = SharedPath(spark, output_dir)
     series = export_series(series_points(session_hours, rule), folder)
-    publish(dataset.delivery.skipped(), folder, "skipped_files")
     if missing := publish(ids_without_rows(watchlist, series), folder, "missing_ids").count():
         logger.warning("%d listed ids have no traffic; see %s", missing, folder / "missing_ids")
     return series.drop("export_name")

@@ -5,17 +5,19 @@ Nothing is deduplicated, so rows can be identical.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linesift.operators.attribution import Accounts, attribute
-from linesift.operators.rollup import roll_up
-from linesift.operators.streaks import anomalies
+from linesift.operators.joins import skew_join
+from linesift.operators.rollup import roll_up, select_session_hours
+from linesift.operators.streaks import anomalies, score
 from linesift.rules import DEFAULT_RULE, SUSTAINED_RULE, Rule
 from linesift.sources.client_types import read_client_types
 from linesift.sources.dataset_folder import DatasetFolder
 from linesift.sources.tables import Tables
 from linesift.storage.paths import SharedPath
 from linesift.storage.report_file import read_report, write_report
-from linesift.storage.workspace import output_folder, publish
+from linesift.storage.workspace import materialize, materialize_and_measure, measured, output_folder
 
 
 def run_report(
@@ -27,18 +29,52 @@ def run_report(
 
 
 def report_from_folder(
-    spark: SparkSession, dataset_dir: str, rule: Rule = DEFAULT_RULE, output_dir: str | None = None
+    spark: SparkSession,
+    dataset_dir: str,
+    rule: Rule = DEFAULT_RULE,
+    output_dir: str | None = None,
+    text_ids: bool = False,
 ) -> DataFrame:
     """Turns a dataset folder of raw switch files into the report, by default in the same folder.
 
-    Files that were skipped are listed, with the reason, in `skipped_files` next to the report.
+    Next to it go `skipped_files` and `faulty_lines`, which are written even if no file loads, and
+    `record_counts`, which says how many records cleaning dropped.
     """
-    dataset = DatasetFolder(spark, dataset_dir)
+    dataset = DatasetFolder(spark, dataset_dir, text_ids)
     folder = SharedPath(spark, output_dir or dataset_dir)
-    accounts = dataset.accounts()
-    report = run_report(roll_up(dataset.clean_records()), accounts, rule, folder)
-    publish(dataset.delivery.skipped(), folder, "skipped_files")
-    return report
+    owners = dataset.accounts().owners()
+    dataset.report_skipped(folder)
+    session_hours, seen = measured(roll_up(dataset.clean_records()), usable="sum(records)")
+    has_rows = write_report(attribute(anomalies(session_hours, rule), owners), folder)
+    # Spark may skip the rollup, and the count with it, once it knows that the report is empty.
+    usable = seen.get["usable"] if has_rows else dataset.clean_records().count()
+    dataset.report_dropped(usable, folder)
+    return read_report(folder, dataset.id_type)
+
+
+def detect_in_folder(
+    spark: SparkSession,
+    dataset_dir: str,
+    rule: Rule = DEFAULT_RULE,
+    output_dir: str | None = None,
+    text_ids: bool = False,
+) -> DataFrame:
+    """Writes what `report_from_folder` does, but returns the anomalies behind the report: each
+    session-hour with its traffic, its streak and its number of report_rows, which may be 0."""
+    dataset = DatasetFolder(spark, dataset_dir, text_ids)
+    folder = SharedPath(spark, output_dir or dataset_dir)
+    owners = materialize(dataset.accounts().owners(), "owners")
+    dataset.report_skipped(folder)
+    session_hours, seen = materialize_and_measure(
+        roll_up(dataset.clean_records()), "session-hours", usable="coalesce(sum(records), 0)"
+    )
+    dataset.report_dropped(seen["usable"], folder)
+    reported = materialize(score(session_hours, rule).where("hacked_long"), "anomalies")
+    write_report(attribute(reported, owners), folder)
+
+    rows_each = owners.groupBy("id_subscriber").agg(F.count("*").alias("report_rows"))
+    traced = skew_join(reported, rows_each, "id_subscriber", "left").fillna({"report_rows": 0})
+    return select_session_hours(traced, "traffic", "streak", "report_rows")
 
 
 def compromise_report(

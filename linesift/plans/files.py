@@ -1,14 +1,21 @@
 """The files waiting in the drop folder: what loads, what does not, and what came twice."""
 
+import logging
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linesift.functions.aggregates import sum_if, sums
 from linesift.functions.clock import StartFormat, parse_start
 from linesift.functions.text import switch_code
+from linesift.operators.attribution import directory
+from linesift.operators.cleaning import with_byte_counts, with_start
 from linesift.operators.joins import skew_join
+from linesift.operators.rollup import SESSION_HOUR, with_hour
+from linesift.operators.series import listed_ids
 from linesift.operators.switches import Switches
+from linesift.rules import DEFAULT_RULE, Rule
 from linesift.sources.session_files import (
     INVENTORY_COLUMNS,
     RECORD_COLUMNS,
@@ -18,8 +25,17 @@ from linesift.sources.session_files import (
     split_records,
 )
 from linesift.sources.tables import Tables
-from linesift.storage.workspace import materialize, materialize_and_count, output_folder, publish
+from linesift.storage.workspace import (
+    materialize,
+    materialize_and_count,
+    measured,
+    output_folder,
+    publish,
+)
+
+logger = logging.getLogger(__name__)
 
+_FATES = ["bad_ids", "bad_starts", "unflagged", "unattributed", "reported"]
 _LINES_PER_BLOCK = 100_000
 
 
@@ -42,6 +58,67 @@ def read_session_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return Delivery(tables.file_lines(), tables.switches).records().select(RECORD_COLUMNS)
 
 
+def diagnose_malformed_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Why each malformed file is skipped: every faulty line with its number and cause, also written
+    to `faulty_lines`. `DatasetFolder.report_skipped` does the same for a folder of text files."""
+    tables = Tables(spark, data_dir)
+    delivery = Delivery(tables.file_lines(), tables.switches)
+    faults = delivery.faults_among(tables["session_file_lines"])
+    return publish(faults, output_folder(spark, output_dir, "faults"), "faulty_lines")
+
+
+def reconcile(records: DataFrame, owned_lines: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
+    """Per file, how many of its uncleaned, tagged records meet each fate on the way to the report.
+
+    A record's session-hour is judged on the records of all files together, by the rule's threshold.
+    """
+    parts = with_hour(with_byte_counts(with_start(records))).groupBy("file_name", *SESSION_HOUR)
+    parts = parts.agg(F.count("*").alias("records"), *sums("up_tx", "down_tx"))
+    parts = materialize(parts, "file-hours")
+    hours = parts.dropna(subset=SESSION_HOUR).groupBy(SESSION_HOUR).agg(*sums("up_tx", "down_tx"))
+    owned = listed_ids(owned_lines).withColumn("owned", F.lit(True))
+    flagged = skew_join(hours.where(rule.flags()), owned, "id_subscriber", "left")
+    flagged = flagged.selectExpr(*SESSION_HOUR, "if(owned, 'reported', 'unattributed') AS fate")
+    fate = (
+        F.when(F.isnull("id_session") | F.isnull("id_subscriber"), "bad_ids")
+        .when(F.isnull("hour_no"), "bad_starts")
+        .otherwise(F.coalesce("fate", F.lit("unflagged")))
+    )
+    files = skew_join(parts, flagged, SESSION_HOUR, "left").groupBy("file_name")
+    return files.agg(
+        *sums("records"),
+        *[sum_if(fate == name, "records").alias(name) for name in _FATES],
+        sum_if(fate == "reported", F.expr("up_tx + down_tx")).alias("reported_traffic"),
+    )
+
+
+def reconcile_files_to_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Accounts for every record of every loaded file, so that none is lost silently.
+
+    Each has bad_ids or bad_starts, or is unflagged, unattributed for want of a client or plan, or
+    reported. The counts are written to `reconciliation`; files with no usable record are logged.
+    """
+    tables = Tables(spark, data_dir)
+    records = Delivery(tables.file_lines(), tables.switches).records()
+    owned_lines = directory(tables["subscribers"], tables["client_accounts"]).dropna()
+    is_lost = "bad_ids + bad_starts = records"
+    counts, seen = measured(
+        reconcile(records, owned_lines),
+        files="count(*)",
+        lost=f"count_if({is_lost})",
+        example=f"min(if({is_lost}, file_name, NULL))",
+    )
+    counts = publish(counts, output_folder(spark, output_dir, "reconciliation"), "reconciliation")
+    if seen.get["lost"]:
+        message = "cleaning drops every record of %(lost)d of %(files)d files, such as %(example)s"
+        logger.warning(message, seen.get)
+    return counts
+
+
 def _close_gaps(lines: DataFrame) -> DataFrame:
     """Renumbers each file's lines from 1, block by block so that no task sorts a whole file."""
     lines = lines.withColumn("block", F.expr(f"line_no DIV {_LINES_PER_BLOCK}"))

@@ -1,6 +1,7 @@
 """Whether a client is a person or a company. Both lists are optional."""
 
 import logging
+import re
 from functools import reduce
 
 from py4j.protocol import Py4JJavaError
@@ -23,6 +24,12 @@ TYPE_FILES = {
     COMPANY: ("company.parquet",),
 }
 
+# What Spark says of a file whose content is at fault, as opposed to the cluster.
+_DAMAGE = re.compile(
+    "UNABLE_TO_INFER_SCHEMA|CANNOT_READ_FILE_FOOTER|DATATYPE_MISMATCH|DATA_TYPE_MISMATCH"
+    "|is not a Parquet file|ParquetDecodingException|can not read class|FAILED_TO_UNCOMPRESS"
+)
+
 
 def stack_client_types(spark: SparkSession, clients_by_type: dict[str, DataFrame]) -> DataFrame:
     """One row of uid and type for every row of the given lists, which may be none at all."""
@@ -32,7 +39,7 @@ def stack_client_types(spark: SparkSession, clients_by_type: dict[str, DataFrame
 
 def _read_uids(path: SharedPath) -> DataFrame:
     """The client ids of a type file, scanned once so that damage shows now and not mid-report."""
-    frame = path.spark.read.parquet(str(path))
+    frame = path.spark.read.parquet(path.as_pattern())
     uids = conform(frame, {"UID" if "UID" in frame.columns else "Id": ("uid", "string")}, path)
     uids.write.format("noop").mode("append").save()
     return uids
@@ -41,7 +48,8 @@ def _read_uids(path: SharedPath) -> DataFrame:
 def read_client_types(folder: SharedPath) -> DataFrame:
     """The uid and type of every row in a folder's type files.
 
-    A file that is absent or unreadable is logged and left out; the other is still used.
+    A file that is absent or damaged is logged and left out; the other is still used. Any other
+    failure ends the job, because going on would give clients the wrong type.
     """
     clients_by_type = {}
     for client_type, names in TYPE_FILES.items():
@@ -52,5 +60,7 @@ def read_client_types(folder: SharedPath) -> DataFrame:
         try:
             clients_by_type[client_type] = _read_uids(path)
         except (InvalidInputError, PySparkException, Py4JJavaError) as error:
+            if not isinstance(error, InvalidInputError) and not _DAMAGE.search(str(error)):
+                raise
             logger.warning("cannot read %s; going on without it: %.300s", path, error)
     return stack_client_types(folder.spark, clients_by_type)

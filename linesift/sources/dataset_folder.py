@@ -1,25 +1,32 @@
 """A dataset folder: raw switch files next to the files that describe switches and clients."""
 
+import logging
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from linesift.errors import InvalidInputError, MissingInputError
 from linesift.operators.attribution import Accounts
 from linesift.operators.switches import Switches
-from linesift.sources import session_files
-from linesift.sources.client_types import read_client_types
+from linesift.sources.client_types import TYPE_FILES, read_client_types
+from linesift.sources.drop_folder import FolderDelivery
 from linesift.sources.plan_catalog import read_plan_catalog
-from linesift.sources.session_files import SUBSCRIBERS_FILE, SWITCHES_FILE, Delivery
+from linesift.sources.session_files import RECORD_COLUMNS, SUBSCRIBERS_FILE, SWITCHES_FILE
 from linesift.storage.formats import read_csv, read_parquet, require_path
 from linesift.storage.paths import SharedPath
 from linesift.storage.report_file import REPORT_NAME
-from linesift.storage.workspace import materialize
+from linesift.storage.workspace import publish
+
+logger = logging.getLogger(__name__)
 
 CLIENTS_FILE = "client.parquet"
 PLANS_FILE = "plan.json"
 WATCHLIST_FILE = "result_optimized_cleaned2.csv"
 
+# Files that belong in a dataset folder, and so are not worth listing as skipped.
+_OWN_FILES = {SWITCHES_FILE, SUBSCRIBERS_FILE, CLIENTS_FILE, PLANS_FILE, WATCHLIST_FILE}
+_OWN_FILES.update([REPORT_NAME], *TYPE_FILES.values())
+
 # The columns of each file, with the name and type that they have in a DataFrame.
 _SWITCH_COLUMNS = {
     "Id": ("id_psx", "bigint"),
@@ -28,22 +35,24 @@ _SWITCH_COLUMNS = {
     "DateFormat": ("date_format", "string"),
 }
 _PLAN_COLUMN = {"IdPlan": ("id_plan", "bigint")}
-_SUBSCRIBER_COLUMNS = {"IdClient": ("uid", "string"), "IdOnPSX": ("id_subscriber", "bigint")}
 _CLIENT_COLUMNS = {"Id": ("uid", "string")}
-_WATCHLIST_COLUMNS = {"Id": ("id_subscriber", "bigint")}
 
 
-def read_watchlist(path: SharedPath) -> DataFrame:
+def read_watchlist(path: SharedPath, id_type: str = "bigint") -> DataFrame:
     """The id_subscriber values of any CSV with an Id column, such as a report."""
     require_path(path, "watchlist")
-    return read_csv(path, _WATCHLIST_COLUMNS)
+    return read_csv(path, {"Id": ("id_subscriber", id_type)})
 
 
 class DatasetFolder:
-    """Reads the files of one dataset folder, each only when a job asks for it."""
+    """Reads the files of one dataset folder, each only when a job asks for it.
+
+    Session and subscriber ids are 64-bit integers or, with `text_ids`, any text, compared exactly.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, text_ids: bool = False):
         self.path = SharedPath(spark, folder)
+        self.id_type = "string" if text_ids else "bigint"
         require_path(self.path, "dataset folder")
 
     @cached_property
@@ -52,15 +61,16 @@ class DatasetFolder:
         return Switches(read_csv(self.path / SWITCHES_FILE, _SWITCH_COLUMNS))
 
     @cached_property
-    def delivery(self) -> Delivery:
-        """The folder's session files, at least one of which gives records."""
-        return self._inspect(self._lines())
+    def delivery(self) -> FolderDelivery:
+        """The files at the top of the folder. Subfolders are not looked into."""
+        return FolderDelivery(self.path, self._file_sizes(), self.switches, self.id_type)
 
     def accounts(self) -> Accounts:
         """Subscribers, clients, plans and client types. IdPlan may be kept with either of the
         first two."""
+        columns = {"IdClient": ("uid", "string"), "IdOnPSX": ("id_subscriber", self.id_type)}
         subscribers = read_csv(
-            self.path / SUBSCRIBERS_FILE, _SUBSCRIBER_COLUMNS | _PLAN_COLUMN, optional=_PLAN_COLUMN
+            self.path / SUBSCRIBERS_FILE, columns | _PLAN_COLUMN, optional=_PLAN_COLUMN
         )
         clients = read_parquet(
             self.path / CLIENTS_FILE, _CLIENT_COLUMNS | _PLAN_COLUMN, optional=_PLAN_COLUMN
@@ -74,22 +84,37 @@ class DatasetFolder:
 
     def clean_records(self) -> DataFrame:
         """The usable records of the session files, read straight from the text."""
-        return self.delivery.clean_records()
+        return self._with_records(self.delivery).clean_records()
 
     def raw_records(self) -> DataFrame:
-        """Every data line as an uncleaned record. The lines are copied to pin their positions."""
-        delivery = self._inspect(materialize(self._lines(), "lines"))
-        return delivery.records().select(session_files.RECORD_COLUMNS)
-
-    def _lines(self) -> DataFrame:
-        def wanted(name: Column) -> Column:
-            return session_files.is_session_file(name) & ~name.isin(WATCHLIST_FILE, REPORT_NAME)
+        """Every data line as an uncleaned record."""
+        sizes = self._file_sizes()
+        delivery = FolderDelivery(self.path, sizes, self.switches, self.id_type, pin_positions=True)
+        return self._with_records(delivery).records().select(RECORD_COLUMNS)
+
+    def report_skipped(self, output: SharedPath) -> None:
+        """Writes `skipped_files` with the reasons, and the `faulty_lines` of malformed ones."""
+        publish(self.delivery.skipped(), output, "skipped_files")
+        publish(self.delivery.faults(), output, "faulty_lines")
+
+    def report_dropped(self, usable: int, output: SharedPath) -> None:
+        """Logs how many records cleaning dropped, given those left, and writes `record_counts`."""
+        records = self.delivery.record_count
+        logger.log(
+            logging.INFO if 2 * usable > records else logging.WARNING,
+            "cleaning dropped %d of %d records for an unreadable start or a missing %s id",
+            records - usable,
+            records,
+            self.id_type,
+        )
+        counts = f"SELECT {records}L AS records, {records - usable}L AS dropped"
+        publish(output.spark.sql(counts), output, "record_counts")
 
-        scan = session_files.scan_folder(self.path.spark.read, self.path, wanted)
-        return session_files.scanned_lines(scan)
+    def _file_sizes(self) -> dict[str, int]:
+        listed = self.path.children().items()
+        return {name: size for name, size in listed if size is not None and name not in _OWN_FILES}
 
-    def _inspect(self, lines: DataFrame) -> Delivery:
-        delivery = Delivery(lines, self.switches)
+    def _with_records(self, delivery: FolderDelivery) -> FolderDelivery:
         if not delivery.loaded_count:
             raise MissingInputError(f"no session file of a known switch has records: {self.path}")
         return delivery

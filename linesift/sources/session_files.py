@@ -1,25 +1,22 @@
 """Raw switch files: each has its own header, and the delimiter of the switch that wrote it.
 
-Files are handled as a table of lines with the columns file_name, position and text. One pass
-reduces the lines to a row per file, with its header and its status; a second joins that row back
-and splits the lines into records. No file is ever gathered in one task, and the plan does not
-grow with the number of files, headers or dialects.
+Files are handled as a table of lines with the columns file_name, block, position and text; block and
+position order a file's lines. One pass reduces the lines to a row per file, with its layout and its
+status; a second joins that row back and splits the lines into records. No file is ever gathered in
+one task, no line is sorted, and the plan does not grow with the number of files or dialects.
 """
 
 import logging
-from collections.abc import Callable
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from linesift.functions.generators import computed_once
 from linesift.functions.text import leaves_quote_open, split_fields, switch_code
 from linesift.operators.cleaning import clean_tagged
 from linesift.operators.joins import lookup_join
 from linesift.operators.switches import Switches
-from linesift.storage.paths import SharedPath
 from linesift.storage.workspace import materialize_and_measure
 
 logger = logging.getLogger(__name__)
@@ -42,48 +39,20 @@ MALFORMED = "malformed"
 INVENTORY_COLUMNS = ["file_name", "psx_code", "id_psx", "file_status", "records"]
 RECORD_COLUMNS = ["file_name", "psx_code", "id_psx", "date_format", *HEADINGS]
 SKIPPED_SCHEMA = "file_name string, reason string"
+FAULT_SCHEMA = (
+    "file_name string, line_no bigint, cause string, header_fields int, line_fields int, "
+    "line_text string"
+)
 
-# Hadoop's usual access to local files fails on a colon in a name, as in a time of day.
-_LOCAL_FILE_OPTIONS = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
+_PLACES = [f"{name}_at" for name in HEADINGS]
 
 
-def numbered_lines(table: DataFrame) -> DataFrame:
+def numbered_lines(table: DataFrame, *keep: str) -> DataFrame:
     """Lines from a table of file_name, line_no and line_text, less a leading byte-order mark."""
     unmarked = F.regexp_replace("line_text", "^\ufeff", "")
     text = F.when(F.col("line_no") == 1, unmarked).otherwise(F.col("line_text"))
-    return table.select("file_name", F.col("line_no").alias("position"), text.alias("text"))
-
-
-def scan_folder(
-    reader: DataFrameReader | DataStreamReader,
-    folder: SharedPath,
-    wanted: Callable[[Column], Column] | None = None,
-) -> DataFrame:
-    """The file_name, relative to a folder, the block_start and the text of each line under it.
-
-    Files whose name, still percent-encoded, is not `wanted` are never opened. Spark drops a leading
-    byte-order mark, and does not show files of zero bytes.
-    """
-    encoded = F.substr("_metadata.file_path", F.lit(len(folder.uri().rstrip("/")) + 2))
-    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    name = F.when(F.col("_metadata.file_path").contains("%"), decoded).otherwise(encoded)
-    lines = reader.options(**_LOCAL_FILE_OPTIONS).text(str(folder), recursiveFileLookup=True)
-    if wanted:
-        lines = lines.where(wanted(encoded))
-    return lines.select(
-        name.alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.col("value").alias("text"),
-    )
-
-
-def scanned_lines(scan: DataFrame) -> DataFrame:
-    """Lines from `scan_folder`. Positions order a file's lines, but only within one scan."""
-    position = F.struct("block_start", F.monotonically_increasing_id().alias("row"))
-    return scan.select("file_name", position.alias("position"), "text")
+    place = F.lit(0).alias("block"), F.col("line_no").alias("position")
+    return table.select("file_name", *place, text.alias("text"), *keep)
 
 
 def is_session_file(file_name: Column) -> Column:
@@ -93,56 +62,61 @@ def is_session_file(file_name: Column) -> Column:
     return has_extension & ~file_name.contains("/") & ~is_dimension
 
 
-def _fields(text: Column) -> Column:
-    return split_fields(text, F.col("delim"), F.col("separator"))
-
-
-@cache
-def _file_summary() -> list[Column]:
-    text = F.col("text")
-    return [
-        F.count_if(text != "").alias("filled_lines"),
-        F.min(F.when(text != "", F.struct("position", "text"))).alias("header"),
-        F.max(F.array_size(_fields(text))).alias("most_fields"),
-        F.bool_or(leaves_quote_open(text, F.col("delim"), F.col("separator"))).alias("open_quote"),
-    ]
-
-
 @cache
-def _headings() -> Column:
-    return _fields(F.col("header.text"))
+def _line_fields() -> Column:
+    return computed_once(split_fields(F.col("text"), F.col("delim"), F.col("separator")))
 
 
 @cache
-def _line_fields() -> Column:
-    return computed_once(_fields(F.col("text")))
+def _field_count() -> Column:
+    """The number of a line's `fields`, or null if it leaves a quote open."""
+    is_open = leaves_quote_open(F.col("text"), F.col("delim"), F.col("separator"))
+    return computed_once(F.when(~is_open, F.array_size("fields")))
 
 
 def describe_files(lines: DataFrame, *file_columns: str) -> DataFrame:
     """One row per file and delimiter, from lines that also have delim and separator.
 
-    Gives the number of filled_lines, the position and hash of the header, whether the file is
-    malformed, and under each name of HEADINGS plus `_at` the column's place, from 0, or -1.
+    Gives the number of filled_lines, the position, hash and width of the header, whether the file
+    is malformed, and under each name of HEADINGS plus `_at` the column's place, from 0, or -1.
+    Every line is first described as if it were the header. That takes only numbers, which Spark can
+    aggregate in a hash table, whereas keeping the header's text would make it sort all lines.
     """
     key = ["file_name", "delim", "separator", *file_columns]
-    files = lines.groupBy(key).agg(*_file_summary()).withColumn("headings", _headings())
+    as_header = {"position": "position", "hash": "xxhash64(text)", "width": "width"}
+    for place, heading in zip(_PLACES, HEADINGS.values()):
+        as_header[place] = f"int(array_position(fields, '{heading}')) - 1"
+    of_first_line = ", ".join(
+        f"min_by({value}, if(text != '', position, NULL)) AS {name}"
+        for name, value in as_header.items()
+    )
+    split = lines.withColumn("fields", _line_fields()).withColumn("width", _field_count())
+    blocks = split.groupBy(*key, "block").agg(
+        F.expr("count_if(text != '') AS filled_lines"),
+        F.expr(f"struct({of_first_line}) AS header"),
+        F.expr("max(width) AS widest"),
+        F.expr("bool_or(width IS NULL) AS open_quote"),
+    )
+    files = blocks.groupBy(key).agg(
+        F.expr("sum(filled_lines) AS filled_lines"),
+        F.expr("min_by(header, if(filled_lines > 0, block, NULL)) AS header"),
+        F.expr("max(widest) AS widest"),
+        F.expr("bool_or(open_quote) AS open_quote"),
+    )
     return files.selectExpr(
         *key,
         "filled_lines",
-        "struct(header.position AS position, xxhash64(header.text) AS hash) AS header",
-        "open_quote OR most_fields > array_size(headings) AS malformed",
-        *[
-            f"int(array_position(headings, '{heading}')) - 1 AS {name}_at"
-            for name, heading in HEADINGS.items()
-        ],
+        "struct(header.position, header.hash, header.width) AS header",
+        "open_quote OR widest > header.width AS malformed",
+        *[f"header.{place}" for place in _PLACES],
     )
 
 
-def split_records(lines: DataFrame) -> DataFrame:
+def split_records(lines: DataFrame, id_type: str = "bigint") -> DataFrame:
     """Adds the columns of HEADINGS to the data lines among lines joined to `describe_files`."""
 
     def value(name: str) -> str:
-        data_type = "bigint" if name in ("id_session", "id_subscriber") else "string"
+        data_type = id_type if name in ("id_session", "id_subscriber") else "string"
         return f"try_cast(nullif(get(fields, {name}_at), '') AS {data_type}) AS {name}"
 
     return (
@@ -173,20 +147,24 @@ def inspect_files(lines: DataFrame, switches: Switches) -> DataFrame:
 
 
 class Delivery:
-    """A set of switch files, inspected once on construction. Malformed files are logged."""
+    """A set of switch files, inspected once on construction. Malformed files are logged.
+
+    Sessions and subscribers have ids of the type `id_type`: bigint, or string for any text.
+    """
 
-    def __init__(self, lines: DataFrame, switches: Switches):
-        self._lines = lines
-        self._switches = switches
+    def __init__(self, lines: DataFrame, switches: Switches, id_type: str = "bigint"):
+        self._lines, self._switches, self._id_type = lines, switches, id_type
         self.files, seen = materialize_and_measure(
             inspect_files(lines, switches),
             "files",
             loaded=f"count_if(file_status = '{LOADED}')",
+            records="coalesce(sum(records), 0)",
             malformed=f"count_if(file_status = '{MALFORMED}')",
             example=f"min(if(file_status = '{MALFORMED}', file_name, NULL))",
         )
-        self.loaded_count = seen["loaded"]
-        if seen["malformed"]:
+        self.loaded_count, self.record_count = seen["loaded"], seen["records"]
+        self.malformed_count = seen["malformed"]
+        if self.malformed_count:
             logger.warning("skipping %(malformed)d malformed files, such as %(example)s", seen)
 
     def loaded(self) -> DataFrame:
@@ -198,12 +176,34 @@ class Delivery:
         skipped = self.files.where(F.col("file_status") != LOADED)
         return skipped.selectExpr("file_name", "file_status AS reason")
 
+    def malformed(self) -> DataFrame:
+        """The rows of `files` for the files that have faulty lines."""
+        return self.files.where(F.col("file_status") == MALFORMED)
+
+    def faults_among(self, table: DataFrame) -> DataFrame:
+        """The lines that make files malformed, from a table of file_name, line_no and line_text.
+
+        The cause is 'open_quote' or 'too_many_fields'. A line that leaves a quote open has no number
+        of fields, and under such a header no line has too many.
+        """
+        headers = self.malformed().selectExpr("file_name", "header.width AS header_fields")
+        lines = numbered_lines(table, "line_no", "line_text")
+        lines = self._switches.tag(lookup_join(lines, headers, "file_name", self.malformed_count))
+        lines = lines.withColumn("fields", _line_fields()).withColumn("line_fields", _field_count())
+        return lines.where("line_fields IS NULL OR line_fields > header_fields").selectExpr(
+            "file_name",
+            "line_no",
+            "if(line_fields IS NULL, 'open_quote', 'too_many_fields') AS cause",
+            "header_fields",
+            "line_fields",
+            "line_text",
+        )
+
     def records(self) -> DataFrame:
-        """One uncleaned record, tagged with its switch, per data line of the loaded files."""
-        layouts = self.loaded().select("file_name", "header", *[f"{name}_at" for name in HEADINGS])
+        """Each data line of the loaded files, tagged with its switch and split into a record."""
+        layouts = self.loaded().select("file_name", "header", *_PLACES)
         lines = lookup_join(self._lines, layouts, "file_name", self.loaded_count)
-        records = split_records(self._switches.tag(lines))
-        return records.select(*RECORD_COLUMNS, "start_pattern", "start_template")
+        return split_records(self._switches.tag(lines), self._id_type)
 
     def clean_records(self) -> DataFrame:
         """The usable records, each with its file_name.

@@ -1,29 +1,4 @@
 -- Every filled line read under every delimiter, and whether its file is malformed under it.
-WITH delimiters AS (
-    SELECT DISTINCT
-        delim,
-        printf('[%s]((?:"(?:[^"]|"")*")?(?:[^"%s][^%s]*)?)', delim, delim, delim) AS field
-    FROM psx_attrs
-    WHERE delim IS NOT NULL
-), split AS (
-    SELECT
-        file_name, is_header, delim,
-        NOT regexp_full_match(delim || content, '(?:' || field || ')*') AS quote_open,
-        list_transform(
-            regexp_extract_all(delim || content, field, 1),
-            lambda raw: nullif(if(
-                starts_with(raw, '"'),
-                replace(regexp_replace(raw, '^"((?:[^"]|"")*)"', '\1'), '""', '"'),
-                raw
-            ), '')
-        ) AS fields
-    FROM (SELECT * FROM filled_lines WHERE contains(content, '"')), delimiters
-    UNION ALL
-    SELECT
-        file_name, is_header, delim, false,
-        list_transform(string_split(content, delim), lambda raw: nullif(raw, ''))
-    FROM (SELECT * FROM filled_lines WHERE NOT contains(content, '"')), delimiters
-)
 SELECT
     file_name, delim, line.is_header,
     bool_or(line.quote_open OR len(line.fields) > len(head.fields))
@@ -33,5 +8,5 @@ SELECT
     line.fields[list_position(head.fields, 'StartSession')] AS start_session,
     line.fields[list_position(head.fields, 'UpTx')] AS up_tx,
     line.fields[list_position(head.fields, 'DownTx')] AS down_tx
-FROM split AS line
-JOIN (SELECT * FROM split WHERE is_header) AS head USING (file_name, delim)
+FROM line_fields AS line
+JOIN (SELECT * FROM line_fields WHERE is_header) AS head USING (file_name, delim)

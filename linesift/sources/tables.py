@@ -48,6 +48,12 @@ TABLE_COLUMNS = {
         "case_day": ("session_day", "date"),
         "compromised": ("compromised", "boolean"),
     },
+    "verdict_log": {
+        "id_subscriber": ("id_subscriber", "bigint"),
+        "case_day": ("session_day", "date"),
+        "compromised": ("compromised", "boolean"),
+        "given_at": ("given_at", "timestamp_ntz"),
+    },
 }
 
 

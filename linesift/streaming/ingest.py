@@ -1,44 +1,60 @@
 """Getting records in: from arriving files, and without the copies that switches resend."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from linesift.operators.cleaning import RECORD_IDENTITY, RECORD_SCHEMA, clean_records
 from linesift.operators.switches import Switches
-from linesift.sources.session_files import SKIPPED_SCHEMA, Delivery, scan_folder, scanned_lines
+from linesift.sources.drop_folder import LOCAL_FILE_OPTIONS, FolderDelivery, spark_overlooks
+from linesift.sources.session_files import FAULT_SCHEMA, SKIPPED_SCHEMA
 from linesift.sources.tables import Tables
-from linesift.storage.commits import AppendTable
+from linesift.storage.commits import AppendTable, KeyedTable
 from linesift.storage.paths import SharedPath
 from linesift.storage.workspace import output_folder
 from linesift.streaming.job import StreamJob, is_new_key, replay, with_batch_time
 
-
-def watch_folder(drop_folder: SharedPath, files_per_batch: int | None = None) -> DataFrame:
-    """The stream of lines for `FileIngest`. Files must appear whole, for instance by a rename.
-
-    Spark would by default pass over files that were written a week before the newest one.
-    """
-    reader = drop_folder.spark.readStream.option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return scan_folder(reader, drop_folder)
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 class FileIngest(StreamJob):
-    """Appends the clean records of each arriving switch file, and notes the files it skips."""
+    """Appends the clean records of each switch file that arrives in a drop folder, and notes the
+    files that it skips and their faulty lines. Files must appear whole, for instance by a rename.
 
-    def __init__(self, folder: SharedPath, switches: Switches):
+    The stream carries only names and sizes, so a file that is not wanted is never opened.
+    """
+
+    def __init__(self, folder: SharedPath, switches: Switches, drop_folder: SharedPath):
         super().__init__(folder)
-        self._switches = switches
+        self._switches, self._drop_folder = switches, drop_folder
         self._records = AppendTable(self.log, "records", f"file_name string, {RECORD_SCHEMA}")
-        self.skipped_files = AppendTable(self.log, "skipped_files", SKIPPED_SCHEMA)
+        self.skipped_files = KeyedTable(self.log, "skipped_files", SKIPPED_SCHEMA, ["file_name"])
+        self.faulty_lines = AppendTable(self.log, "faulty_lines", FAULT_SCHEMA)
+
+    def watch(self, every: str | None = None, files_per_batch: int = 100_000) -> StreamingQuery:
+        """Starts the job on its drop folder; see `StreamJob.start`."""
+        reader = self.folder.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+        # Spark would by default pass over files that were written a week before the newest one.
+        reader = reader.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
+        reader = reader.options(**LOCAL_FILE_OPTIONS, recursiveFileLookup=True)
+        return self.start(reader.load(self._drop_folder.as_pattern()), every)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream
+        prefix = unquote(self._drop_folder.uri()).rstrip("/") + "/"
+        return stream.select(F.substr("path", F.lit(len(prefix) + 1)).alias("file_name"), "length")
 
     def apply(self, batch: DataFrame, commit: str) -> None:
-        delivery = Delivery(scanned_lines(batch), self._switches)
+        sizes = dict(batch.collect())
+        for name, size in self._drop_folder.children().items():
+            if size is not None and spark_overlooks(name, size):
+                sizes[name] = size
+        delivery = FolderDelivery(self._drop_folder, sizes, self._switches)
         self._records.append(commit, delivery.clean_records())
-        self.skipped_files.append(commit, delivery.skipped())
+        self.skipped_files.upsert(commit, delivery.skipped())
+        if delivery.malformed_count:
+            self.faulty_lines.append(commit, delivery.faults())
 
     def result(self) -> DataFrame:
         return self._records.read()

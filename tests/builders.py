@@ -190,4 +190,5 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
     }
     for rows in tables.values():
         rng.shuffle(rows)
+    tables["verdict_log"] = [(*row, at(rng.randrange(-24, 250))) for row in tables["case_verdicts"]]
     return tables

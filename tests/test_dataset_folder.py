@@ -15,10 +15,13 @@ from linesift.cli import main
 from linesift.errors import InvalidInputError, MissingInputError
 from linesift.jobs.drilldown import drilldown_from_folder, read_export
 from linesift.jobs.report import report_from_folder
+from linesift.sources import client_types
 from linesift.sources.client_types import read_client_types
 from linesift.sources.dataset_folder import DatasetFolder
 from linesift.sources.plan_catalog import read_plan_catalog
 from linesift.storage.paths import SharedPath
+from linesift.storage.report_file import read_report
+from linesift.storage.workspace import published
 from linesift.streaming.ingest import FileIngest
 from tests.builders import HEADER
 from tests.comparison import assert_rows, fetch
@@ -66,6 +69,7 @@ DATASET = {
     "plan.json": '[{"Id": 100, "Enabled": true},\n {"Id": 200, "Enabled": false}]',
     "result_optimized_cleaned2.csv": "Id\n2\n3\n2\n42\n",
 }
+FAULT = "psx_a1_002.csv", 3, "too_many_fields", 5, 6, "91,1,01-01-2024 11:00:00,900,1,surplus"
 REPORT = [
     *[(1, "u1", "P", 100, True, True, float(total)) for total in (200, 300, 400, 500, 600, 600)],
     (2, "u2", "C", 200, False, True, 1925.0),
@@ -91,7 +95,7 @@ def write_files(folder: Path, files: dict) -> str:
 @pytest.fixture
 def dataset(tmp_path):
     """Writes the dataset with some files changed, into a folder with an awkward name."""
-    return lambda changes=(): write_files(tmp_path / "данные a+b", DATASET | dict(changes))
+    return lambda changes=(): write_files(tmp_path / "данные a+b [2024] {x}", DATASET | dict(changes))
 
 
 def test_report_and_its_rerun(spark, dataset, caplog):
@@ -100,13 +104,50 @@ def test_report_and_its_rerun(spark, dataset, caplog):
     assert "1 malformed files, such as psx_a1_002.csv" in caplog.text
     assert_rows(report_from_folder(spark, folder), REPORT)
     assert_rows(
-        spark.read.parquet(f"{folder}/skipped_files"),
+        published(SharedPath(spark, folder), "skipped_files"),
         [
             ("psx_zz_001.csv", "unknown_switch"),
             ("psx_a1_002.csv", "malformed"),
             ("psx_a1_003.csv", "header_only"),
+            ("psx_a1_004.csv", "empty"),
         ],
     )
+    assert_rows(published(SharedPath(spark, folder), "record_counts"), [(20, 2)])
+    assert_rows(published(SharedPath(spark, folder), "faulty_lines"), [FAULT])
+
+
+def test_unwanted_files_are_listed_without_being_opened(spark, dataset):
+    unwanted = {
+        "psx_zz_large.csv": (HEADER * 100, "unknown_switch"),
+        "_notes.csv": ("x", "unknown_switch"),
+        "psx_a1_001.csv.bak": (HEADER, "ignored"),
+    }
+    files = {name: content for name, (content, _) in unwanted.items()}
+    delivery = DatasetFolder(spark, dataset(files | {"old/psx_a1_1.csv": HEADER})).delivery
+    opened = {Path(path).name for path in delivery.records().inputFiles()}
+    assert "psx_a1_001.csv" in opened and opened.isdisjoint([*unwanted, "psx_a1_1.csv"])
+    skipped = dict(delivery.skipped().collect())
+    assert all(skipped[name] == reason for name, (_, reason) in unwanted.items())
+
+
+def test_text_ids_need_their_option_and_their_loss_is_reported(spark, dataset, output, caplog):
+    rows = ["S-9,L-01,1-1-2024 0:0:0,9,1", "S-10,L-01,1-1-2024 0:0:0,1,9"]
+    rows += ["x,L-01,1-1-2024 1:0:0,8,1", "x,L-1,1-1-2024 1:0:0,8,1"]
+    folder = dataset(
+        {
+            "psx_a1_001.csv": "\n".join([HEADER, *rows]),
+            "psx_b2_001.txt": None,
+            "subscribers.csv": "IdClient,IdOnPSX\nu2,L-01\n",
+            "result_optimized_cleaned2.csv": "Id\nL-01\n",
+        }
+    )
+    assert report_from_folder(spark, folder).isEmpty()
+    assert "cleaning dropped 4 of 4 records" in caplog.text
+    report = report_from_folder(spark, folder, Rule(min_streak=2), text_ids=True)
+    assert_rows(report, [("L-01", "u2", "C", 200, False, True, 9.0)])
+    main(["drilldown", folder, str(output), "--text-ids"])
+    points = read_export(spark, str(output), "anomalies_L-01").collect()
+    assert [point.id_session for point in points] == ["S-10", "S-9", "x"]
 
 
 def test_report_parts_have_the_header_and_are_in_order(spark, dataset, configure):
@@ -176,9 +217,27 @@ def test_a_missing_column_is_named(spark, dataset):
         report_from_folder(spark, dataset({"subscribers.csv": "IdClient,Line\nu1,1\n"}))
 
 
-def test_a_folder_without_session_data_is_an_error(spark, dataset):
+def test_a_folder_without_session_data_is_an_error_that_leaves_the_causes(spark, dataset):
+    folder = dataset({"psx_a1_001.csv": None, "psx_b2_001.txt": None})
     with pytest.raises(MissingInputError, match="no session file"):
-        report_from_folder(spark, dataset({"psx_a1_001.csv": None, "psx_b2_001.txt": None}))
+        report_from_folder(spark, folder)
+    assert_rows(published(SharedPath(spark, folder), "faulty_lines"), [FAULT])
+
+
+def test_a_failing_cluster_is_not_taken_for_a_damaged_type_file(spark, dataset, monkeypatch):
+    failing = spark.range(1).selectExpr("raise_error('connection lost')")
+    monkeypatch.setattr(client_types, "_read_uids", lambda path: failing.collect())
+    with pytest.raises(Exception, match="connection lost"):
+        read_client_types(SharedPath(spark, dataset()))
+
+
+def test_an_unsupported_date_format_stops_a_job_only_if_records_use_it(spark, dataset):
+    switches = DATASET["psxattrs.csv"] + "3,c3,;,%d/%m/%y\n4,d4,|,%G-%V\n"
+    assert_rows(report_from_folder(spark, dataset({"psxattrs.csv": switches})), REPORT)
+    used = dataset({"psxattrs.csv": switches, "psx_d4_1.txt": DATASET["psx_b2_001.txt"]})
+    with pytest.raises(Exception, match="unsupported directive %G"):
+        report_from_folder(spark, used)
+    assert_rows(read_report(SharedPath(spark, used)), REPORT)
 
 
 def test_the_command_line_explains_missing_input(spark, dataset, output):
@@ -219,12 +278,28 @@ def test_files_on_disk_read_like_the_table_of_their_lines(spark, odd_dir, tmp_pa
     columns = ["file_name", "id_session", "turn_on", "up_tx"]
     expected = fetch(odd_dir, f"SELECT {', '.join(columns)} FROM clean_file_records")
     assert_rows(dataset.clean_records().select(columns), expected)
+    assert_rows(dataset.delivery.faults(), fetch(odd_dir, "SELECT * FROM diagnose_malformed_files"))
+
+
+def test_faulty_lines_are_numbered_across_the_blocks_of_a_file(spark, dataset, output, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "300"})
+    lines = ["\ufeff", *[""] * 400, HEADER, *["1,2,3"] * 200, '1,"2', "", ",,,,,"]
+    folder = dataset({"psx_a1_002.csv": "\n".join(lines), "psx_a1_5.csv": '"Id\n1,2,3'})
+    main(["diagnose", folder, str(output)])
+    assert_rows(
+        published(output, "faulty_lines"),
+        [
+            ("psx_a1_002.csv", 603, "open_quote", 5, None, '1,"2'),
+            ("psx_a1_002.csv", 605, "too_many_fields", 5, 6, ",,,,,"),
+            ("psx_a1_5.csv", 1, "open_quote", None, None, '"Id'),
+        ],
+    )
 
 
 def test_the_ingest_stream_takes_each_arriving_file_once(spark, dataset, output):
     folder = dataset({"psx_b2_001.txt": None})
     main(["ingest", folder, str(output)])
-    job = FileIngest(output, DatasetFolder(spark, folder).switches)
+    job = FileIngest(output, DatasetFolder(spark, folder).switches, SharedPath(spark, folder))
     assert job.result().count() == 13
 
     arrival = DATASET["psx_b2_001.txt"]
@@ -236,6 +311,12 @@ def test_the_ingest_stream_takes_each_arriving_file_once(spark, dataset, output)
     skipped = job.skipped_files.read().collect()
     assert skipped.count(("psx_a1_002.csv", "malformed")) == 1
     assert ("old/psx_b2_2.txt", "ignored") in skipped
+    assert skipped.count(("psx_a1_004.csv", "empty")) == 1
+    assert_rows(job.faulty_lines.read(), [FAULT])
+
+    write_files(Path(folder), {"psx_a1_alone.csv": ""})
+    main(["ingest", folder, str(output)])
+    assert ("psx_a1_alone.csv", "empty") in job.skipped_files.read().collect()
 
 
 @pytest.mark.parametrize(

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from linesift.catalog import named_queries
 from linesift.definitions import sql_for
 from linesift.operators import joins, switches
-from linesift.operators.hour_ranges import HourRanges
+from linesift.operators.hour_ranges import HourRanges, materialize_with_filter
+from linesift.sources.session_files import inspect_files
+from linesift.sources.tables import Tables
 from linesift.storage.commits import CommitLog, KeyedTable
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_rows
 
 QUERIES = named_queries()
 
@@ -104,3 +106,30 @@ def test_a_keyed_table_is_narrowed_before_its_versions_are_merged(spark, output,
     wanted = spark.range(3).toDF("hour_no")
     narrowed = table.read(narrow=lambda rows: rows.join(wanted, "hour_no", "left_semi"))
     assert re.search("(?s)Window.*Join", final_plan(narrowed)) and narrowed.count() == 3
+
+
+def test_stored_rows_are_narrowed_to_changed_keys_before_any_shuffle(spark, output, configure):
+    configure(NO_BROADCASTS)
+    log = CommitLog(output)
+    table = KeyedTable(log, "hours", "hour_no int", ["hour_no"])
+    for _ in range(2):
+        with log.commit() as commit:
+            table.upsert(commit, spark.range(100).toDF("hour_no"))
+    _, touched = materialize_with_filter(spark.range(50, 52).toDF("hour_no"), ["hour_no"])
+    narrowed = table.read(narrow=touched)
+    assert "hashpartitioning" not in final_plan(narrowed).split("BroadcastHashJoin")[1]
+    assert_rows(narrowed, [(50,), (51,)])
+
+
+def test_raw_lines_are_aggregated_without_being_sorted(spark, odd_dir):
+    tables = Tables(spark, odd_dir)
+    plan = final_plan(inspect_files(tables.file_lines(), tables.switches))
+    assert "Sort" not in plan[plan.rindex("HashAggregate") :]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("right_type", ["int", "decimal(12, 2)", "string"])
+def test_keys_of_different_types_join_as_they_compare(spark, how, right_type):
+    left = spark.range(-5, 20).selectExpr("id % 10 AS key", "id")
+    right = spark.range(-2, 4).selectExpr(f"CAST(id AS {right_type}) AS key", "id AS other")
+    assert_rows(joins.skew_join(left, right, "key", how), left.join(right, "key", how).collect())
