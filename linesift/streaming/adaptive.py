@@ -1,46 +1,65 @@
 """Scores arriving traffic with a model that keeps learning from verdicts as behaviour drifts."""
 
+import json
+from bisect import bisect_left
 from collections.abc import Callable
 from datetime import date, timedelta
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linesift.functions.clock import session_day
 from linesift.learning.features import OWN_DAY_TRAITS, day_traits
 from linesift.learning.online import Belief
-from linesift.operators.cases import SUBSCRIBER_DAY, labelled_cases
+from linesift.operators.cases import SUBSCRIBER_DAY
 from linesift.operators.cleaning import clean_records
 from linesift.operators.hour_ranges import TOUCHED_DAYS, HourRanges
-from linesift.operators.joins import skew_join
+from linesift.operators.joins import lookup_join
 from linesift.operators.rollup import SESSION_HOUR_SCHEMA, SESSION_HOURS_BY_TIME, roll_up
 from linesift.operators.switches import Switches
 from linesift.sources.tables import Tables
-from linesift.storage.commits import AppendTable, KeyedTable
+from linesift.storage.commits import KeyedTable
 from linesift.storage.paths import SharedPath
-from linesift.storage.workspace import materialize_and_count, measured, output_folder
+from linesift.storage.workspace import materialize_and_measure, measured, output_folder
 from linesift.streaming.job import StreamJob, replay
 
-_SCORE_SCHEMA = (
-    "id_subscriber bigint, session_day date, session_hours bigint, probability double, "
-    "learned_through date"
-)
+_DAY = "id_subscriber bigint, session_day date"
+_DAYS_BY_TIME = SUBSCRIBER_DAY[::-1]
+_VERDICT = [*_DAYS_BY_TIME, "positive"]
+_SCORE_SCHEMA = f"{_DAY}, session_hours bigint, probability double, learned_through date"
 _MODEL_SCHEMA = "learned_through date, coefficients array<double>, precision array<double>"
 
+# The belief at the end of each day on which something was learned, oldest first.
+Models = dict[date, Belief]
 
-def _traits_of_changed_days(session_hours: DataFrame, changed: DataFrame) -> DataFrame:
-    day = session_day().alias("session_day")
-    days = changed.select("id_subscriber", day).distinct()
-    return day_traits(skew_join(session_hours.select("*", day), days, SUBSCRIBER_DAY, "left_semi"))
+
+def _score(traits: DataFrame, models: Models, day_numbers: list[int]) -> DataFrame:
+    """Scores each day with the last model from before it."""
+    ends, beliefs = [None, *models], [Belief.initial(), *models.values()]
+    chosen = {}
+    for number in day_numbers:
+        place = bisect_left(ends, date(1970, 1, 1) + timedelta(days=number), lo=1) - 1
+        chosen[number] = {"end": ends[place], "weights": beliefs[place].coefficients.tolist()}
+    lookup = F.from_json(
+        F.lit(json.dumps(chosen, default=str)),
+        "map<string, struct<end: date, weights: array<double>>>",
+    )
+    rows = traits.withColumn("model", lookup[F.unix_date("session_day").cast("string")])
+    terms = [f"model.weights[{i}] * {term}" for i, term in enumerate(["1", *OWN_DAY_TRAITS])]
+    probability = f"1 / (1 + exp(-({' + '.join(terms)}))) AS probability"
+    return rows.selectExpr("*", probability, "model.end AS learned_through")
 
 
 class AdaptiveDetector(StreamJob):
     """Keeps a score per subscriber-day. Records are expected in the order of received_at.
 
-    A batch first rescores the days that it touches, with the model as it stands. The model then
-    learns the verdicts of the days that have become `verdict_delay_days` old since it last learned.
-    `read_verdicts` is called anew each time. A verdict's weight halves every `half_life_days`.
+    Whenever a day ends, by received_at, the model learns the verdicts that were given by then on
+    finished days. Each distinct verdict is learned exactly once, however late it or its case's
+    traffic turns up, and its weight halves every `half_life_days`. `read_verdicts` is called anew
+    each time. A day is always scored by the model from its own start, so also a rescore after late
+    records knows nothing of its verdict.
     """
 
     output_mode = "update"
@@ -50,21 +69,20 @@ class AdaptiveDetector(StreamJob):
         folder: SharedPath,
         switches: Switches,
         read_verdicts: Callable[[], DataFrame],
-        verdict_delay_days: int = 1,
         half_life_days: float = 7,
     ):
         super().__init__(folder)
         self._switches = switches
         self._read_verdicts = read_verdicts
-        self._verdict_delay = timedelta(days=verdict_delay_days)
         self._half_life_days = half_life_days
         sums = f"{SESSION_HOUR_SCHEMA}, up_tx double, down_tx double"
         self._session_hours = KeyedTable(self.log, "session_hours", sums, SESSION_HOURS_BY_TIME)
-        traits = ", ".join(f"{trait} double" for trait in OWN_DAY_TRAITS)
-        self._days = KeyedTable(
-            self.log, "days", f"{_SCORE_SCHEMA}, {traits}", SUBSCRIBER_DAY[::-1]
-        )
-        self.models = AppendTable(self.log, "models", _MODEL_SCHEMA)
+        traits = ", ".join([_DAY, "session_hours bigint", *map("{} double".format, OWN_DAY_TRAITS)])
+        self._traits = KeyedTable(self.log, "traits", traits, _DAYS_BY_TIME)
+        self._scores = KeyedTable(self.log, "scores", _SCORE_SCHEMA, _DAYS_BY_TIME)
+        self.models = KeyedTable(self.log, "models", _MODEL_SCHEMA, ["learned_through"])
+        verdict = f"{_DAY}, positive boolean, learned_on date"
+        self.learned = KeyedTable(self.log, "learned_verdicts", verdict, _VERDICT)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         received_on = F.max("received_at").cast("date").alias("received_on")
@@ -72,50 +90,66 @@ class AdaptiveDetector(StreamJob):
         return session_hours.drop("turn_on", "records")
 
     def apply(self, batch: DataFrame, commit: str) -> None:
-        batch, seen = measured(batch, days=TOUCHED_DAYS, today="max(received_on)")
-        changed = self._session_hours.upsert(commit, batch)
-        same_days = HourRanges(seen.get["days"]).contain()
-        traits = _traits_of_changed_days(self._session_hours.read(commit).where(same_days), changed)
-
-        belief, learned_through = self._current_belief()
-        score = {
-            "probability": belief.model().probability(),
-            "learned_through": F.lit(learned_through).cast("date"),
-        }
-        self._days.upsert(commit, traits.withColumns(score))
-        if today := seen.get["today"]:
-            self._learn(belief, learned_through, today - self._verdict_delay, commit)
+        batch, seen = measured(batch, days=TOUCHED_DAYS, today="max(received_on)", rows="count(*)")
+        day = session_day().alias("session_day")
+        changed = self._session_hours.upsert(commit, batch).select("id_subscriber", day).distinct()
+        seen = seen.get
+
+        def of_changed_days(stored: DataFrame) -> DataFrame:
+            stored = stored.where(HourRanges(seen["days"]).contain()).select("*", day)
+            return lookup_join(stored, changed, SUBSCRIBER_DAY, seen["rows"], "left_semi")
+
+        hours = self._session_hours.read(commit, of_changed_days)
+        traits = self._traits.upsert(commit, day_traits(hours))
+        models = self._saved_models()
+        if seen["today"]:
+            models |= self._learn(models, seen["today"] - timedelta(days=1), commit)
+        self._scores.upsert(commit, _score(traits, models, seen["days"]))
 
     def result(self) -> DataFrame:
-        return self._days.read().drop(*OWN_DAY_TRAITS)
-
-    def _current_belief(self) -> tuple[Belief, date | None]:
-        saved = self.models.read_latest().first()
-        if saved is None:
-            return Belief.initial(), None
-        precision = np.reshape(saved.precision, (len(saved.coefficients), -1))
-        return Belief(np.array(saved.coefficients), precision), saved.learned_through
-
-    def _learn(
-        self, belief: Belief, learned_through: date | None, last_day: date, commit: str
-    ) -> None:
-        since = learned_through or date.min
-        if last_day <= since:
-            return
-        unlearned = f"session_day > DATE '{since}' AND session_day <= DATE '{last_day}'"
-        cases = labelled_cases(self._read_verdicts()).where(unlearned)
-        examples = self._days.read(commit).join(cases, SUBSCRIBER_DAY)
-        examples, example_count = materialize_and_count(examples, "examples")
-        if not example_count:
-            return
-        kept_share = 0.5 ** ((last_day - since).days / self._half_life_days)
-        belief = belief.faded(kept_share).updated(examples)
-        model = self.folder.spark.range(1, numPartitions=1).select(
-            F.lit(last_day).alias("learned_through"),
-            F.lit(belief.coefficients).alias("coefficients"),
-            F.lit(belief.precision.ravel()).alias("precision"),
-        )
-        self.models.append(commit, model)
+        return self._scores.read()
+
+    def _saved_models(self) -> Models:
+        return {
+            end: Belief(np.array(coefficients), np.reshape(precision, (len(coefficients), -1)))
+            for end, coefficients, precision in sorted(self.models.read().collect())
+        }
+
+    def _unlearned_examples(self, first_day: date, last_day: date, commit: str) -> DataFrame:
+        """The new verdicts that are due by `last_day`, with their case's traits and learned_on."""
+        due = F.expr(f"greatest(date(min(given_at)), session_day, DATE '{first_day}')")
+        verdicts = self._read_verdicts().dropna().withColumnRenamed("compromised", "positive")
+        verdicts = verdicts.groupBy(_VERDICT).agg(due.alias("learned_on"))
+        verdicts = verdicts.where(F.col("learned_on") <= last_day)
+        verdicts = verdicts.join(self.learned.read(), _VERDICT, "left_anti")
+        verdicts, seen = materialize_and_measure(verdicts, "verdicts", rows="count(*)")
+
+        def of_cases(stored: DataFrame) -> DataFrame:
+            return lookup_join(stored, verdicts, SUBSCRIBER_DAY, seen["rows"], "left_semi")
+
+        return self._traits.read(commit, of_cases).join(verdicts, SUBSCRIBER_DAY)
+
+    def _learn(self, models: Models, last_day: date, commit: str) -> Models:
+        """Makes and saves the models of the days up to `last_day` that bring something new."""
+        previous = max(models, default=date.min)
+        if last_day <= previous:
+            return {}
+        examples = self._unlearned_examples(previous + timedelta(days=1), last_day, commit)
+        examples, seen = materialize_and_measure(examples, "cases", days="collect_set(learned_on)")
+        belief, added = models.get(previous, Belief.initial()), {}
+        for day in sorted(seen["days"]):
+            belief = belief.faded(0.5 ** ((day - previous).days / self._half_life_days))
+            belief = added[day] = belief.updated(examples.where(F.col("learned_on") == day))
+            previous = day
+        if added:
+            rows = {
+                "learned_through": list(added),
+                "coefficients": [belief.coefficients for belief in added.values()],
+                "precision": [belief.precision.ravel() for belief in added.values()],
+            }
+            self.models.upsert(commit, self.folder.spark.createDataFrame(pa.table(rows)))
+            self.learned.upsert(commit, examples)
+        return added
 
 
 def stream_adaptive_detector(
@@ -123,11 +157,11 @@ def stream_adaptive_detector(
 ) -> DataFrame:
     """Every subscriber-day with the probability of compromise that it got as its records arrived.
 
-    learned_through is the last day whose verdicts the scoring model had seen; it is null for days
-    scored before any verdict.
+    learned_through, always an earlier day, is the last one whose verdicts the scoring model had
+    seen; it is null for days before any verdict.
     """
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, output_dir, "adaptive")
-    job = AdaptiveDetector(folder, tables.switches, lambda: tables["case_verdicts"])
+    job = AdaptiveDetector(folder, tables.switches, lambda: tables["verdict_log"])
     replay(job, tables["session_records"])
     return job.result()

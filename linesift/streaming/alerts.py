@@ -97,7 +97,7 @@ class StreakAlerts(StreamJob):
     def __init__(self, folder: SharedPath, switches: Switches, rule: Rule = SUSTAINED_RULE):
         if rule.min_streak < 2:
             raise ValueError("streak alerts need a minimum streak of at least 2")
-        super().__init__(folder)
+        super().__init__(folder, rule)
         self._switches, self._rule = switches, rule
         edges, alerts = f"opening {_EDGE}, closing {_EDGE}", f"alert {_ALERT}, streak bigint"
         self._edges = KeyedTable(self.log, "hour_edges", f"{_HOUR}, {edges}", SUBSCRIBER_HOUR[::-1])

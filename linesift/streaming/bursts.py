@@ -42,7 +42,7 @@ class ActivityBursts(StreamJob):
     ):
         if gap_minutes < 60:
             raise ValueError("gap_minutes must be at least 60")
-        super().__init__(folder)
+        super().__init__(folder, rule, gap_minutes)
         self._switches, self._rule, self._gap_minutes = switches, rule, gap_minutes
         self._bursts = KeyedTable(self.log, "bursts", _SCHEMA, _KEY)
 

@@ -4,6 +4,7 @@ import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linesift.errors import SetupError
 from linesift.functions.clock import hour_number
-from linesift.storage.commits import CommitLog
+from linesift.storage.commits import CommitLog, Listings, sole_writer
 from linesift.storage.paths import SharedPath
-from linesift.storage.workspace import scratch_scope, vacate
+from linesift.storage.workspace import require_same, scratch_scope, vacate
 
 DELIVERIES_PER_REPLAY = 3
 _FEWEST_RECORDS_PER_FILE = 25_000
@@ -65,13 +66,15 @@ class StreamJob(ABC):
     """A stream whose checkpoint and tables live in one folder, from which it resumes.
 
     Each batch is one commit, labelled with its batch id. A batch that Spark offers again after a
-    stop is recognised by that label and not applied twice.
+    stop is recognised by that label and not applied twice. A job refuses to resume with other
+    `settings`, such as another rule, than those that its tables were built with.
     """
 
     output_mode = "append"
 
-    def __init__(self, folder: SharedPath):
+    def __init__(self, folder: SharedPath, *settings: object):
         self.folder = folder
+        self._settings = settings
         self.log = CommitLog(folder)
 
     @abstractmethod
@@ -96,21 +99,24 @@ class StreamJob(ABC):
         checkpoint = self.folder / "checkpoint"
         if self.log.commits() and not checkpoint.exists():
             raise SetupError(f"{self.folder} has tables but has lost the checkpoint that fed them")
+        require_same(self.folder, "settings", type(self).__name__, *self._settings)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
+        writer = writer.foreachBatch(partial(self._on_batch, {}))
         with _STARTING, _stream_settings(stream.sparkSession, state_partitions):
-            return writer.foreachBatch(self._on_batch).start(checkpointLocation=str(checkpoint))
+            return writer.start(checkpointLocation=str(checkpoint))
 
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def _on_batch(self, listings: Listings, batch: DataFrame, batch_id: int) -> None:
         label = f"batch{batch_id}"
-        if self.log.has_commit(label):
-            # Spark's own state advances only if the batch is computed.
-            batch.write.format("noop").mode("append").save()
-            return
-        # A stateful stream's own session has adaptive execution switched off. Materializing a batch
-        # brings it into the job's session, where joins can split hot keys.
-        with scratch_scope(self.folder.spark), self.log.commit(label) as commit:
-            self.apply(batch, commit)
+        with sole_writer(listings):
+            if self.log.has_commit(label):
+                # Spark's own state advances only if the batch is computed.
+                batch.write.format("noop").mode("append").save()
+                return
+            # A stateful stream's own session has adaptive execution switched off. Materializing a
+            # batch brings it into the job's session, where joins can split hot keys.
+            with scratch_scope(self.folder.spark), self.log.commit(label) as commit:
+                self.apply(batch, commit)
 
 
 def _write_deliveries(records: DataFrame, deliveries: int, folder: SharedPath) -> None:
@@ -130,8 +136,11 @@ def replay(job: StreamJob, records: DataFrame, deliveries: int = DELIVERIES_PER_
     """Feeds stored records to a job in the order of received_at, in equal stretches of time.
 
     The job runs once per delivery and resumes from its checkpoint each time. Deliveries wait in
-    the job's folder, so a replay that was stopped goes on from where it was.
+    the job's folder, so a replay that was stopped goes on from where it was. It refuses to go on
+    with other records; to keep taking in new ones, `start` the job on a live stream.
     """
+    count, checksum = records.agg(F.count("*"), F.sum(F.hash(*records.columns))).first()
+    require_same(job.folder, "records", count, checksum)
     waiting, inbox = job.folder / "replay_waiting", job.folder / "replay_inbox"
     if not inbox.exists():
         _write_deliveries(records, deliveries, vacate(job.folder, "replay_waiting"))
@@ -139,10 +148,11 @@ def replay(job: StreamJob, records: DataFrame, deliveries: int = DELIVERIES_PER_
 
     # Adaptive execution cannot merge state partitions, so a short history asks for fewer.
     spark = records.sparkSession
-    worthwhile = records.count() // _FEWEST_RECORDS_PER_STATE_PARTITION
+    worthwhile = count // _FEWEST_RECORDS_PER_STATE_PARTITION
     cores = spark.sparkContext.defaultParallelism
     partitions = min(int(spark.conf.get(_PARTITIONS)), max(cores, worthwhile))
-    stream = spark.readStream.schema(records.schema).parquet(str(inbox), recursiveFileLookup=True)
+    reader = spark.readStream.schema(records.schema)
+    stream = reader.parquet(inbox.as_pattern(), recursiveFileLookup=True)
 
     def catch_up() -> None:
         job.start(stream, state_partitions=partitions).awaitTermination()

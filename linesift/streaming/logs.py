@@ -1,12 +1,12 @@
 """Append-only logs. Both jobs expect their records in the order of received_at."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linesift.functions.aggregates import sums
 from linesift.functions.clock import hour_number, hour_start
 from linesift.operators.cleaning import RECORD_SCHEMA, clean_records
-from linesift.operators.hour_ranges import TOUCHED_DAYS, HourRanges
+from linesift.operators.hour_ranges import materialize_with_filter
 from linesift.operators.rollup import (
     SESSION_HOUR,
     SESSION_HOUR_SCHEMA,
@@ -29,7 +29,7 @@ class FlagTransitions(StreamJob):
     """Logs each delivery that raises or clears a session-hour's flag, with the sums until then."""
 
     def __init__(self, folder: SharedPath, switches: Switches, rule: Rule = DEFAULT_RULE):
-        super().__init__(folder)
+        super().__init__(folder, rule)
         self._switches, self._rule = switches, rule
         self._totals = KeyedTable(
             self.log, "totals", f"{SESSION_HOUR_SCHEMA}, {_SUMS}", SESSION_HOURS_BY_TIME
@@ -43,9 +43,9 @@ class FlagTransitions(StreamJob):
 
     def apply(self, batch: DataFrame, commit: str) -> None:
         deliveries = batch.groupBy(*SESSION_HOUR, "received_at").agg(*sums("up_tx", "down_tx"))
-        deliveries, seen = materialize_and_measure(deliveries, "deliveries", days=TOUCHED_DAYS)
+        deliveries, touched = materialize_with_filter(deliveries, SESSION_HOUR)
         # Totals so far have no received_at, which puts them ahead of the new deliveries.
-        so_far = self._totals.read().where(HourRanges(seen["days"]).contain())
+        so_far = self._totals.read(narrow=touched)
         in_order = Window.partitionBy(SESSION_HOUR).orderBy(F.asc_nulls_first("received_at"))
         steps = (
             deliveries.unionByName(so_far, allowMissingColumns=True)
@@ -88,11 +88,12 @@ class FinalSwitchLoad(StreamJob):
     """
 
     def __init__(self, folder: SharedPath, switches: Switches, wait_hours: int = 6):
-        super().__init__(folder)
+        super().__init__(folder, wait_hours)
         self._switches, self._wait_hours = switches, wait_hours
         totals = f"id_psx bigint, hour_no int, records bigint, {_SUMS}"
         self._closed = AppendTable(self.log, "closed_hours", totals)
         self._open = AppendTable(self.log, "open_hours", totals)
+        self._progress = AppendTable(self.log, "progress", "closed_through int")
         late = f"{RECORD_SCHEMA}, file_name string, received_at timestamp_ntz"
         self.late_records = AppendTable(self.log, "late_records", late)
 
@@ -101,29 +102,35 @@ class FinalSwitchLoad(StreamJob):
         return with_hour(clean_records(stream, self._switches)).withColumn("due", last_due_hour)
 
     def apply(self, batch: DataFrame, commit: str) -> None:
+        batch, seen = materialize_and_measure(batch, "records", due="max(due)")
         # Should a record come out of order after all, it must not reopen a published hour.
-        (published,) = self._closed.read().agg(F.max("hour_no")).first()
-        on_time = F.col("hour_no") > F.greatest("due", F.lit(published))
+        closed_before = self._closed_through()
+        on_time = F.col("hour_no") > F.greatest("due", closed_before)
         self.late_records.append(commit, batch.where(~on_time))
 
-        counted = {"records": F.lit(1), "up_tx": F.col("up_tx"), "down_tx": F.col("down_tx")}
-        arrivals = batch.withColumns(
-            {name: F.when(on_time, value) for name, value in counted.items()}
-        )
+        arrivals = batch.where(on_time).withColumn("records", F.lit(1))
         hours = arrivals.unionByName(self._open.read_latest(), allowMissingColumns=True)
-        hours = hours.groupBy("id_psx", "hour_no").agg(*sums(*counted), F.max("due").alias("due"))
-        hours, seen = materialize_and_measure(hours, "switch-hours", due="max(due)")
-        is_due = F.coalesce(F.col("hour_no") <= F.lit(seen["due"]), F.lit(False))
-        self._closed.append(commit, hours.where("records > 0").where(is_due))
-        self._open.append(commit, hours.where("records > 0").where(~is_due))
+        hours = hours.groupBy("id_psx", "hour_no").agg(*sums("records", "up_tx", "down_tx"))
+        last_due = F.greatest(F.lit(seen["due"]), closed_before)
+        self._close(commit, materialize(hours, "switch-hours"), last_due)
 
     def close_all(self) -> None:
         """Publishes the hours that are still open. Call it when the stream has ended."""
         still_open = self._open.read_latest()
-        if not still_open.isEmpty():
+        (last_open,) = still_open.agg(F.max("hour_no")).first()
+        if last_open is not None:
             with self.log.commit() as commit:
-                self._closed.append(commit, still_open)
-                self._open.append(commit, still_open.limit(0))
+                self._close(commit, still_open, F.lit(last_open))
+
+    def _closed_through(self) -> Column:
+        progress = self._progress.read_latest().first()
+        return F.lit(progress and progress.closed_through).cast("int")
+
+    def _close(self, commit: str, hours: DataFrame, last_due: Column) -> None:
+        self._closed.append(commit, hours.where(F.col("hour_no") <= last_due))
+        self._open.append(commit, hours.where(F.col("hour_no") > last_due))
+        one_row = self.folder.spark.range(1, numPartitions=1)
+        self._progress.append(commit, one_row.select(last_due.alias("closed_through")))
 
     def result(self) -> DataFrame:
         start = hour_start().alias("hour_start")

@@ -33,7 +33,7 @@ class SessionHourTotals(StreamJob):
     output_mode = "update"
 
     def __init__(self, folder: SharedPath, switches: Switches, rule: Rule = DEFAULT_RULE):
-        super().__init__(folder)
+        super().__init__(folder, rule)
         self._switches, self._rule = switches, rule
         schema = f"{ROLLUP_SCHEMA}, hacked boolean"
         self._table = KeyedTable(self.log, "session_hours", schema, SESSION_HOURS_BY_TIME)
@@ -71,7 +71,7 @@ class LiveReport(StreamJob):
     ):
         if rule.min_streak > 1:
             raise ValueError("the live report cannot require a streak")
-        super().__init__(folder)
+        super().__init__(folder, rule)
         self._switches, self._rule = switches, rule
         self._owners = materialize(accounts.owners(), "owners")
         key = ["hour_no", "id", "id_session", "id_psx"]
@@ -113,7 +113,7 @@ class WatchlistMonitor(StreamJob):
         watchlist: DataFrame,
         rule: Rule = DEFAULT_RULE,
     ):
-        super().__init__(folder)
+        super().__init__(folder, rule)
         self._switches, self._rule = switches, rule
         self._listed, self._listed_count = materialize_and_count(listed_ids(watchlist), "watchlist")
         schema = (

@@ -1,20 +1,23 @@
 """Streams give the batch result whatever the arrival order, batch boundaries and stops."""
 
 import random
+from datetime import date
 
 import pytest
 
+from linesift import Rule
 from linesift.catalog import named_queries
 from linesift.definitions import sql_for
 from linesift.errors import SetupError
 from linesift.operators import joins
 from linesift.sources.tables import Tables
-from linesift.streaming.alerts import StreakAlerts
+from linesift.streaming.adaptive import AdaptiveDetector
+from linesift.streaming.alerts import StreakAlerts, stream_streak_alerts
 from linesift.streaming.bursts import ActivityBursts
 from linesift.streaming.job import StreamJob
 from linesift.streaming.logs import FinalSwitchLoad
 from linesift.streaming.totals import SessionHourTotals, stream_watchlist_monitor
-from tests.builders import at, odd_tables, record, write_tables
+from tests.builders import at, frame, odd_tables, record, write_tables
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.failures import stopped_at_commit
 
@@ -127,3 +130,36 @@ def test_tables_without_their_checkpoint_are_refused(output, switches, deliver):
         pass
     with pytest.raises(SetupError, match="checkpoint"):
         deliver(job, [record(1, 0, 1, 1)])
+
+
+def test_a_replay_refuses_other_records_and_another_rule(spark, tmp_path):
+    records, output = [record(1, 0, 9, 1)], str(tmp_path / "alerts [1]")
+    folder = write_tables(tmp_path / "one", session_records=records)
+    stream_streak_alerts(spark, folder, output_dir=output)
+    with pytest.raises(SetupError, match="other settings"):
+        stream_streak_alerts(spark, folder, Rule(5.0, 2), output)
+    folder = write_tables(tmp_path / "two", session_records=records * 2)
+    with pytest.raises(SetupError, match="other records"):
+        stream_streak_alerts(spark, folder, output_dir=output)
+
+
+def test_late_verdicts_are_learned_once_and_never_score_their_own_day(
+    spark, output, switches, deliver
+):
+    days = [date(2024, 3, day) for day in range(3, 10)]
+    verdicts = [(1, days[0], True, at(30)), (1, days[0], True, at(99)), (3, days[0], False, at(2))]
+    schema = "id_subscriber bigint, session_day date, compromised boolean, given_at timestamp_ntz"
+    job = AdaptiveDetector(output, switches, lambda: frame(spark, verdicts, schema))
+
+    deliver(job, [record(1, 0, 9, 1), record(2, 0, 1, 9), record(1, 50, 9, 1)])
+    verdicts.append((2, days[0], False, at(3)))
+    deliver(job, [record(3, 1, 1, 9, received=100), record(1, 1, 9, 1, received=100)])
+    deliver(job, [record(1, 150, 9, 1)])
+
+    learned = job.learned.read().select("id_subscriber", "learned_on")
+    assert_rows(learned, [(1, days[1]), (2, days[2]), (3, days[2])])
+    assert_rows(job.models.read().select("learned_through"), [(days[1],), (days[2],)])
+    assert_rows(
+        job.result().select("session_day", "learned_through"),
+        [*[(days[0], None)] * 3, (days[2], days[1]), (days[6], days[2])],
+    )
