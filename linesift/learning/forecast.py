@@ -19,7 +19,9 @@ from linesift.sources.tables import Tables
 from linesift.storage.workspace import materialize
 
 _SLOT = ["weekend", "hour_of_day"]
-_HISTORY_HOURS = 2 * HOURS_PER_WEEK
+
+# An hour of this age weighs a quarter as much as the latest, and one of three times it a sixteenth.
+_QUARTER_WEIGHT_HOURS = 2 * HOURS_PER_WEEK
 
 # A switch's share of a slot is pulled towards its overall share as if by this many sessions.
 _PRIOR_SESSIONS = 500
@@ -36,10 +38,12 @@ def _expected_load(switches: DataFrame, history: DataFrame) -> DataFrame:
     rhythm of the network. A slot never seen takes after the same hour of the other kind of day.
     """
     history = _with_slot(history)
-    network = history.groupBy(_SLOT).agg(
-        F.sum("actual").alias("network"), F.count_distinct("hour_no").alias("hours_seen")
+    weighted = F.sum(F.col("actual") * F.col("weight"))
+    hours = history.groupBy(*_SLOT, "hour_no", "weight").agg(F.sum("actual").alias("actual"))
+    network = hours.groupBy(_SLOT).agg(
+        weighted.alias("network"), F.sum("weight").alias("hours_seen")
     )
-    own = history.groupBy("id_psx", *_SLOT).agg(F.sum("actual").alias("own"))
+    own = history.groupBy("id_psx", *_SLOT).agg(weighted.alias("own"))
     slots = (
         switches.withColumn("weekend", each_of([False, True]))
         .withColumn("hour_of_day", each_between(0, HOURS_PER_DAY - 1))
@@ -59,12 +63,13 @@ def _expected_load(switches: DataFrame, history: DataFrame) -> DataFrame:
 
 def forecast_load(session_hours: DataFrame, first_day: date, days: int = 2) -> DataFrame:
     """The forecast and the actual number of session-hours for each hour of some days, for every
-    switch that had traffic before them. Only the two weeks before `first_day` are learned."""
+    switch that had traffic before them. All earlier hours are learned, the recent ones most."""
     start, hour = first_hour_of(first_day), F.col("hour_no")
     load = session_hours.groupBy("id_psx", "hour_no").agg(F.count("*").alias("actual"))
     load = materialize(load, "switch-load")
     switches = load.where(hour < start).select("id_psx").distinct()
-    expected = _expected_load(switches, load.where(hour.between(start - _HISTORY_HOURS, start - 1)))
+    weight = F.pow(1 + (start - hour) / _QUARTER_WEIGHT_HOURS, -2)
+    expected = _expected_load(switches, load.where(hour < start).withColumn("weight", weight))
     hours = switches.withColumn("hour_no", each_between(start, start + days * HOURS_PER_DAY - 1))
     return (
         _with_slot(hours)

@@ -5,6 +5,7 @@ is bounded by the range of a double, at 150,000 bins, and is a few thousand in p
 expectation-maximisation can afford many starts, which it needs to get past local optima.
 """
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +17,8 @@ from linesift.operators.streaks import flag
 from linesift.sources.tables import Tables
 from linesift.storage.formats import no_rows
 
+logger = logging.getLogger(__name__)
+
 MIN_SD = 0.05
 
 _SCHEMA = "component int, observations bigint, weight double, log_mean double, log_sd double"
@@ -33,6 +36,7 @@ class Mixture:
     means: np.ndarray
     sds: np.ndarray
     log_likelihood: float
+    settled: bool
 
 
 def _maximise(
@@ -52,10 +56,11 @@ def _maximise(
         marginal = np.logaddexp(*joint)
         membership = np.exp(joint - marginal)
         log_likelihood = shares @ marginal
-        if log_likelihood - previous < _TOLERANCE:
+        if settled := log_likelihood - previous < _TOLERANCE:
             break
         previous = log_likelihood
-    return Mixture(weights.ravel() / weights.sum(), centres.ravel(), sds.ravel(), log_likelihood)
+    weights = weights.ravel() / weights.sum()
+    return Mixture(weights, centres.ravel(), sds.ravel(), log_likelihood, settled)
 
 
 def fit_histogram(counts: np.ndarray, means: np.ndarray, variances: np.ndarray) -> Mixture:
@@ -70,7 +75,10 @@ def fit_histogram(counts: np.ndarray, means: np.ndarray, variances: np.ndarray)
         *[(low <= means) & (means <= high) for low, high in zip(landmarks[1:4], landmarks[-2::-1])],
     ]
     fits = (_maximise(shares, means, variances, start) for start in starts)
-    return max(fits, key=lambda fit: fit.log_likelihood)
+    best = max(fits, key=lambda fit: fit.log_likelihood)
+    if not best.settled:
+        logger.warning("the mixture has not settled after %d steps", _MAX_STEPS)
+    return best
 
 
 def ratio_mixture(session_hours: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ coefficients given that belief and the new cases (a Laplace update), so earlier
 kept. Forgetting widens the belief, which lets new cases move it when behaviour drifts.
 """
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,13 +17,15 @@ from pyspark.sql import functions as F
 from linesift.learning.features import OWN_DAY_TRAITS
 from linesift.learning.linear import LinearModel
 
+logger = logging.getLogger(__name__)
+
 # Before any verdict, a day is as suspicious as it is flagged and densely upload-heavy.
 _FIRST_INTERCEPT = -3.0
 _FIRST_WEIGHTS = {"flagged_share": 1.0, "heavy_density": 0.75}
 
 _TERMS = ["1d", *OWN_DAY_TRAITS]
 _WEAKEST_PRECISION = np.eye(len(_TERMS))
-_MAX_NEWTON_STEPS = 12
+_MAX_NEWTON_STEPS = 40
 _LONGEST_STEP = 1.5
 _SETTLED_STEP = 0.25
 
@@ -58,7 +61,7 @@ class Belief:
         """
         belief = self
         for _ in range(_MAX_NEWTON_STEPS):
-            gradient, curvature = _derivatives(examples, belief.model())
+            gradient, curvature = _derivatives(examples, belief.coefficients)
             precision = self.precision + curvature
             pull_back = self.precision @ (belief.coefficients - self.coefficients)
             step = np.linalg.solve(precision, gradient - pull_back)
@@ -66,14 +69,20 @@ class Belief:
             belief = Belief(belief.coefficients + step / max(1, length / _LONGEST_STEP), precision)
             if length < _SETTLED_STEP:
                 break
+        else:
+            logger.warning("the online model has not settled after %d steps", _MAX_NEWTON_STEPS)
         return belief
 
 
-def _derivatives(examples: DataFrame, model: LinearModel) -> tuple[np.ndarray, np.ndarray]:
+def _derivatives(examples: DataFrame, coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The gradient and the negated Hessian of the examples' log-likelihood."""
     slopes = [f"(double(positive) - p) * {term}" for term in _TERMS]
     bends = [f"p * (1 - p) * {one} * {other}" for one in _TERMS for other in _TERMS]
     vector = array_to_vector(F.expr(f"array({', '.join(slopes + bends)})"))
-    (total,) = examples.withColumn("p", model.probability()).agg(Summarizer.sum(vector)).first()
+    # As an array the coefficients are data, so Spark need not compile new code for every step.
+    weights = ", ".join(f"double('{weight}')" for weight in coefficients.tolist())
+    products = f"zip_with(array({weights}), array({', '.join(_TERMS)}), (w, term) -> w * term)"
+    chance = F.expr(f"1 / (1 + exp(-aggregate({products}, 0d, (total, part) -> total + part)))")
+    (total,) = examples.withColumn("p", chance).agg(Summarizer.sum(vector)).first()
     rows = total.toArray().reshape(-1, len(_TERMS))
     return rows[0], rows[1:]

@@ -8,7 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from linesift.functions.clock import first_hour_of
-from linesift.learning import HOLDOUT_FROM, classifier, clustering, forecast, mixture, outliers
+from linesift.learning import (
+    HOLDOUT_FROM,
+    classifier,
+    clustering,
+    forecast,
+    mixture,
+    online,
+    outliers,
+)
 from linesift.learning.features import OWN_DAY_TRAITS, day_traits
 from linesift.learning.linear import LinearModel
 from linesift.learning.online import Belief
@@ -84,10 +92,10 @@ def test_every_odd_day_gets_a_finite_score(spark, odd_dir, query):
 def test_adaptive_detector_on_days_whose_verdicts_it_had_not_seen(spark, sample_dir):
     scored = stream_adaptive_detector(spark, sample_dir).collect()
     assert_rows([row[:3] for row in scored], fetch(sample_dir, DAYS))
-    unseen = [
-        row for row in scored if row.learned_through and row.learned_through < row.session_day
-    ]
-    assert len({row.learned_through for row in unseen}) == 2
+    unseen = [row for row in scored if row.learned_through]
+    assert all(row.learned_through < row.session_day for row in unseen)
+    assert len(unseen) > 0.85 * len(scored)
+    assert len({row.learned_through for row in unseen}) >= 10
     assert area_under_curve(unseen, sample_dir) >= 0.88
 
 
@@ -221,3 +229,22 @@ def test_later_traffic_does_not_reach_the_forecast(spark, odd_dir):
     expected = forecast.forecast_load(earlier, HOLDOUT_FROM).drop("actual").collect()
     assert all(0 <= row.forecast < np.inf for row in expected)
     assert_rows(forecast.forecast_load(hours, HOLDOUT_FROM).drop("actual"), expected)
+
+
+def test_traffic_from_weeks_ago_reaches_the_forecast(spark):
+    start = first_hour_of(HOLDOUT_FROM)
+    rows = [(1, hour, 1, 1, 1.0, 1.0) for hour in range(start - 34 * 24, start - 15 * 24)]
+    forecasts = forecast.forecast_load(session_hours(spark, rows), HOLDOUT_FROM)
+    assert_rows(forecasts.select("forecast"), [(1.0,)] * 48)
+
+
+def test_a_fit_that_runs_out_of_steps_says_so(spark, monkeypatch, caplog):
+    monkeypatch.setattr(mixture, "_MAX_STEPS", 1)
+    monkeypatch.setattr(clustering, "_MAX_ITERATIONS", 1)
+    monkeypatch.setattr(online, "_MAX_NEWTON_STEPS", 1)
+    values = np.random.default_rng(7).uniform(0, 3, (200, len(OWN_DAY_TRAITS)))
+    days = frame(spark, values.tolist(), ", ".join(f"{trait} double" for trait in OWN_DAY_TRAITS))
+    fit_mixture(spark, values[:, 0])
+    clustering.assign_clusters(days, OWN_DAY_TRAITS, 4)
+    Belief.initial().updated(days.withColumn("positive", F.expr("heavy_volume > 1.5")))
+    assert caplog.text.count("not settled after 1 steps") == 3
