@@ -5,20 +5,23 @@ Members of one hub are neighbours, but the pairs within a hub are never formed:
 million members costs a million rows.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linesift.operators.joins import skew_join
+from linesift.operators.joins import lookup_join, skew_join
 from linesift.operators.kernels import label_components, search_breadth_first
 from linesift.storage.workspace import materialize, materialize_and_count
 
 # The largest piece of a graph, in rows, that one task works on in memory.
 ROWS_PER_TASK = 500_000
 
-_HOPS_BETWEEN_SPLITS = 3
+# A search is crawling when so many hops have each reached less than this share of the rows.
+_CRAWLING_HOPS = 3
+_CRAWLING_SHARE = 0.01
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -82,18 +85,22 @@ def _reachable_components(
     return skew_join(labelled, sizes.where("reachable").drop("reachable"), "component")
 
 
-def _take_hop(memberships: DataFrame, frontier: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The memberships that the frontier does not touch, and the next frontier.
+def _hops(memberships: DataFrame, frontier: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+    """Each further frontier with its size, up to and including an empty one.
 
-    A hub is used up by the first hop through it. A member that was reached earlier therefore has
-    no membership left, and no list of visited members is needed.
+    A frontier's neighbours are one hop nearer, as near, or one hop farther. So the last two
+    frontiers are all that has to be remembered of the members visited.
     """
     nearest = [F.min("hops").alias("hops"), F.min("origin").alias("origin")]
-    hubs = skew_join(memberships, frontier, "member").groupBy("hub").agg(*nearest)
-    marked = materialize(skew_join(memberships, hubs, "hub", "left"), "memberships")
-    reached = marked.where("hops IS NOT NULL").groupBy("member").agg(*nearest)
-    reached = reached.join(frontier, "member", "left_anti").withColumn("hops", F.col("hops") + 1)
-    return marked.where("hops IS NULL").select("member", "hub"), materialize(reached, "frontier")
+    visited, size = frontier, frontier.count()
+    while size:
+        hubs = lookup_join(memberships, frontier, "member", size).groupBy("hub").agg(*nearest)
+        hubs, hub_count = materialize_and_count(hubs, "hubs")
+        reached = lookup_join(memberships, hubs, "hub", hub_count).groupBy("member").agg(*nearest)
+        reached = reached.join(visited, "member", "left_anti").withColumn("hops", F.col("hops") + 1)
+        reached, size = materialize_and_count(reached, "frontier")
+        visited, frontier = frontier.unionByName(reached), reached
+        yield frontier, size
 
 
 def shortest_hops(
@@ -102,13 +109,14 @@ def shortest_hops(
     """The distinct source members and all they reach, with `hops` and the nearest source, `origin`.
 
     Among equally near sources the smallest wins. Components that fit a task are searched in
-    parallel, at once to any depth. Larger ones advance by joins, hop by hop, and after a few hops
-    what is left of them is split into components again, so long chains never cost a job per link.
+    parallel, at once to any depth. Larger ones advance by joins, hop by hop, writing only the
+    frontier. If that dwindles without ending, what is left is split into components again, so that
+    chains hanging off a large core do not cost a job per link.
     """
     memberships = materialize(memberships.select("member", "hub"), "memberships")
     frontier = sources.selectExpr("member", "0 AS hops", "member AS origin")
     found = [frontier]
-    while True:
+    for splits in count():
         reachable = _reachable_components(memberships, frontier, rows_per_task)
         is_small = F.col("size") <= rows_per_task
         small_rows, large_rows = reachable.agg(F.count_if(is_small), F.count_if(~is_small)).first()
@@ -124,6 +132,17 @@ def shortest_hops(
             return reduce(DataFrame.unionByName, found)
 
         memberships = reachable.where(~is_small).select("member", "hub")
-        for _ in range(_HOPS_BETWEEN_SPLITS):
-            memberships, frontier = _take_hop(memberships, frontier)
-            found.append(frontier)
+        passed, last_size, patience = [], large_rows, _CRAWLING_HOPS << splits
+        for reached, size in _hops(memberships, frontier):
+            passed.append(frontier)
+            found.append(frontier := reached)
+            patience -= size <= max(_CRAWLING_SHARE * large_rows, 1) and size < 2 * last_size
+            last_size = size
+            if not patience:
+                break
+        if not last_size:
+            return reduce(DataFrame.unionByName, found)
+        # A hub is used up by the first hop through it, which leaves earlier members no membership.
+        used = skew_join(memberships, reduce(DataFrame.unionByName, passed), "member", "left_semi")
+        memberships = skew_join(memberships, used.select("hub").distinct(), "hub", "left_anti")
+        memberships = materialize(memberships, "memberships")

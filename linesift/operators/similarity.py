@@ -1,22 +1,23 @@
 """An exact Jaccard self-join for sets of clock hours.
 
 There are few distinct hours and many sets, so joining on single hours would pair nearly everyone
-with everyone. Sets are joined on triples of hours instead, in the manner of k-wise prefix
+with everyone. Sets are joined on combinations of k hours instead, in the manner of k-wise prefix
 signatures (Wang et al., "Local similarity search for unstructured text", 2016):
 
-* Hours are dealt into m classes. Of any 2m + 1 hours, three share a class.
-* If two sets must share o hours, their first 2m + 1 common hours lie within the first
-  n - o + 2m + 1 hours of either set, n being its size.
+* Hours are dealt into m classes. Of any c = (k - 1) m + 1 hours, k share a class.
+* If two sets must share o hours, their c rarest common hours lie within the n - o + c rarest hours
+  of either set, n being its size.
 
-So similar sets have a same-class triple in common within those prefixes, and no pair is missed.
+So similar sets have k hours of one class in common within those prefixes, and no pair is missed.
 The number of classes grows with the size of the smaller set, which keeps the signatures of a set
-roughly proportional to its size.
+roughly proportional to its size. k grows with the number of sets, to keep chance matches rare.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,9 @@ from pyspark.sql import functions as F
 from linesift.functions.clock import HOURS_PER_WEEK
 from linesift.functions.generators import computed_once, each_between
 from linesift.operators.joins import skew_join, tiled_join
+from linesift.storage.workspace import materialize, materialize_and_count, materialize_and_measure
 
+_SIGNATURE_LENGTHS = (3, 4, 5)
 _BITMAP_WORDS = 4
 _BAND_GROWTH = 1.7
 _LARGEST_SET = 10_000 * 366 * 24
@@ -51,7 +54,7 @@ class Similarity:
         """The size of the smallest set that can be similar to a set of this size."""
         return F.ceil(size * self.min_jaccard.numerator / self.min_jaccard.denominator)
 
-    def size_bands(self) -> Iterator[tuple[int, int, int]]:
+    def size_bands(self, signature_length: int) -> Iterator[tuple[int, int, int]]:
         """The first size, last size and number of classes of each band of sizes.
 
         Beyond a handful, the number of classes shares no factor with the length of a week. Daily
@@ -61,7 +64,7 @@ class Similarity:
         while first <= _LARGEST_SET:
             following = math.ceil(first * _BAND_GROWTH)
             by_jaccard = math.ceil(2 * first * self.min_jaccard / (1 + self.min_jaccard))
-            classes = (max(self.min_shared, by_jaccard) - 1) // 2
+            classes = (max(self.min_shared, by_jaccard) - 1) // (signature_length - 1)
             while classes > 4 and math.gcd(classes, HOURS_PER_WEEK) > 1:
                 classes -= 1
             yield first, following - 1, classes
@@ -76,31 +79,44 @@ def _bitmap_word(word: int) -> Column:
     )
 
 
-def _signatures(banded: DataFrame, partner_size: Column, similarity: Similarity) -> DataFrame:
-    """One row per same-class triple in each set's prefix, for partners of at least a given size."""
+def _rarest_first(sets: DataFrame) -> tuple[DataFrame, int]:
+    """The sets with their hours in the order of rarity, and the signature length at which about
+    one set would have a given signature by chance."""
+    entries = sets.select("set_id", F.explode("hours").alias("hour"))
+    counts, seen = materialize_and_measure(
+        entries.groupBy("hour").count(), "hours", crowd="try_divide(sum(pow(count, 2)), sum(count))"
+    )
+    hours = F.sort_array(F.collect_list(F.struct("count", "hour")))["hour"].alias("hours")
+    ordered = skew_join(entries, counts, "hour").groupBy("set_id").agg(hours)
+    ordered, total = materialize_and_count(ordered, "sets")
+    chance = seen["crowd"] / total if total else 0
+    selective = (length for length in _SIGNATURE_LENGTHS if total * chance**length <= 1)
+    return ordered, next(selective, _SIGNATURE_LENGTHS[-1])
+
+
+def _signatures(
+    banded: DataFrame, partner_size: Column, similarity: Similarity, length: int
+) -> DataFrame:
+    """One row per same-class combination in each set's prefix, for partners of a least size."""
     size, classes = F.col("size"), F.col("classes")
-    length = size - similarity.required_overlap(size, partner_size) + 2 * classes + 1
-    prefixes = banded.withColumn("prefix", F.slice("hours", F.lit(1), length.cast("int")))
+    prefix = size - similarity.required_overlap(size, partner_size) + (length - 1) * classes + 1
+    prefixes = banded.withColumn("prefix", F.slice("hours", F.lit(1), prefix.cast("int")))
     by_class = prefixes.withColumn("class", each_between(0, classes - 1))
     peers = F.filter("prefix", lambda hour: F.pmod(hour, classes) == F.col("class"))
-    triples = (
-        by_class.select("summary", "first_size", peers.alias("peers"))
-        .withColumn("early", F.explode("peers"))
-        .withColumn("middle", F.explode("peers"))
-        .where("early < middle")
-        .withColumn("late", F.explode("peers"))
-        .where("middle < late")
-    )
-    signature = F.xxhash64("first_size", "early", "middle", "late")
-    return triples.select("summary.*", signature.alias("signature"))
+    chosen = [f"hour_{place}" for place in range(length)]
+    rows = by_class.select("summary", "first_size", peers.alias("peers"))
+    rows = rows.withColumn(chosen[0], F.explode("peers"))
+    for earlier, later in pairwise(chosen):
+        rows = rows.withColumn(later, F.explode("peers")).where(f"{earlier} < {later}")
+    return rows.select("summary.*", F.xxhash64("first_size", *chosen).alias("signature"))
 
 
-def _candidates(sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _candidates(sets: DataFrame, similarity: Similarity, length: int) -> DataFrame:
     """Distinct pairs set_a, set_b that include all similar ones."""
     words = [f"word_{index}" for index in range(_BITMAP_WORDS)]
     bitmap = [_bitmap_word(index).alias(name) for index, name in enumerate(words)]
     size = F.col("size")
-    bands = ", ".join(f"struct{band}" for band in similarity.size_bands())
+    bands = ", ".join(f"struct{band}" for band in similarity.size_bands(length))
     banded = (
         sets.withColumn("size", F.size("hours").cast("bigint"))
         .withColumn("summary", F.struct("set_id", "size", *bitmap))
@@ -108,8 +124,9 @@ def _candidates(sets: DataFrame, similarity: Similarity) -> DataFrame:
         .where("first_size <= size")
     )
     least_size = F.greatest("first_size", similarity.smallest_partner(size))
-    smaller = _signatures(banded.where("size <= last_size"), size, similarity)
-    larger = _signatures(banded.where(least_size <= F.col("last_size")), least_size, similarity)
+    smaller = _signatures(banded.where("size <= last_size"), size, similarity, length)
+    in_reach = banded.where(least_size <= F.col("last_size"))
+    larger = _signatures(in_reach, least_size, similarity, length)
 
     smaller, larger = (
         rows.toDF(f"set_{side}", *[f"{name}_{side}" for name in ("size", *words)], "signature")
@@ -129,12 +146,17 @@ def _candidates(sets: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def similar_sets(sets: DataFrame, similarity: Similarity) -> DataFrame:
+def similar_sets(
+    sets: DataFrame, similarity: Similarity, signature_length: int | None = None
+) -> DataFrame:
     """Every similar pair of different sets once: set_a, set_b, shared_hours and either_hours.
 
-    `sets` has a unique set_id and its `hours` as an ascending array. It is read several times.
+    `sets` has a unique set_id and an array of its distinct `hours`. It is read several times. The
+    signature length changes the cost only, and by default follows from how crowded the hours are.
     """
-    pairs = _candidates(sets, similarity)
+    sets, selective_length = _rarest_first(sets)
+    length = min(signature_length or selective_length, similarity.min_shared)
+    pairs = _candidates(sets, similarity, length)
     for side in "ab":
         hours = sets.selectExpr(f"set_id AS set_{side}", f"hours AS hours_{side}")
         pairs = skew_join(pairs, hours, f"set_{side}")

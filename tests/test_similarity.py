@@ -30,15 +30,17 @@ def families_of_sets() -> list[set[int]]:
 
 
 @pytest.mark.parametrize(
-    ("similarity", "sets_per_tile"),
+    ("similarity", "sets_per_tile", "length"),
     [
-        (IN_STEP, joins.ROWS_PER_TILE),
-        (IN_STEP, 2),
-        (Similarity(3, Fraction(2, 5)), joins.ROWS_PER_TILE),
-        (Similarity(4, Fraction(1)), joins.ROWS_PER_TILE),
+        (IN_STEP, joins.ROWS_PER_TILE, 3),
+        (IN_STEP, joins.ROWS_PER_TILE, 4),
+        (IN_STEP, joins.ROWS_PER_TILE, 5),
+        (IN_STEP, 2, None),
+        (Similarity(3, Fraction(2, 5)), joins.ROWS_PER_TILE, None),
+        (Similarity(4, Fraction(1)), joins.ROWS_PER_TILE, None),
     ],
 )
-def test_exactly_the_similar_pairs_are_found(spark, monkeypatch, similarity, sets_per_tile):
+def test_exactly_the_similar_pairs_are_found(spark, monkeypatch, similarity, sets_per_tile, length):
     monkeypatch.setattr(joins, "ROWS_PER_TILE", sets_per_tile)
     sets = list(enumerate(families_of_sets()))
     expected = [
@@ -49,7 +51,7 @@ def test_exactly_the_similar_pairs_are_found(spark, monkeypatch, similarity, set
     table = frame(
         spark, [(key, sorted(hours)) for key, hours in sets], "set_id bigint, hours array<int>"
     )
-    found = similar_sets(table, similarity).collect()
+    found = similar_sets(table, similarity, length).collect()
     assert expected
     assert_rows([(*sorted(row[:2]), *row[2:]) for row in found], expected)
 
