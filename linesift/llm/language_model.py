@@ -86,7 +86,7 @@ def fit_text_model(labelled: DataFrame, texts_per_language: int = 2000) -> TextM
     counts = np.zeros((len(languages), 1 << _BUCKET_BITS))
     if languages:
         label = F.array_position(F.lit(list(languages)), F.col("lang")) - 1
-        available = F.lit([size for _, size in sizes])[label]
+        available = F.get(F.lit([size for _, size in sizes]), label.cast("int"))
         sample = labelled.where(F.pmod(F.xxhash64("text"), available) < texts_per_language)
         cells = sample.select("text", label.alias("label")).distinct().mapInArrow(
             lambda batches: _count_trigrams(batches, len(languages)), "cell bigint, count bigint"
