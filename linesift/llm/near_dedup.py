@@ -25,7 +25,7 @@ from linesift.llm.bag_minhash import Bags, each_bag, shingle_bags, sign
 from linesift.llm.corpus import keep_rows, keyed, valid_text
 from linesift.operators.graph import components
 from linesift.operators.joins import skew_join
-from linesift.storage.workspace import materialize, materialize_and_count
+from linesift.storage.workspace import materialize, materialize_and_count, short_lived_shuffles
 
 # A member counts as at least so many shingles, which bounds the members of a tile as well.
 _LEAST_LOAD = 1024
@@ -189,8 +189,8 @@ def _links(circles: DataFrame, texts: DataFrame, settings: NearDuplicateSettings
     return links.unionByName(_connect(_tile_pairs(members, settings), settings))
 
 
-def _classes(documents: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """The row key of each document that stands for its id, with its class_id."""
+def _labels(documents: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """The row key of each document that stands for its id, with a label that its class shares."""
     texts = keyed(documents, valid_text()).where("doc_id IS NOT NULL")
     signed = texts.mapInArrow(
         lambda batches: _sign_texts(batches, settings),
@@ -212,7 +212,12 @@ def _classes(documents: DataFrame, settings: NearDuplicateSettings) -> DataFrame
     labels = members.select("bag", "member").join(connected, "member", "left")
     labels = labels.select("bag", F.coalesce("component", "member").alias("label"))
     rows = skew_join(signed.select("doc_id", "text_hash", "bag"), labels, "bag").drop("bag")
-    rows = materialize(rows, "labels")
+    return materialize(rows, "labels")
+
+
+def _classes(documents: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    with short_lived_shuffles(documents.sparkSession):
+        rows = _labels(documents, settings)
     classes = rows.groupBy("label").agg(
         F.min("doc_id").alias("class_id"), F.count("*").alias("class_size")
     )
