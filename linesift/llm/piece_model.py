@@ -11,9 +11,9 @@ merging gives for their own characters. So there the same pass scores the step b
 as allowed or not, which leaves one path.
 """
 
-from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator
 from math import inf
+from sys import intern
 
 from sentencepiece import SentencePieceProcessor
 
@@ -26,9 +26,13 @@ _ADDS_PREFIX, _TRIMS_SPACE = 3, 4
 _UNIGRAM, _BPE = 1, 2
 
 _UNKNOWN_PENALTY = 10.0
-_REMEMBERED_PAIRS = 1 << 18
+_REMEMBERED = 1 << 18
 
-Column = tuple[float, str]
+# The best path's last piece with its length and id, the path's score, and the open tail: the
+# longest end of the word so far with which some piece begins.
+Column = tuple[str, int, int | None, float, str]
+_PIECE, _SCORE, _TAIL = 0, 3, 4
+_START = "", 0, None, 0.0, ""
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -97,16 +101,41 @@ class PieceModel:
         return SentencePieceProcessor(model_proto=self.content)
 
 
+class _Memo(dict):
+    """Remembers a function's results, and starts over when it holds too many."""
+
+    def __init__(self, compute: Callable):
+        super().__init__()
+        self._compute = compute
+
+    def __missing__(self, key):
+        if len(self) >= _REMEMBERED:
+            self.clear()
+        self[key] = result = self._compute(key)
+        return result
+
+
 class Segmenter:
     """Turns marked words into piece ids."""
 
     def __init__(self, model: PieceModel):
         self._model, self._scores = model, model.scores
-        self._longest = max(map(len, model.scores), default=1)
+        self._beginnings = {piece[: end + 1] for piece in model.ids for end in range(len(piece))}
         self._unknown_score = min(model.scores.values(), default=0) - _UNKNOWN_PENALTY
-        self._may_follow = lru_cache(_REMEMBERED_PAIRS)(self._survives_merging)
+        self._endings = _Memo(self._find_endings)
+        self._may_follow = _Memo(lambda pair: self._survives_merging(*pair))
         self._next_column = self._bpe_column if model.is_bpe else self._unigram_column
 
+    def _find_endings(self, tail: str) -> tuple[str, list[tuple[str, int, int | None]]]:
+        """The new open tail, and each piece that the tail ends in: text, length and id.
+
+        Pieces come longest first. The last character is always one, if need be without an id.
+        """
+        suffixes, ids = [tail[start:] for start in range(len(tail))], self._model.ids
+        pieces = [intern(suffix) for suffix in suffixes if suffix in ids or len(suffix) == 1]
+        still_open = next((suffix for suffix in suffixes if suffix in self._beginnings), "")
+        return still_open, [(piece, len(piece), ids.get(piece)) for piece in pieces]
+
     def _survives_merging(self, left: str, right: str) -> bool:
         """Whether merging the characters of both pieces, best pair first, ends in just these."""
         symbols, score = list(left + right), self._scores.get
@@ -117,39 +146,37 @@ class Segmenter:
             place = pairs.index(best)
             symbols[place] += symbols.pop(place + 1)
 
-    def _bpe_column(self, word: str, end: int, columns: list[Column]) -> Column:
-        scores, may_follow = self._scores, self._may_follow
-        for start in range(end - self._longest if end > self._longest else 0, end - 1):
-            if (piece := word[start:end]) in scores and may_follow(columns[start][1], piece):
-                return 0.0, piece
-        return 0.0, word[end - 1]
-
-    def _unigram_column(self, word: str, end: int, columns: list[Column]) -> Column:
-        best = -inf, ""
-        for start in range(max(end - self._longest, 0), end):
-            piece = word[start:end]
-            score = self._scores.get(piece, self._unknown_score if len(piece) == 1 else -inf)
-            if columns[start][0] + score > best[0]:
-                best = columns[start][0] + score, piece
-        return best
+    def _bpe_column(self, columns: list[Column], character: str) -> Column:
+        tail, endings = self._endings[columns[-1][_TAIL] + character]
+        for piece, length, piece_id in endings:
+            if length == 1 or self._may_follow[columns[-length][_PIECE], piece]:
+                return piece, length, piece_id, 0.0, tail
+
+    def _unigram_column(self, columns: list[Column], character: str) -> Column:
+        tail, endings = self._endings[columns[-1][_TAIL] + character]
+        totals = [
+            columns[-length][_SCORE] + self._scores.get(piece, self._unknown_score)
+            for piece, length, _ in endings
+        ]
+        return *endings[totals.index(max(totals))], max(totals), tail
 
     def _trace_back(self, columns: list[Column]) -> list[int]:
         model, ids, end = self._model, [], len(columns) - 1
         while end:
-            piece = columns[end][1]
-            if (piece_id := model.ids.get(piece)) is not None:
+            piece, length, piece_id, _, _ = columns[end]
+            if piece_id is not None:
                 ids.append(piece_id)
             elif model.byte_ids:
-                ids.extend(model.byte_ids[byte] for byte in reversed(piece.encode()))
+                ids.extend(map(model.byte_ids.get, reversed(piece.encode())))
             elif ids[-1:] != [model.unknown_id]:
                 ids.append(model.unknown_id)
-            end -= len(piece)
+            end -= length
         ids.reverse()
         return ids
 
     def segment(self, words: Iterable[str]) -> Iterator[list[int]]:
         """The ids of each word. Any order is right, and sorted order is fastest."""
-        columns, previous, next_column = [(0.0, "")], "", self._next_column
+        columns, previous, next_column = [_START], "", self._next_column
         for word in words:
             kept = 1
             for own, other in zip(word, previous):
@@ -157,7 +184,7 @@ class Segmenter:
                     break
                 kept += 1
             del columns[kept:]
-            for end in range(kept, len(word) + 1):
-                columns.append(next_column(word, end, columns))
+            for character in word[kept - 1 :]:
+                columns.append(next_column(columns, character))
             yield self._trace_back(columns)
             previous = word

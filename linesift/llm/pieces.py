@@ -21,7 +21,7 @@ from linesift.llm.corpus import doc_id, valid_text
 from linesift.llm.piece_model import MARK, PieceModel, Segmenter
 from linesift.llm.tokenizer_files import read_tokenizer_file
 
-_BLOCK_BYTES = 16 << 20
+_BLOCK_BYTES = 40 << 20
 _ROWS_AT_ONCE = 256
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 

@@ -77,9 +77,9 @@ def test_a_shared_prefix_is_scored_once(monkeypatch):
     segmenter, prefixes = Segmenter(PieceModel(unigram_model(list("▁the")))), []
     column = segmenter._next_column
 
-    def watched(word, end, columns):
-        prefixes.append(word[:end])
-        return column(word, end, columns)
+    def watched(columns, character):
+        prefixes.append("".join(earlier[0] for earlier in columns) + character)
+        return column(columns, character)
 
     monkeypatch.setattr(segmenter, "_next_column", watched)
     list(segmenter.segment(["▁te", "▁th", "▁the", "▁thee"]))
