@@ -43,6 +43,7 @@ def _patterns() -> list[dict]:
     """Every format in every sort of context, with the kind that it then is, if any."""
     plain = [("??? ????? ", " ???? ??."), ("", ""), ("?????, ", ". ????"), ("?? (", ") ???")]
     plain += [("???? | ", " | ???"), ("????.\n", "\n???"), ("%############### ", ", ???")]
+    plain += [("????? at ", " ???"), ("??? ", " %############### ??"), ("?? ", " %#.%#.9##.%# ???")]
     other = [(f"??? {cue} ", " ????") for cue in OTHER_CUES.split()]
     other += [("???? ", f" {unit} ???") for unit in UNITS.split()]
 
@@ -72,7 +73,7 @@ def _filled(form: str) -> str:
     return f"array_join(transform(split({form}, ''), (c, i) -> CASE c {choices} ELSE c END), '')"
 
 
-def made_up_examples(spark: SparkSession, count: int = 6000, first: int = 0) -> DataFrame:
+def made_up_examples(spark: SparkSession, count: int = 8000, first: int = 0) -> DataFrame:
     """Sentences as text and `spans`. Ranges of `count` from different `first` share no draws."""
     patterns = _patterns()
     schema = "array<struct<format string, contexts array<array<string>>, kind string>>"

@@ -91,7 +91,10 @@ def test_format_and_context_decide(spark, model):
         "😀 zoé.b@example.org, or a@b.co": "😀 [EMAIL], or [EMAIL]",
         "Reach us on (212) 555-0147.": "Reach us on [PHONE].",
         "Please call 2125550147 now": "Please call [PHONE] now",
-        "two numbers 7536784127813051 4111111111111111 here": "two numbers 7536784127813051 [CARD] here",
+        "two 7536784127813051 4111111111111111 here": "two 7536784127813051 [CARD] here",
+        "or +1 (212) 555-0147 4111111111111111 then": "or [PHONE] [CARD] then",
+        "or +1 (212) 555-0147 63.51.224.77 then": "or [PHONE] [IP] then",
+        "seen at jo.25@example.org once": "seen at [EMAIL] once",
         "seen from 2001:db8::8a2e:370 once": "seen from [IP] once",
         "a@b.co\ufeff stays": "[EMAIL]\ufeff stays",
     }
