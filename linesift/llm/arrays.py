@@ -1,6 +1,7 @@
 """NumPy views of Arrow text, and the word and hash arithmetic that the operators' tasks share."""
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -69,7 +70,10 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
 
 
 def blocks(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[list[pa.RecordBatch]]:
-    """The `slices` of the batches, gathered until they hold `max_bytes` of text."""
+    """The `slices` of the batches, gathered until they hold `max_bytes` of text.
+
+    Workers outlive their task, so in the end the memory that the blocks took is handed back.
+    """
     block, size = [], 0
     for rows in slices(batches):
         block.append(rows)
@@ -79,16 +83,20 @@ def blocks(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[list[p
             block, size = [], 0
     if block:
         yield block
+    block.clear()
+    pa.default_memory_pool().release_unused()
 
 
-def share_dictionary(lists: list[pa.LargeListArray]) -> tuple[pa.Array, list[np.ndarray]]:
-    """The distinct parts of several `cut_text` results, and each result's parts as indexes."""
+def share_dictionary(lists: list[pa.LargeListArray]) -> tuple[pa.Array, list[pa.LargeListArray]]:
+    """The distinct parts of several `cut_text` results, and each result with indexes for parts."""
     encoded = pa.chunked_array([parts.values for parts in lists]).dictionary_encode()
-    if not len(encoded):
-        return pa.array([], pa.string()), [np.empty(0, np.int32) for _ in lists]
-    indexes = np.concatenate([chunk.indices.to_numpy() for chunk in encoded.chunks])
-    ends = np.cumsum([len(parts.values) for parts in lists])
-    return encoded.chunks[-1].dictionary, np.split(indexes, ends[:-1])
+    indexes = pa.chunked_array([chunk.indices for chunk in encoded.chunks], pa.int32())
+    bounds = pairwise(offsets_of([len(parts.values) for parts in lists]))
+    indexed = [
+        pa.LargeListArray.from_arrays(parts.offsets, indexes[start:end].to_numpy())
+        for parts, (start, end) in zip(lists, bounds)
+    ]
+    return encoded.chunks[-1].dictionary if len(encoded) else pa.array([], pa.string()), indexed
 
 
 def eight_byte_windows(data: np.ndarray | bytes) -> np.ndarray:

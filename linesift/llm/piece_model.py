@@ -14,6 +14,7 @@ as allowed or not, which leaves one path.
 from collections.abc import Callable, Iterable, Iterator
 from math import inf
 from sys import intern
+from weakref import WeakMethod
 
 from sentencepiece import SentencePieceProcessor
 
@@ -102,16 +103,19 @@ class PieceModel:
 
 
 class _Memo(dict):
-    """Remembers a function's results, and starts over when it holds too many."""
+    """Remembers a method's results, and starts over when it holds too many.
+
+    It does not keep the method's owner alive, so both are freed without a garbage collection.
+    """
 
     def __init__(self, compute: Callable):
         super().__init__()
-        self._compute = compute
+        self._compute = WeakMethod(compute)
 
     def __missing__(self, key):
         if len(self) >= _REMEMBERED:
             self.clear()
-        self[key] = result = self._compute(key)
+        self[key] = result = self._compute()(key)
         return result
 
 
@@ -123,7 +127,7 @@ class Segmenter:
         self._beginnings = {piece[: end + 1] for piece in model.ids for end in range(len(piece))}
         self._unknown_score = min(model.scores.values(), default=0) - _UNKNOWN_PENALTY
         self._endings = _Memo(self._find_endings)
-        self._may_follow = _Memo(lambda pair: self._survives_merging(*pair))
+        self._may_follow = _Memo(self._survives_merging)
         self._next_column = self._bpe_column if model.is_bpe else self._unigram_column
 
     def _find_endings(self, tail: str) -> tuple[str, list[tuple[str, int, int | None]]]:
@@ -136,8 +140,9 @@ class Segmenter:
         still_open = next((suffix for suffix in suffixes if suffix in self._beginnings), "")
         return still_open, [(piece, len(piece), ids.get(piece)) for piece in pieces]
 
-    def _survives_merging(self, left: str, right: str) -> bool:
+    def _survives_merging(self, pair: tuple[str, str]) -> bool:
         """Whether merging the characters of both pieces, best pair first, ends in just these."""
+        left, right = pair
         symbols, score = list(left + right), self._scores.get
         while True:
             pairs = [score(a + b, -inf) for a, b in zip(symbols, symbols[1:])]

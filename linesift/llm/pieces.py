@@ -90,17 +90,15 @@ class _Decoder:
 def _encode(
     batches: Iterator[pa.RecordBatch], model: PieceModel, verify: bool
 ) -> Iterator[pa.RecordBatch]:
-    normalise, segmenter, decoder = model.processor().normalize, Segmenter(model), _Decoder(model)
+    normalise, decoder = model.processor().normalize, _Decoder(model)
     for block in blocks(batches, _BLOCK_BYTES):
-        words = [
-            _marked_words(pa.array(map(normalise, rows["text"].to_pylist()), pa.string()))
-            for rows in block
-        ]
-        distinct, indexes = share_dictionary(words)
-        segmented = _segment_distinct(distinct, segmenter)
-        for rows, lists, used in zip(block, words, indexes):
-            gathered = segmented.take(used)
-            counts = np.diff(gathered.offsets.to_numpy()[lists.offsets.to_numpy()])
+        normalised = (pa.array(map(normalise, rows["text"].to_pylist())) for rows in block)
+        distinct, indexed = share_dictionary(list(map(_marked_words, normalised)))
+        pa.default_memory_pool().release_unused()
+        segmented = _segment_distinct(distinct, Segmenter(model))
+        for rows, words in zip(block, indexed):
+            gathered = segmented.take(words.values)
+            counts = np.diff(gathered.offsets.to_numpy()[words.offsets.to_numpy()])
             ids = pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), gathered.values)
             columns = {"doc_id": rows["doc_id"], "n_tokens": counts, "token_ids": ids}
             if verify:

@@ -90,13 +90,13 @@ def _encode(
             _words(rows["text"]) if word_by_word else cut_text(*text_bytes(rows["text"]), cuts=[])
             for rows in block
         ]
-        distinct, indexes = share_dictionary(parts)
+        distinct, parts = share_dictionary(parts)
         counts = np.zeros(len(distinct), np.int64)
         for start in range(0, len(distinct), _TEXTS_PER_CALL):
             some = slice(start, start + _TEXTS_PER_CALL)
             counts[some] = count(distinct[some].to_pylist())
-        for rows, lists, used in zip(block, parts, indexes):
-            totals = np.diff(offsets_of(counts[used])[lists.offsets.to_numpy()])
+        for rows, used in zip(block, parts):
+            totals = np.diff(offsets_of(counts[used.values.to_numpy()])[used.offsets.to_numpy()])
             yield pa.record_batch({"digest": rows["digest"], "n_tokens": totals})
 
 
