@@ -4,8 +4,6 @@ Inclusion probabilities take random steps that change neither their sum nor thei
 sum, and that are zero on average. Each step runs until some probability is 0 or 1.
 """
 
-from itertools import product
-
 import numpy as np
 
 # A block hands on this many undecided units, enough to make up for a very large one later.

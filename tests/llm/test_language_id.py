@@ -27,7 +27,8 @@ def test_held_out_accuracy(spark, sample_dir):
 
 
 def test_every_document_and_page_gets_its_language(spark, sample_dir):
-    labels = {(key, None): lang for key, lang in read_rows(sample_dir, "documents", "doc_id", "lang")}
+    labelled = read_rows(sample_dir, "documents", "doc_id", "lang")
+    labels = {(key, None): lang for key, lang in labelled}
     for key, url in read_rows(sample_dir, "pages", "page_id", "url"):
         labels[None, key] = url.split("/")[3]
     found = corpus_languages(spark, sample_dir).collect()
@@ -44,7 +45,7 @@ def test_evidence_decides_an_ambiguous_text_but_not_a_clear_one(spark, model):
         "german suffix": ("https://gamma.de/", EITHER),
         "english suffix": ("https://gamma.co.uk/", EITHER),
         "english markup": ("https://delta.org/", f"<html lang='EN-gb'><p>{EITHER}"),
-        "german text": ("https://www.alpha.com/y", f"<html lang=en><script>{ENGLISH}</script>{GERMAN}"),
+        "german text": ("www.alpha.com", f"<html lang=en><script>{ENGLISH}</script>{GERMAN}"),
     }
     rows = [("voter", *row) for row in voters] + [(name, *row) for name, row in asked.items()]
     pages = spark.createDataFrame(rows, "name string, url string, html string")

@@ -35,7 +35,8 @@ def assert_balanced(plan: list, rows: list[tuple], tolerance: float) -> None:
         (key, len(words_of(text))) for key, text, _ in rows
     )
     for row in plan:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert row.taken == row.copies * row.size and 0 <= row.copies <= 3
         taken[row.source] += row.taken
     assert all(abs(taken[source] - target) <= tolerance for source, target in targets.items())
@@ -94,7 +95,7 @@ def test_odd_rows_and_capped_sources(spark):
 def test_documents_are_repeated_as_planned(spark):
     rows = [(i, "two words", None, "aaaabc"[i % 6]) for i in range(60)]
     frame = documents(spark, [*rows, (None, "no id", None, "b")])
-    weights = spark.createDataFrame([("a", 1.0), ("b", 1.0), ("c", None)], "source string, weight double")
+    weights = spark.createDataFrame([("a", 1.0), ("b", 1.0), ("c", None)], ["source", "weight"])
     mixed = mix_documents(frame, weights)
     assert mixed.dtypes == frame.dtypes
     copies = Counter(mixed.select("source", "doc_id").collect())

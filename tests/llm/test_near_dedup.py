@@ -34,7 +34,8 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
         for shingle in shingles:
             holders[shingle].append(key)
     classes = {key: {key} for key in bags}
-    for a, b in {pair for keys in set(map(tuple, holders.values())) for pair in combinations(keys, 2)}:
+    groups = set(map(tuple, holders.values()))
+    for a, b in {pair for keys in groups for pair in combinations(keys, 2)}:
         if classes[a] is not classes[b] and similarity(bags[a], bags[b]) >= 0.8:
             merged = classes[a] | classes[b]
             classes |= dict.fromkeys(merged, merged)
@@ -57,7 +58,8 @@ def edited(words: list[str], places, mark) -> str:
 )
 def test_signatures_agree_as_often_as_the_weighted_jaccard_says(left, right):
     first, second = sign(shingle_bags(pa.array([left, right]), 1), 20_000)
-    assert np.mean(first == second) == pytest.approx(similarity(bag(left, 1), bag(right, 1)), abs=0.012)
+    expected = similarity(bag(left, 1), bag(right, 1))
+    assert np.mean(first == second) == pytest.approx(expected, abs=0.012)
 
 
 def test_a_signature_does_not_depend_on_its_batch():
@@ -87,7 +89,8 @@ def test_odd_rows_repeats_and_the_threshold_itself(spark):
     long_text = prose("long", 150_000)
     rows = [(1, None), (2, ""), (3, " \n"), (4, "Two words"), (5, "two\twords"), (6, "two more")]
     rows += [(7, prose(1, 104)), (8, prose(1, 84)), (9, prose(2, 104)), (10, prose(2, 83))]
-    rows += [(11, "a b c d e " * 50), (12, "a b c d e " * 5), (13, long_text), (14, long_text + " z")]
+    rows += [(11, "a b c d e " * 50), (12, "a b c d e " * 5)]
+    rows += [(13, long_text), (14, long_text + " z")]
     frame = documents(spark, [*rows, rows[3], (None, "Two words")])
     expected = brute_force(rows)
     assert_rows(near_duplicate_classes(frame), expected)

@@ -28,7 +28,8 @@ def recall(found: list, vectors: np.ndarray, query_ids, k: int = 5) -> float:
 
 
 def test_recall_on_the_sample(spark, sample_dir):
-    vectors = np.array([v for _, v in sorted(read_rows(sample_dir, "embeddings", "vec_id", "embedding"))])
+    rows = read_rows(sample_dir, "embeddings", "vec_id", "embedding")
+    vectors = np.array([vector for _, vector in sorted(rows)])
     found = embedding_neighbours(spark, sample_dir).collect()
     assert recall(found, vectors, range(0, len(vectors), 50)) >= 0.9
 
@@ -43,7 +44,7 @@ def test_recall_over_several_shards_and_blocks(spark, dimensions):
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
-    usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (7, [2.0, 0.0]), (3, [1e300, 0.0]), (5, [-1.0, 0.0])]
+    usable = [(0, [1.0, 0.0])] * 2 + [(7, [2.0, 0.0]), (3, [1e300, 0.0]), (5, [-1.0, 0.0])]
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, np.nan], [np.inf, 1.0], [1.0, 0.0, 0.0]]
     rows = [*usable, (None, [1.0, 0.0]), *enumerate(odd, 10)]
     frame = spark.createDataFrame([(*row, "x", "y") for row in rows], SCHEMA)

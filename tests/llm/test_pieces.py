@@ -21,11 +21,13 @@ def unigram_model(pieces: list[str]) -> bytes:
         return bytes([tag, len(content)]) + content
 
     def piece(text: str, score: float, kind: int = 1) -> bytes:
-        return field(0x0A, field(0x0A, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
+        details = struct.pack("<BfBB", 0x15, score, 0x18, kind)
+        return field(0x0A, field(0x0A, text.encode()) + details)
 
     draw = random.Random(0)
     listed = b"".join(piece(text, -draw.randrange(64, 640) / 64) for text in pieces)
-    return piece("<unk>", 0, 2) + piece("<s>", 0, 3) + listed + field(0x1A, field(0x0A, b"identity"))
+    normaliser = field(0x1A, field(0x0A, b"identity"))
+    return piece("<unk>", 0, 2) + piece("<s>", 0, 3) + listed + normaliser
 
 
 @pytest.fixture(scope="module", params=["bpe", "unigram"])
@@ -65,7 +67,7 @@ def test_a_very_long_text_round_trips(spark):
 def test_any_ids_decode_as_in_the_library(spark, model):
     library, draw = SentencePieceProcessor(model_file=model), random.Random(0)
     size = library.get_piece_size()
-    some = [0, 1, 2, library.piece_to_id("▁"), *(i % size for i in (35, 132, 153, 172, 198, 229, 272))]
+    some = [i % size for i in (0, 1, 2, 35, 132, 153, 172, 198, 229, 272, library.piece_to_id("▁"))]
     lists = [draw.choices(some, k=key % 7) for key in range(1500)]
     rows = [*enumerate(lists), (-1, None), (-2, [size]), (-3, [-1]), (-4, [5, None])]
     decoded = decode(spark.createDataFrame(rows, "doc_id bigint, token_ids array<int>"), model)

@@ -105,9 +105,11 @@ def test_format_and_context_decide(spark, model):
 
 def test_odd_rows_and_very_long_texts(spark, model):
     hostile = "1 " * 50_000 + "a" * 200_000 + " @ x@y" + ".z" * 50_000
-    rows = [(1, None), (2, ""), (3, "a@b.co"), (3, "a@b.co"), (None, "é a@b.co " * 10_000), (4, hostile)]
+    rows = [(1, None), (2, ""), (3, "a@b.co"), (3, "a@b.co"), (4, hostile)]
+    rows += [(None, "é a@b.co " * 10_000)]
     found = find_personal_data(documents(spark, rows), model).collect()
-    assert sorted((row.doc_id or 0, len(row.spans), row.redacted) for row in found if row.doc_id != 4) == [
+    others = [row for row in found if row.doc_id != 4]
+    assert sorted((row.doc_id or 0, len(row.spans), row.redacted) for row in others) == [
         (0, 10_000, "é [EMAIL] " * 10_000),
         (1, 0, ""),
         (2, 0, ""),

@@ -32,7 +32,7 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark):
     assert docs.where("NOT round_trip").isEmpty()
 
 
-@pytest.mark.parametrize("rows", [[], [(1, prose(1, 1000) * 150, "xx", "a")]], ids=["empty", "long"])
+@pytest.mark.parametrize("rows", [[], [(1, prose(1, 1000) * 150, "xx", "a")]])
 def test_a_whole_run(spark, tmp_path, rows):
     docs = documents(spark, rows).withColumn("n_chars", F.length("text"))
     docs.select(*TABLE_COLUMNS["documents"]).write.parquet(str(tmp_path / "documents.parquet"))

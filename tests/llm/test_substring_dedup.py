@@ -58,7 +58,7 @@ def test_windows_are_counted_exactly(spark):
     rows = repetitive_rows()
     passages = shared_passages(documents(spark, rows), 8, bucket_windows=300).collect()
     assert_rows(
-        [(p.doc_id, at, p.first_id, p.copies) for p in passages for at in range(p.start, p.end - 7)],
+        [(p.doc_id, i, p.first_id, p.copies) for p in passages for i in range(p.start, p.end - 7)],
         [
             (*place, min(places)[0], len(places))
             for places in windows_of(rows, 8).values()
@@ -70,7 +70,8 @@ def test_windows_are_counted_exactly(spark):
 
 def test_odd_rows(spark):
     passage, long_text = prose("shared", 50), prose("long", 90_000)
-    rows = [(1, None), (2, ""), (None, passage), (4, f"{passage} {passage}"), (3, prose("shared", 49))]
+    rows = [(1, None), (2, ""), (None, passage), (4, f"{passage} {passage}")]
+    rows += [(3, prose("shared", 49))]
     rows += [(5, "x\t" + passage.replace(" ", "\r\n"))] * 2 + [(5, "another text with that id")]
     rows += [(6, passage.upper()), (7, f"{long_text} {passage}"), (8, "a " * 500), (9, "a " * 60)]
     rows += [(10, passage.replace(" ", "\xa0", 1) + " z")]

@@ -42,7 +42,8 @@ def response(name: str, body: bytes, *http: str, digest: str | None = None) -> t
 
 def frame_of(spark, records):
     rows = [(*record, "other", "other") for record in records]
-    return spark.createDataFrame(rows, "header string, block binary, problem string, content string")
+    schema = "header string, block binary, problem string, content string"
+    return spark.createDataFrame(rows, schema)
 
 
 def derive(spark, records) -> dict:
@@ -51,7 +52,8 @@ def derive(spark, records) -> dict:
 
 
 def test_derivatives_refer_to_their_response_and_keep_its_headers(spark):
-    header, block = response("a", HTML.encode(), "Content-Type: text/html", "Vary: a", "Vary: b,\r\n c")
+    http = "Content-Type: text/html", "Vary: a", "Vary: b,\r\n c"
+    header, block = response("a", HTML.encode(), *http)
     assert "Exchange" not in plan_of(build_derivatives(frame_of(spark, [(header, block)])))
     found = derive(spark, [(header, block)])
     metadata, conversion = found["a", "metadata"], found["a", "conversion"]
@@ -90,7 +92,7 @@ def test_encodings_and_odd_records(spark):
         (None, b"no header"),
     ]
     found = derive(spark, records)
-    texts = {name: row.block.decode() for (name, kind), row in found.items() if kind == "conversion"}
+    texts = {name: found[name, kind].block.decode() for name, kind in found if kind == "conversion"}
     long_text = "\n".join(["word"] * 200_000)
     assert texts == {"packed": TEXT, "plain": "a <b>\ufffd", "long": long_text, "null": ""}
     assert len(found) == 10
@@ -99,7 +101,8 @@ def test_encodings_and_odd_records(spark):
 
 
 def test_repeated_responses_give_equal_derivatives_and_no_responses_none(spark):
-    rows = build_derivatives(frame_of(spark, [("WARC/1.0\nwarc-type: response", b"x")] * 2)).collect()
+    bare = "WARC/1.0\nwarc-type: response", b"x"
+    rows = build_derivatives(frame_of(spark, [bare, bare])).collect()
     assert (len(rows), len({(row.header, bytes(row.block)) for row in rows})) == (4, 2)
     assert derive(spark, []) == {}
 
