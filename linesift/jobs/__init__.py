@@ -1,6 +1,6 @@
 """Batch jobs that write their results, and can be rerun or restarted safely.
 
 A job writes into the output folder that it is given. Without one it uses scratch space, which
-lasts as long as the Spark application. A rerun puts an output in place only once it is complete, and
-keeps the earlier one in `_replaced`.
+lasts as long as the Spark application. A rerun puts an output in place only once it is complete,
+and keeps the earlier one in `_replaced`.
 """

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from linesift.functions.clock import HOURS_PER_WEEK
 from linesift.functions.generators import computed_once, each_between
 from linesift.operators.joins import skew_join, tiled_join
-from linesift.storage.workspace import materialize, materialize_and_count, materialize_and_measure
+from linesift.storage.workspace import materialize_and_count, materialize_and_measure
 
 _SIGNATURE_LENGTHS = (3, 4, 5)
 _BITMAP_WORDS = 4

@@ -1,6 +1,5 @@
 """A dataset folder: raw switch files next to the files that describe switches and clients."""
 
-import logging
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +16,6 @@ from linesift.storage.paths import SharedPath
 from linesift.storage.report_file import REPORT_NAME
 from linesift.storage.workspace import publish
 
-logger = logging.getLogger(__name__)
-
 CLIENTS_FILE = "client.parquet"
 PLANS_FILE = "plan.json"
 WATCHLIST_FILE = "result_optimized_cleaned2.csv"
@@ -100,13 +97,7 @@ class DatasetFolder:
     def report_dropped(self, usable: int, output: SharedPath) -> None:
         """Logs how many records cleaning dropped, given those left, and writes `record_counts`."""
         records = self.delivery.record_count
-        logger.log(
-            logging.INFO if 2 * usable > records else logging.WARNING,
-            "cleaning dropped %d of %d records for an unreadable start or a missing %s id",
-            records - usable,
-            records,
-            self.id_type,
-        )
+        self.delivery.log_dropped(usable)
         counts = f"SELECT {records}L AS records, {records - usable}L AS dropped"
         publish(output.spark.sql(counts), output, "record_counts")
 

@@ -1,7 +1,7 @@
 """Raw switch files: each has its own header, and the delimiter of the switch that wrote it.
 
-Files are handled as a table of lines with the columns file_name, block, position and text; block and
-position order a file's lines. One pass reduces the lines to a row per file, with its layout and its
+Files are handled as a table of lines with the columns file_name, block, position and text; block
+and position order a file's lines. One pass reduces the lines to a row per file, with its layout and
 status; a second joins that row back and splits the lines into records. No file is ever gathered in
 one task, no line is sorted, and the plan does not grow with the number of files or dialects.
 """
@@ -183,8 +183,8 @@ class Delivery:
     def faults_among(self, table: DataFrame) -> DataFrame:
         """The lines that make files malformed, from a table of file_name, line_no and line_text.
 
-        The cause is 'open_quote' or 'too_many_fields'. A line that leaves a quote open has no number
-        of fields, and under such a header no line has too many.
+        The cause is 'open_quote' or 'too_many_fields'. A line that leaves a quote open has no
+        number of fields, and under such a header no line has too many.
         """
         headers = self.malformed().selectExpr("file_name", "header.width AS header_fields")
         lines = numbered_lines(table, "line_no", "line_text")
@@ -205,6 +205,17 @@ class Delivery:
         lines = lookup_join(self._lines, layouts, "file_name", self.loaded_count)
         return split_records(self._switches.tag(lines), self._id_type)
 
+    def log_dropped(self, usable: int) -> None:
+        """Says how many records cleaning dropped, given those left. Half or more is a warning."""
+        dropped = self.record_count - usable
+        logger.log(
+            logging.WARNING if dropped >= max(usable, 1) else logging.INFO,
+            "cleaning dropped %d of %d records for an unreadable start or a missing %s id",
+            dropped,
+            self.record_count,
+            self._id_type,
+        )
+
     def clean_records(self) -> DataFrame:
         """The usable records, each with its file_name.
 

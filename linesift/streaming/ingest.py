@@ -51,7 +51,7 @@ class FileIngest(StreamJob):
             if size is not None and spark_overlooks(name, size):
                 sizes[name] = size
         delivery = FolderDelivery(self._drop_folder, sizes, self._switches)
-        self._records.append(commit, delivery.clean_records())
+        delivery.log_dropped(self._records.append(commit, delivery.clean_records()).count())
         self.skipped_files.upsert(commit, delivery.skipped())
         if delivery.malformed_count:
             self.faulty_lines.append(commit, delivery.faults())

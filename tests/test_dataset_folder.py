@@ -95,7 +95,8 @@ def write_files(folder: Path, files: dict) -> str:
 @pytest.fixture
 def dataset(tmp_path):
     """Writes the dataset with some files changed, into a folder with an awkward name."""
-    return lambda changes=(): write_files(tmp_path / "данные a+b [2024] {x}", DATASET | dict(changes))
+    folder = tmp_path / "данные a+b [2024] {x}"
+    return lambda changes=(): write_files(folder, DATASET | dict(changes))
 
 
 def test_report_and_its_rerun(spark, dataset, caplog):

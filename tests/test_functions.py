@@ -120,8 +120,8 @@ def test_the_whole_start_must_be_a_real_time(spark):
             {
                 "1 FEB 69 12 am": datetime(1969, 2, 1),
                 "29 feb 68 12 PM": datetime(2068, 2, 29, 12),
-                **dict.fromkeys(["29 Feb 23 1 AM", "1 Feb 24 0 AM", "1 Feb 24 13 PM"]),
-                **dict.fromkeys([None, "", "1 Fbr 24 1 AM", "1 February 24 1 AM", "1 Feb 2024 1 AM"]),
+                **dict.fromkeys([None, "", "29 Feb 23 1 AM", "1 Feb 24 0 AM", "1 Feb 24 13 PM"]),
+                **dict.fromkeys(["1 Fbr 24 1 AM", "1 February 24 1 AM", "1 Feb 2024 1 AM"]),
             },
         ),
         (
