@@ -164,10 +164,11 @@ def _shared_runs(occurrences: DataFrame, total: int, window: int, bucket_windows
     bucket = F.pmod(F.xxhash64("minimiser"), F.lit(total // bucket_windows + 1))
     buckets = ordinary.withColumn("bucket", bucket).groupBy("bucket")
     runs = buckets.applyInArrow(lambda rows: _count_bucket(rows, window), _RUNS)
+    runs = materialize(runs, "shared-runs")
     if crowded_count:
         rest = lookup_join(distinct, crowded, "minimiser", crowded_count, "left_semi")
-        runs = runs.unionByName(_count_crowded(rest, window))
-    return materialize(runs, "shared-runs")
+        runs = runs.unionByName(materialize(_count_crowded(rest, window), "shared-runs"))
+    return runs
 
 
 def _passages(documents: DataFrame, window: int, bucket_windows: int) -> DataFrame:
