@@ -6,8 +6,9 @@
    once, not once per band, and every candidate pair lies within a circle.
 3. Circles are cut into tiles of bounded size, each with the pivot. A task computes the exact bag
    overlaps within a tile and returns only who is connected, never pairs.
-4. In a circle of several tiles, the members that did not reach the pivot meet all other tiles too,
-   unless too few of their shingles recur in the circle for any link to be possible.
+4. In a circle of several tiles, members that are still not connected to the pivot may have a partner
+   in another tile. Similar bags share one of their rarest shingles (prefix filtering; Xiao et al.,
+   2008), so such strays form new, smaller circles around those and meet all of their tiles.
 """
 
 from collections.abc import Iterator
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from linesift.functions.generators import each_between
-from linesift.llm.arrays import gram_hashes, slices
+from linesift.llm.arrays import expand, gram_hashes, slices
 from linesift.llm.bag_minhash import Bags, each_bag, shingle_bags, sign
 from linesift.llm.corpus import keep_rows, keyed, valid_text
 from linesift.operators.graph import components
@@ -30,6 +31,8 @@ from linesift.storage.workspace import materialize, materialize_and_count, short
 # A member counts as at least so many shingles, which bounds the members of a tile as well.
 _LEAST_LOAD = 1024
 _COLUMNS_AT_ONCE = 4096
+_FREQUENCY_CELLS = 1 << 20
+_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
@@ -66,13 +69,14 @@ def _sign_texts(
         )
 
 
-def _circles(members: DataFrame) -> DataFrame:
-    """The pivot of every circle with each of its members, itself included."""
-    entries = members.select("member", "shingles", F.explode("buckets").alias("bucket"))
-    sizes = entries.groupBy("bucket").count().where("count > 1")
-    shared = skew_join(entries, sizes, "bucket").groupBy("member", "shingles")
-    shared = shared.agg(F.sum("count").alias("mates"), F.collect_list("bucket").alias("bucket"))
-    entries = materialize(shared, "shared-buckets").withColumn("bucket", F.explode("bucket"))
+def _circles(entries: DataFrame) -> DataFrame:
+    """The pivot of every circle with each of its members, itself included.
+
+    An entry is a member with its number of shingles, a bucket and the `count` of that bucket.
+    """
+    members = entries.where("count > 1").groupBy("member", "shingles")
+    members = members.agg(F.sum("count").alias("mates"), F.collect_list("bucket").alias("bucket"))
+    entries = materialize(members, "shared-buckets").withColumn("bucket", F.explode("bucket"))
     pivot = F.max(F.struct("mates", "member"))["member"].alias("pivot")
     circles = skew_join(entries, entries.groupBy("bucket").agg(pivot), "bucket")
     return circles.select("pivot", "member", "shingles").distinct()
@@ -98,11 +102,9 @@ def _overlaps(bags: Bags) -> np.ndarray:
 
 
 def _connect_tile(tile: pa.Table, settings: NearDuplicateSettings) -> pa.Table:
-    """The linked members, each with a `hub` that it is connected to: the pivot if possible."""
-    pivots, members = tile["pivot"].to_numpy(), tile["member"].to_numpy()
-    pivot_first = np.argsort(members != pivots, kind="stable")
-    members, texts = members[pivot_first], tile["text"].take(pivot_first).combine_chunks()
-    overlaps = _overlaps(shingle_bags(texts, settings.shingle_words))
+    """The linked members, each with a `hub`: one member that stands for all connected to it."""
+    members = tile["member"].to_numpy()
+    overlaps = _overlaps(shingle_bags(tile["text"].combine_chunks(), settings.shingle_words))
     sizes = overlaps.diagonal()
     linked = overlaps / (sizes + sizes[:, None] - overlaps) >= settings.threshold
 
@@ -110,14 +112,12 @@ def _connect_tile(tile: pa.Table, settings: NearDuplicateSettings) -> pa.Table:
     while not np.array_equal(lowest := np.where(linked, labels, len(labels)).min(axis=1), labels):
         labels = lowest[lowest]
     keep = linked.sum(axis=1) > 1
-    return pa.table({"pivot": pivots[keep], "member": members[keep], "hub": members[labels[keep]]})
+    return pa.table({"member": members[keep], "hub": members[labels[keep]]})
 
 
 def _connect(tiles: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     groups = tiles.select("pivot", "tile", "member", "text").groupBy("pivot", "tile")
-    links = groups.applyInArrow(
-        lambda tile: _connect_tile(tile, settings), "pivot bigint, member bigint, hub bigint"
-    )
+    links = groups.applyInArrow(lambda tile: _connect_tile(tile, settings), "member long, hub long")
     return materialize(links, "links")
 
 
@@ -126,35 +126,82 @@ def _tiles_needed(settings: NearDuplicateSettings, of: str = "true") -> Column:
     return F.ceil(F.sum(F.least(load, F.lit(settings.tile_shingles))) / settings.tile_shingles)
 
 
-def _list_tokens(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
-    for rows in slices(batches):
-        bags = shingle_bags(rows["text"], shingle_words)
-        listed = rows.select(["pivot", "member"]).take(bags.owners())
-        yield listed.append_column("token", pa.array(bags.tokens().view(np.int64)))
+def _unsettled(circles: DataFrame, connected: DataFrame) -> DataFrame:
+    """The circles that have a `stray`: a member that nothing so far connects to the pivot."""
+    for end in ("member", "pivot"):
+        circles = skew_join(circles, connected.toDF(end, f"{end}_label"), end, "left")
+    is_stray = "coalesce(member_label, member) != coalesce(pivot_label, pivot)"
+    circles = circles.selectExpr("pivot", "member", "shingles", f"{is_stray} AS stray")
+    unsettled = circles.where("stray").select("pivot").distinct()
+    return skew_join(circles, unsettled, "pivot", "left_semi")
 
 
-def _without_loners(members: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """Drops the members that have too many shingles of their own to reach the threshold."""
-    tokens = members.select("pivot", "member", "text").mapInArrow(
-        lambda batches: _list_tokens(batches, settings.shingle_words),
-        "pivot bigint, member bigint, token bigint",
+def _rough_frequencies(members: DataFrame, shingle_words: int) -> np.ndarray:
+    """A table of fixed size in which common shingles score high. Errors cost time, never a link."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(_FREQUENCY_CELLS, np.int64)
+        for rows in slices(batches):
+            np.add.at(counts, shingle_bags(rows["text"], shingle_words).tokens() % len(counts), 1)
+        cells = np.flatnonzero(counts > 1)
+        yield pa.record_batch({"cell": cells, "count": counts[cells]})
+
+    cells = members.select("text").mapInArrow(tally, "cell bigint, count bigint")
+    cells = cells.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
+    frequencies = np.zeros(_FREQUENCY_CELLS, np.float32)
+    frequencies[cells["cell"].to_numpy()] = cells["count"].to_numpy()
+    return frequencies
+
+
+def _list_rare_shingles(
+    batches: Iterator[pa.RecordBatch], frequencies: np.ndarray, settings: NearDuplicateSettings
+) -> Iterator[pa.RecordBatch]:
+    """The shingles of each bag that could be the rarest one it shares with a similar bag.
+
+    Two bags overlap at most in what remains of either from that shingle on. This sets the `reach`
+    of a bag at a shingle: the size of the largest partner that it could still have.
+    """
+    for rows in slices(batches):
+        bags = shingle_bags(rows["text"], settings.shingle_words)
+        owners, places = expand(np.diff(bags.offsets))
+        tokens, sizes = bags.tokens(), np.diff(bags.offsets)[owners]
+        tokens = tokens[np.lexsort((tokens, frequencies[tokens % len(frequencies)], owners))]
+        both_sizes = (sizes - places) * (1 + 1 / settings.threshold) + _ROUNDING
+        reach = both_sizes.astype(np.int64) - sizes
+        columns = {name: rows[name].take(owners) for name in ("member", "stray")}
+        columns |= {"shingles": sizes, "bucket": tokens.view(np.int64), "reach": reach}
+        yield pa.record_batch(columns).filter(reach / sizes >= settings.threshold)
+
+
+def _rare_shingle_entries(members: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """A bucket per shingle, with the members whose link to or from a stray could begin at it."""
+    frequencies = _rough_frequencies(members, settings.shingle_words)
+    entries = members.select("member", "stray", "text").mapInArrow(
+        lambda batches: _list_rare_shingles(batches, frequencies, settings),
+        "member bigint, stray boolean, shingles bigint, bucket bigint, reach bigint",
     )
-    holders = tokens.groupBy("pivot", "token").agg(
-        F.count("*").alias("holders"), F.min("member").alias("member")
+    entries = materialize(entries, "rare-shingles")
+
+    def extremes(of: str) -> str:
+        return f"struct(min(if({of}, shingles, NULL)) size, max(if({of}, reach, NULL)) reach)"
+
+    buckets = entries.groupBy("bucket").agg(
+        F.count("*").alias("count"),
+        F.expr(extremes("true")).alias("everyone"),
+        F.expr(extremes("stray")).alias("strays"),
     )
-    own = holders.where("holders = 1").groupBy("pivot", "member").count()
-    recurring = F.col("shingles") - F.coalesce("count", F.lit(0))
-    counted = members.join(own, ["pivot", "member"], "left")
-    return counted.where(recurring / F.col("shingles") >= settings.threshold).drop("count")
+    entries = skew_join(entries, buckets, "bucket")
+    entries = entries.withColumn("partners", F.expr("if(stray, everyone, strays)"))
+    return entries.where("partners.size <= reach AND shingles <= partners.reach")
 
 
-def _tile_pairs(members: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+def _tile_pairs(circles: DataFrame, texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     """Tiles the strays and the others apart, and joins each tile of strays with every other."""
-    counts = members.groupBy("pivot").agg(
+    counts = circles.groupBy("pivot").agg(
         _tiles_needed(settings, "stray").alias("stray_tiles"),
         F.greatest(_tiles_needed(settings, "NOT stray"), F.lit(1)).alias("other_tiles"),
     )
-    members = skew_join(members, counts.where("stray_tiles > 0"), "pivot")
+    members = skew_join(circles, counts.where("stray_tiles > 0"), "pivot").join(texts, "member")
     draw, is_stray = F.xxhash64("member"), F.col("stray")
     strays, others = F.col("stray_tiles"), F.col("other_tiles")
     own = F.when(is_stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, others))
@@ -164,29 +211,25 @@ def _tile_pairs(members: DataFrame, settings: NearDuplicateSettings) -> DataFram
     return members.where(own != F.col("partner")).withColumn("tile", tile)
 
 
-def _links(circles: DataFrame, texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """Members and hubs that connect exactly what the verified pairs within circles connect."""
+def _connected(circles: DataFrame, texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """The member and component of all that verifying every pair within each circle would link."""
     counts = circles.groupBy("pivot").agg(_tiles_needed(settings).alias("tiles"))
-    members = skew_join(circles, counts, "pivot").join(texts, "member")
-    members, crowded = materialize_and_count(members, "circles", "tiles > 1")
-
-    own_tile = F.array(F.pmod(F.xxhash64("member"), "tiles"))
+    circles = skew_join(circles, counts, "pivot")
+    own_tile = F.array(F.pmod(F.xxhash64("pivot", "member"), "tiles"))
     all_tiles = F.sequence(F.lit(0), F.col("tiles") - 1)
     tiles = F.when(F.col("member") == F.col("pivot"), all_tiles).otherwise(own_tile)
-    links = _connect(members.withColumn("tile", F.explode(tiles)), settings)
-    if not crowded:
-        return links
-
-    reached = links.where("hub = pivot AND member != pivot")
-    members = members.where("tiles > 1").join(reached, ["pivot", "member"], "left")
-    members = members.withColumn("stray", F.expr("hub IS NULL AND member != pivot")).drop("hub")
-    members, strays = materialize_and_count(members, "crowded-circles", "stray")
-    if not strays:
-        return links
-    unsettled = members.where("stray").select("pivot").distinct()
-    members = _without_loners(skew_join(members, unsettled, "pivot"), settings)
-    members = materialize(members, "unsettled-circles")
-    return links.unionByName(_connect(_tile_pairs(members, settings), settings))
+    links = _connect(circles.join(texts, "member").withColumn("tile", F.explode(tiles)), settings)
+    connected = materialize(components(links).select("member", "component"), "components")
+
+    unsettled = _unsettled(circles.where("tiles > 1"), connected)
+    unsettled, count = materialize_and_count(unsettled, "unsettled-circles")
+    if not count:
+        return connected
+    strays = unsettled.groupBy("member").agg(F.bool_or("stray").alias("stray"))
+    circles = _circles(_rare_shingle_entries(strays.join(texts, "member"), settings))
+    circles = materialize(circles.join(strays, "member"), "circles-of-strays")
+    links = _connect(_tile_pairs(circles, texts, settings), settings)
+    return components(links.union(connected))
 
 
 def _labels(documents: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
@@ -202,12 +245,14 @@ def _labels(documents: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     members = signed.groupBy("bag", "shingles", "buckets").agg(first)
     members = materialize(members.select("bag", "shingles", "buckets", "first.*"), "bags")
 
-    circles = materialize(_circles(members), "circle-members")
+    entries = members.select("member", "shingles", F.explode("buckets").alias("bucket"))
+    entries = skew_join(entries, entries.groupBy("bucket").count(), "bucket")
+    circles = materialize(_circles(entries), "circles")
     key = ["member", "text_hash"]
     candidates = members.select(key).join(circles, "member", "left_semi")
     texts = texts.withColumnRenamed("doc_id", "member").dropDuplicates(key)
-    texts = texts.join(candidates, key, "left_semi").drop("text_hash")
-    connected = components(_links(circles, texts, settings).select("member", "hub"))
+    texts = materialize(texts.join(candidates, key, "left_semi").drop("text_hash"), "candidates")
+    connected = _connected(circles, texts, settings)
 
     labels = members.select("bag", "member").join(connected, "member", "left")
     labels = labels.select("bag", F.coalesce("component", "member").alias("label"))

@@ -1,5 +1,6 @@
 """Weighted signatures are unbiased, and classes equal those of comparing all pairs."""
 
+import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -85,6 +86,20 @@ def test_crowded_circles_lose_no_link(spark):
     assert_rows(near_duplicate_classes(documents(spark, rows), settings), brute_force(rows))
 
 
+@pytest.mark.parametrize("seed", [0, 1])
+def test_a_cloud_of_variants_around_the_threshold_loses_no_link(spark, seed):
+    draw, variants = random.Random(seed), [random_words("base", 90)]
+    for _ in range(300):
+        words = list(draw.choice([variants[0], draw.choice(variants)]))
+        for _ in range(draw.randint(1, 4)):
+            place = draw.randrange(len(words))
+            words[place : place + draw.randrange(3)] = draw.choices("xy", k=draw.randrange(2))
+        variants.append(words)
+    rows = [(key, " ".join(words)) for key, words in enumerate(variants[seed:])]
+    settings = NearDuplicateSettings(tile_shingles=10_000)
+    assert_rows(near_duplicate_classes(documents(spark, rows), settings), brute_force(rows))
+
+
 def test_odd_rows_repeats_and_the_threshold_itself(spark):
     long_text = prose("long", 150_000)
     rows = [(1, None), (2, ""), (3, " \n"), (4, "Two words"), (5, "two\twords"), (6, "two more")]
