@@ -23,7 +23,7 @@ from linesift.llm.cube import RESERVE, fly, land
 from linesift.operators.joins import lookup_join
 from linesift.storage.workspace import materialize, materialize_and_measure
 
-BLOCK_ROWS = 16_384
+BLOCK_ROWS = 4096
 
 # A table of source and weight, or a function that makes one from the distinct sources.
 Weights = DataFrame | Callable[[DataFrame], DataFrame]
