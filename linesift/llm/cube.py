@@ -1,7 +1,8 @@
 """The cube method of balanced sampling (Deville and Tillé, 2004) for one block of units.
 
 Inclusion probabilities take random steps that change neither their sum nor their size-weighted
-sum, and that are zero on average. Each step runs until some probability is 0 or 1.
+sum, and that are zero on average. Each step runs until some probability is 0 or 1. The last few
+units are a landing problem, which is small enough to list all of its samples.
 """
 
 import numpy as np
@@ -9,7 +10,10 @@ import numpy as np
 # A block hands on this many undecided units, enough to make up for a very large one later.
 RESERVE = 256
 
-_CONSTRAINTS = 2
+_LANDING_UNITS = 12
+# A landing may miss the total size by this share of its median unit more than the best one does.
+_LANDING_SLACK = 0.05
+_FITTING_SWEEPS = 8
 _TOLERANCE = 1e-9
 
 
@@ -49,20 +53,67 @@ def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) ->
         chances[triples] = _step(chances[triples], _balanced_direction(sizes[triples]), random)
 
 
+def _settle_outsized(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray | None:
+    """Decides the first unit if the others could not make up for taking it, or for leaving it.
+
+    It gets the outcome that comes nearer to the total size, and the others shift to meet that.
+    """
+    wanted, available = chances @ sizes, sizes[1:].sum()
+    excess, shortfall = sizes[0] - wanted, wanted - available
+    if max(excess, shortfall) <= _TOLERANCE * sizes[0]:
+        return None
+    taken, left = chances[1:], 1 - chances[1:]
+    if excess < shortfall:
+        scale = max(-excess, 0) / (taken @ sizes[1:]) if available else 1
+        return np.append(1, taken * scale)
+    scale = max(-shortfall, 0) / (left @ sizes[1:]) if available else 1
+    return np.append(0, 1 - left * scale)
+
+
+def _push_largest(
+    chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator
+) -> np.ndarray:
+    """A step that keeps the total size, and the number of units too if the others leave room."""
+    room = np.minimum(chances[1:], 1 - chances[1:])
+    spare_size = room @ sizes[1:]
+    if spare_size >= sizes[0]:
+        return _step(chances, _balanced_direction(sizes), random)
+    return _step(chances, np.append(spare_size, -sizes[0] * room), random)
+
+
+def _draw_landing(
+    chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator
+) -> np.ndarray:
+    """One of the best balanced of all samples of a few units, first by size and then by number.
+
+    Proportional fitting weighs those samples so that each unit keeps its chance where they allow.
+    """
+    samples = (np.arange(1 << len(sizes))[:, None] >> np.arange(len(sizes)) & 1).astype(bool)
+    size_miss = np.abs((samples - chances) @ sizes)
+    samples = samples[size_miss <= size_miss.min() + _LANDING_SLACK * np.median(sizes) + _TOLERANCE]
+    number_miss = np.floor(np.abs((samples - chances).sum(axis=1)) + _TOLERANCE)
+    samples = samples[number_miss == number_miss.min()]
+
+    weights = np.ones(len(samples))
+    open_units = np.flatnonzero(samples.any(axis=0) & ~samples.all(axis=0))
+    for unit in np.tile(open_units, _FITTING_SWEEPS):
+        holds = samples[:, unit]
+        weights[holds] *= chances[unit] / weights[holds].sum()
+        weights[~holds] *= (1 - chances[unit]) / weights[~holds].sum()
+        weights = np.maximum(weights, _TOLERANCE)
+    return random.choice(samples, p=weights / weights.sum())
+
+
 def land(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> None:
     """Decides the reserve in place, largest unit first. Sizes descend.
 
-    The flight goes on while the other units leave room to make up for the largest. Then the number
-    of units is given up as a constraint, since the total size matters more, and the last undecided
-    unit is rounded.
+    The flight goes on until the landing problem is small. Where they conflict, the total size comes
+    before the number of units and before the chances of outsized units and of the last few.
     """
-    while len(units := _undecided(chances)) > 1:
-        largest, others = units[0], units[1:]
-        room = np.minimum(chances[others], 1 - chances[others])
-        spare_size = room @ sizes[others]
-        if len(units) > _CONSTRAINTS and spare_size >= sizes[largest]:
-            direction = _balanced_direction(sizes[units])
-        else:
-            direction = np.append(spare_size, -max(sizes[largest], 1) * room)
-        chances[units] = _step(chances[units], direction, random)
-    chances[units] = chances[units].round()
+    while len(units := _undecided(chances)) > _LANDING_UNITS:
+        moved = _settle_outsized(chances[units], sizes[units])
+        if moved is None:
+            moved = _push_largest(chances[units], sizes[units], random)
+        chances[units] = moved
+    if len(units):
+        chances[units] = _draw_landing(chances[units], sizes[units], random)

@@ -4,6 +4,8 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from linesift.llm.cube import RESERVE, fly, land
@@ -68,6 +70,29 @@ def test_landing_misses_by_less_than_a_small_unit(sizes):
     assert np.abs(mean - 0.3).max() < 0.11
 
 
+@pytest.mark.parametrize("chance", [0.35, 0.7])
+@pytest.mark.parametrize("others", [9, 60])
+def test_one_long_document_does_not_throw_a_small_source_off(others, chance):
+    random = np.random.default_rng(0)
+    sizes = np.sort(random.lognormal(5, 1, others).round())[::-1]
+    sizes = np.append(1.1 * sizes.sum(), sizes)
+    for _ in range(100):
+        land(chances := np.full(len(sizes), chance), sizes, random)
+        assert chances @ sizes == pytest.approx(chance * sizes.sum(), rel=0.02)
+
+
+@settings(deadline=None)
+@given(
+    st.lists(st.sampled_from([0, 1, 7, 10**9]) | st.integers(0, 5000), min_size=1, max_size=40),
+    st.floats(0, 1),
+)
+def test_every_landing_ends_within_about_half_the_largest_unit(sizes, chance):
+    sizes = np.array(sorted(sizes, reverse=True), float)
+    land(chances := np.full(len(sizes), chance), sizes, np.random.default_rng(0))
+    assert set(chances) <= {0, 1}
+    assert abs(chances @ sizes - chance * sizes.sum()) <= 0.56 * sizes[0]
+
+
 def test_the_sample_meets_its_targets(spark, sample_dir):
     rows = read_rows(sample_dir, "documents", "doc_id", "text", "source")
     assert_balanced(source_mix(spark, sample_dir).collect(), rows, tolerance=500)
