@@ -1,7 +1,6 @@
 """The few steps that loop over a small, bounded piece of data inside a task."""
 
 import sys
-from collections import defaultdict, deque
 
 import numpy as np
 import pandas as pd
@@ -23,31 +22,47 @@ def label_components(edges: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"node": nodes, "label": nodes[parent]})
 
 
+class _Links:
+    """Directed links between numbered nodes, over which each target is reached only once."""
+
+    def __init__(self, sources: np.ndarray, targets: np.ndarray):
+        self._targets = targets[np.argsort(sources)]
+        self._counts = np.bincount(sources)
+        self._ends = self._counts.cumsum()
+        self.unreached = np.ones(len(targets), bool)
+
+    def follow(self, nodes: np.ndarray, origins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The new targets of the nodes, in their order, each with the first origin to arrive."""
+        counts = self._counts[nodes]
+        places = (self._ends[nodes] - counts.cumsum()).repeat(counts)
+        targets = self._targets[places + np.arange(len(places))]
+        new = self.unreached[targets].nonzero()[0]
+        if len(new) > 1:
+            new = new[np.sort(np.unique(targets[new], return_index=True)[1])]
+        self.unreached[targets[new]] = False
+        return targets[new], origins.repeat(counts)[new]
+
+
 def search_breadth_first(memberships: pd.DataFrame) -> pd.DataFrame:
     """The member, hops and origin of everything reachable from the members marked `reached`.
 
-    Those all have the same number of hops. Queueing them by origin makes the smallest origin the
-    first to arrive anywhere.
+    Those all have the same number of hops. All components advance together, a hop at a time, and
+    keeping the frontier in the order of origins makes the smallest the first to arrive anywhere.
     """
-    hubs_of, members_of = defaultdict(list), defaultdict(list)
-    for member, hub in zip(memberships["member"], memberships["hub"]):
-        hubs_of[member].append(hub)
-        members_of[hub].append(member)
-
-    columns = ["member", "hops", "origin"]
-    starts = memberships.loc[memberships["reached"], columns].drop_duplicates()
-    queue = deque(starts.sort_values("origin").itertuples(index=False))
-    visited = set(starts["member"])
-    found = []
-    while queue:
-        member, hops, origin = queue.popleft()
-        for hub in hubs_of[member]:
-            for neighbour in members_of.pop(hub, ()):
-                if neighbour not in visited:
-                    visited.add(neighbour)
-                    found.append((neighbour, hops + 1, origin))
-                    queue.append(found[-1])
-    return pd.DataFrame(found, columns=columns, dtype="int64")
+    memberships = memberships.sort_values("origin", ignore_index=True)
+    (members, ids), (hubs, _) = (pd.factorize(memberships[side]) for side in ("member", "hub"))
+    to_hubs, to_members = _Links(members, hubs), _Links(hubs, members)
+    starts = memberships[memberships["reached"]].drop_duplicates("member")
+    to_members.unreached[members[starts.index]] = False
+
+    frontiers = [(members[starts.index], starts["origin"].to_numpy())]
+    while len(frontiers[-1][0]):
+        frontiers.append(to_members.follow(*to_hubs.follow(*frontiers[-1])))
+    reached, origins = map(np.concatenate, zip(*frontiers))
+    hops = np.arange(len(frontiers)).repeat([len(nodes) for nodes, _ in frontiers])
+    hops += starts["hops"].to_numpy().max(initial=0)
+    found = pd.DataFrame({"member": ids[reached], "hops": hops, "origin": origins})
+    return found.iloc[len(starts) :]
 
 
 def clip_cells(cells: pd.DataFrame, deviations: float) -> pd.DataFrame:
