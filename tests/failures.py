@@ -1,6 +1,8 @@
-"""Stops jobs at the worst possible moments."""
+"""Stops jobs at the worst possible moments, and takes their shuffle output away."""
 
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Event
 
 import pytest
 
@@ -32,3 +34,32 @@ def stopped_at_commit(label: str = "run", finished: bool = False):
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=STOPPED):
         patch.setattr(CommitLog, "commit", commit)
         yield
+
+
+@contextmanager
+def losing_shuffles(spark):
+    """Has a local session forget all shuffle output as each job starts, as if its executor died.
+
+    Yields a function that tells how many stages Spark has had to run again so far.
+    """
+    context, finished, jobs = spark.sparkContext, Event(), set()
+    status, environment = context.statusTracker(), context._jsc.sc().env()
+
+    def lose() -> None:
+        while not finished.wait(0.005):
+            # Jobs that overlap share one loss, since Spark gives up after a few in a row.
+            if (active := status.getActiveJobsIds()) and jobs.isdisjoint(active):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+                jobs.update(active)
+
+    def retried_stages() -> int:
+        stages = {stage for job in jobs for stage in status.getJobInfo(job).stageIds}
+        return sum(info.currentAttemptId > 0 for info in map(status.getStageInfo, stages) if info)
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(lose)
+        try:
+            yield retried_stages
+        finally:
+            finished.set()
+        losses.result()
