@@ -1,20 +1,23 @@
 """WARC files (ISO 28500) as tables of records.
 
 A record is a `header`, its version line and named fields just as the file has them, and a binary
-`block`. Spark's own readers and writers do all file access, so any file system will do and a lost
-executor leaves no partial file behind.
+`block`. By default Spark's own readers and writers do all file access, so any file system will do
+and a lost executor leaves no partial file behind.
 """
 
 import gzip
 import hashlib
 import io
+import re
 import zlib
 from base64 import b32encode
 from collections.abc import Iterable, Iterator
 from typing import BinaryIO
+from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid5
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -111,26 +114,35 @@ def _read_records(stream: BinaryIO) -> Iterator[tuple[str | None, bytes | None,
         yield header, block.getvalue(), "truncated block" if block.tell() < int(length) else None
 
 
-def _read_file(path: str, content: bytes) -> Iterator[tuple]:
-    stream = io.BytesIO(content)
+def _read_file(path: str, content: bytes | None = None) -> Iterator[tuple]:
+    """The numbered records of a file, which is opened here unless its content is given."""
+    if content is None:
+        file_system, inner_path = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), ":/@"))
+        source = file_system.open_input_stream(inner_path, compression=None)
+    else:
+        source = io.BytesIO(content)
     position = -1
-    try:
-        records = _read_records(gzip.open(stream) if content[:2] == b"\x1f\x8b" else stream)
-        for position, record in enumerate(records):
-            yield path, position, *record
-    except (EOFError, gzip.BadGzipFile, zlib.error) as error:
-        yield path, position + 1, None, None, f"damaged compression: {error}"
+    with io.BufferedReader(source, _BATCH_BYTES) as stream:
+        is_compressed = stream.peek(2).startswith(b"\x1f\x8b")
+        try:
+            records = _read_records(gzip.open(stream) if is_compressed else stream)
+            for position, record in enumerate(records):
+                yield path, position, *record
+        except (EOFError, gzip.BadGzipFile, zlib.error) as error:
+            yield path, position + 1, None, None, f"damaged compression: {error}"
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, streamed: bool = False) -> DataFrame:
     """The records of plain or gzipped WARC files: file, position, header, block and problem.
 
     Damage gives a row that names the `problem`. Reading goes on at the next record, except after
-    damaged compression. A task holds one file as stored, which Spark limits to 2 GB.
+    damaged compression. A task holds one file as stored, which Spark limits to 2 GB. If `streamed`,
+    it holds only a few records of a file of any size, but PyArrow must be able to open the file on
+    the executors, with its own credentials rather than Hadoop's.
     """
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
+    files = spark.read.format("binaryFile").load(path)
     schema = "file string, position bigint, header string, block binary, problem string"
-    return map_rows(files, _read_file, schema)
+    return map_rows(files.select(["path"] if streamed else ["path", "content"]), _read_file, schema)
 
 
 def _gzip_member(header: str, block: bytes) -> Iterator[tuple[bytes]]:

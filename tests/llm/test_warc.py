@@ -118,6 +118,29 @@ def test_files_round_trip(spark, tmp_path, compress):
     assert [(row.header, row.block, row.problem) for row in rows] == [(*r, None) for r in records]
 
 
+def test_streaming_gives_the_same_rows(spark, tmp_path):
+    record = b"WARC/1.1\r\nContent-Length: 3000000\r\n\r\n" + bytes(3_000_000) + b"\r\n\r\n"
+    # The junk and the cut are made-up damage.
+    files = {
+        "plain 100%25 é.warc": record + b"junk\n" + record,
+        "packed#1.warc.gz": gzip.compress(record) * 2,
+        "cut.warc.gz": gzip.compress(record) + gzip.compress(record)[:40],
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    whole, streamed = (
+        read_warc(spark, str(tmp_path), streamed).orderBy("file", "position").collect()
+        for streamed in (False, True)
+    )
+    assert len(streamed) == 7 and streamed == whole
+
+
+def test_streaming_reads_a_file_that_is_too_large_to_hold(spark, tmp_path, configure):
+    (tmp_path / "large.warc").write_bytes(b"WARC/1.1\r\nContent-Length: 1\r\n\r\nx\r\n\r\n" * 500)
+    configure({"spark.sql.sources.binaryFile.maxLength": "1000"})
+    assert read_warc(spark, str(tmp_path), streamed=True).where("problem IS NULL").count() == 500
+
+
 def test_damage_is_reported_and_reading_goes_on(spark, tmp_path):
     header, block = response("a", b"body")
     whole = header.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
