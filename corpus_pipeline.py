@@ -3,8 +3,13 @@
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder.
 All but the last return documents with their columns. Every result is written to shared storage and
 read again, so the loss of an executor costs part of one stage at most.
+
+Every stage reads texts whole, however long, and gives an empty table for an empty one. Further
+columns, whatever their names, change no decision and pass through all stages but the last.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linesift.llm.corpus import read_table
@@ -18,29 +23,53 @@ from linesift.llm.queries import PIECE_MODEL
 from linesift.llm.tokenizer_files import tokenizer_path
 from linesift.storage.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops the documents whose language cannot be told, and sets lang on the others."""
-    return keep_identified(docs, fit_text_model(docs))
+    """Drops the documents whose language cannot be told, and sets lang on the others.
+
+    The documents' own labels train the model. Rows without an id and null or empty texts go, as do
+    texts on which languages tie. Repeated rows stay, and null sources share one prior. If no row
+    has a label, nothing can be judged: all rows stay as they are, with a warning.
+    """
+    model = fit_text_model(docs)
+    if not model.languages:
+        logger.warning("no document has a language label, so none is filtered by language")
+        return docs
+    return keep_identified(docs, model)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the latest of the documents whose texts differ at most in the case of A to Z."""
+    """Keeps the latest of the documents whose texts differ at most in the case of A to Z.
+
+    Null and empty texts are copies of each other. A repeated row stays once; rows without an id go.
+    """
     return drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the earliest of the documents that a similarity of 0.8 or more connects."""
+    """Keeps the earliest of the documents that a similarity of 0.8 or more connects.
+
+    Null, empty and blank texts form one group. An id stays once at most; rows without one go.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Takes each document zero to three times, so that the sources weigh 1, 2, 3 in turn."""
+    """Takes each document zero to three times, so that the sources weigh 1, 2, 3 in turn.
+
+    Null is the last source. Null and empty texts have no words but are drawn like the rest of their
+    source, and so are repeated rows. Rows without an id go. A fixed seed breaks all ties.
+    """
     return mix_documents(docs, cyclic_weights)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The SentencePiece ids of every row of the mix, and whether they decode to its text."""
+    """The SentencePiece ids of every row of the mix, and whether they decode to its text.
+
+    Null and empty texts have no tokens. Repeated rows and rows without an id each get their row.
+    """
     return encode(docs, tokenizer_path(PIECE_MODEL), verify=True)
 
 

@@ -32,6 +32,31 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark):
     assert docs.where("NOT round_trip").isEmpty()
 
 
+@pytest.mark.parametrize(
+    "stage, kept",
+    [
+        (corpus_pipeline.keep_known_languages, [3, 3, 4, 5]),
+        (corpus_pipeline.drop_copies, [2, 4, 5]),
+        (corpus_pipeline.drop_near_copies, [1, 3, 5]),
+        (corpus_pipeline.mix_sources, [1, 2, 3, 3, 4, 5]),
+        (corpus_pipeline.encode_pieces, [None, 1, 2, 3, 3, 4, 5]),
+    ],
+)
+def test_a_stage_copes_with_odd_rows_that_no_earlier_stage_removed(spark, stage, kept):
+    rows = [(None, None), (1, None, "xx"), (2, ""), *[(key, prose(3, 80)) for key in (3, 3, 4)]]
+    docs = documents(spark, [*rows, (5, prose(5, 1000) * 100, "xx")])
+    docs = docs.withColumns({"n_chars": F.lit(None).cast("bigint"), "row.text": F.lit("other")})
+    result = stage(spark, docs, "")
+    assert Counter(row.doc_id for row in result.collect()) == Counter(kept)
+    assert stage is corpus_pipeline.encode_pieces or result.dtypes == docs.dtypes
+
+
+def test_a_corpus_without_labels_is_not_emptied(spark, caplog):
+    docs = documents(spark, [(key, prose(key, 50)) for key in range(3)])
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == 3
+    assert "no document has a language label" in caplog.text
+
+
 @pytest.mark.parametrize("rows", [[], [(1, prose(1, 1000) * 150, "xx", "a")]])
 def test_a_whole_run(spark, tmp_path, rows):
     docs = documents(spark, rows).withColumn("n_chars", F.length("text"))
