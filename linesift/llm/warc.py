@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 _BATCH_BYTES = 4 << 20
 _BATCH_ROWS = 1000
 _END_OF_RECORD = b"\r\n\r\n"
+_MAX_HEADER_BYTES = 16 << 20
 
 Fields = list[tuple[str, str]]
 
@@ -91,18 +92,28 @@ def format_header(fields: Iterable[tuple[str, str | None]], block: bytes) -> str
     return "\r\n".join(["WARC/1.1", *escaped])
 
 
+def _read_header(stream: BinaryIO, version_line: bytes) -> str | None:
+    """The header up to its blank line, or None if it is too long to be one."""
+    header = bytearray(version_line)
+    while len(header) < _MAX_HEADER_BYTES:
+        if not (line := stream.readline(_MAX_HEADER_BYTES)).strip():
+            return header.rstrip(b"\r\n").decode(errors="replace")
+        header += line
+    return None
+
+
 def _read_records(stream: BinaryIO) -> Iterator[tuple[str | None, bytes | None, str | None]]:
     in_junk = False
-    for line in stream:
+    while line := stream.readline(_MAX_HEADER_BYTES):
         if not line.startswith(b"WARC/"):
             if line.strip() and not in_junk:
                 in_junk = True
                 yield None, None, "bytes outside a record"
             continue
-        lines, in_junk = [line], False
-        while (line := stream.readline()).strip():
-            lines.append(line)
-        header = b"".join(lines).rstrip(b"\r\n").decode(errors="replace")
+        header = _read_header(stream, line)
+        if in_junk := header is None:
+            yield None, None, "header without an end"
+            continue
         length = by_name(parse_fields(header)).get("content-length", "")
         if not (length.isdecimal() and len(length) <= 10):
             in_junk = True

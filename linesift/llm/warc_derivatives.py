@@ -8,13 +8,13 @@ can be traced and checked after the archive itself has gone to cold storage.
 import hashlib
 import json
 import re
-import zlib
 from base64 import b32encode
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
 from linesift.llm.markup import Page, read_page
+from linesift.llm.payloads import decode_text, inflate, unchunk
 from linesift.llm.warc import (
     by_name,
     format_header,
@@ -25,13 +25,8 @@ from linesift.llm.warc import (
     record_id,
 )
 
-# Guards a task against compressed payloads that are built to exhaust memory.
-MAX_INFLATED_BYTES = 128 << 20
-
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _STATUS = re.compile(r"HTTP/\S+\s+(\d{3})")
-_CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]+)[^\n]*\n")
-_CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w-]+)""", re.I)
 _MARKUP_TYPES = {"", "text/html", "application/xhtml+xml"}
 _ALGORITHMS = {"md5", "sha1", "sha256", "sha512"}
 
@@ -45,44 +40,13 @@ def _digest_matches(label: str | None, content: bytes) -> bool | None:
     return value.rstrip("=") in (digest.hex(), b32encode(digest).decode().lower().rstrip("="))
 
 
-def _unchunk(body: bytes) -> bytes:
-    """Undoes chunked transfer, unless the crawler has done so already."""
-    chunks, position = [], 0
-    while found := _CHUNK_SIZE.match(body, position):
-        if not (size := int(found[1], 16)):
-            return b"".join(chunks)
-        position = min(found.end() + size, len(body))
-        chunks.append(body[found.end() : position])
-    return b"".join(chunks) if chunks else body
-
-
-def _inflate(payload: bytes, encoding: str) -> bytes:
-    if encoding in ("", "identity"):
-        return payload
-    if encoding not in ("gzip", "x-gzip", "deflate"):
-        raise ValueError(f"unsupported content encoding {encoding}")
-    has_wrapper = payload[:1] in (b"\x1f", b"\x78")
-    inflater = zlib.decompressobj(32 + zlib.MAX_WBITS if has_wrapper else -zlib.MAX_WBITS)
-    inflated = inflater.decompress(payload, MAX_INFLATED_BYTES)
-    if not inflater.eof:
-        raise ValueError("the compressed payload is cut short or too large")
-    return inflated
-
-
 def _read_payload(payload: bytes, http: dict[str, str]) -> Page | None:
     """The page in a payload, or None if it is not text."""
     content_type = http.get("content-type", "")
     media_type = content_type.partition(";")[0].strip().lower()
     if media_type not in _MARKUP_TYPES and not media_type.startswith("text/"):
         return None
-    payload = _inflate(payload, http.get("content-encoding", "").lower())
-    declared = _CHARSET.search(content_type.encode()) or _CHARSET.search(payload[:2048])
-    try:
-        text = payload.decode(declared[1].decode() if declared else "utf-8", "replace")
-        text.encode()
-    except (LookupError, UnicodeError):
-        text = payload.decode("utf-8", "replace")
-    text = text.removeprefix("\ufeff")
+    text = decode_text(inflate(payload, http.get("content-encoding", "")), content_type)
     return read_page(text) if media_type in _MARKUP_TYPES else Page(text, None, None, [], [])
 
 
@@ -96,10 +60,10 @@ def _derive(header: str, block: bytes | None) -> Iterator[tuple]:
     head, body = head.decode("latin-1"), b"".join(rest)
     status, http_fields = _STATUS.match(head), parse_fields(head)
     http = by_name(http_fields)
-    payload = _unchunk(body) if "chunked" in http.get("transfer-encoding", "").lower() else body
+    payload = unchunk(body) if "chunked" in http.get("transfer-encoding", "").lower() else body
     try:
         page, problem = _read_payload(payload, http), None
-    except (ValueError, zlib.error) as error:
+    except ValueError as error:
         page, problem = None, str(error)
 
     # Crawlers differ on whether the payload's digest is taken before or after undoing chunks.

@@ -6,6 +6,7 @@ The captures, and the damage done to some, are made up for the test.
 import gzip
 import json
 
+import pyarrow as pa
 import pytest
 
 from linesift.llm.markup import read_page
@@ -100,6 +101,16 @@ def test_encodings_and_odd_records(spark):
     assert found["image", "metadata"].source_verified is False
 
 
+def test_text_survives_stale_chunk_headers_and_newer_compression(spark):
+    records = [
+        response("stale", b"Dear reader,\nwelcome", "Transfer-Encoding: chunked"),
+        response("br", pa.compress(HTML.encode("utf-16"), "brotli", True), "Content-Encoding: br"),
+    ]
+    found = derive(spark, records)
+    assert found["stale", "conversion"].block.decode() == "Dear reader, welcome"
+    assert found["br", "conversion"].block.decode() == TEXT
+
+
 def test_repeated_responses_give_equal_derivatives_and_no_responses_none(spark):
     bare = "WARC/1.0\nwarc-type: response", b"x"
     rows = build_derivatives(frame_of(spark, [bare, bare])).collect()
@@ -157,6 +168,14 @@ def test_damage_is_reported_and_reading_goes_on(spark, tmp_path):
     ]
 
 
+def test_a_header_without_an_end_is_not_held_in_memory(spark, tmp_path):
+    endless = b"WARC/1.1\r\nNote: " + b"x" * (40 << 20)
+    record = b"\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\ny\r\n\r\n"
+    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(endless + record, 1))
+    rows = read_warc(spark, str(tmp_path)).orderBy("position").select("block", "problem").collect()
+    assert rows == [(None, "header without an end"), (b"y", None)]
+
+
 @pytest.mark.parametrize("opening", ["<a ", "<!--", "<script>", "<a b='", "<a b= ", "<"])
 def test_unclosed_markup_takes_linear_time(opening):
     assert read_page("text" + opening * 100_000).text.startswith("text")
