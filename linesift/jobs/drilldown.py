@@ -69,9 +69,9 @@ def drilldown_from_folder(
     watchlist = read_watchlist(
         SharedPath(spark, watchlist_file or str(dataset.path / WATCHLIST_FILE)), dataset.id_type
     )
-    dataset.report_skipped(folder)
-    session_hours = roll_up(only_listed(dataset.clean_records(), watchlist))
-    series = export_series(series_points(session_hours, rule), folder)
+    with dataset.reporting_skipped(folder):
+        session_hours = roll_up(only_listed(dataset.clean_records(), watchlist))
+        series = export_series(series_points(session_hours, rule), folder)
     if missing := publish(ids_without_rows(watchlist, series), folder, "missing_ids").count():
         logger.warning("%d listed ids have no traffic; see %s", missing, folder / "missing_ids")
     return series.drop("export_name")

@@ -43,9 +43,9 @@ def report_from_folder(
     dataset = DatasetFolder(spark, dataset_dir, text_ids)
     folder = SharedPath(spark, output_dir or dataset_dir)
     owners = dataset.accounts().owners()
-    dataset.report_skipped(folder)
-    session_hours, seen = measured(roll_up(dataset.clean_records()), usable="sum(records)")
-    has_rows = write_report(attribute(anomalies(session_hours, rule), owners), folder)
+    with dataset.reporting_skipped(folder):
+        session_hours, seen = measured(roll_up(dataset.clean_records()), usable="sum(records)")
+        has_rows = write_report(attribute(anomalies(session_hours, rule), owners), folder)
     # Spark may skip the rollup, and the count with it, once it knows that the report is empty.
     usable = seen.get["usable"] if has_rows else dataset.clean_records().count()
     dataset.report_dropped(usable, folder)
@@ -64,10 +64,10 @@ def detect_in_folder(
     dataset = DatasetFolder(spark, dataset_dir, text_ids)
     folder = SharedPath(spark, output_dir or dataset_dir)
     owners = materialize(dataset.accounts().owners(), "owners")
-    dataset.report_skipped(folder)
-    session_hours, seen = materialize_and_measure(
-        roll_up(dataset.clean_records()), "session-hours", usable="coalesce(sum(records), 0)"
-    )
+    with dataset.reporting_skipped(folder):
+        session_hours, seen = materialize_and_measure(
+            roll_up(dataset.clean_records()), "session-hours", usable="coalesce(sum(records), 0)"
+        )
     dataset.report_dropped(seen["usable"], folder)
     reported = materialize(score(session_hours, rule).where("hacked_long"), "anomalies")
     write_report(attribute(reported, owners), folder)

@@ -1,5 +1,6 @@
 """A dataset folder: raw switch files next to the files that describe switches and clients."""
 
+from contextlib import AbstractContextManager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from linesift.sources.client_types import TYPE_FILES, read_client_types
 from linesift.sources.drop_folder import FolderDelivery
 from linesift.sources.plan_catalog import read_plan_catalog
 from linesift.sources.session_files import RECORD_COLUMNS, SUBSCRIBERS_FILE, SWITCHES_FILE
+from linesift.storage.background import alongside
 from linesift.storage.formats import read_csv, read_parquet, require_path
 from linesift.storage.paths import SharedPath
 from linesift.storage.report_file import REPORT_NAME
@@ -91,8 +93,17 @@ class DatasetFolder:
 
     def report_skipped(self, output: SharedPath) -> None:
         """Writes `skipped_files` with the reasons, and the `faulty_lines` of malformed ones."""
-        publish(self.delivery.skipped(), output, "skipped_files")
-        publish(self.delivery.faults(), output, "faulty_lines")
+        with self.reporting_skipped(output):
+            pass
+
+    def reporting_skipped(self, output: SharedPath) -> AbstractContextManager[None]:
+        """Does `report_skipped` while a block runs, and finishes it even if the block fails."""
+        delivery = self.delivery
+        return alongside(
+            output.spark,
+            lambda: publish(delivery.skipped(), output, "skipped_files"),
+            lambda: publish(delivery.faults(), output, "faulty_lines"),
+        )
 
     def report_dropped(self, usable: int, output: SharedPath) -> None:
         """Logs how many records cleaning dropped, given those left, and writes `record_counts`."""

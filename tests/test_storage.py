@@ -2,11 +2,13 @@
 
 from datetime import date
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
 
 from linesift.errors import SetupError
+from linesift.storage.background import alongside
 from linesift.storage.commits import AppendTable, CommitLog, DailyTable, KeyedTable, sole_writer
 from linesift.storage.paths import SharedPath
 from linesift.storage.workspace import materialize, publish, published, scratch_scope, shared_root
@@ -36,6 +38,24 @@ def test_a_cluster_must_name_its_shared_folder(master):
         shared_root(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_steps_run_during_the_block_and_with_its_job_properties(spark):
+    context, meeting, seen = spark.sparkContext, Barrier(2, timeout=30), []
+    context.setLocalProperty("owner", "report")
+    with alongside(spark, meeting.wait, lambda: seen.append(context.getLocalProperty("owner"))):
+        meeting.wait()
+    context.setLocalProperty("owner", None)
+    assert seen == ["report"]
+
+
+def test_steps_finish_when_the_block_fails_and_their_own_errors_surface(spark, output):
+    steps = lambda: 1 / 0, lambda: publish(spark.range(3), output, "numbers")
+    with pytest.raises(SetupError), alongside(spark, *steps):
+        raise SetupError("the block fails")
+    assert published(output, "numbers").count() == 3
+    with pytest.raises(ZeroDivisionError), alongside(spark, *steps):
+        pass
+
+
 def test_a_replaced_output_is_kept(spark, output):
     for size in (3, 2):
         assert publish(spark.range(size), output, "numbers").count() == size
