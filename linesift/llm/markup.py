@@ -5,11 +5,12 @@ from html import unescape
 from typing import NamedTuple
 
 # Unclosed comments, scripts and tags run to the end of the page, so the patterns take linear time.
-_HIDDEN = re.compile(r"<(?:!--.*?(?:-->|\Z)|(script|style)\b.*?(?:</\1\s*>|\Z))", re.S | re.I)
-_TAG = re.compile(
-    r"""<(/?[a-zA-Z][^\s/>]*|[!?])((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)(?:>|\Z)"""
-)
+_COMMENT = r"!--.*?(?:-->|\Z)"
+_HIDDEN = r"(?i:(script|style)(?![^\s/>]|[^>]*/>).*?(?:</\1(?![^\s/>])[^>]*>?|\Z))"
+_TAG = r"""(/?[a-zA-Z][^\s/>]*|[!?])((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)(?:>|\Z)"""
+_MARKUP = re.compile(f"<(?:{_COMMENT}|{_HIDDEN}|{_TAG})", re.S)
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 
 # Elements that do not end a line of text.
 _INLINE = frozenset(
@@ -30,25 +31,35 @@ class Page(NamedTuple):
     links: list[dict[str, str]]
 
 
+def _unescape(source: str) -> str:
+    try:
+        return unescape(source)
+    except ValueError:
+        # Python refuses to read a number of thousands of digits.
+        return unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", source))
+
+
 def _attributes(source: str) -> dict[str, str]:
     found = reversed(_ATTRIBUTE.findall(source))
-    return {name.lower(): unescape("".join(spellings)) for name, *spellings in found}
+    return {name.lower(): _unescape("".join(spellings)) for name, *spellings in found}
 
 
 def _plain(source: str) -> str:
-    return " ".join(unescape(source).split())
+    return " ".join(_unescape(source).split())
 
 
 def read_page(html: str) -> Page:
     """Reads a page of any quality. Comments, scripts and styles are left out."""
-    first, *parts = _TAG.split(_HIDDEN.sub("", html))
-    lines, line, metas, links = [], [first], [], []
-    title = language = None
-    for tag, attributes, text in zip(map(str.lower, parts[::3]), parts[1::3], parts[2::3]):
+    first, *parts = _MARKUP.split(html)
+    lines, line, metas, targets = [], [first], [], []
+    title = language = label = None
+    for tag, attributes, text in zip(parts[1::4], parts[2::4], parts[3::4]):
+        tag = tag and tag.lower()
+        if tag in ("a", "/a"):
+            label = [] if tag == "a" else None
         if tag in _LINK_ATTRIBUTES:
             if address := _attributes(attributes).get(_LINK_ATTRIBUTES[tag]):
-                label = _plain(text) if tag == "a" else ""
-                links.append({"element": tag, "url": address, "text": label})
+                targets.append((tag, address, label if tag == "a" else []))
         elif tag == "meta":
             metas.append(_attributes(attributes))
         elif tag == "title" and title is None:
@@ -57,14 +68,20 @@ def read_page(html: str) -> Page:
             named = _attributes(attributes)
             language = named.get("lang") or named.get("xml:lang")
 
-        if line and tag.lstrip("/") not in _INLINE:
+        if line and tag and tag.lstrip("/") not in _INLINE:
             lines.append("".join(line))
             line = []
         if text:
             line.append(text)
+            if label is not None:
+                label.append(text)
 
     for meta in metas:
         if not language and meta.get("http-equiv", "").lower() == "content-language":
             language = meta.get("content")
     text = "\n".join(filter(None, map(_plain, [*lines, "".join(line)])))
+    links = [
+        {"element": tag, "url": address, "text": _plain("".join(label))}
+        for tag, address, label in targets
+    ]
     return Page(text, title, language or None, metas, links)

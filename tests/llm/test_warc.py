@@ -176,6 +176,31 @@ def test_a_header_without_an_end_is_not_held_in_memory(spark, tmp_path):
     assert rows == [(None, "header without an end"), (b"y", None)]
 
 
-@pytest.mark.parametrize("opening", ["<a ", "<!--", "<script>", "<a b='", "<a b= ", "<"])
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<style-box>one two</style-box>",
+        '<script src="a.js"/>one two',
+        '<b title="<script>">one</b> <i title="<!--">two</i>',
+        "o<SCRIPT>'</scripts>'</script id=x>ne t<!-- <style> -->wo",
+    ],
+)
+def test_only_real_scripts_styles_and_comments_hide_text(html):
+    assert read_page(html).text == "one two"
+
+
+def test_a_link_is_labelled_with_all_that_it_encloses():
+    page = read_page("<a href=x><img src=y><b>one</b> two</a> three <a href=z>four")
+    labels = [(link["url"], link["text"]) for link in page.links]
+    assert labels == [("x", "one two"), ("y", ""), ("z", "four")]
+
+
+def test_an_absurd_character_reference_is_replaced():
+    reference = "&#" + "9" * 5000 + ";"
+    page = read_page(f"<a href='{reference}'>a{reference}&amp;")
+    assert page.text == "a\N{REPLACEMENT CHARACTER}&"
+
+
+@pytest.mark.parametrize("opening", ["<a ", "<!--", "<script>", "<style ", "<a b='", "<a b= ", "<"])
 def test_unclosed_markup_takes_linear_time(opening):
     assert read_page("text" + opening * 100_000).text.startswith("text")
