@@ -14,6 +14,7 @@ from linesift.errors import InvalidInputError
 from linesift.llm.pii import find_personal_data, fit_span_model
 from linesift.llm.pii_examples import made_up_examples
 from linesift.llm.queries import personal_data_spans
+from tests.llm.marked_sentences import marked_sentences
 from tests.llm.samples import documents, plan_of, read_rows
 
 
@@ -85,6 +86,13 @@ def test_held_out_precision_and_recall(spark, model):
     assert len(truth & certainty.keys()) >= 0.95 * len(truth)
 
 
+def test_sentences_unlike_the_training_examples(spark, model):
+    texts, truths = zip(*marked_sentences())
+    for text, truth, row in zip(texts, truths, find(spark, model, texts), strict=True):
+        added = {span[:3] for span in row.spans if not span.certain}
+        assert added <= truth <= {span[:3] for span in row.spans}, text
+
+
 def test_format_and_context_decide(spark, model):
     cases = {
         "Write to jo [at] example [dot] org today": "Write to [EMAIL] today",
