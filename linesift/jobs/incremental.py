Stop repeating work on new rows in rescore_after_new_files

Symptom: rescore_after_new_files merged stored and new rows twice per delivery, scanned the additions five times and the rescored rows three times.
Evidence: On 0.11 GB it read 22,181,742 rows in 45 stages, 21 of them scans, and shuffled 659 MB. Two merge stages had the same input and output, because Spark inferred a not-null filter on one side of the scoring join only.
Fix: State that filter once, so both sides share one merge, which now also marks the lead-in hours. Find the hours in reach by merging spans after one shuffle, and write new rows and outdated keys in one pass.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1775 -> 1470 s, shuffle 6.94 -> 4.43 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 2.66 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 671 -> 847 MB; at 6 GB of input CPU 7457 -> 5892 s, shuffle 43.29 -> 27.57 GB, spill 0.00 -> 0.00 GB, read 19.74 -> 16.27 GB, longest task 29 -> 29 s, peak JVM execution memory of a task 973 -> 742 MB; with hot keys, at 1 GB of input CPU 1826 -> 1596 s, shuffle 6.52 -> 4.17 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 2.67 GB, longest task 29 -> 33 s, peak JVM execution memory of a task 805 -> 843 MB.

@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linesift.functions.generators import each_between
@@ -110,6 +110,23 @@ def _with_first_hour(scored: DataFrame, streak: str = "streak") -> DataFrame:
     return scored.withColumn("first_hour", F.expr(f"int(hour_no - greatest({streak} - 1, 0))"))
 
 
+def _with_old_keys(rescored: DataFrame) -> DataFrame:
+    """Each row with its first hour and, if its streak changed, an `is_old` copy with the former."""
+    copies = F.expr("if(old_streak != streak, array(false, true), array(false))")
+    both = rescored.withColumn("is_old", F.explode(copies))
+    return _with_first_hour(both, "if(is_old, old_streak, streak)")
+
+
+def _covered_hours(spans: DataFrame) -> DataFrame:
+    """Each hour of a subscriber's spans once. It is a `lead_in` if spans only begin there."""
+    in_order = Window.partitionBy("id_subscriber").orderBy("first_hour", "last_hour")
+    covered = F.max("last_hour").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    spans = spans.withColumn("first_new", F.greatest("first_hour", covered + 1))
+    each_hour = each_between(F.col("first_new"), F.col("last_hour"))
+    hours = spans.where("first_new <= last_hour").withColumn("hour_no", each_hour)
+    return hours.selectExpr(*SUBSCRIBER_HOUR, "hour_no = first_hour AS lead_in")
+
+
 class ScoreStore(IncrementalStore):
     """Scored session-hours, and a log of the streaks that each delivery has changed.
 
@@ -151,35 +168,38 @@ class ScoreStore(IncrementalStore):
     def _hours_in_reach(self, additions: DataFrame, days: HourRanges) -> DataFrame:
         """The hours around additions and of the runs through them. Some are only a `lead_in`."""
         touched = additions.select(SUBSCRIBER_HOUR).distinct()
-        hour = F.col("hour_no")
-        around = touched.withColumn("hour_no", each_between(hour - 1, hour + 2))
         is_near = days.overlap("first_hour", "hour_no", margin=1) & F.expr("first_hour < hour_no")
         rows = self.scores.read(narrow=lambda rows: only_listed(rows.where(is_near), touched))
-        rows = rows.join(around.withColumn("is_reached", F.lit(True)), SUBSCRIBER_HOUR, "left")
-        runs = rows.groupBy("id_subscriber", "first_hour").agg(
-            F.max("hour_no").alias("last_hour"), F.max("is_reached").alias("is_reached")
+        runs = rows.selectExpr(
+            *SUBSCRIBER_HOUR, "first_hour", "hour_no AS last_hour", "NULL AS touched_hour"
         )
-        spans = runs.where("is_reached").drop("is_reached")
-        spans = spans.union(touched.selectExpr("id_subscriber", "hour_no - 1", "hour_no + 1"))
-        each_hour = each_between(F.col("first_hour"), F.col("last_hour"))
-        hours = spans.distinct().withColumn("hour_no", each_hour).groupBy(SUBSCRIBER_HOUR)
-        return hours.agg(F.expr("bool_and(hour_no = first_hour) AS lead_in"))
+        around = touched.selectExpr(*SUBSCRIBER_HOUR, "hour_no - 1", "hour_no + 1", "hour_no")
+
+        # A run is reached by an addition within an hour of it. There are at most two rows an hour.
+        timeline = Window.partitionBy("id_subscriber").orderBy("hour_no")
+        last_touch = F.max("touched_hour").over(timeline.rangeBetween(Window.unboundedPreceding, 1))
+        spans = runs.union(around).withColumn("last_touch", last_touch)
+        return _covered_hours(spans.where("last_touch >= first_hour - 1"))
 
     def _store_additions(self, commit: str, additions: DataFrame) -> None:
         additions, seen = materialize_and_measure(additions, "additions", days=TOUCHED_DAYS)
         hours = self._hours_in_reach(additions, HourRanges(seen["days"]))
         hours, in_reach = materialize_with_filter(hours, SUBSCRIBER_HOUR)
+
+        # Rows with additions are rewritten, those of a lead-in are not, others if the streak moves.
+        lead_ins = hours.where("lead_in").selectExpr(*SUBSCRIBER_HOUR, "false AS rewrite")
+        stored = skew_join(self.scores.read(narrow=in_reach), lead_ins, SUBSCRIBER_HOUR, "left")
+        added = additions.withColumn("rewrite", F.lit(True))
+        rows = stored.unionByName(added, allowMissingColumns=True)
+        # Spark would add this filter on one side of the join in `score` only, and so merge twice.
+        rows = rows.where("id_subscriber IS NOT NULL AND hour_no IS NOT NULL")
         merged = combine(
-            self.scores.read(narrow=in_reach).unionByName(additions, allowMissingColumns=True),
-            *[F.max(name).alias(f"old_{name}") for name in ("records", "streak")],
+            rows, F.max("streak").alias("old_streak"), F.max("rewrite").alias("rewrite")
         )
-        scored = score(merged, self._rule, keep=["turn_on", "records", "old_records", "old_streak"])
-        differing = scored.where("records != old_records OR streak IS DISTINCT FROM old_streak")
-        rescored = skew_join(differing, hours.where("NOT lead_in"), SUBSCRIBER_HOUR, "left_semi")
-        rescored = materialize(rescored, "rescored")
+        scored = score(merged, self._rule, keep=["turn_on", "records", "old_streak", "rewrite"])
+        rescored = materialize(scored.where("coalesce(rewrite, streak != old_streak)"), "rescored")
 
-        old_keys = _with_first_hour(rescored.where("old_streak != streak"), "old_streak")
-        self.scores.upsert(commit, _with_first_hour(rescored), old_keys)
+        self.scores.upsert(commit, _with_old_keys(rescored), is_removal=F.col("is_old"))
         changes = rescored.where("streak IS DISTINCT FROM old_streak")
         self.changes.append(commit, changes.withColumn("delivery", F.lit(commit)))
 

@@ -12,7 +12,7 @@ from contextvars import ContextVar
 from datetime import date
 from itertools import islice
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -139,14 +139,20 @@ class KeyedTable(_Table):
         self._snapshot_every = snapshot_every
 
     def upsert(
-        self, commit: str, rows: DataFrame, removed_keys: DataFrame | None = None
+        self,
+        commit: str,
+        rows: DataFrame,
+        removed_keys: DataFrame | None = None,
+        is_removal: Column | bool = False,
     ) -> DataFrame:
         """Puts rows in place of those with the same keys, and drops the rows of `removed_keys`.
 
         A key that is among both keeps its new rows. Files are sorted by the key, so a filter on
         its first column skips most of their row groups. Returns the new rows as written.
+
+        Rows for which `is_removal` holds count as removed keys, so a source of both is read once.
         """
-        changes = rows.withColumn("removed", F.lit(False))
+        changes = rows.withColumn("removed", F.lit(is_removal).eqNullSafe(True))
         if removed_keys is not None:
             removals = removed_keys.select(*self._key, F.lit(True).alias("removed"))
             changes = changes.unionByName(removals, allowMissingColumns=True)

@@ -24,6 +24,7 @@ from linesift.jobs.incremental import (
     rescore_after_new_files,
 )
 from linesift.jobs.report import compromise_report
+from linesift.operators import joins
 from linesift.operators.rollup import SESSION_HOUR
 from linesift.operators.streaks import score
 from linesift.plans.files import resent_file_detection
@@ -33,6 +34,7 @@ from linesift.storage.commits import DailyTable
 from tests.builders import GATEWAY, at, record, switch_file, write_tables
 from tests.comparison import assert_matches_sql, assert_rows, fetch
 from tests.failures import STOPPED, stop, stopped_at_commit
+from tests.metrics import counted_rows
 
 ONE_OWNER = {"subscribers": [("u1", 1)], "client_accounts": [("u1", 7)]}
 
@@ -225,6 +227,47 @@ def test_one_late_record_reads_only_the_rows_it_bears_on(
     assert sizes == [needed + 1]
 
 
+def test_a_rescore_makes_no_spare_pass_over_the_new_rows(spark, tmp_path, output, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    new = switch_file("psx_a1_1.csv", [record(1, hours, 9, 1) for hours in range(2, 1002)])
+    history = [record(1, 0, 9, 1), record(1, 1, 9, 1)]
+    tables = Tables(spark, write_tables(tmp_path, session_records=history, session_file_lines=new))
+    store = ScoreStore(output)
+    store.initialize(tables.session_hours())
+    with counted_rows(spark) as rows:
+        store.absorb(tables.file_lines(), tables.switches)
+    passes = {"lines": 3, "additions": 3, "hours in reach": 2, "rescored": 2}
+    assert 0 < round(rows["read"] / len(new)) <= sum(passes.values())
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, joins.MAX_BROADCAST_ROWS])
+def test_odd_records_at_any_distance_from_a_run_equal_a_full_rescore(
+    spark, tmp_path, output, monkeypatch, broadcast_rows
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
+    # Two runs meet in hour 24. Each line gets a late record, twice, at another hour around them.
+    late_hours = dict(enumerate([*range(17, 32)] * 2))
+    history = [record(line, hours, 9, 1) for line in late_hours for hours in range(21, 28)]
+    history += [record(line, 24, 9, 1, session=99_999) for line in late_hours]
+    late = [record(line, hours, 9, 99 * (line % 2)) for line, hours in late_hours.items()] * 2
+    # Made up for the test: records in which one field after the other is missing.
+    whole = record(0, 28, 9, 1)
+    history += [(*whole[:place], None, *whole[place + 1 :]) for place in range(5)]
+    late += [(*whole[:place], "", *whole[place + 1 :]) for place in range(5)]
+
+    lines = []
+    for delivery, records in enumerate([late, late[-5:-2], []]):
+        lines += switch_file(f"psx_a1_{delivery}.csv", records)
+        folder = write_tables(
+            tmp_path / str(delivery), session_records=history, session_file_lines=lines
+        )
+        changes = rescore_after_new_files(spark, folder, output_dir=str(output))
+        assert assert_matches_sql(changes, sql_for("rescore_after_new_files"), folder)
+    stored, columns = ScoreStore(output).scores.read(), [*SESSION_HOUR, "streak"]
+    assert_rows(stored.select(columns), score(stored).select(columns).distinct().collect())
+    assert stored.agg({"records": "sum"}).first()[0] == len(history) + len(late) - 6
+
+
 def test_resent_files_are_equal_by_sequence_and_not_by_line_numbers(spark, tmp_path):
     def numbered(name, numbers, texts):
         return [(name, number, text, at(0)) for number, text in zip(numbers, texts)]

@@ -69,6 +69,17 @@ def test_a_failed_rerun_leaves_the_earlier_output_in_place(spark, output):
     assert published(output, "numbers").count() == 3
 
 
+def test_one_frame_can_hold_both_new_rows_and_removals(spark, output):
+    log = CommitLog(output)
+    table = KeyedTable(log, "rows", SCHEMA, ["key"])
+    first = [(1, "a"), (2, "b"), (3, "c"), (None, "d")]
+    second = [(1, "gone"), (2, "gone"), (2, "e"), (4, None), (None, "gone"), (None, "gone")]
+    for rows in (frame(spark, changes, SCHEMA) for changes in (first, second, [])):
+        with log.commit() as commit:
+            table.upsert(commit, rows, is_removal=rows["value"] == "gone")
+    assert_rows(table.read(), [(2, "e"), (3, "c"), (4, None)])
+
+
 def test_a_sole_writer_lists_its_folders_only_once(spark, output, monkeypatch):
     log, listings, listed = CommitLog(output), {}, []
     table = KeyedTable(log, "rows", SCHEMA, ["key"], snapshot_every=2)
