@@ -127,11 +127,7 @@ class StreakAlerts(StreamJob):
         )
         hours = materialize(hours, "changed-hours")
         self._edges.upsert(commit, hours.where("touched"))
-        self._alerts.upsert(
-            commit,
-            hours.where("differs AND alert IS NOT NULL"),
-            removed_keys=hours.where("differs AND alert IS NULL"),
-        )
+        self._alerts.upsert(commit, hours.where("differs"), is_removal=F.col("alert").isNull())
 
     def result(self) -> DataFrame:
         alerts = self._alerts.read().where(F.col("streak") >= self._rule.min_streak)

@@ -20,6 +20,7 @@ from linesift.streaming.totals import SessionHourTotals, stream_watchlist_monito
 from tests.builders import at, frame, odd_tables, record, write_tables
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.failures import stopped_at_commit
+from tests.metrics import counted_rows
 
 ANY_ORDER = [
     "stream_activity_bursts",
@@ -94,6 +95,31 @@ def test_late_records_join_and_break_runs_that_span_days(output, switches, deliv
     assert streaks() == [*range(2, 26), *range(2, 48), *range(2, 29)]
 
 
+def test_alerts_and_withdrawals_are_written_in_one_pass(spark, output, switches, deliver):
+    records = [record(1, hours, 9, 1) for hours in range(1000)]
+    job = StreakAlerts(output, switches)
+    with counted_rows(spark) as rows:
+        deliver(job, records)
+    passes = {"into the inbox": 1, "stream": 1, "changed edges": 1, "changed hours": 2}
+    assert 0 < rows["read"] <= sum(passes.values()) * len(records)
+    assert job.result().count() == 999
+
+
+def test_incomplete_repeated_and_empty_deliveries_keep_alerts_right(output, switches, deliver):
+    job = StreakAlerts(output, switches)
+    deliver(job, [record(1, hours, 9, 1) for hours in range(6)])
+    # Made up for the test: a record without its session, its subscriber or its start.
+    whole = record(1, 1, 0, 99)
+    deliver(job, [(*whole[:place], None, *whole[place + 1 :]) for place in range(3)])
+    deliver(job, [])
+    no_upload = (*record(1, 3, 0, 5)[:3], None, *record(1, 3, 0, 5)[4:])
+    deliver(job, [no_upload, no_upload, record(1, 5, 9, 1)])
+    assert_rows(
+        job.result().select("hour_start", "streak", "traffic"),
+        [(at(1), 2, 10.0), (at(2), 3, 10.0), (at(5), 2, 20.0)],
+    )
+
+
 def test_a_late_record_bridges_bursts_across_midnight(output, switches, deliver):
     job = ActivityBursts(output, switches)
     deliver(job, [record(1, hours, 1, 5) for hours in (22.5, 25.5, 27.25)])
