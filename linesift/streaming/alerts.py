@@ -3,7 +3,7 @@
 An alert stands at an hour whose first row is flagged, if the previous hour's last row is flagged
 too (see `operators.streaks`). A change in one hour can thus raise or withdraw only the alerts of
 that hour and the next, and the streaks of all others follow from the chain of standing alerts.
-A batch reads the hours around those it touches and its subscribers' alerts, not their history.
+A batch takes each subscriber up from the hour before the first that it touches, not from the start.
 """
 
 from functools import partial, reduce
@@ -73,6 +73,7 @@ def _update_alerts(hours: DataFrame, threshold: float) -> DataFrame:
             "reconsider": F.col("touched") | _an_hour_ago("touched"),
             "follows_flag": _an_hour_ago(edge_is_flagged("closing", threshold)),
             "follows_single_row": _an_hour_ago(F.expr("opening = closing")),
+            "is_first": F.lag("hour_no").over(_timeline()).isNull(),
         }
     )
     stands = edge_is_flagged("opening", threshold) & F.col("follows_flag")
@@ -81,7 +82,9 @@ def _update_alerts(hours: DataFrame, threshold: float) -> DataFrame:
 
     has_alert = F.col("alert").isNotNull()
     extends_chain = F.col("alert.follows_single_row") & _an_hour_ago("alert").isNotNull()
-    chain_start = F.max(F.when(~F.col("extends_chain"), F.col("hour_no"))).over(_timeline())
+    # Nothing has changed up to the first hour at hand, so its streak tells where its chain began.
+    start = F.expr("if(is_first AND old_streak > 2, hour_no - old_streak + 2, hour_no)")
+    chain_start = F.max(F.when(~F.col("extends_chain"), start)).over(_timeline())
     return (
         hours.withColumn("alert", alert)
         .withColumn("extends_chain", has_alert & extends_chain)
@@ -110,8 +113,9 @@ class StreakAlerts(StreamJob):
         changed = hour_edges(batch).toDF(*SUBSCRIBER_HOUR, "new_opening", "new_closing")
         changed, seen = materialize_and_measure(changed, "changed-edges", days=TOUCHED_DAYS)
         nearby = HourRanges(seen["days"]).contain(margin=1)
-        edges = self._edges.read(narrow=lambda rows: only_listed(rows.where(nearby), changed))
-        alerts = self._alerts.read(narrow=lambda rows: only_listed(rows, changed))
+        affected = partial(only_listed, watchlist=changed, since=F.col("hour_no") - 1)
+        edges = self._edges.read(narrow=lambda rows: affected(rows.where(nearby)))
+        alerts = self._alerts.read(narrow=affected)
         hours = _line_up(changed, edges, alerts.toDF(*SUBSCRIBER_HOUR, "old_alert", "old_streak"))
 
         differs = F.expr("alert IS DISTINCT FROM old_alert OR streak IS DISTINCT FROM old_streak")

@@ -11,6 +11,7 @@ from linesift.definitions import sql_for
 from linesift.errors import SetupError
 from linesift.operators import joins
 from linesift.sources.tables import Tables
+from linesift.streaming import alerts
 from linesift.streaming.adaptive import AdaptiveDetector
 from linesift.streaming.alerts import StreakAlerts, stream_streak_alerts
 from linesift.streaming.bursts import ActivityBursts
@@ -105,6 +106,25 @@ def test_alerts_and_withdrawals_are_written_in_one_pass(spark, output, switches,
     assert job.result().count() == 999
 
 
+def test_a_batch_takes_each_run_up_just_before_the_hours_it_touches(
+    output, switches, deliver, monkeypatch
+):
+    job, line_up, sizes = StreakAlerts(output, switches), alerts._line_up, []
+    deliver(job, [record(line, hours, 9, 1) for line in (1, 2, 3) for hours in range(20)])
+
+    def counting(*tables):
+        sizes.extend(table.count() for table in tables)
+        return line_up(*tables)
+
+    monkeypatch.setattr(alerts, "_line_up", counting)
+    deliver(job, [record(1, 20, 9, 1), record(2, 17, 0, 99), record(3, 18, 9, 1, session=99_999)])
+    changed, stored_edges, stored_alerts = sizes
+    assert changed == 3 and stored_edges == stored_alerts == 1 + 4 + 3
+    streaks = {1: range(2, 22), 2: [*range(2, 18), 2], 3: [*range(2, 20), 2]}
+    result = job.result().orderBy("id_subscriber", "hour_start").select("id_subscriber", "streak")
+    assert result.collect() == [(line, streak) for line in streaks for streak in streaks[line]]
+
+
 def test_incomplete_repeated_and_empty_deliveries_keep_alerts_right(output, switches, deliver):
     job = StreakAlerts(output, switches)
     deliver(job, [record(1, hours, 9, 1) for hours in range(6)])
