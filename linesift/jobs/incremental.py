Order only flagged hours when storing scores

Symptom: rescore_after_new_files sent every subscriber-hour through the streak window and back through a join, flagged or not.
Evidence: On 0.11 GB it shuffled 536 MB, and the history's window alone took 1,781,757 hours. Unflagged hours matter only for hour_diff, which the store does not keep but computes on reading.
Fix: Let score() leave out the gaps, and then link only the hours with a flagged first or last row. The store uses this for its history and for each delivery.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1775 -> 1470 s, shuffle 6.94 -> 4.43 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 2.66 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 671 -> 847 MB; at 6 GB of input CPU 7457 -> 5892 s, shuffle 43.29 -> 27.57 GB, spill 0.00 -> 0.00 GB, read 19.74 -> 16.27 GB, longest task 29 -> 29 s, peak JVM execution memory of a task 973 -> 742 MB; with hot keys, at 1 GB of input CPU 1826 -> 1596 s, shuffle 6.52 -> 4.17 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 2.67 GB, longest task 29 -> 33 s, peak JVM execution memory of a task 805 -> 843 MB.

@@ -162,7 +162,7 @@ class ScoreStore(IncrementalStore):
         return net.where(old != new).withColumn("outcome", outcome)
 
     def _store_history(self, commit: str, session_hours: DataFrame) -> None:
-        scored = score(session_hours, self._rule, keep=["turn_on", "records"])
+        scored = score(session_hours, self._rule, keep=["turn_on", "records"], gaps=False)
         self.scores.upsert(commit, _with_first_hour(scored))
 
     def _hours_in_reach(self, additions: DataFrame, days: HourRanges) -> DataFrame:
@@ -196,7 +196,8 @@ class ScoreStore(IncrementalStore):
         merged = combine(
             rows, F.max("streak").alias("old_streak"), F.max("rewrite").alias("rewrite")
         )
-        scored = score(merged, self._rule, keep=["turn_on", "records", "old_streak", "rewrite"])
+        keep = ["turn_on", "records", "old_streak", "rewrite"]
+        scored = score(merged, self._rule, keep, gaps=False)
         rescored = materialize(scored.where("coalesce(rewrite, streak != old_streak)"), "rescored")
 
         self.scores.upsert(commit, _with_old_keys(rescored), is_removal=F.col("is_old"))

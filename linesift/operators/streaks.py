@@ -83,15 +83,22 @@ def anomalies(session_hours: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
 
 
 def score(
-    session_hours: DataFrame, rule: Rule = DEFAULT_RULE, keep: Sequence[str] = ()
+    session_hours: DataFrame, rule: Rule = DEFAULT_RULE, keep: Sequence[str] = (), gaps: bool = True
 ) -> DataFrame:
     """Every session-hour with its sums, ratio, hacked, hour_diff, streak and hacked_long.
 
     The columns in `keep` are passed on. They also travel with the edges, so that both sides of
     the join need the same rollup and Spark computes it once.
+
+    Only hour_diff needs the unflagged hours in order. Without `gaps` it is left out, and those
+    hours skip the window and the join's right side.
     """
     rows = session_hours.select(*SUBSCRIBER_HOUR, *EDGE_FIELDS, *keep)
-    openings = link_hours(hour_edges(rows, carry=keep), rule.threshold).select(
+    edges = hour_edges(rows, carry=keep)
+    if not gaps:
+        opens, closes = (edge_is_flagged(edge, rule.threshold) for edge in ("opening", "closing"))
+        edges = edges.where(opens | closes)
+    openings = link_hours(edges, rule.threshold).select(
         *SUBSCRIBER_HOUR, "opening.id_session", "opening.id_psx", "hour_diff", "streak"
     )
     scored = flag(with_traffic(rows.join(openings, SESSION_HOUR, "left")), rule).withColumns(
@@ -100,6 +107,8 @@ def score(
             "streak": F.coalesce("streak", F.col("hacked").cast("bigint")),
         }
     )
+    if not gaps:
+        scored = scored.drop("hour_diff")
     return scored.withColumn("hacked_long", F.col("hacked") & (F.col("streak") >= rule.min_streak))
 
 

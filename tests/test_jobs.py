@@ -240,6 +240,18 @@ def test_a_rescore_makes_no_spare_pass_over_the_new_rows(spark, tmp_path, output
     assert 0 < round(rows["read"] / len(new)) <= sum(passes.values())
 
 
+def test_unflagged_hours_are_stored_without_being_put_in_order(spark, tmp_path, output):
+    history = [record(1, hours, 1, 9) for hours in range(1000)]
+    history += [record(2, 0, 9, 1), record(2, 1, 9, 1)]
+    tables = Tables(spark, write_tables(tmp_path, session_records=history))
+    store = ScoreStore(output)
+    with counted_rows(spark) as rows:
+        store.initialize(tables.session_hours())
+    shuffles = ["session-hours", "hour edges"]
+    assert 0 < round(rows["shuffled"] / len(history)) <= len(shuffles)
+    assert_rows(store.scores.read().groupBy("streak").count(), [(0, 1000), (1, 1), (2, 1)])
+
+
 @pytest.mark.parametrize("broadcast_rows", [0, joins.MAX_BROADCAST_ROWS])
 def test_odd_records_at_any_distance_from_a_run_equal_a_full_rescore(
     spark, tmp_path, output, monkeypatch, broadcast_rows

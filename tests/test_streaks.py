@@ -40,10 +40,22 @@ def test_scores_and_anomalies_match_a_walk(spark, sums_by_key, min_streak, parti
         score(hours, rule).select(*SESSION_HOUR, "hour_diff", "streak", "hacked_long"),
         [(*row, row[-1] >= min_streak) for row in expected],
     )
+    assert_rows(
+        score(hours, rule, gaps=False).select(*SESSION_HOUR, "streak", "hacked_long"),
+        [(*row[:4], row[-1], row[-1] >= min_streak) for row in expected],
+    )
     reported = [row[:4] for row in expected if row[-1] >= min_streak]
     assert_rows(anomalies(hours, rule).select(SESSION_HOUR), reported)
 
 
+def test_scores_without_gaps_are_the_same_on_null_repeated_and_no_rows(spark):
+    sums = [(9.0, 1.0)] * 3 + [(None, 1.0), (9.0, 1.0), (9.0, 1.0), (1.0, 9.0), (9.0, None)]
+    rows = [(line, hour, 5, 1, *sums[hour % 8]) for line in (1, None) for hour in range(20)]
+    rows += [rows[1], (1, None, 5, 1, 9.0, 1.0), (1, 9, None, 1, 9.0, 1.0), (1, 3, 6, 1, 9.0, 1.0)]
+    for hours in (session_hours(spark, rows), session_hours(spark, [])):
+        assert_rows(score(hours, gaps=False), score(hours).drop("hour_diff").collect())
+
+
 def test_a_second_session_in_an_hour_restarts_a_long_streak(spark):
     rows = [(1, hour, 5, 1, 9.0, 1.0) for hour in range(300)] + [(1, 200, 6, 1, 9.0, 1.0)]
     scored = score(session_hours(spark, rows)).orderBy(SESSION_HOUR)
