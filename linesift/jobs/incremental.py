Find stored runs without reading the other scores

Symptom: rescore_after_new_files read every stored score of the touched days twice, the first time only to find the few rows that continue a run.
Evidence: On 0.11 GB it read 20,045,026 rows, 2,431,635 of them in that lookup. Its filter compared two columns and the wanted rows lay on every page, so Parquet could skip nothing.
Fix: Put the rows that continue a run first in each file, in the sort that the write already did, and add a filter on the streak that page statistics can answer. The stored columns stay as they are.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1775 -> 1470 s, shuffle 6.94 -> 4.43 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 2.66 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 671 -> 847 MB; at 6 GB of input CPU 7457 -> 5892 s, shuffle 43.29 -> 27.57 GB, spill 0.00 -> 0.00 GB, read 19.74 -> 16.27 GB, longest task 29 -> 29 s, peak JVM execution memory of a task 973 -> 742 MB; with hot keys, at 1 GB of input CPU 1826 -> 1596 s, shuffle 6.52 -> 4.17 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 2.67 GB, longest task 29 -> 33 s, peak JVM execution memory of a task 805 -> 843 MB.

@@ -1,6 +1,7 @@
 """Stored session-hours and scores that take in newly delivered files, each exactly once."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from linesift.operators.switches import Switches
 from linesift.rules import DEFAULT_RULE, Rule
 from linesift.sources.session_files import Delivery
 from linesift.sources.tables import Tables
-from linesift.storage.commits import AppendTable, CommitLog, KeyedTable
+from linesift.storage.commits import AppendTable, CommitLog, KeyedTable, KeyFilter
 from linesift.storage.paths import SharedPath
 from linesift.storage.workspace import (
     materialize,
@@ -127,6 +128,20 @@ def _covered_hours(spans: DataFrame) -> DataFrame:
     return hours.selectExpr(*SUBSCRIBER_HOUR, "hour_no = first_hour AS lead_in")
 
 
+class _ScoreTable(KeyedTable):
+    """Scores whose files hold first the rows that continue a run, then the others, both by time."""
+
+    def read_runs(self, narrow: KeyFilter) -> DataFrame:
+        """The current rows that continue a run. The scan skips the pages of the others."""
+        # The second test follows from the first, but Parquet's statistics can answer it.
+        continues = "first_hour < hour_no AND (streak > 1 OR removed)"
+        return self.read(narrow=lambda rows: narrow(rows.where(continues)))
+
+    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        runs_first = F.expr("if(first_hour < hour_no, NULL, hour_no)").asc_nulls_first()
+        return super()._write(name, rows.sortWithinPartitions(runs_first, *self._key), partition_by)
+
+
 class ScoreStore(IncrementalStore):
     """Scored session-hours, and a log of the streaks that each delivery has changed.
 
@@ -142,7 +157,7 @@ class ScoreStore(IncrementalStore):
         scores = "hacked boolean, streak bigint, hacked_long boolean, first_hour int"
         changes = "old_streak bigint, streak bigint, delivery string"
         key = [*SESSION_HOURS_BY_TIME, "first_hour"]
-        self.scores = KeyedTable(self._log, "scores", f"{ROLLUP_SCHEMA}, {scores}", key)
+        self.scores = _ScoreTable(self._log, "scores", f"{ROLLUP_SCHEMA}, {scores}", key)
         self.changes = AppendTable(self._log, "streak_changes", f"{SESSION_HOUR_SCHEMA}, {changes}")
 
     def read_with_gaps(self) -> DataFrame:
@@ -168,8 +183,8 @@ class ScoreStore(IncrementalStore):
     def _hours_in_reach(self, additions: DataFrame, days: HourRanges) -> DataFrame:
         """The hours around additions and of the runs through them. Some are only a `lead_in`."""
         touched = additions.select(SUBSCRIBER_HOUR).distinct()
-        is_near = days.overlap("first_hour", "hour_no", margin=1) & F.expr("first_hour < hour_no")
-        rows = self.scores.read(narrow=lambda rows: only_listed(rows.where(is_near), touched))
+        is_near = days.overlap("first_hour", "hour_no", margin=1)
+        rows = self.scores.read_runs(lambda rows: only_listed(rows.where(is_near), touched))
         runs = rows.selectExpr(
             *SUBSCRIBER_HOUR, "first_hour", "hour_no AS last_hour", "NULL AS touched_hour"
         )

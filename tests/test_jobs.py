@@ -240,6 +240,30 @@ def test_a_rescore_makes_no_spare_pass_over_the_new_rows(spark, tmp_path, output
     assert 0 < round(rows["read"] / len(new)) <= sum(passes.values())
 
 
+def test_stored_runs_are_found_without_reading_the_rest_of_their_day(
+    spark, tmp_path, output, configure
+):
+    configure({"parquet.page.row.count.limit": "100"})
+    history = [record(line, hours, 1, 9) for line in range(2, 202) for hours in range(24)]
+    history += [record(1, hours, 9, 1) for hours in range(24)]
+    # Made up for the test: a repeated record that breaks the run, and one without a subscriber.
+    breaking = record(1, 12, 0, 99)
+    deliveries = [[breaking, breaking, (1, "", *breaking[2:])], [record(1, 12, 999, 0)]]
+    store, lines = ScoreStore(output), []
+    for delivery, (records, changed) in enumerate(zip(deliveries, [12, 0])):
+        lines += switch_file(f"psx_a1_{delivery}.csv", records)
+        folder = write_tables(
+            tmp_path / str(delivery), session_records=history, session_file_lines=lines
+        )
+        tables = Tables(spark, folder)
+        store.initialize(tables.session_hours())
+        with counted_rows(spark) as rows:
+            store.absorb(tables.file_lines(), tables.switches)
+        assert store.net_changes().count() == changed
+        assert round(rows["read"] / len(history)) == 1
+    assert store.scores.read().count() == len(history)
+
+
 def test_unflagged_hours_are_stored_without_being_put_in_order(spark, tmp_path, output):
     history = [record(1, hours, 1, 9) for hours in range(1000)]
     history += [record(2, 0, 9, 1), record(2, 1, 9, 1)]
